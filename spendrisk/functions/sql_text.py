@@ -77,10 +77,3 @@ def uniform(*keys: object) -> str:
 def constant_array(values: Iterable[float], element_type: str = "double") -> str:
     """A non-empty array of numbers, as one literal that stays cheap to plan at any length."""
     return f"cast(split('{','.join(map(str, values))}', ',') AS array<{element_type}>)"
-
-
-def count_sorted(points: str, length: int, comparison: str) -> str:
-    """How many entries of an ascending array satisfy e.g. `<= x`, found by binary search."""
-    steps = array(2**bit for bit in reversed(range(length.bit_length())))
-    found = f"get({points}, passed + step - 1) {comparison}"
-    return f"aggregate({steps}, 0, (passed, step) -> if({found}, passed + step, passed))"

@@ -31,6 +31,7 @@ DECISION_COLUMNS = (
     "decision",
     "risk_band",
     "reasons",
+    "feature_values",
 )
 
 

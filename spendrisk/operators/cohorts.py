@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.config import SEED
-from spendrisk.functions.sql_text import array, constant_array, count_sorted, double, stack, string
+from spendrisk.functions.sql_text import array, constant_array, double, stack, string
 from spendrisk.operators.joins import join_lookup
+from spendrisk.operators.ranges import with_range_numbers
 from spendrisk.session import materialize, materialize_measured
 
 EVERYONE = "all"
@@ -27,6 +28,9 @@ _DEFAULT_SORT_ROWS = 100_000
 _MAX_CUTS = 8192
 _SAMPLED_ROWS_PER_CUT = 100
 
+# An odd range holds the rows that equal one cut, or the nulls.
+_IS_ONE_VALUE = "_range % 2 != 0"
+
 
 @dataclass(frozen=True)
 class Cohorts:
@@ -181,10 +185,8 @@ class Cohorts:
             *(f"percentile_approx({_value(n)}, {levels}, {10 * n_cuts}) AS {n}" for n in names)
         ).first()
 
-        types = dict(rows.dtypes)
-        rows = rows.withColumns(
-            {_range(n): _range_number(_value(n), types[_value(n)], estimates[n]) for n in names}
-        )
+        searches = {_range(n): (_value(n), sorted(set(estimates[n] or [0]))) for n in names}
+        rows = with_range_numbers(rows, searches)
         cells = ((string(n), _range(n), _weight_of(_value(n), weight)) for n in names)
         ranges = (
             rows.selectExpr("cohort", stack(cells, "name", "_range", "weight"))
@@ -199,10 +201,6 @@ class Cohorts:
         return rows, *materialize_measured(ranges)
 
 
-# Odd ranges hold the rows equal to one cut, and even ranges those between two cuts.
-_IS_ONE_VALUE = "_range % 2 != 0"
-
-
 def _value(name: str) -> str:
     return f"_value_of_{name}"
 
@@ -215,14 +213,6 @@ def _weight_of(value: str, weight: str) -> str:
     return f"if({value} IS NULL, 0, {weight})"
 
 
-def _range_number(value: str, value_type: str, estimates: list[float] | None) -> Column:
-    """The range that a value falls in. Nulls get -1, so they stay spread like any heavy value."""
-    cuts = sorted(set(estimates or [0]))
-    points = constant_array(cuts, value_type)
-    counts = (count_sorted(points, len(cuts), f"{operator} {value}") for operator in ("<", "<="))
-    return F.expr(f"if({value} IS NULL, -1, {' + '.join(counts)})")
-
-
 def _running_weights(value: str, weight: str, partition: str) -> tuple[str, str]:
     """The weight below a value and through it, within a window partition."""
     running = f"sum({_weight_of(value, weight)}) OVER (PARTITION BY {partition} ORDER BY {value}"

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.config import REPORTED_PERCENTS
@@ -13,10 +14,10 @@ from spendrisk.functions.sql_text import (
     array,
     comparable,
     constant_array,
-    count_sorted,
     stack,
     string,
 )
+from spendrisk.operators.ranges import with_range_numbers
 
 # Quantile summaries are off by at most 1/2000 in rank, and distinct counts by 0.8% on average.
 QUANTILE_ACCURACY = 2000
@@ -77,10 +78,12 @@ def summarize_scores(scored: DataFrame) -> list[float]:
     return scored.selectExpr(f"{estimate} AS points").first().points or []
 
 
-def approximate_base_score(summary: Sequence[float]) -> Column:
-    """The base score of `raw_score` from its place in a summary, with no sort of the clients."""
-    if not summary:
-        return F.expr("double(NULL)")
-    points, raw = constant_array(summary), comparable("raw_score")
-    below, through = (count_sorted(points, len(summary), f"{op} {raw}") for op in ("<", "<="))
-    return F.expr(f"100 - 50D * ({below} + {through}) / {len(summary)}")
+def with_approximate_base_score(scored: DataFrame, summary: Sequence[float]) -> DataFrame:
+    """Add `base_score` from the place of `raw_score` in a summary, with no sort of the clients."""
+    cuts, counts = np.unique(summary or [0.0], return_counts=True)
+    # Entering a cut and leaving it each pass half of the points that lie on it.
+    shares_below = np.cumsum([0, *np.repeat(counts, 2)]) / (2 * counts.sum())
+    scores = constant_array((100 - 100 * shares_below).tolist())
+    rounded = scored.selectExpr("*", f"{comparable('raw_score')} AS _score")
+    placed = with_range_numbers(rounded, {"_range": ("_score", cuts.tolist())})
+    return placed.selectExpr(*scored.columns, f"{scores}[_range] AS base_score")

@@ -44,7 +44,7 @@ def approx_base_risk(spark: SparkSession, data_dir: str, output: str | None = No
     summary = sketches.summarize_scores(scored)
     points = small_table(spark, list(enumerate(summary)), "position int, raw_score double")
     publish(points, f"{output_folder(spark, output)}/score_summary")
-    estimated = scored.withColumn("base_score", sketches.approximate_base_score(summary))
+    estimated = sketches.with_approximate_base_score(scored, summary)
     return risk.with_final_score(estimated).drop("adjusted_score")
 
 

@@ -110,7 +110,8 @@ def assess_holdout_end_to_end(
     """Go from raw files to explained decisions on the hold-out clients, resuming after a stop."""
     output = output_folder(spark, output)
     files = Lender(spark, data_dir).export(f"{output}/export")
-    return run_assessment(spark, files, output, settings, threshold).drop("risk_band", "reasons")
+    decisions = run_assessment(spark, files, output, settings, threshold)
+    return decisions.drop("risk_band", "reasons", "feature_values")
 
 
 def tune_anomaly_model(

@@ -85,9 +85,13 @@ def ensure_version(
 
 
 def resolve(spark: SparkSession, path: str) -> str:
-    """The current folder of a versioned output; any other path stands for itself."""
-    version = find_version(spark, path)
-    return version.folder if version else path
+    """The current folder of an output, or of `<output>/<table>`; other paths stand as they are."""
+    if version := find_version(spark, path):
+        return version.folder
+    parent, _, table = path.rstrip("/").rpartition("/")
+    if parent and not FileSystem(spark, path).exists(path):
+        version = find_version(spark, parent)
+    return f"{version.folder}/{table}" if version else path
 
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ from spendrisk.functions.sql_text import is_finite
 # Spark's casts also accept `12d`, `nan` or `2024-1-1`, so the text's shape is checked first.
 _MONEY_CHARACTERS = r"^[-+.0-9eE$ ]+\z"
 _DOLLARS_AND_CENTS = r"^[$]-?[0-9]{1,16}[.][0-9][0-9]\z"
-_VAST_EXPONENT = r"[eE][-+]?0*[1-9][0-9]{3}"
 _TIMESTAMP = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _CATEGORY_CODE = r"^ *[0-9]{1,9} *\z"
 _INTEGER_WITH_POINT = r"^(-?[0-9]+)[.]0*\z"
@@ -27,14 +26,14 @@ def parse_cents(text: str) -> Column:
     takes a short cut past decimal arithmetic.
     """
     number = f"replace({text}, '$', '')"
+    magnitude = f"abs(try_cast({number} AS double))"
     return F.expr(f"""
         CASE
             WHEN {text} RLIKE r'{_DOLLARS_AND_CENTS}'
                 THEN bigint(replace(substr({text}, 2), '.', ''))
             WHEN {text} NOT RLIKE r'{_MONEY_CHARACTERS}' THEN NULL
-            WHEN {number} RLIKE r'{_VAST_EXPONENT}'
-                THEN if(try_cast({number} AS double) = 0, 0, NULL)
-            ELSE bigint(try_cast({number} AS decimal(18, 2)) * 100)
+            WHEN {magnitude} < 1e-3 THEN 0
+            WHEN {magnitude} <= 1e16 THEN bigint(try_cast({number} AS decimal(18, 2)) * 100)
         END""")
 
 

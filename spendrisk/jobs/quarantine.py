@@ -1,6 +1,6 @@
 """Set flagged rows aside together with a count of each problem."""
 
-from collections.abc import Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from spendrisk.sources.versions import new_version, write_parquet
 
 
 def quarantine(
-    checked: DataFrame, problems: Mapping[str, str], n_input_rows: int, output: str
+    checked: DataFrame, problems: Collection[str], n_input_rows: int, output: str
 ) -> DataFrame:
     """Publish the tables `rows` and `problem_counts`, and return the flagged rows.
 

@@ -54,12 +54,13 @@ def with_shapley_values(points: DataFrame, forest: Forest, most_rows: int) -> Da
         return to_lists(_explain(shared.value, to_matrix(batch)))
 
     n_tasks = min(context.defaultParallelism, math.ceil(most_rows / _FEWEST_ROWS_PER_TASK))
-    n_tasks = max(1, n_tasks, math.ceil(most_rows / _MOST_ROWS_PER_TASK))
+    n_tasks = max(n_tasks, math.ceil(most_rows / _MOST_ROWS_PER_TASK))
+    spread = points.repartition(n_tasks, "client_id") if n_tasks > 1 else points
     columns = {
         "shap_values": shapley_values("point"),
         "base_value": F.expr(double(base_value(forest))),
     }
-    return points.repartition(n_tasks, "client_id").withColumns(columns)
+    return spread.withColumns(columns)
 
 
 class _Paths(NamedTuple):

@@ -1,6 +1,6 @@
 """Find the raw rows that cleaning would drop, zero, impute or count twice."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ def check_profiles(users: DataFrame, transactions: DataFrame) -> DataFrame:
     return profiles.join(active, "client_id", "left").select("_raw.*", _problems(PROFILE_PROBLEMS))
 
 
-def count_problems(flagged: DataFrame, problems: Mapping[str, str]) -> DataFrame:
+def count_problems(flagged: DataFrame, problems: Collection[str]) -> DataFrame:
     """The number of rows with each of the problems, zeros included."""
     counts = (f"count_if(array_contains(problems, {string(name)})) AS {name}" for name in problems)
     cells = stack(((string(name), name) for name in problems), "problem", "n_rows")

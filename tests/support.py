@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ def expected_rows(report: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in (*SCHEMAS, "saved_models"):
             database.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
-        return pa.table(database.execute(definition(report)).arrow())
+        return database.sql(definition(report)).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
@@ -35,6 +36,12 @@ def by_client(rows: DataFrame | pa.Table) -> pd.DataFrame:
     return table.to_pandas().set_index("client_id").sort_index()
 
 
+def points_frame(spark: SparkSession, points: np.ndarray) -> DataFrame:
+    """The rows of a matrix as one cohort of clients, numbered from 0."""
+    table = pa.table({"client_id": range(len(points)), "point": points.tolist()})
+    return spark.createDataFrame(table).selectExpr("*", "'all' AS cohort")
+
+
 def rank_correlation(first, second) -> float:
     return pd.Series(list(first)).rank().corr(pd.Series(list(second)).rank())
 

@@ -18,7 +18,7 @@ from spendrisk.jobs.score import score_features
 from spendrisk.jobs.train import train_model
 from spendrisk.plans.catalog import reports
 from spendrisk.session import create_session
-from spendrisk.sources.raw_files import RawFiles, read_transactions
+from spendrisk.sources.raw_files import DEFAULT_NAMES, RawFiles, read_transactions
 from spendrisk.sources.versions import publish, resolve
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,8 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 
 def _raw_files(args: Arguments) -> RawFiles:
-    return RawFiles(args.transactions, args.users, args.categories, not args.no_line_breaks)
+    paths = (f"{args.input}/{name}" for name in (args.transactions, args.users, args.categories))
+    return RawFiles(*paths, line_breaks=not args.no_line_breaks)
 
 
 def _settings(args: Arguments) -> Settings:
@@ -120,12 +121,11 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report)
 
     for sub in (prepare, features, assess):
-        sub.add_argument("--transactions", required=True, help="CSV file or folder")
-        sub.add_argument("--users", required=True, help="CSV file or folder")
-        sub.add_argument("--categories", required=True, help="JSON object of category names")
-        sub.add_argument(
-            "--no-line-breaks", action="store_true", help="no CSV value spans lines: split big files"
-        )
+        sub.add_argument("--input", required=True, help="folder of raw files")
+        for kind, name in DEFAULT_NAMES.items():
+            sub.add_argument(f"--{kind}", default=name, help=f"name within INPUT, default {name}")
+        splittable = "no CSV value spans lines, so tasks may share a file"
+        sub.add_argument("--no-line-breaks", action="store_true", help=splittable)
     for sub in (prepare, features):
         sub.add_argument("--strict", action="store_true", help="stop on a bad date or lookup key")
     for sub in (train, score):

@@ -13,7 +13,7 @@ from spendrisk.functions.sql_text import array
 from spendrisk.session import materialize
 
 # Shallow trees with well-filled leaves: labels are noisy and there are few features.
-BOOSTING = {"maxIter": 20, "maxDepth": 3, "stepSize": 0.2, "minWeightFractionPerNode": 0.02}
+BOOSTING = {"maxIter": 16, "maxDepth": 2, "stepSize": 0.25, "minWeightFractionPerNode": 0.03}
 
 _ROWS_PER_TASK = 100_000
 # Stands in for a missing input. Only `geo_cluster` can be missing, and its ids start at 0.

@@ -19,7 +19,7 @@ from spendrisk.config import SEED
 from spendrisk.functions.sql_text import array, constant_array, double, stack, string
 from spendrisk.operators.joins import join_lookup
 from spendrisk.operators.ranges import with_range_numbers
-from spendrisk.session import materialize, materialize_measured
+from spendrisk.session import int_setting, materialize, materialize_measured
 
 EVERYONE = "all"
 
@@ -165,7 +165,7 @@ class Cohorts:
         return self.with_summary(quantiles.groupBy("cohort").agg(*columns))
 
     def _sort_rows(self) -> int:
-        return int(self.rows.sparkSession.conf.get(SORT_ROWS_SETTING, str(_DEFAULT_SORT_ROWS)))
+        return int_setting(self.rows.sparkSession, SORT_ROWS_SETTING, _DEFAULT_SORT_ROWS)
 
     def _is_small(self) -> bool:
         return self.n_rows <= self._sort_rows()

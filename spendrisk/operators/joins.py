@@ -1,12 +1,14 @@
 """A many-to-one join that stays balanced when a few keys hold most of the rows."""
 
-import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.config import SEED
+from spendrisk.functions.sql_text import double
+from spendrisk.session import int_setting
 
 BROADCAST_ROWS_SETTING = "spark.spendrisk.broadcastRows"
 HOT_KEY_ROWS_SETTING = "spark.spendrisk.hotKeyRows"
@@ -18,6 +20,27 @@ _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 4096
 
 
+class HotKeys(NamedTuple):
+    """A SQL test for the keys with too many rows for one task, and the tasks the largest needs."""
+
+    condition: str
+    n_tasks: int
+
+
+def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys | None:
+    """Estimate the heaviest keys from a sample. They may steer the balance, never a result."""
+    rows_per_task = int_setting(rows.sparkSession, HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS)
+    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / rows_per_task)
+    key = f"xxhash64({', '.join(on)})"
+    sampled = rows.selectExpr(f"{key} AS key").sample(rate, SEED).groupBy("key").count()
+    sizes = sampled.selectExpr("key", f"ceil(count / {double(rows_per_task * rate)}) AS n_tasks")
+    hot = sizes.where("n_tasks > 1").orderBy(F.desc("n_tasks")).take(_MAX_HOT_KEYS)
+    if not hot:
+        return None
+    hashes = ", ".join(f"{row.key}L" for row in hot)
+    return HotKeys(f"{key} IN ({hashes})", min(_MAX_SALTS, hot[0].n_tasks))
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -34,29 +57,17 @@ def join_lookup(
     task is retried. Heavy keys are found in a sample of `facts`, or of `keys_like` where that has
     the same keys and is cheaper to read.
     """
-    conf = facts.sparkSession.conf
-    broadcast_rows = int(conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    if lookup_rows is not None and lookup_rows <= broadcast_rows:
+    limit = int_setting(facts.sparkSession, BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS)
+    if lookup_rows is not None and lookup_rows <= limit:
         return facts.join(F.broadcast(lookup), list(on), how)
 
-    key = f"xxhash64({', '.join(on)})"
-    hot_key_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    sizes = _hot_key_sizes(facts if keys_like is None else keys_like, key, hot_key_rows)
-    if not sizes:
+    hot = find_hot_keys(facts if keys_like is None else keys_like, on)
+    if hot is None:
         return facts.join(lookup, list(on), how)
 
-    n_salts = min(_MAX_SALTS, math.ceil(max(sizes.values()) / hot_key_rows))
-    salts = f"if({key} IN ({', '.join(f'{hot}L' for hot in sizes)}), {n_salts}, 1)"
     # Equal keys must hash alike on both sides, which they do only in the same type.
-    lookup = lookup.withColumns({name: lookup[name].cast(facts.schema[name].dataType) for name in on})
+    lookup = lookup.withColumns({key: lookup[key].cast(facts.schema[key].dataType) for key in on})
+    salts = f"if({hot.condition}, {hot.n_tasks}, 1)"
     salted = facts.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
-
-
-def _hot_key_sizes(facts: DataFrame, key: str, hot_key_rows: int) -> dict[int, float]:
-    """Estimate the row counts of the heaviest keys. They steer the balance, never the result."""
-    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
-    counts = facts.selectExpr(f"{key} AS key").sample(rate, SEED).groupBy("key").count()
-    hot = counts.where(f"count > {hot_key_rows * rate}").orderBy(F.desc("count"))
-    return {key: count / rate for key, count in hot.take(_MAX_HOT_KEYS)}

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendrisk.functions.sql_text import MICROS_PER_DAY, dollars, whole_days
+from spendrisk.functions.sql_text import dollars, whole_days
 from spendrisk.operators.activity import TOTALS
-from spendrisk.operators.joins import join_lookup
+from spendrisk.operators.joins import find_hot_keys, join_lookup
 from spendrisk.session import materialize
 
 _KNOWN = {
@@ -17,41 +17,27 @@ def known_at_request(requests: DataFrame, transactions: DataFrame) -> DataFrame:
     """Total the transactions that had both happened and been loaded when each request was made.
 
     Transactions and requests merge into one timeline per client, with one row per distinct moment,
-    and running totals answer the requests. They run within each day and then across the days'
-    totals, so that no task holds more than one day of a busy client.
+    and running totals answer the requests. The timeline of a client with too many rows for one task
+    is cut into hours, and the totals of all earlier hours are added afterwards.
     """
-    arrivals = transactions.selectExpr(
-        "client_id",
-        "if(transaction_time IS NULL, NULL, greatest(transaction_time, loaded_at)) AS moment",
-        *(f"{value} AS {name}" for name, (_, value) in _KNOWN.items()),
-    )
-    questions = requests.selectExpr("client_id", "requested_at AS moment", "true AS is_asked")
-    merges = [F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in _KNOWN.items()]
-    merges.append(F.expr("max(is_asked) AS is_asked"))
-    timeline = (
-        arrivals.unionByName(questions, allowMissingColumns=True)
-        .where("client_id IS NOT NULL")
-        .groupBy("client_id", "moment")
-        .agg(*merges)
-        .where("last_txn_time IS NOT NULL OR (is_asked AND moment IS NOT NULL)")
-        .selectExpr("*", f"unix_micros(moment) div {MICROS_PER_DAY} AS day")
-    )
+    clients = transactions.select("client_id").union(requests.select("client_id"))
+    hot = find_hot_keys(clients, ["client_id"])
+    hour = f"if({hot.condition if hot else 'false'}, unix_seconds(moment) div 3600, NULL) AS hour"
 
-    same_day = "PARTITION BY client_id, day ORDER BY moment"
-    so_far = f"OVER ({same_day} ROWS UNBOUNDED PRECEDING)"
-    within_days = timeline.selectExpr(
+    own_slice = "PARTITION BY client_id, hour ORDER BY moment"
+    so_far = f"OVER ({own_slice} ROWS UNBOUNDED PRECEDING)"
+    sliced = _timeline(requests, transactions).selectExpr("*", hour)
+    running = sliced.selectExpr(
         "client_id",
-        "day",
-        "moment",
+        "hour",
+        "moment AS requested_at",
         "is_asked",
-        f"max(is_asked) {so_far} AS is_asked_today",
-        f"lead(moment) OVER ({same_day}) IS NULL AS ends_day",
+        f"hour IS NOT NULL AND lead(moment) OVER ({own_slice}) IS NULL AS ends_hour",
         *(f"{merge}({name}) {so_far} AS {name}" for name, (merge, _) in _KNOWN.items()),
-    ).where("is_asked OR ends_day")
-    answers = _add_earlier_days(materialize(within_days))
+    ).where("is_asked OR ends_hour")
+    answers = _add_earlier_hours(materialize(running)) if hot else running
 
-    answered = join_lookup(requests, answers, ["client_id", "requested_at"])
-    return answered.selectExpr(
+    return join_lookup(requests, answers, ["client_id", "requested_at"]).selectExpr(
         "request_id",
         "client_id",
         "requested_at",
@@ -62,14 +48,31 @@ def known_at_request(requests: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def _add_earlier_days(within_days: DataFrame) -> DataFrame:
-    """Complete the asked moments' totals with those of all the client's earlier days."""
-    earlier = "PARTITION BY client_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = within_days.where("ends_day").selectExpr(
+def _timeline(requests: DataFrame, transactions: DataFrame) -> DataFrame:
+    """What became known of each client at each moment, and whether a request came just then."""
+    arrivals = transactions.selectExpr(
+        "client_id",
+        "if(transaction_time IS NULL, NULL, greatest(transaction_time, loaded_at)) AS moment",
+        *(f"{value} AS {name}" for name, (_, value) in _KNOWN.items()),
+    )
+    questions = requests.selectExpr("client_id", "requested_at AS moment", "true AS is_asked")
+    merges = (F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in _KNOWN.items())
+    return (
+        arrivals.unionByName(questions.where("moment IS NOT NULL"), allowMissingColumns=True)
+        .where("client_id IS NOT NULL")
+        .groupBy("client_id", "moment")
+        .agg(*merges, F.expr("max(is_asked) AS is_asked"))
+        .where("last_txn_time IS NOT NULL OR is_asked")
+    )
+
+
+def _add_earlier_hours(running: DataFrame) -> DataFrame:
+    """Complete the totals at the asked moments with those of the client's earlier hours."""
+    before = "PARTITION BY client_id ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = running.where("ends_hour").selectExpr(
         "client_id",
-        "day",
-        "is_asked_today",
-        *(f"{merge}({n}) OVER ({earlier}) AS earlier_{n}" for n, (merge, _) in _KNOWN.items()),
+        "hour",
+        *(f"{merge}({n}) OVER ({before}) AS earlier_{n}" for n, (merge, _) in _KNOWN.items()),
     )
     totals = (
         f"greatest({name}, earlier_{name}) AS {name}"
@@ -77,6 +80,5 @@ def _add_earlier_days(within_days: DataFrame) -> DataFrame:
         else f"coalesce({name}, 0) + coalesce(earlier_{name}, 0) AS {name}"
         for name, (merge, _) in _KNOWN.items()
     )
-    asked = within_days.where("is_asked").drop("is_asked_today")
-    joined = asked.join(carried.where("is_asked_today"), ["client_id", "day"])
-    return joined.selectExpr("client_id", "moment AS requested_at", *totals)
+    asked = running.where("is_asked").join(carried, ["client_id", "hour"], "left")
+    return asked.selectExpr("client_id", "requested_at", *totals)

@@ -14,7 +14,9 @@ on the client only through the splits at which they leave the path. A leaf at de
 """
 
 import math
-from typing import NamedTuple
+from collections.abc import Iterator
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,10 @@ from spendrisk.operators.vectors import to_lists, to_matrix
 
 _FEWEST_ROWS_PER_TASK = 500
 _MOST_ROWS_PER_TASK = 500_000
-_ROWS_PER_BLOCK = 2048
-_MOST_TABULATED_LEVELS = 10
+_ROWS_PER_LOOKUP = 1280
+_CASES_PER_STEP = 16_384
+# A task's tables take at most 256 MB. Trees too deep for that are worked out client by client.
+_MOST_TABLE_CELLS = 2**25
 
 
 def base_value(forest: Forest) -> float:
@@ -48,10 +52,15 @@ def with_shapley_values(points: DataFrame, forest: Forest, most_rows: int) -> Da
     shared = context.broadcast(forest.arrays())
 
     @F.arrow_udf("array<double>")
-    def shapley_values(batch: pa.Array) -> pa.Array:
-        if len(batch) == 0:
-            return batch
-        return to_lists(_explain(shared.value, to_matrix(batch)))
+    def shapley_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        trees = None
+        for batch in filter(len, batches):
+            by_feature = np.ascontiguousarray(to_matrix(batch).T)
+            trees = trees or _trees(shared.value, len(by_feature))
+            totals = np.zeros(by_feature.T.shape)
+            for tree in trees:
+                tree.add_values(totals, by_feature)
+            yield to_lists(totals / len(trees))
 
     n_tasks = min(context.defaultParallelism, math.ceil(most_rows / _FEWEST_ROWS_PER_TASK))
     n_tasks = max(n_tasks, math.ceil(most_rows / _MOST_ROWS_PER_TASK))
@@ -63,86 +72,83 @@ def with_shapley_values(points: DataFrame, forest: Forest, most_rows: int) -> Da
     return spread.withColumns(columns)
 
 
-class _Paths(NamedTuple):
+def _trees(nodes: dict[str, np.ndarray], n_features: int) -> list["_Tree"]:
+    bounds, trees = [*nodes["roots"], len(nodes["left"])], []
+    for start, stop in pairwise(bounds):
+        own = {name: values[start:stop] for name, values in nodes.items() if name != "roots"}
+        own["left"] = own["left"] - start
+        trees.append(_Tree(own, n_features, _MOST_TABLE_CELLS // len(nodes["roots"])))
+    return trees
+
+
+class _Tree:
     """The root-to-leaf paths of one tree. In a bit mask, bit d stands for the split at depth d."""
 
-    value: np.ndarray  # by leaf
-    splits: np.ndarray  # by leaf and node: the node's bit if the path splits there, else 0
-    turns: np.ndarray  # by leaf: mask of the splits at which the path goes right
-    feature_splits: np.ndarray  # by leaf and feature: mask of the splits on that feature
-    shares: np.ndarray  # by leaf and feature: z
-    host: np.ndarray  # by leaf: a deepest leaf whose path holds all of this leaf's splits
-    levels: int
-
-
-def _explain(nodes: dict[str, np.ndarray], points: np.ndarray) -> np.ndarray:
-    totals, by_feature = np.zeros(points.shape), np.ascontiguousarray(points.T)
-    bounds = [*nodes["roots"], len(nodes["left"])]
-    for start, stop in zip(bounds, bounds[1:]):
-        tree = {name: values[start:stop] for name, values in nodes.items()}
-        paths = _paths({**tree, "left": tree["left"] - start}, points.shape[1])
-        goes_right = by_feature[tree["feature"]] > tree["threshold"][:, None]
-        tabulate = paths.levels <= _MOST_TABULATED_LEVELS and len(points) > 2**paths.levels
-        (_add_by_lookup if tabulate else _add_directly)(totals, paths, goes_right)
-    return totals / len(nodes["roots"])
-
-
-def _paths(tree: dict[str, np.ndarray], n_features: int) -> _Paths:
-    """Extend every node's path to its children, a level at a time."""
-    size, levels = len(tree["left"]), int(tree["depth"].max())
-    splits, turns = np.zeros((size, size), np.float32), np.zeros(size, np.int32)
-    feature_splits, shares = np.zeros((size, n_features), np.int32), np.ones((size, n_features))
-    parents = [np.flatnonzero((tree["depth"] == d) & ~tree["is_leaf"]) for d in range(levels)]
-    for depth, level in enumerate(parents):
-        parent, side = np.repeat(level, 2), np.tile([0, 1], len(level))
-        child, feature = tree["left"][parent] + side, tree["feature"][parent]
-        for inherited in (splits, turns, feature_splits, shares):
-            inherited[child] = inherited[parent]
-        splits[child, parent] = 1 << depth
-        turns[child] += side << depth
-        feature_splits[child, feature] += 1 << depth
-        shares[child, feature] *= tree["n_samples"][child] / tree["n_samples"][parent]
-
-    deepest, host = np.arange(size), np.arange(size)
-    for level in reversed(parents):
-        left = tree["left"][level]
-        deepest[level] = deepest[left + tree["is_leaf"][left]]
-        host[left] = host[left + 1] = deepest[level]
-    leaves = np.flatnonzero(tree["is_leaf"])
-    by_node = (tree["value"], splits, turns, feature_splits, shares, np.searchsorted(leaves, host))
-    return _Paths(*(values[leaves] for values in by_node), levels)
-
-
-def _contributions(paths: _Paths, turns: np.ndarray) -> np.ndarray:
-    """By leaf, case and feature: what a leaf gives a client who takes `turns` along its path."""
-    t, weights = np.polynomial.legendre.leggauss(max(1, (paths.levels + 1) // 2))
-    t, weights = (t + 1) / 2, weights / 2
-    shares = paths.shares[:, :, None]
-    factor_off, factor_on = shares * (1 - t), shares * (1 - t) + t
-
-    departures = turns ^ paths.turns[:, None]
-    follows = (departures[:, :, None] & paths.feature_splits[:, None, :]) == 0
-    logs = follows @ np.log(factor_on / factor_off) + np.log(factor_off).sum(axis=1)[:, None]
-    products = np.exp(logs) * (paths.value[:, None, None] * weights)
-    when_on = products @ ((1 - shares) / factor_on).transpose(0, 2, 1)
-    when_off = products @ (-1 / (1 - t))[:, None]
-    return np.where(follows, when_on, when_off)
-
-
-def _add_directly(totals: np.ndarray, paths: _Paths, goes_right: np.ndarray) -> None:
-    step = max(1, 8 * _ROWS_PER_BLOCK // len(paths.value))
-    for start in range(0, len(totals), step):
-        turns = (paths.splits @ goes_right[:, start : start + step]).astype(np.int32)
-        totals[start : start + step] += _contributions(paths, turns).sum(axis=0)
-
-
-def _add_by_lookup(totals: np.ndarray, paths: _Paths, goes_right: np.ndarray) -> None:
-    """Tabulate all turns. Leaves that branch off one host's path share its table and lookup."""
-    by_leaf = _contributions(paths, np.arange(2**paths.levels, dtype=np.int32))
-    hosts = np.unique(paths.host)
-    tables = [by_leaf[paths.host == host].sum(axis=0) for host in hosts]
-    for start in range(0, len(totals), _ROWS_PER_BLOCK):
-        block = slice(start, start + _ROWS_PER_BLOCK)
-        turns = (paths.splits[hosts] @ goes_right[:, block]).astype(np.intp)
-        for table, cases in zip(tables, turns):
-            totals[block] += table.take(cases, axis=0)
+    def __init__(self, nodes: dict[str, np.ndarray], n_features: int, most_table_cells: int):
+        left, is_leaf, n_samples = nodes["left"], nodes["is_leaf"], nodes["n_samples"]
+        size, self.levels = len(left), int(nodes["depth"].max())
+        parents = [np.flatnonzero((nodes["depth"] == d) & ~is_leaf) for d in range(self.levels)]
+
+        # For the path to each node: the bit of every split on it, the mask of its right turns, the
+        # mask of its splits on each feature, and z.
+        bits, turns = np.zeros((size, size), np.float32), np.zeros(size, np.int32)
+        masks, shares = np.zeros((size, n_features), np.int32), np.ones((size, n_features))
+        for depth, level in enumerate(parents):
+            parent, side = np.repeat(level, 2), np.arange(2 * len(level)) % 2
+            child, feature = left[parent] + side, nodes["feature"][parent]
+            for inherited in (bits, turns, masks, shares):
+                inherited[child] = inherited[parent]
+            bits[child, parent] = 1 << depth
+            turns[child] += side << depth
+            masks[child, feature] += 1 << depth
+            shares[child, feature] *= n_samples[child] / n_samples[parent]
+
+        # A leaf's host is a leaf at least as deep whose path holds all of its splits.
+        deepest, host = np.arange(size), np.arange(size)
+        for level in reversed(parents):
+            deepest[level] = deepest[left[level] + is_leaf[left[level]]]
+            host[left[level]] = host[left[level] + 1] = deepest[level]
+        hosts = np.unique(host[is_leaf])
+
+        self.features, self.thresholds = nodes["feature"][~is_leaf], nodes["threshold"][~is_leaf]
+        self.values, self.turns = nodes["value"][is_leaf], turns[is_leaf]
+        self.masks, self.shares = masks[is_leaf], shares[is_leaf]
+        self.leaf_bits, self.host_bits = bits[is_leaf][:, ~is_leaf], bits[hosts][:, ~is_leaf]
+        self.hosted = hosts[:, None] == host[is_leaf]
+        self.fits_table = len(hosts) * 2**self.levels * n_features <= most_table_cells
+
+    def add_values(self, totals: np.ndarray, by_feature: np.ndarray) -> None:
+        """Add this tree's Shapley values for the points in the columns of `by_feature`."""
+        look_up = self.fits_table and len(totals) > 2**self.levels
+        step = _ROWS_PER_LOOKUP if look_up else max(1, _CASES_PER_STEP // len(self.values))
+        for start in range(0, len(totals), step):
+            block = totals[start : start + step]
+            goes_right = by_feature[self.features, start : start + step] > self.thresholds[:, None]
+            if look_up:
+                for table, turns in zip(self.tables, (self.host_bits @ goes_right).astype(np.intp)):
+                    block += table.take(turns, axis=0)
+            else:
+                block += self._credits((self.leaf_bits @ goes_right).astype(np.int32)).sum(axis=0).T
+
+    @cached_property
+    def tables(self) -> np.ndarray:
+        """By host, mask of turns and feature: the summed credits of the leaves that it hosts."""
+        credits = self._credits(np.arange(2**self.levels, dtype=np.int32))
+        return np.tensordot(self.hosted, credits, 1).transpose(0, 2, 1).copy()
+
+    def _credits(self, turns: np.ndarray) -> np.ndarray:
+        """By leaf, feature and case: what a leaf gives a client who takes `turns` on its path."""
+        t, weights = np.polynomial.legendre.leggauss(max(1, (self.levels + 1) // 2))
+        t, weights = (t + 1) / 2, weights / 2
+        shares = self.shares[:, :, None]
+        factor_off, factor_on = shares * (1 - t), shares * (1 - t) + t
+
+        departures = turns ^ self.turns[:, None]
+        follows = ((departures[:, None, :] & self.masks[:, :, None]) == 0).astype(float)
+        products = np.exp(np.log(factor_on / factor_off).transpose(0, 2, 1) @ follows)
+        products *= (self.values[:, None] * weights * factor_off.prod(axis=1))[:, :, None]
+        slope_off, slope_on = -1 / (1 - t), (1 - shares) / factor_on
+        credits = (slope_on - slope_off) @ products
+        credits *= follows
+        credits += (slope_off @ products)[:, None, :]
+        return credits

@@ -16,13 +16,13 @@ from spendrisk.sources.versions import new_version
 log = logging.getLogger(__name__)
 
 
-def fraud_client_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the fraud checks of transactions up to one label per active user."""
+def fraud_client_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish one fraud label per active user; the manifest records the share labelled 1."""
     lender = Lender(spark, data_dir)
     labelled = _with_fraud_labels(lender.active_profiles().select("client_id"), lender)
     labelled, share = materialize_measured(labelled, "avg(label)")
     log.info("share of labelled users with a fraudulent transaction: %s", share)
-    return labelled
+    return publish(labelled, f"{output_folder(spark, output)}/client_labels", positive_share=share)
 
 
 def fraud_label_classifier(

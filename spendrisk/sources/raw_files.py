@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 from spendrisk.functions.parsing import parse_integer
 from spendrisk.session import use_utc
 
+DEFAULT_NAMES = {
+    "transactions": "transactions.csv",
+    "users": "users.csv",
+    "categories": "categories.json",
+}
+
 TRANSACTION_COLUMNS = ("client_id", "date", "amount", "mcc")
 USER_COLUMNS = (
     "id",
@@ -27,6 +33,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 50_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,12 +51,15 @@ class RawFiles:
 
     @classmethod
     def in_folder(cls, folder: str) -> "RawFiles":
-        return cls(f"{folder}/transactions.csv", f"{folder}/users.csv", f"{folder}/categories.json")
+        return cls(**{kind: f"{folder}/{name}" for kind, name in DEFAULT_NAMES.items()})
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write headed CSV files from which any text comes back unchanged."""
-    rows.write.options(**_CSV_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)
+    """Write headed CSV that keeps any text intact, in enough files for all cores to read."""
+    even_share = rows.count() // rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = min(max(even_share, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
+    writer = rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.csv(folder, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
 def read_csv(

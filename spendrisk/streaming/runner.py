@@ -9,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendrisk.session import use_utc
 from spendrisk.sources.mutable_tables import PartitionedTable
-from spendrisk.sources.tables import SCHEMAS, read_table
-from spendrisk.sources.versions import current_version, find_version, new_version
+from spendrisk.sources.tables import SCHEMAS, read_table, table_path
+from spendrisk.sources.versions import find_version, new_version
+
+_FILES_PER_BATCH = 4
 
 
 def read_arrivals(
@@ -27,16 +29,18 @@ def read_arrivals(
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, inbox: str, n_batches: int = 3
 ) -> DataFrame:
-    """Stream a stored table, unchanged, in several batches: how a new stream catches up on history.
+    """Stream a stored table in several batches, which is how a new stream catches up on history.
 
-    The table is cut into files under `inbox` once, so a restarted stream finds the same files.
+    A batch takes whole files. A table with too few of them is first cut up under `inbox`, only
+    once, so that a restarted stream finds the same files.
     """
-    if find_version(spark, inbox) is None:
-        rows = read_table(spark, data_dir, table)
-        rows_per_file = max(1, math.ceil(rows.count() / (4 * n_batches)))
+    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    if find_version(spark, inbox) is None and len(rows.inputFiles()) < n_batches:
+        rows_per_file = max(1, math.ceil(rows.count() / (_FILES_PER_BATCH * n_batches)))
         with new_version(spark, inbox) as version:
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(version.folder)
-    folder = current_version(spark, inbox).folder
+    if cut_up := find_version(spark, inbox):
+        folder = cut_up.folder
     n_files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
     return read_arrivals(spark, folder, table, math.ceil(n_files / n_batches))
 

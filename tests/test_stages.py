@@ -12,7 +12,6 @@ from spendrisk.jobs import score, train
 from spendrisk.jobs.build_features import FeatureSets
 from spendrisk.jobs.lookup import look_up_clients
 from spendrisk.plans import ingestion, training
-from spendrisk.plans.lender import Lender
 from spendrisk.sources.feature_files import write_features
 from spendrisk.sources.holdout import read_holdout_ids
 from spendrisk.sources.models import read_centroids, read_model
@@ -135,8 +134,7 @@ def test_the_commands_one_by_one_equal_the_whole_run(spark, odd_dir, finished, o
     def run(command: str) -> int:
         return cli.main(command.split(), spark)
 
-    files = Lender(spark, odd_dir).export(f"{finished}/export")
-    raw = f"--transactions {files.transactions} --users {files.users} --categories {files.categories}"
+    raw = f"--input {current_version(spark, f'{finished}/export').folder}"
     assert run(f"prepare {raw} --output {output} --strict") == 1
     assert run(f"prepare {raw} --output {output}") == 0
     assert run(f"features {raw} --output {output}/f --format csv") == 0

@@ -99,7 +99,7 @@ def _settings(args: Arguments) -> Settings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spendrisk", description="Lending risk from card spending.")
+    parser = argparse.ArgumentParser("spendrisk", description="Lending risk from card spending.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 

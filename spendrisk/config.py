@@ -31,11 +31,13 @@ FEATURE_TYPES = {
 MODEL_FEATURES = tuple(FEATURE_TYPES)
 BEHAVIORAL_FEATURES = MODEL_FEATURES[:-1]
 
-# Feature arithmetic: the stand-in for a zero denominator, the long-tailed features that are
-# logged, and those that are clipped to their cohort's outer quantiles.
+# Feature arithmetic: the stand-in for a zero denominator, the ages beyond which age adds risk, the
+# long-tailed features that are logged, and those that are clipped to their cohort's quantiles.
 EPSILON = 1e-6
 DAYS_PER_YEAR = 365.25
 HIGH_SAVINGS_RATE = 0.25
+YOUNG_UNDER, OLD_OVER = 30, 60
+OLD_AGE_WEIGHT = 1.5
 LOGGED_FEATURES = ("txn_sum", "txn_mean", "txn_max", "spending_cv", "dti_ratio")
 CLIPPED_FEATURES = ("txn_regularity_days", "financial_discipline_score", "age_cushion_interaction")
 CLIP_QUANTILES = (0.01, 0.99)

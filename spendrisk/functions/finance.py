@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendrisk.config import DAYS_PER_YEAR, EPSILON, HIGH_SAVINGS_RATE
+from spendrisk import config
 from spendrisk.functions.sql_text import dollars, double, is_finite, nonzero, whole_days
 
 
@@ -14,7 +14,7 @@ def month_of(time: str) -> Column:
 
 def activity_years(first_time: str, last_time: str) -> Column:
     """The whole days between two moments, in years."""
-    return F.expr(f"{whole_days(first_time, last_time)} / {double(DAYS_PER_YEAR)}")
+    return F.expr(f"{whole_days(first_time, last_time)} / {double(config.DAYS_PER_YEAR)}")
 
 
 def spend_ratio(part_cents: str, net_cents: str) -> Column:
@@ -24,13 +24,13 @@ def spend_ratio(part_cents: str, net_cents: str) -> Column:
 
 def dti_ratio(debt: str, income: str) -> Column:
     """Debt as a multiple of yearly income."""
-    return F.expr(f"try_divide({debt}, {income} + {double(EPSILON)})")
+    return F.expr(f"try_divide({debt}, {income} + {double(config.EPSILON)})")
 
 
 def savings_rate(income: str, years: str, spend: str) -> Column:
     """The share of the income earned while active that was not spent."""
     earned = f"({income} * {years})"
-    return F.expr(f"try_divide({earned} - {spend}, {earned} + {double(EPSILON)})")
+    return F.expr(f"try_divide({earned} - {spend}, {earned} + {double(config.EPSILON)})")
 
 
 def is_debt_free(debt: str) -> Column:
@@ -40,14 +40,18 @@ def is_debt_free(debt: str) -> Column:
 
 def is_high_saver(rate: str) -> Column:
     """1 for a savings rate above a quarter, else 0, also when the rate is unknown."""
-    return F.expr(f"if({rate} > {double(HIGH_SAVINGS_RATE)}, 1, 0)")
+    return F.expr(f"if({rate} > {double(config.HIGH_SAVINGS_RATE)}, 1, 0)")
 
 
 def age_risk_factor(age: str) -> Column:
     """One point for each year under 30 and one and a half for each year over 60."""
-    return F.expr(
-        f"CASE WHEN {age} < 30 THEN 30D - {age} WHEN {age} > 60 THEN 1.5D * ({age} - 60) ELSE 0 END"
-    )
+    return F.expr(f"""
+        CASE
+            WHEN {age} < {config.YOUNG_UNDER} THEN {double(config.YOUNG_UNDER)} - {age}
+            WHEN {age} > {config.OLD_OVER}
+                THEN {double(config.OLD_AGE_WEIGHT)} * ({age} - {config.OLD_OVER})
+            ELSE 0
+        END""")
 
 
 def percentile_rank(position: str) -> Column:

@@ -16,7 +16,8 @@ _INTEGER_WITH_POINT = r"^(-?[0-9]+)[.]0*\z"
 def parse_money(text: str) -> Column:
     """Dollars from text such as `$-77.00` or `1.2e+03`; `$1,200` and `inf` are unreadable."""
     number = f"try_cast(replace({text}, '$', '') AS double)"
-    return F.expr(f"if({text} RLIKE r'{_MONEY_CHARACTERS}' AND {is_finite(number)}, {number}, NULL)")
+    is_readable = f"{text} RLIKE r'{_MONEY_CHARACTERS}' AND {is_finite(number)}"
+    return F.expr(f"if({is_readable}, {number}, NULL)")
 
 
 def parse_cents(text: str) -> Column:

@@ -54,7 +54,8 @@ def final_score(adjusted: str) -> Column:
 
 def decision(score: str, threshold: int | str) -> Column:
     """REJECT from the threshold on, which is a number or a column; null without a score."""
-    return F.expr(f"CASE {score} >= {threshold} WHEN true THEN 'REJECT' WHEN false THEN 'ACCEPT' END")
+    is_too_risky = f"{score} >= {threshold}"
+    return F.expr(f"CASE {is_too_risky} WHEN true THEN 'REJECT' WHEN false THEN 'ACCEPT' END")
 
 
 def risk_band(score: str) -> Column:

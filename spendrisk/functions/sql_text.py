@@ -49,9 +49,7 @@ def is_finite(value: str) -> str:
 
 def clipped(value: str, low: object, high: object) -> str:
     """The value limited to a range; null stays null."""
-    return (
-        f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
-    )
+    return f"if({value} IS NULL, NULL, least(greatest({value}, {low}), {high}))"
 
 
 def nonzero(value: str) -> str:

@@ -86,7 +86,8 @@ def build_feature_sets(
     bad_keys = cleaning.count_bad_codes(raw_files.read_categories(spark, files))
     report_defects("bad lookup keys", bad_keys, strict)
     if strict:
-        report_defects("malformed dates", transactions.where(cleaning.HAS_MALFORMED_DATE).count(), True)
+        malformed = transactions.where(cleaning.HAS_MALFORMED_DATE)
+        report_defects("malformed dates", malformed.count(), strict)
     built_from = describe_inputs(spark, files, settings, file_format)
 
     clients = client_table(activity.client_histories(transactions), profiles, geo.COORDINATES)

@@ -31,7 +31,8 @@ class DecisionTable:
             publish(merged, self.path, runs=[*runs, run_id])
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(current_version(self.spark, self.path).folder)
+        version = current_version(self.spark, self.path)
+        return self.spark.read.schema(_SCHEMA).parquet(version.folder)
 
 
 def _inserted(decisions: DataFrame) -> DataFrame:

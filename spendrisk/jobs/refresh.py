@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendrisk.operators import activity
 from spendrisk.operators.features import behavioral_features, client_table
@@ -19,10 +20,10 @@ from spendrisk.sources.versions import (
 class FeatureStore:
     """Features at `path`, together with what later increments need.
 
-    Each increment commits its own daily totals, every client's history and the features. A late
-    transaction can split any earlier gap, so the histories of the clients in an increment are
-    rebuilt from their stored days; all others are carried over. Medians, ranks and clip bounds
-    depend on everyone and are always recomputed from the histories.
+    Each increment commits its own daily totals, every client's history and the features. New days
+    simply extend a history. Only a client with a late transaction, which can split an earlier gap,
+    is rebuilt from their stored days. Medians, ranks and clip bounds depend on everyone and are
+    always recomputed from the histories.
     """
 
     spark: SparkSession
@@ -48,15 +49,23 @@ class FeatureStore:
         return read_published(self.spark, self.path, "features")
 
     def _merge(self, previous: Version, new_days: DataFrame) -> DataFrame:
+        stored = self.spark.read.parquet(f"{previous.folder}/histories")
+        arrivals = new_days.groupBy("client_id").agg(F.expr("min(day) AS first_new_day"))
+        touched = stored.join(arrivals, "client_id")
+        is_late = "(first_new_day <= date(last_txn_time)) IS TRUE"
+
+        # A stored month enters the timeline like one long day that already knows its gaps.
+        settled = touched.where(f"NOT ({is_late})").selectExpr("client_id", "inline(by_month)")
+        settled = settled.withColumn("day", F.expr("date(first_txn_time)")).drop("month")
         folders = (f"{self.path}/{name}/days" for name in previous.manifest["increments"].values())
-        touched = new_days.select("client_id").distinct()
         old_days = self.spark.read.schema(new_days.schema).parquet(*folders)
-        rebuilt = _histories(old_days.join(touched, "client_id", "left_semi").unionByName(new_days))
-        stored = self.spark.read.schema(rebuilt.schema).parquet(f"{previous.folder}/histories")
-        return stored.join(touched, "client_id", "left_anti").unionByName(rebuilt)
+        reopened = old_days.join(touched.where(is_late), "client_id", "left_semi")
+
+        timeline = new_days.unionByName(reopened).unionByName(settled, allowMissingColumns=True)
+        return stored.join(arrivals, "client_id", "left_anti").unionByName(_histories(timeline))
 
 
 def _histories(days: DataFrame) -> DataFrame:
     """A client has at most one row per day and increment, so one shuffle by client is balanced."""
-    merged = activity.roll_up(days.repartition("client_id"), "day")
-    return activity.histories(activity.months_with_gaps(merged))
+    months = activity.months_with_gaps(activity.roll_up(days.repartition("client_id"), "day"))
+    return activity.histories(months, by_month="collect_list(struct(* EXCEPT (client_id)))")

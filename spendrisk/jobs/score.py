@@ -85,4 +85,4 @@ def _check_same_clients(scored: DataFrame, holdout: DataFrame) -> None:
     signed = scored.selectExpr("client_id", "1 AS n").union(holdout.selectExpr("client_id", "-1"))
     stray = signed.groupBy("client_id").sum("n").where("`sum(n)` != 0").first()
     if stray:
-        raise ValueError(f"the scored clients are not the hold-out ids: see client {stray.client_id}")
+        raise ValueError(f"the scored clients are not the hold-out ids: see {stray.client_id}")

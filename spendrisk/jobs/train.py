@@ -44,7 +44,7 @@ def train_model(
     features = read_features(spark, features_path, file_format)
     spec = ForestSpec(features.count(), settings)
     scaler = fit_scaler(features)
-    points = with_point(features, scaler).selectExpr(f"'{EVERYONE}' AS cohort", "client_id", "point")
+    points = with_point(features, scaler).selectExpr("*", f"'{EVERYONE}' AS cohort")
     centroids = read_centroids(spark, centroids_path) if centroids_path else ()
     model = AnomalyModel(name, centroids, scaler, fit_forests(points, [spec])[0])
 

@@ -78,19 +78,20 @@ def months_with_gaps(days: DataFrame) -> DataFrame:
 
     Two transactions on one calendar day are less than a day apart, so only the gaps between a
     client's active days count, and the window holds days rather than transactions. A gap belongs to
-    the month in which it ends.
+    the month in which it ends. A row that already has `gap_days` keeps them.
     """
     previous = "lag(last_txn_time) OVER (PARTITION BY client_id ORDER BY day)"
+    gap = whole_days(previous, "first_txn_time")
     columns = {
-        "gap_days": F.expr(whole_days(previous, "first_txn_time")),
+        "gap_days": F.expr(f"coalesce(gap_days, {gap})" if "gap_days" in days.columns else gap),
         "month": finance.month_of("day"),
     }
     return roll_up(days.withColumns(columns), "month")
 
 
-def histories(months: DataFrame) -> DataFrame:
-    """One row per client with all that the features need to know of their transactions."""
-    return _aggregate(months, (), _merges(months) | _ACROSS_MONTHS)
+def histories(months: DataFrame, **further: str) -> DataFrame:
+    """One row per client with all that the features need, and any `further` aggregates."""
+    return _aggregate(months, (), _merges(months) | _ACROSS_MONTHS | further)
 
 
 def client_histories(transactions: DataFrame) -> DataFrame:

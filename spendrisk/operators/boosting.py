@@ -41,7 +41,8 @@ def with_probability(
     if model is None:
         return clients.selectExpr("*", "double(NULL) AS probability")
     predicted = model.transform(_with_vector(clients, inputs))
-    return predicted.select(*clients.columns, vector_to_array("probability")[1].alias("probability"))
+    of_label_one = vector_to_array("probability")[1]
+    return predicted.select(*clients.columns, of_label_one.alias("probability"))
 
 
 def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendrisk.config import SEED
 from spendrisk.functions.sql_text import array, constant_array, double, stack, string
 from spendrisk.operators.joins import join_lookup
-from spendrisk.operators.ranges import with_range_numbers
+from spendrisk.operators.ranges import usable_cuts, with_range_numbers
 from spendrisk.session import int_setting, materialize, materialize_measured
 
 EVERYONE = "all"
@@ -28,9 +28,6 @@ _DEFAULT_SORT_ROWS = 100_000
 _MAX_CUTS = 8192
 _SAMPLED_ROWS_PER_CUT = 100
 
-# An odd range holds the rows that equal one cut, or the nulls.
-_IS_ONE_VALUE = "_range % 2 != 0"
-
 
 @dataclass(frozen=True)
 class Cohorts:
@@ -94,13 +91,15 @@ class Cohorts:
             return Cohorts(rows.withColumns(positions).drop(*map(_value, values)), self.n_rows)
 
         rows, ranges, n_ranges = self._cut_into_ranges(rows, list(values), weight)
+        types = dict(rows.dtypes)
         for name in values:
             own_ranges = ranges.where(f"name = {string(name)}").drop("name")
             rows = rows.withColumnRenamed(_range(name), "_range")
+            is_tied = _is_one_value(_value(name), types[_value(name)])
             rows = (
                 join_lookup(rows, own_ranges, ["cohort", "_range"], "left", n_ranges)
-                .selectExpr("*", f"if({_IS_ONE_VALUE}, spark_partition_id(), 0) AS _spread")
-                .withColumn(name, _position_from_range(_value(name), weight))
+                .selectExpr("*", f"if({is_tied}, spark_partition_id(), 0) AS _spread")
+                .withColumn(name, _position_from_range(_value(name), weight, is_tied))
                 .drop(_value(name), "_range", "_spread", "_size", "_before", "_total")
             )
         return Cohorts(rows, self.n_rows).stored()
@@ -150,7 +149,9 @@ class Cohorts:
         picked = self.order_statistics(values, neighbours)
         return picked.selectExpr("cohort", "name", f"{quantiles} AS quantiles")
 
-    def with_quantiles(self, values: Mapping[str, str], probabilities: Sequence[float]) -> "Cohorts":
+    def with_quantiles(
+        self, values: Mapping[str, str], probabilities: Sequence[float]
+    ) -> "Cohorts":
         """Give every row its cohort's exact quantiles, as one array column for each value."""
         if self._is_small():
             levels = array(map(double, probabilities))
@@ -185,7 +186,7 @@ class Cohorts:
             *(f"percentile_approx({_value(n)}, {levels}, {10 * n_cuts}) AS {n}" for n in names)
         ).first()
 
-        searches = {_range(n): (_value(n), sorted(set(estimates[n] or [0]))) for n in names}
+        searches = {_range(n): (_value(n), usable_cuts(estimates[n] or ())) for n in names}
         rows = with_range_numbers(rows, searches)
         cells = ((string(n), _range(n), _weight_of(_value(n), weight)) for n in names)
         ranges = (
@@ -232,10 +233,16 @@ def _position_in_cohort(value: str, weight: str) -> Column:
     return _position(value, below, through, total)
 
 
-def _position_from_range(value: str, weight: str) -> Column:
+def _is_one_value(value: str, value_type: str) -> str:
+    """Odd ranges hold a single double, or the nulls. Only long integers can share a double."""
+    is_blurred = f"abs(double({value})) >= {2**53}" if value_type == "bigint" else "false"
+    return f"_range % 2 != 0 AND ({is_blurred}) IS NOT TRUE"
+
+
+def _position_from_range(value: str, weight: str, is_tied: str) -> Column:
     below, through = _running_weights(value, weight, "cohort, _range, _spread")
-    below = f"_before + if({_IS_ONE_VALUE}, 0, {below})"
-    through = f"_before + if({_IS_ONE_VALUE}, _size, {through})"
+    below = f"_before + if({is_tied}, 0, {below})"
+    through = f"_before + if({is_tied}, _size, {through})"
     return _position(value, below, through, "_total")
 
 

@@ -55,13 +55,14 @@ def _centred_values_and_ranks(table: Cohorts, columns: Sequence[str]) -> DataFra
 
     The columns are ranked as cohorts of one long table, which takes one sort for all of them.
     """
-    cells = stack(((str(i), f"double({name})") for i, name in enumerate(columns)), "cohort", "value")
+    numbers = range(len(columns))
+    cells = stack(((str(i), f"double({columns[i]})") for i in numbers), "cohort", "value")
     long = Cohorts(table.stored().rows.selectExpr("client_id", cells), table.n_rows * len(columns))
     means = long.rows.groupBy("cohort").agg(F.expr("avg(value) AS mean"))
     ranked = long.with_positions({"place": comparable("value")}).with_summary(means)
     centred = {"value": "value - mean", "rank": "(place.below + place.through - place.total) / 2"}
     arrays = (
-        F.expr(array(f"max(if(cohort = {i}, {cell}, NULL))" for i in range(len(columns)))).alias(kind)
+        F.expr(array(f"max(if(cohort = {i}, {cell}, NULL))" for i in numbers)).alias(kind)
         for kind, cell in centred.items()
     )
     return ranked.rows.groupBy("client_id").agg(*arrays).drop("client_id")

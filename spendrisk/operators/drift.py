@@ -12,8 +12,10 @@ from spendrisk.operators.joins import join_lookup
 _LEAST_SHARE = 1e-4
 
 
-def stability_index(features: Cohorts, baseline: str, n_bins: int = 10) -> DataFrame:
-    """Each feature's population stability index from the cohort `baseline` to the present one.
+def stability_index(
+    features: Cohorts, baseline: str, compared: str = EVERYONE, n_bins: int = 10
+) -> DataFrame:
+    """Each feature's population stability index from the cohort `baseline` to `compared`.
 
     The baseline's exact deciles are the bin edges; equal edges merge.
     """
@@ -32,7 +34,7 @@ def stability_index(features: Cohorts, baseline: str, n_bins: int = 10) -> DataF
         .groupBy("feature", F.expr("size(edges) + 1 AS n_bins"), F.expr(f"{edges_below} AS bin"))
         .agg(
             F.expr(f"count_if({is_baseline}) AS earlier"),
-            F.expr(f"count_if(cohort = {string(EVERYONE)}) AS later"),
+            F.expr(f"count_if(cohort = {string(compared)}) AS later"),
         )
     )
     shares = (

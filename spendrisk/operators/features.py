@@ -50,7 +50,9 @@ def with_financial_health(clients: DataFrame) -> DataFrame:
     """Add leverage, the estimated savings rate and their two flags."""
     ratios = {
         "dti_ratio": finance.dti_ratio("total_debt", "yearly_income"),
-        "estimated_savings_rate": finance.savings_rate("yearly_income", "activity_years", "txn_sum"),
+        "estimated_savings_rate": finance.savings_rate(
+            "yearly_income", "activity_years", "txn_sum"
+        ),
         "is_debt_free": finance.is_debt_free("total_debt"),
     }
     saves = finance.is_high_saver("estimated_savings_rate")
@@ -61,11 +63,10 @@ def with_calendar(clients: Cohorts) -> Cohorts:
     """Add the cohort's latest transaction time and the number of months in which it was active."""
     calendar = (
         clients.rows.selectExpr("cohort", "last_txn_time", "explode(months) AS month")
+        .groupBy("cohort", "month")
+        .agg(F.expr("max(last_txn_time) AS latest"))
         .groupBy("cohort")
-        .agg(
-            F.expr("size(collect_set(month)) AS cohort_months"),
-            F.expr("max(last_txn_time) AS cohort_last_time"),
-        )
+        .agg(F.expr("count(*) AS cohort_months"), F.expr("max(latest) AS cohort_last_time"))
     )
     counted = clients.with_columns({"active_months": F.expr("size(months)")}).drop("months")
     return counted.with_summary(calendar)

@@ -111,15 +111,22 @@ def path_length(spark: SparkSession, forest: Forest, point: str = "point") -> Co
     return mean_path_length(F.expr(point))
 
 
-def anomaly_score(length: str, sample_size: int) -> str:
-    """SQL for the score in (0, 1) of a mean path length; above a half is unusually short."""
-    return f"pow(2, -{length} / {double(expected_depth(sample_size))})"
+def anomaly_score(length: str, forest: Forest) -> Column:
+    """The score in (0, 1) of a mean path length; above a half is unusually short."""
+    return F.expr(f"pow(2, -{length} / {double(expected_depth(forest.sample_size))})")
+
+
+def raw_score(length: str, forest: Forest) -> Column:
+    """The anomaly score reversed and centred, so that an anomaly is negative."""
+    return 0.5 - anomaly_score(length, forest)
 
 
 def with_anomaly_scores(points: DataFrame, forest: Forest) -> DataFrame:
-    """Add `path_length`, `anomaly_score` and `raw_score`, which is negative for an anomaly."""
-    score = anomaly_score("path_length", forest.sample_size)
-    scores = {"anomaly_score": F.expr(score), "raw_score": F.expr(f"0.5D - {score}")}
+    """Add `path_length`, `anomaly_score` and `raw_score` to rows with a scaled `point`."""
+    scores = {
+        "anomaly_score": anomaly_score("path_length", forest),
+        "raw_score": raw_score("path_length", forest),
+    }
     length = path_length(points.sparkSession, forest)
     return points.withColumn("path_length", length).withColumns(scores)
 
@@ -143,7 +150,7 @@ def _draw_candidates(points: DataFrame, specs: Sequence[ForestSpec]) -> DataFram
         points.selectExpr("cohort", "client_id", "point", f"inline({forests})")
         .selectExpr("*", f"if(rate < 1, {skipped}, 0) AS first_tree")
         .where("cohort = grown_on AND first_tree < n_trees")
-        .selectExpr("*", "explode(sequence(int(least(first_tree, n_trees)), n_trees - 1)) AS tree_id")
+        .selectExpr("*", "explode_outer(sequence(int(first_tree), n_trees - 1)) AS tree_id")
         .where(f"tree_id = first_tree OR {taken_later}")
         .selectExpr("forest", "tree_id", "client_id", "point", draw)
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.config import DEFAULT_SETTINGS, Settings
+from spendrisk.functions.sql_text import array, double
 from spendrisk.model import Centroid
 from spendrisk.operators.kmeans import fit_kmeans
-from spendrisk.operators.vectors import nearest_centre
 
 COORDINATES = ("latitude", "longitude")
 _IS_LOCATED = "latitude IS NOT NULL AND longitude IS NOT NULL"
@@ -19,7 +19,9 @@ def located(profiles: DataFrame) -> DataFrame:
     return profiles.where(_IS_LOCATED)
 
 
-def fit_centroids(profiles: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> tuple[Centroid, ...]:
+def fit_centroids(
+    profiles: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> tuple[Centroid, ...]:
     """Cluster the profiles' homes.
 
     The model takes the cluster id as a number, so ids follow latitude and then longitude instead of
@@ -31,14 +33,28 @@ def fit_centroids(profiles: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 
 
 def with_geo_cluster(profiles: DataFrame, centroids: Sequence[Centroid]) -> DataFrame:
-    """Add the nearest centroid as `geo_cluster` and `geo_distance`; both need both coordinates."""
-    centres = {c.cluster_id: (c.latitude, c.longitude) for c in centroids}
-    nearest = F.when(F.expr(_IS_LOCATED), nearest_centre(COORDINATES, centres))
+    """Add the nearest centroid as `geo_cluster` and `geo_distance`; both need both coordinates.
+
+    Ties go to the lower id. Distances are taken from coordinates that cannot be null, because null
+    checks on every term would make the generated method too long for the JVM to compile.
+    """
+    ordered = sorted(centroids)
+    ids = f"cast({array(c.cluster_id for c in ordered)} AS array<int>)"
+    squares = array(
+        f"pow(_north - {double(c.latitude)}, 2) + pow(_east - {double(c.longitude)}, 2)"
+        for c in ordered
+    )
+    nearest = f"get({ids}, int(array_position(_squares, array_min(_squares))) - 1)"
     columns = {
-        "geo_cluster": F.expr("_nearest.id"),
-        "geo_distance": F.expr("sqrt(_nearest.squared_distance)"),
+        "geo_cluster": F.expr(f"if({_IS_LOCATED}, {nearest}, NULL)"),
+        "geo_distance": F.expr(f"if({_IS_LOCATED}, sqrt(array_min(_squares)), NULL)"),
     }
-    return profiles.withColumn("_nearest", nearest).withColumns(columns).drop("_nearest")
+    return (
+        profiles.selectExpr("*", "nvl(latitude, 0D) AS _north", "nvl(longitude, 0D) AS _east")
+        .selectExpr("*", f"cast({squares} AS array<double>) AS _squares")
+        .withColumns(columns)
+        .drop("_north", "_east", "_squares")
+    )
 
 
 def describe_clusters(profiles: DataFrame, centroids: Sequence[Centroid]) -> DataFrame:

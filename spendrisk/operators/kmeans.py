@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendrisk.config import SEED
@@ -66,6 +66,18 @@ def fit_kmeans(
     return centres
 
 
+def nearest_centre(centres: np.ndarray, point: str) -> Column:
+    """`struct(index, distance)` of the centre that is closest to a point."""
+
+    @F.arrow_udf("index int, distance double")
+    def closest(points: pa.Array) -> pa.Array:
+        nearest, squares = _nearest(to_matrix(points), centres)
+        fields = {"index": nearest.astype(np.int32), "distance": np.sqrt(squares)}
+        return pa.record_batch(fields).to_struct_array()
+
+    return closest(point)
+
+
 def _importance_sample(weighted: DataFrame, moments: Row, size: int, seed: int) -> DataFrame:
     """About `size` distinct points, reweighted to stand for all of them.
 

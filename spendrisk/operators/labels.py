@@ -50,8 +50,8 @@ def with_auc_shares(labelled: Cohorts, scores: Mapping[str, str]) -> DataFrame:
     Ties count half. The mean of such a column over a cohort is the area under its ROC curve.
     """
     shares = {
-        name: F.expr(f"if(label = 1, try_divide({name}.below + {name}.through, 2 * {name}.total), NULL)")
-        for name in scores
+        n: F.expr(f"if(label = 1, try_divide({n}.below + {n}.through, 2 * {n}.total), NULL)")
+        for n in scores
     }
     return labelled.with_positions(scores, "if(label = 0, 1, 0)").with_columns(shares).rows
 
@@ -86,3 +86,12 @@ def decision_quality(labelled: Cohorts, scores: Mapping[str, str], threshold: in
     per_model = stack(zip(map(string, scores), areas), "model_name", "figures")
     totals = with_auc_shares(labelled, areas).selectExpr(*figures)
     return totals.selectExpr(per_model).select("model_name", "figures.*")
+
+
+def calibration(labelled: DataFrame, width: int = 10) -> DataFrame:
+    """The share of label 1 in each interval of `width` points of the final score."""
+    return labelled.groupBy(F.expr(f"final_score - final_score % {width} AS score_from")).agg(
+        F.expr("count(*) AS n_clients"),
+        F.expr("count(label) AS n_labelled"),
+        F.expr("avg(label) AS high_risk_share"),
+    )

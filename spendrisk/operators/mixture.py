@@ -43,7 +43,8 @@ class Mixture:
         """Each point's probability of each component, and the points' summed log-likelihood."""
         whitening = np.linalg.inv(np.linalg.cholesky(self.covariances))
         whitened = (points - self.means[:, None]) @ whitening.transpose(0, 2, 1)
-        log_scales = np.log(np.diagonal(whitening, axis1=1, axis2=2) / np.sqrt(2 * np.pi)).sum(axis=1)
+        scales = np.diagonal(whitening, axis1=1, axis2=2) / np.sqrt(2 * np.pi)
+        log_scales = np.log(scales).sum(axis=1)
         logs = np.log(self.weights) + log_scales - np.einsum("cij,cij->ic", whitened, whitened) / 2
         peaks = logs.max(axis=1, keepdims=True)
         densities = np.exp(logs - peaks)

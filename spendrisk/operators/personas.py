@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.config import DEFAULT_SETTINGS, SEED, Settings
-from spendrisk.functions.sql_text import array
+from spendrisk.functions.sql_text import array, clipped
 from spendrisk.model import FeatureScale, Forest
 from spendrisk.operators import forest as isolation
-from spendrisk.operators.kmeans import fit_kmeans
+from spendrisk.operators.kmeans import fit_kmeans, nearest_centre
 from spendrisk.operators.scaling import standardized
-from spendrisk.operators.vectors import nearest_centre
 
 N_PERSONAS = 5
 
@@ -42,7 +42,7 @@ class Persona(NamedTuple):
 def traits(scaler: Sequence[FeatureScale], features: Sequence[str]) -> str:
     """SQL for the array of scaled and limited features on which personas are formed."""
     scaled, limit = standardized(scaler), _MOST_DEVIATIONS
-    return array(f"least({limit}, greatest(-{limit}, {scaled[name]}))" for name in features)
+    return array(clipped(scaled[name], -limit, limit) for name in features)
 
 
 def fit_personas(
@@ -59,15 +59,13 @@ def fit_personas(
 
 def with_persona(clients: DataFrame, personas: Sequence[Persona]) -> DataFrame:
     """Add the `persona` nearest to `traits`, the `distance` to its centre and `persona_size`."""
-    dimensions = len(personas[0].centre) if personas else 0
-    coordinates = [f"traits[{i}]" for i in range(dimensions)]
-    nearest = nearest_centre(coordinates, {p.persona: p.centre for p in personas})
+    nearest = nearest_centre(np.array([p.centre for p in personas]), "traits")
     sizes = f"cast({array(p.n_clients for p in personas)} AS array<bigint>)"
     return clients.withColumn("_nearest", nearest).selectExpr(
         "* EXCEPT (_nearest)",
-        "_nearest.id AS persona",
-        "sqrt(_nearest.squared_distance) AS distance",
-        f"get({sizes}, _nearest.id) AS persona_size",
+        "_nearest.index AS persona",
+        "_nearest.distance AS distance",
+        f"get({sizes}, _nearest.index) AS persona_size",
     )
 
 
@@ -89,8 +87,8 @@ def with_persona_scores(members: DataFrame, forests: dict[int, Forest]) -> DataF
         for persona, forest in forests.items()
     )
     scores = (
-        F.expr(f"if(persona = {p}, 0.5D - {isolation.anomaly_score('path_length', f.sample_size)}, NULL)")
-        for p, f in forests.items()
+        F.when(F.col("persona") == persona, isolation.raw_score("path_length", forest))
+        for persona, forest in forests.items()
     )
     measured = members.withColumn("path_length", F.coalesce(*lengths, unscored))
     return measured.withColumn("raw_score", F.coalesce(*scores, unscored))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendrisk.config import DEFAULT_THRESHOLD, DISCOUNTS
+from spendrisk.config import DEFAULT_THRESHOLD, DISCOUNTS, OLD_OVER, YOUNG_UNDER
 from spendrisk.functions import scoring
 from spendrisk.functions.sql_text import dollars, stack, string
 from spendrisk.operators.activity import summarize
@@ -60,6 +60,24 @@ def regional_summary(decided: Cohorts) -> DataFrame:
     )
 
 
+def approvals_by_age(decided: DataFrame) -> DataFrame:
+    """Each age group's approval rate, and its ratio to the highest rate of a known age group."""
+    group = f"""
+        CASE
+            WHEN current_age < {YOUNG_UNDER} THEN 'under {YOUNG_UNDER}'
+            WHEN current_age <= {OLD_OVER} THEN '{YOUNG_UNDER} to {OLD_OVER}'
+            WHEN current_age > {OLD_OVER} THEN 'over {OLD_OVER}'
+        END AS age_group"""
+    rates = decided.groupBy(F.expr(group)).agg(
+        F.expr("count(*) AS n_clients"),
+        F.expr("avg(final_score) AS mean_score"),
+        F.expr("avg(int(decision = 'ACCEPT')) AS approval_rate"),
+    )
+    best = "max(approval_rate) OVER (PARTITION BY age_group IS NULL)"
+    ratio = f"if(age_group IS NULL, NULL, try_divide(approval_rate, {best})) AS impact_ratio"
+    return rates.selectExpr("*", ratio)
+
+
 def saved_by_discounts(scores: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """The accepted clients whose `undiscounted_score` would have been rejected."""
     undiscounted = scores.withColumn("undiscounted_score", scoring.final_score("base_score"))

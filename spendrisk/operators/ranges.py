@@ -1,35 +1,36 @@
-"""Place values among a fixed list of cuts, inside generated code and without a join."""
+"""Place values among a fixed list of cuts by binary search, without a join."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping
+from itertools import chain
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendrisk.functions.sql_text import constant_array
+
+def usable_cuts(candidates: Iterable[float]) -> list[float]:
+    """One or more ascending finite cuts, with at least one other double between any two."""
+    cuts = []
+    for cut in sorted(float(value) + 0.0 for value in candidates if abs(value) < 1e308):
+        if not cuts or cut > math.nextafter(cuts[-1], math.inf):
+            cuts.append(cut)
+    return cuts or [0.0]
 
 
 def with_range_numbers(
-    rows: DataFrame, searches: Mapping[str, tuple[str, Sequence[float]]]
+    rows: DataFrame, searches: Mapping[str, tuple[str, list[float]]]
 ) -> DataFrame:
-    """For each name and its `(column, cuts)`, add the number of the range that the column is in.
+    """For each name and its `(value, usable cuts)`, add the number of the range the value is in.
 
-    Cuts are distinct and ascending, and there is at least one. Range 2i + 1 is the i-th cut itself,
-    the even ranges lie between and beyond the cuts, and null is range -1. The search is binary,
-    with one projection for each halving.
+    Range 2i + 1 holds what equals the i-th cut as a double, the even ranges lie between and beyond
+    the cuts, and null is range -1.
     """
-    types = dict(rows.dtypes)
-    arrays = {name: constant_array(cuts, types[value]) for name, (value, cuts) in searches.items()}
-    passed = dict.fromkeys(searches, "0")
-    for bit in reversed(range(max(len(cuts) for _, cuts in searches.values()).bit_length())):
-        steps = {
-            name: f"if(get({arrays[name]}, {passed[name]} + {2**bit - 1}) <= {value}, {2**bit}, 0)"
-            for name, (value, _) in searches.items()
-        }
-        rows = rows.withColumns({n: F.expr(f"{passed[n]} + {step}") for n, step in steps.items()})
-        passed = {name: name for name in searches}
-    return rows.withColumns(
-        {
-            name: F.expr(f"2 * {name} - int(get({arrays[name]}, {name} - 1) <=> {value})")
-            for name, (value, _) in searches.items()
-        }
-    )
+    inputs = {f"_{name}_input": F.expr(f"({value}) + 0D") for name, (value, _) in searches.items()}
+    edges = [
+        [-math.inf, *chain(*((cut, math.nextafter(cut, math.inf)) for cut in cuts)), math.inf]
+        for _, cuts in searches.values()
+    ]
+    search = Bucketizer(splitsArray=edges, inputCols=list(inputs), outputCols=list(searches))
+    numbers = {name: F.expr(f"coalesce(int({name}), -1)") for name in searches}
+    return search.transform(rows.withColumns(inputs)).withColumns(numbers).drop(*inputs)

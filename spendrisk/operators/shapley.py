@@ -38,7 +38,8 @@ _MOST_TABLE_CELLS = 2**25
 def base_value(forest: Forest) -> float:
     """The path length expected when nothing is known about a client."""
     nodes = forest.arrays()
-    weighted = np.add.reduceat(nodes["value"] * nodes["n_samples"] * nodes["is_leaf"], nodes["roots"])
+    at_leaves = nodes["value"] * nodes["n_samples"] * nodes["is_leaf"]
+    weighted = np.add.reduceat(at_leaves, nodes["roots"])
     return float(np.mean(weighted / nodes["n_samples"][nodes["roots"]]))
 
 

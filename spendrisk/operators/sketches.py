@@ -84,6 +84,5 @@ def with_approximate_base_score(scored: DataFrame, summary: Sequence[float]) ->
     # Entering a cut and leaving it each pass half of the points that lie on it.
     shares_below = np.cumsum([0, *np.repeat(counts, 2)]) / (2 * counts.sum())
     scores = constant_array((100 - 100 * shares_below).tolist())
-    rounded = scored.selectExpr("*", f"{comparable('raw_score')} AS _score")
-    placed = with_range_numbers(rounded, {"_range": ("_score", cuts.tolist())})
+    placed = with_range_numbers(scored, {"_range": (comparable("raw_score"), cuts.tolist())})
     return placed.selectExpr(*scored.columns, f"{scores}[_range] AS base_score")

@@ -34,7 +34,7 @@ def snapshot_features(
 def quarterly_features(
     transactions: DataFrame, profiles: DataFrame, carry: Sequence[str] = ()
 ) -> tuple[Cohorts, list[str]]:
-    """The snapshot after each quarter in which a user with a profile was active, and their names."""
+    """The snapshots after each quarter in which a known user was active, and their names."""
     quarter_ends = (
         _running_histories(transactions)
         .where("month IS NOT NULL")
@@ -49,7 +49,8 @@ def quarterly_features(
 
 
 def _running_histories(transactions: DataFrame) -> DataFrame:
-    return activity.running_histories(activity.months_with_gaps(activity.daily_totals(transactions)))
+    months = activity.months_with_gaps(activity.daily_totals(transactions))
+    return activity.running_histories(months)
 
 
 def _histories_as_of(running: DataFrame, dates: Sequence[str], with_present: bool) -> DataFrame:

@@ -74,7 +74,7 @@ def run_trials(
     }
     scored = labelled.with_columns(lengths).select("label", *lengths).stored()
 
-    cells = ((f"concat(cohort, '/{i}')", f"length_{i}_0", f"length_{i}_1") for i in range(len(grid)))
+    cells = ((f"cohort || '/{i}'", f"length_{i}_0", f"length_{i}_1") for i in range(len(grid)))
     long = scored.rows.selectExpr("label", stack(cells, "trial", "first", "second"))
     trials = Cohorts(long.withColumnRenamed("trial", "cohort"), scored.n_rows * len(grid))
     ranks = {"first_rank": comparable("first"), "second_rank": comparable("second")}

@@ -37,7 +37,8 @@ PROFILE_PROBLEMS = {
 def check_transactions(raw: DataFrame, users: DataFrame, categories: DataFrame) -> DataFrame:
     """Every raw transaction, unchanged, with the list of its `problems`."""
     repeated_ids = raw.groupBy("id").count().where("count > 1")
-    repeated, n_repeated = materialize_measured(repeated_ids.selectExpr("id", "true AS _is_repeated"))
+    marked_ids = repeated_ids.selectExpr("id", "true AS _is_repeated")
+    repeated, n_repeated = materialize_measured(marked_ids)
     known = users.selectExpr("id AS client_id", "true AS _has_profile")
     listed = category_lookup(categories).selectExpr("mcc", "true AS _is_listed")
 

@@ -1,13 +1,10 @@
 """Shared steps of the algorithms that work on a `point array<double>` column."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from spendrisk.functions.sql_text import array, double
+from pyspark.sql import DataFrame
 
 
 def to_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -64,13 +61,3 @@ def fit_restarts(
 def generator(*keys: int) -> np.random.Generator:
     """A random stream that depends only on the keys."""
     return np.random.default_rng([key % 2**64 for key in keys])
-
-
-def nearest_centre(coordinates: Sequence[str], centres: dict[int, Sequence[float]]) -> Column:
-    """`struct(squared_distance, id)` of the closest centre; ties go to the lower id."""
-    candidates = []
-    for centre_id, centre in centres.items():
-        squares = " + ".join(f"pow({x} - {double(c)}, 2)" for x, c in zip(coordinates, centre))
-        candidates.append(f"named_struct('squared_distance', {squares}, 'id', {centre_id})")
-    no_centre = "cast(NULL AS struct<squared_distance: double, id: int>)"
-    return F.expr(f"array_min({array(candidates or [no_centre])})")

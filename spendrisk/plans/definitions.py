@@ -20,7 +20,7 @@ def defined_reports() -> list[str]:
 def definition(report: str) -> str:
     """One self-contained statement over the input tables that computes the report."""
     statements = {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.rglob("*.sql")}
-    for replacement, step in re.findall(r"^-- use (\w+) for (\w+)$", statements[report], re.MULTILINE):
+    for replacement, step in re.findall(r"-- use (\w+) for (\w+)", statements[report]):
         statements[step] = statements[replacement]
 
     ordered: dict[str, str] = {}

@@ -56,7 +56,8 @@ def approx_feature_importance(
     model = lender.model()
     features = lender.model_features(model.centroids)
     rate = sample_size / max(1, features.n_rows)
-    sample = features.rows.where(f"{uniform(f'{seed}L', string('explain'), 'client_id')} < {double(rate)}")
+    draw = uniform(f"{seed}L", string("explain"), "client_id")
+    sample = features.rows.where(f"{draw} < {double(rate)}")
     explained = explanations.explain(sample, model, min(features.n_rows, sample_size))
     return explanations.mean_impact(explained).selectExpr(
         "feature", f"{features.n_rows}L AS n_clients", "n_explained", "mean_abs_shap"

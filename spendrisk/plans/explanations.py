@@ -14,7 +14,8 @@ def explain_clients(spark: SparkSession, data_dir: str, output: str | None = Non
     """Publish each user's sixteen Shapley values next to their unscaled features."""
     # Sorted files let a lookup by client skip all but a few Parquet pages.
     explained = _explained(Lender(spark, data_dir)).sortWithinPartitions("client_id")
-    return publish(explanations.attributions(explained), f"{output_folder(spark, output)}/attributions")
+    path = f"{output_folder(spark, output)}/attributions"
+    return publish(explanations.attributions(explained), path)
 
 
 def top_risk_drivers(spark: SparkSession, data_dir: str, n_rows: int = 8) -> DataFrame:
@@ -28,7 +29,9 @@ def global_feature_importance(spark: SparkSession, data_dir: str, top: int = 12)
     return impact.where(f"position <= {top}").drop("n_explained")
 
 
-def good_outliers(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def good_outliers(
+    spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
     """The unusual but healthy users whom discounts save from rejection, and what is unusual."""
     check_threshold(threshold)
     lender = Lender(spark, data_dir)

@@ -35,16 +35,20 @@ def prepare_transactions(
 def prepare_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export profiles as CSV, and load the active users with clean money and imputed incomes."""
     lender, output = Lender(spark, data_dir), output_folder(spark, output)
-    files = prepare.export_raw_files(spark, f"{output}/user_export", users=lender.raw("user_profiles"))
+    users = lender.raw("user_profiles")
+    files = prepare.export_raw_files(spark, f"{output}/user_export", users=users)
     transactions = lender.raw("card_transactions")
     return prepare.prepare_users(spark, files, transactions, f"{output}/prepared_users")
 
 
-def validate_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_transactions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Quarantine the transactions that would be dropped, zeroed or counted twice, with reasons."""
     lender = Lender(spark, data_dir)
     raw = lender.raw("card_transactions")
-    checked = validation.check_transactions(raw, lender.raw("user_profiles"), lender.raw("mcc_codes"))
+    users, categories = lender.raw("user_profiles"), lender.raw("mcc_codes")
+    checked = validation.check_transactions(raw, users, categories)
     path = f"{output_folder(spark, output)}/transaction_quarantine"
     flagged = quarantine(checked, validation.TRANSACTION_PROBLEMS, raw.count(), path)
     return flagged.selectExpr("id", "client_id", "date", "amount", "problems")

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendrisk.config import Settings
 from spendrisk.jobs.prepare import export_raw_files
 from spendrisk.model import AnomalyModel, Centroid
 from spendrisk.operators import activity, cleaning, risk
@@ -12,6 +13,7 @@ from spendrisk.operators.cohorts import Cohorts
 from spendrisk.operators.features import behavioral_features, client_table
 from spendrisk.operators.geo import COORDINATES, with_geo_cluster
 from spendrisk.operators.snapshots import snapshot_features
+from spendrisk.operators.split import split_cohorts
 from spendrisk.sources import models
 from spendrisk.sources.filesystem import FileSystem
 from spendrisk.sources.raw_files import RawFiles
@@ -78,8 +80,14 @@ class Lender:
         histories = activity.client_histories(self.transactions())
         return behavioral_features(client_table(histories, self.profiles(), carry), carry)
 
+    def split_features(self, settings: Settings, *carry: str) -> Cohorts:
+        """The features within the train and the test cohort; incomes are imputed over both."""
+        histories = activity.client_histories(self.transactions())
+        clients = split_cohorts(client_table(histories, self.profiles(), carry), settings)
+        return behavioral_features(clients, carry)
+
     def model_features(self, centroids: tuple[Centroid, ...], *carry: str) -> Cohorts:
-        """The same with `geo_cluster`, the model's sixteenth feature."""
+        """The features of all active users with `geo_cluster`, the model's sixteenth."""
         return self.features(*COORDINATES, *carry).transform(with_geo_cluster, centroids)
 
     def anomaly_scores(self, model: AnomalyModel, *carry: str) -> Cohorts:

@@ -5,11 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendrisk.config import BASELINE_DATE, DEFAULT_THRESHOLD, check_threshold
+from spendrisk.config import (
+    BASELINE_DATE,
+    DEFAULT_SETTINGS,
+    DEFAULT_THRESHOLD,
+    Settings,
+    check_threshold,
+)
 from spendrisk.operators import drift, labels, portfolio, risk
 from spendrisk.operators.cohorts import Cohorts
 from spendrisk.operators.geo import COORDINATES
 from spendrisk.operators.snapshots import quarterly_features
+from spendrisk.operators.split import TEST, TRAIN
 from spendrisk.plans.lender import CANDIDATE_MODEL, CURRENT_MODEL, Lender
 from spendrisk.session import materialize, output_folder
 from spendrisk.sources.models import read_models
@@ -22,6 +29,18 @@ def feature_drift(spark: SparkSession, data_dir: str, baseline: date = BASELINE_
     return drift.stability_index(features.stored(), str(baseline))
 
 
+def cohort_balance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each feature's population stability index from the train to the hold-out cohort.
+
+    The two are built with their own months, ranks and clip bounds, so a high index warns that a
+    model trained on one will misjudge the other.
+    """
+    features = Lender(spark, data_dir).split_features(settings)
+    return drift.stability_index(features.stored(), TRAIN, TEST)
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the distribution of the current model's anomaly scores moves from quarter to quarter."""
     lender = Lender(spark, data_dir)
@@ -73,3 +92,11 @@ def score_performance(
     judged = scores.join(labels.verdicts(lender.raw("expert_reviews")), "client_id")
     columns = {model.name: f"final_score_{i}" for i, model in enumerate(models)}
     return labels.decision_quality(Cohorts.of(judged), columns, threshold)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often underwriters call a user high risk, for every ten points of the final score."""
+    lender = Lender(spark, data_dir)
+    verdicts = labels.verdicts(lender.raw("expert_reviews"))
+    scores = lender.risk_scores(lender.model()).rows
+    return labels.calibration(scores.join(verdicts, "client_id", "left"))

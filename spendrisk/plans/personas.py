@@ -12,7 +12,9 @@ from spendrisk.sources.models import small_table, write_forests
 from spendrisk.sources.versions import new_version, publish
 
 _PERSONA_SCHEMA = "persona int, n_clients bigint, centre array<double>"
-_COMPONENT_SCHEMA = "persona int, weight double, mean array<double>, covariance array<array<double>>"
+_COMPONENT_SCHEMA = (
+    "persona int, weight double, mean array<double>, covariance array<array<double>>"
+)
 
 
 def personas_kmeans(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendrisk.config import DEFAULT_THRESHOLD, check_threshold
 from spendrisk.operators import cleaning, portfolio, risk
 from spendrisk.plans.lender import Lender
 
@@ -19,6 +20,16 @@ def regional_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.regional_summary(scores.transform(risk.with_decisions))
 
 
+def approval_by_age(
+    spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Whether the young or the old, whose age counts against them, are approved less often."""
+    check_threshold(threshold)
+    lender = Lender(spark, data_dir)
+    scores = lender.risk_scores(lender.model(), "current_age").rows
+    return portfolio.approvals_by_age(risk.with_decisions(scores, threshold))
+
+
 def discount_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each discount rule contributes, found by rescoring the portfolio without it."""
     lender = Lender(spark, data_dir)

@@ -48,7 +48,9 @@ def monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.selectExpr("client_id", "month", f"{dollars('net_cents')} AS spend")
 
 
-def monthly_spend_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def monthly_spend_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the zero-filled client-by-month table, and return each of its rows as an array."""
     lender = Lender(spark, data_dir)
     wide, months = trends.spend_matrix(lender.only_known(lender.dated_months()))

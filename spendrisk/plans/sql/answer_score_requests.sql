@@ -3,5 +3,7 @@ SELECT asked.*, final_score,
         AS decision,
     feature AS top_feature
 FROM request_statuses AS asked
-LEFT JOIN (SELECT * FROM risk_scores JOIN top_risk_drivers USING (client_id) WHERE position = 1) AS known
+LEFT JOIN (
+    SELECT * FROM risk_scores JOIN top_risk_drivers USING (client_id) WHERE position = 1
+) AS known
     ON known.client_id = asked.client_id AND status = 'ok'

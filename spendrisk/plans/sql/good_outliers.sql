@@ -3,4 +3,5 @@ SELECT client_id,
     final_score, reasons, feature AS most_unusual_feature
 FROM assessments JOIN shapley_values USING (client_id)
 WHERE undiscounted_score >= 70 AND final_score < 70
-QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY round(shap_value, 9), feature_position) = 1
+WINDOW riskiest AS (PARTITION BY client_id ORDER BY round(shap_value, 9), feature_position)
+QUALIFY row_number() OVER riskiest = 1

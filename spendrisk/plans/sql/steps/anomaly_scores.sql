@@ -17,7 +17,7 @@ WITH RECURSIVE points AS (
 ), typical AS (
     SELECT model_name,
         CASE WHEN sample_size <= 2 THEN 1
-            ELSE 2 * (ln(sample_size - 1) + 0.5772156649015329e0) - 2 * (sample_size - 1) / sample_size
+            ELSE 2 * (ln(sample_size - 1) + 0.5772156649015329e0 - (sample_size - 1) / sample_size)
         END AS typical_length
     FROM models
 )

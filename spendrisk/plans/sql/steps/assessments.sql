@@ -11,7 +11,8 @@ WITH ranked AS (
     WINDOW own AS (PARTITION BY model_name, cohort)
 )
 SELECT *,
-    0.40e0 * is_debt_free + 0.25e0 * high_savings_behavior + if(is_disciplined, 0.15e0, 0) AS discount,
+    0.40e0 * is_debt_free + 0.25e0 * high_savings_behavior + if(is_disciplined, 0.15e0, 0)
+        AS discount,
     if(is_debt_free = 1, ['Debt-Free'], [])
         || if(high_savings_behavior = 1, ['High Savings'], [])
         || if(is_disciplined, ['High Discipline'], []) AS reasons,

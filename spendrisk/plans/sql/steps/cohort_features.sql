@@ -20,7 +20,9 @@ SELECT * REPLACE (
         quantile_cont(txn_regularity_days, 0.99) OVER own
     ) AS txn_regularity_days,
     least(
-        greatest(financial_discipline_score, quantile_cont(financial_discipline_score, 0.01) OVER own),
+        greatest(
+            financial_discipline_score, quantile_cont(financial_discipline_score, 0.01) OVER own
+        ),
         quantile_cont(financial_discipline_score, 0.99) OVER own
     ) AS financial_discipline_score,
     least(

@@ -10,7 +10,8 @@ WITH leaves AS (
         min(if(child.node_id % 2 = 0, parent.threshold, 'inf'::DOUBLE)) AS up_to
     FROM (SELECT *, leaf >> unnest(range(depth))::INTEGER AS node_id FROM leaves) AS path
     JOIN model_nodes AS child ON child.tree_id = path.tree_id AND child.node_id = path.node_id
-    JOIN model_nodes AS parent ON parent.tree_id = path.tree_id AND parent.node_id = path.node_id // 2
+    JOIN model_nodes AS parent
+        ON parent.tree_id = path.tree_id AND parent.node_id = path.node_id // 2
     GROUP BY ALL
 ), cases AS (
     SELECT client_id, tree_id, leaf,

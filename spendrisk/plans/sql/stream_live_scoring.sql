@@ -1,6 +1,7 @@
 -- use baseline_and_present_cutoffs for cutoffs
 WITH frozen AS (
-    SELECT list(round(raw_score, 9)) AS scores, quantile_cont(financial_discipline_score, 0.75) AS cut
+    SELECT list(round(raw_score, 9)) AS scores,
+        quantile_cont(financial_discipline_score, 0.75) AS cut
     FROM assessments
     WHERE cohort = 'baseline'
 ), present AS (

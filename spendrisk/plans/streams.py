@@ -36,7 +36,9 @@ def stream_client_aggregates(
     return job.table.read()
 
 
-def stream_monthly_spend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_monthly_spend(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep monthly spend per client up to date, revising a month when late rows arrive."""
     output = output_folder(spark, output)
     job = MonthlySpend(spark, f"{output}/monthly_spend_stream")

@@ -7,10 +7,9 @@ from spendrisk.jobs import build_features
 from spendrisk.jobs.end_to_end import run_assessment
 from spendrisk.jobs.train import train_model
 from spendrisk.model import NODE_COLUMNS, AnomalyModel
-from spendrisk.operators import activity, geo, labels, risk, scaling, tuning
-from spendrisk.operators.features import behavioral_features, client_table
+from spendrisk.operators import geo, labels, risk, scaling, tuning
 from spendrisk.operators.forest import ForestSpec, grow_trees
-from spendrisk.operators.split import TRAIN, split_cohorts
+from spendrisk.operators.split import TRAIN
 from spendrisk.plans.lender import Lender
 from spendrisk.session import materialize, output_folder
 from spendrisk.sources.models import CENTROID_SCHEMA, small_table, write_model
@@ -29,7 +28,8 @@ def fit_geo_clusters(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Cluster the active users' homes and save the centroids, with each one's size and inertia."""
-    homes = materialize(geo.located(Lender(spark, data_dir).active_profiles()).select(*geo.COORDINATES))
+    located = geo.located(Lender(spark, data_dir).active_profiles())
+    homes = materialize(located.select(*geo.COORDINATES))
     centroids = geo.fit_centroids(homes, settings)
     clusters = small_table(spark, centroids, CENTROID_SCHEMA).join(
         geo.describe_clusters(homes, centroids), "cluster_id"
@@ -126,11 +126,9 @@ def tune_anomaly_model(
     area under the ROC curve in each cohort.
     """
     lender = Lender(spark, data_dir)
-    histories = activity.client_histories(lender.transactions())
-    clients = split_cohorts(client_table(histories, lender.profiles(), geo.COORDINATES), settings)
     verdicts = labels.verdicts(lender.raw("expert_reviews"))
     labelled = (
-        behavioral_features(clients, geo.COORDINATES)
+        lender.split_features(settings, *geo.COORDINATES)
         .transform(lambda rows: rows.join(verdicts, "client_id", "left"))
         .stored()
     )

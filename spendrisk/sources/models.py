@@ -45,7 +45,9 @@ def read_scaler(spark: SparkSession, path: str) -> tuple[FeatureScale, ...]:
     return tuple(sorted(FeatureScale(*row) for row in rows))
 
 
-def write_forests(spark: SparkSession, forests: Mapping[int, Forest], key: str, folder: str) -> None:
+def write_forests(
+    spark: SparkSession, forests: Mapping[int, Forest], key: str, folder: str
+) -> None:
     """Write each forest, one row per node, to the subfolder `<key>=<its number>`."""
     tables = [
         forest.nodes.append_column(key, pa.repeat(number, forest.nodes.num_rows))

@@ -95,7 +95,7 @@ def read_users(spark: SparkSession, files: RawFiles) -> DataFrame:
     )
     offender = users.groupBy("id").count().where("id IS NULL OR count > 1").first()
     if offender:
-        problem = "a null or unreadable id" if offender.id is None else f"the id {offender.id} twice"
+        problem = "a null or unreadable id" if offender.id is None else f"id {offender.id} twice"
         raise ValueError(f"{files.users} holds {problem}")
     return users
 

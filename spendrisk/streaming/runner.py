@@ -14,6 +14,14 @@ from spendrisk.sources.versions import find_version, new_version
 
 _FILES_PER_BATCH = 4
 
+# State has no watermark to bound it, so unless the session says otherwise it is kept off the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -58,7 +66,16 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(write_batch).start()
+    # A stream copies the session's settings when it starts, so these need not outlast the call.
+    conf = stream.sparkSession.conf
+    unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
+    try:
+        for name in unset:
+            conf.set(name, _STATE_DEFAULTS[name])
+        return writer.trigger(**trigger).foreachBatch(write_batch).start()
+    finally:
+        for name in unset:
+            conf.unset(name)
 
 
 @dataclass(frozen=True)

@@ -40,12 +40,14 @@ class LiveScoring:
         scored = scored.select("client_id", "raw_score", *_DISCOUNT_INPUTS).stored()
         is_baseline = f"cohort = {string(baseline)}"
         yardstick = Cohorts(scored.rows.where(is_baseline), scored.n_rows)
-        found = yardstick.quantiles({"cut": "financial_discipline_score"}, [HIGH_DISCIPLINE_QUANTILE])
+        discipline = {"cut": "financial_discipline_score"}
+        found = yardstick.quantiles(discipline, [HIGH_DISCIPLINE_QUANTILE])
         cut = next((row.quantiles[0] for row in found.collect()), None)
 
         # Both cohorts are ranked as one, in which only the baseline's rows have weight.
         pooled = scored.with_columns({"is_frozen": F.expr(is_baseline), "cohort": F.lit("pooled")})
-        placed = pooled.stored().with_positions({"place": comparable("raw_score")}, "int(is_frozen)")
+        place = {"place": comparable("raw_score")}
+        placed = pooled.stored().with_positions(place, weight="int(is_frozen)")
         frozen_inputs = {
             "base_score": scoring.base_score("place"),
             "discipline_cut": F.expr("double(NULL)" if cut is None else double(cut)),
@@ -57,7 +59,8 @@ class LiveScoring:
             "base_score",
             "final_score",
         )
-        distribution = yardstick.rows.groupBy(F.expr(f"{comparable('raw_score')} AS raw_score")).count()
+        frozen_scores = yardstick.rows.selectExpr(f"{comparable('raw_score')} AS raw_score")
+        distribution = frozen_scores.groupBy("raw_score").count()
         manifest = {"baseline": baseline, "discipline_cut": cut, "n_users": users.count()}
         with new_version(self.spark, self._frozen, **manifest) as version:
             distribution.write.parquet(f"{version.folder}/distribution")
@@ -71,7 +74,8 @@ class LiveScoring:
             # A large directory makes the join read the batch twice, and state must advance once.
             batch.persist()
             try:
-                self.log.append(requests.answer(batch, directory, frozen.manifest["n_users"]), batch_id)
+                answers = requests.answer(batch, directory, frozen.manifest["n_users"])
+                self.log.append(answers, batch_id)
             finally:
                 batch.unpersist()
 

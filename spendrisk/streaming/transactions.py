@@ -51,7 +51,8 @@ class Preparation:
                 .persist()
             )
             try:
-                usable = join_lookup(checked.where("reason IS NULL"), names, ["mcc"], "left", n_names)
+                usable = checked.where("reason IS NULL")
+                usable = join_lookup(usable, names, ["mcc"], "left", n_names)
                 prepared = cleaning.clean_transactions(usable).selectExpr(*_PREPARED_COLUMNS)
                 self.prepared.append(prepared, batch_id)
                 self.quarantine.append(checked.where("reason IS NOT NULL"), batch_id)
@@ -123,4 +124,5 @@ class MonthlySpend:
 def _start_upserts(
     changes: DataFrame, table: KeyedTable, output: str, interval: str | None
 ) -> StreamingQuery:
-    return runner.start(changes, lambda rows, _: table.upsert(rows), f"{output}/checkpoint", interval)
+    checkpoint = f"{output}/checkpoint"
+    return runner.start(changes, lambda rows, _: table.upsert(rows), checkpoint, interval)

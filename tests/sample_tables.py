@@ -74,7 +74,8 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in _COLUMNS.items():
         records = [dict(zip(columns, row)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     pq.write_table(_saved_models(), folder / "saved_models.parquet")
     return str(folder)
 
@@ -95,16 +96,17 @@ def odd_tables() -> dict[str, list[tuple]]:
     ]
     days = [None, datetime(2024, 7, 1, 12), datetime(2024, 8, 1, 12)]
     reviews = [
-        (number, rng.choice(clients), rng.choice(days), rng.choice([True, False, False, None]), None)
-        for number in range(120)
+        (n, rng.choice(clients), rng.choice(days), rng.choice([True, False, False, None]), None)
+        for n in range(120)
     ]
-    checks = [(rng.choice(transactions)[0], rng.choice([True, None, *[False] * 6])) for _ in range(300)]
+    outcomes = [True, None, *[False] * 6]
+    checks = [(rng.choice(transactions)[0], rng.choice(outcomes)) for _ in range(300)]
     return {
         "card_transactions": transactions,
         "user_profiles": users,
         "mcc_codes": [
             *(("5411", 'Food, "fresh"'), ("5812", "Meals"), ("5814", "Meals"), ("7995", None)),
-            *(("742", "Loses"), ("0742", "Loses too"), (" 742", "Wins"), ("6010", ""), ("1", "Unused")),
+            *(("742", "Loses"), ("0742", "Loses"), (" 742", "Wins"), ("6010", ""), ("1", "Unused")),
             *(("abc", "Not a code"), ("", "Empty"), ("-5", "Signed"), ("1234567890", "Too long")),
         ],
         "score_requests": requests + requests[:20],
@@ -144,7 +146,8 @@ def _transactions(rng: random.Random) -> list[tuple]:
         date = rng.choice(ODD_DATES) if rng.random() < 0.05 else str(moment)
         usual = f"${rng.randrange(-3000, 30_000) / 100:.2f}"
         amount = rng.choice(ODD_MONEY) if rng.random() < 0.1 else usual
-        loaded_at = moment.replace(hour=3, minute=0, second=0) + timedelta(rng.choice([0, 1, 1, 400]))
+        delay = timedelta(days=rng.choice([0, 1, 1, 400]))
+        loaded_at = moment.replace(hour=3, minute=0, second=0) + delay
         memo = rng.choice(ODD_MEMOS) if rng.random() < 0.1 else None
         rows.append((number, date, client, amount, rng.choice(_CODES), number % 9, memo, loaded_at))
 

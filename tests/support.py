@@ -63,7 +63,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [[_without_zone(value) for value in column.to_pylist()] for column in table.columns]
-    exact_first = sorted(range(len(columns)), key=lambda i: pa.types.is_floating(table.field(i).type))
+    is_inexact = [pa.types.is_floating(kind) for kind in table.schema.types]
+    exact_first = sorted(range(len(columns)), key=is_inexact.__getitem__)
     return sorted(zip(*columns), key=lambda row: [_sort_key(row[i]) for i in exact_first])
 
 

@@ -57,10 +57,12 @@ def test_geographic_clusters_are_converged_and_tight(spark, request, output, tab
     assert found.cluster_id.tolist() == list(range(10))
     assert centres.tolist() == sorted(centres.tolist())
     assert found.n_clients.tolist() == np.bincount(nearest).tolist()
-    np.testing.assert_allclose(found.inertia, np.bincount(nearest, distances.min(axis=1)), atol=1e-9)
+    inertias = np.bincount(nearest, distances.min(axis=1))
+    np.testing.assert_allclose(found.inertia, inertias, atol=1e-9)
     assert np.linalg.norm(homes.groupby(nearest).mean() - centres, axis=1).max() <= 0.1
     assert found.inertia.sum() <= 1.1 * brute_force.best_inertia(homes.to_numpy(), 10)
-    assert [c[1:] for c in read_centroids(spark, f"{output}/centroids")] == list(map(tuple, centres))
+    saved = read_centroids(spark, f"{output}/centroids")
+    assert [[centroid.latitude, centroid.longitude] for centroid in saved] == centres.tolist()
 
 
 def test_personas_are_numbered_by_size_and_tight(spark, medium_dir, scaled, output):
@@ -97,10 +99,11 @@ def test_each_client_is_scored_by_the_forest_of_their_persona(spark, medium_dir,
 
 
 def test_a_persona_of_one_has_no_score(spark):
-    points = points_frame(spark, np.array([[0.0], [1], [2], [90]])).selectExpr("*", "point AS traits")
+    points = points_frame(spark, np.array([[0.0], [1], [2], [90]])).selectExpr("*", "point traits")
     found = personas.fit_personas(points, 1, k=2)
     members = personas.with_persona(points, found)
-    scores = by_client(personas.with_persona_scores(members, personas.fit_persona_forests(members, found)))
+    forests = personas.fit_persona_forests(members, found)
+    scores = by_client(personas.with_persona_scores(members, forests))
     assert scores.persona.tolist() == [0, 0, 0, 1]
     assert scores.raw_score.isna().tolist() == [False, False, False, True]
 
@@ -108,7 +111,8 @@ def test_a_persona_of_one_has_no_score(spark):
 def test_a_mixture_recovers_the_gaussians_behind_the_points(spark):
     rng = np.random.default_rng(0)
     slanted = [[1, 0.8], [0.8, 1]]
-    points = np.vstack([rng.normal(5, 0.5, (2000, 2)), rng.multivariate_normal([0, 0], slanted, 6000)])
+    groups = [rng.normal(5, 0.5, (2000, 2)), rng.multivariate_normal([0, 0], slanted, 6000)]
+    points = np.vstack(groups)
     fitted = fit_mixture(points_frame(spark, points), len(points), 2, sample_size=200)
     np.testing.assert_allclose(fitted.weights, [0.75, 0.25], atol=0.005)
     np.testing.assert_allclose(fitted.means, [[0, 0], [5, 5]], atol=0.05)

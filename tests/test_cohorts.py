@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, session_settings
 
 @pytest.fixture(scope="module")
 def values() -> pd.DataFrame:
-    """Three cohorts with a heavy tie, a long tail, a tight cluster and nulls, and one without any."""
+    """Cohorts with a heavy tie, a long tail, a tight cluster, one value and none at all."""
     rng = np.random.default_rng(3)
     x = np.concatenate(
         [np.zeros(300), -np.zeros(9), rng.lognormal(0, 9, 300), 1 + rng.random(200) * 1e-12]
@@ -26,7 +26,8 @@ def values() -> pd.DataFrame:
 
 
 def cohorts_of(spark, frame: pd.DataFrame) -> Cohorts:
-    return Cohorts.of(spark.createDataFrame(pa.Table.from_pandas(frame.reset_index())).repartition(5))
+    rows = spark.createDataFrame(pa.Table.from_pandas(frame.reset_index()))
+    return Cohorts.of(rows.repartition(5))
 
 
 @pytest.mark.usefixtures("any_size")
@@ -39,16 +40,18 @@ def test_positions_sum_the_weights_of_smaller_and_equal_values(spark, values):
             assert row.up is None and row.down is None
         else:
             assert row.up == (own.w[own.x < row.x].sum(), own.w[own.x <= row.x].sum(), own.w.sum())
-            assert row.down == (own.w[own.x > row.x].sum(), own.w[own.x >= row.x].sum(), own.w.sum())
+            assert row.down[:2] == (own.w[own.x > row.x].sum(), own.w[own.x >= row.x].sum())
+            assert row.down.total == own.w.sum()
 
 
 @pytest.mark.usefixtures("any_size")
 def test_quantiles_interpolate_linearly(spark, values):
     levels = [0, 0.01, 0.37, 0.5, 0.75, 0.99, 1]
-    wanted = {name: own.x.quantile(levels).tolist() for name, own in values.dropna().groupby("cohort")}
+    cohorts = values.dropna().groupby("cohort")
+    wanted = {name: own.x.quantile(levels).tolist() for name, own in cohorts}
     table = cohorts_of(spark, values)
     found = table.quantiles({"x": "x"}, levels).select("cohort", "quantiles").collect()
-    attached = table.with_quantiles({"q": "x"}, levels).rows.select("cohort", "q").distinct().collect()
+    attached = table.with_quantiles({"q": "x"}, levels).select("q").rows.distinct().collect()
     assert dict(attached) == {**dict(found), "none": None}
     assert dict(found) == {name: pytest.approx(own, rel=1e-13) for name, own in wanted.items()}
 
@@ -83,5 +86,6 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_identical_rows(spark, how)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = join_lookup(facts, lookup, ["key"], how, 100)
         assert_same_rows(joined.toArrow(), facts.join(lookup, "key", how).toArrow())
-        tasks = joined.selectExpr("*", "spark_partition_id() AS task").where("key = 7").toPandas().task
+        placed = joined.selectExpr("*", "spark_partition_id() AS task")
+        tasks = placed.where("key = 7").toPandas().task
     assert tasks.value_counts().max() < len(tasks) / 2

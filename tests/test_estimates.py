@@ -44,7 +44,8 @@ def test_client_counts_are_within_five_percent(spark, data_dir):
     rows = expected_rows("prepare_transactions", data_dir).to_pandas()
     rows = rows.dropna(subset=["client_id", "transaction_time"])
     wanted = {}
-    for signal, codes in {"any": None, "distress": DISTRESS_MCCS, "gambling": GAMBLING_MCCS}.items():
+    signals = {"any": None, "distress": DISTRESS_MCCS, "gambling": GAMBLING_MCCS}
+    for signal, codes in signals.items():
         own, seen = rows[rows.mcc.isin(codes)] if codes else rows, set()
         for month, ids in own.client_id.groupby(own.transaction_time.dt.strftime("%Y-%m-01")):
             seen |= set(ids)

@@ -38,7 +38,8 @@ def plain_cents(text: str | None) -> int | None:
 @in_batches
 @given(st.lists(st.text("$$0011599..-+eE ,d", max_size=9), min_size=200, max_size=200))
 def test_money_is_read_by_the_plain_rule(spark, texts):
-    texts = [*texts, *ODD_MONEY, "1.005", "-0.125", "1e-999999999", "0e99", "1e0002", "0" * 50 + "1"]
+    extremes = ["1.005", "-0.125", "1e-999999999", "0e99", "1e0002", "0" * 50 + "1"]
+    texts = [*texts, *ODD_MONEY, *extremes]
     numbers = [plain_number(text) for text in texts]
     assert apply(spark, parsing.parse_money, texts) == [n and float(n) for n in numbers]
     assert apply(spark, parsing.parse_cents, texts) == [plain_cents(text) for text in texts]
@@ -50,7 +51,8 @@ def test_only_real_moments_in_the_exact_form_are_times(spark):
 
 
 def test_codes_and_integers(spark):
-    codes = apply(spark, parsing.parse_category_code, ["0742", " 7 ", "-1", "1.0", "1234567890", ""])
+    keys = ["0742", " 7 ", "-1", "1.0", "1234567890", ""]
+    codes = apply(spark, parsing.parse_category_code, keys)
     assert codes == [742, 7, None, None, None, None]
     texts = ["9223372036854775807", "5411.0", "5411.5", "x", None]
     numbers = apply(spark, lambda x: parsing.parse_integer(x, "bigint"), texts)

@@ -5,7 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from spendrisk.config import MODEL_FEATURES
 from spendrisk.jobs import prepare
+from spendrisk.plans import training
 from spendrisk.session import CHECKPOINT_SETTING, output_folder, shared_folder
 from spendrisk.sources import feature_files, models, raw_files, versions
 from spendrisk.sources.holdout import read_holdout_ids, write_holdout_ids
@@ -72,7 +74,8 @@ def test_users_need_distinct_ids(spark, files, tmp_path, ids, message):
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_feature_files_lose_nothing_and_refuse_another_order(spark, tmp_path, file_format):
-    row = (2**63 - 1, 0.1 + 0.2, 1e-300, 3, -8e7, 1 / 3, 0.0, 9, 2.0, 1e22, 0, 0.0, 1, 0, 0.5, 2.0, None)
+    awkward = (0.1 + 0.2, 1e-300, 3, -8e7, 1 / 3, 0.0, 9, 2.0, 1e22, 0, 0.0, 1, 0, 0.5, 2.0, None)
+    row = (2**63 - 1, *awkward)
     features = spark.createDataFrame([row], feature_files.SCHEMA)
     feature_files.write_features(features, f"{tmp_path}/good", file_format)
     back = feature_files.read_features(spark, f"{tmp_path}/good", file_format)
@@ -94,6 +97,13 @@ def test_holdout_ids_are_read_from_lines_or_from_one_array(spark, tmp_path, ids)
         assert_same_rows(read_holdout_ids(spark, f"{tmp_path}/{name}").toArrow(), clients.toArrow())
 
 
+def test_a_saved_scaler_keeps_the_feature_order(spark, odd_dir, output):
+    fitted = training.fit_scaler(spark, odd_dir, output).drop("n_values").collect()
+    saved = models.read_scaler(spark, f"{output}/scaler")
+    assert list(saved) == sorted(fitted)
+    assert tuple(entry.feature for entry in saved) == MODEL_FEATURES
+
+
 def test_a_model_survives_saving(spark, odd_dir, tmp_path):
     model = models.read_model(spark, table_path(odd_dir, "saved_models"), "candidate")
     models.write_model(spark, model, f"{tmp_path}/model")
@@ -108,7 +118,8 @@ def test_missing_ambiguous_and_mismatched_models_are_refused(spark, odd_dir, tmp
         models.read_model(spark, f"{tmp_path}/nothing")
     with pytest.raises(ValueError, match="several models"):
         models.read_model(spark, path)
-    shortened = spark.read.parquet(path).selectExpr("* EXCEPT (scaler)", "slice(scaler, 1, 3) scaler")
+    released = spark.read.parquet(path)
+    shortened = released.selectExpr("* EXCEPT (scaler)", "slice(scaler, 1, 3) AS scaler")
     shortened.write.parquet(f"{tmp_path}/short")
     with pytest.raises(ValueError, match="takes the features"):
         models.read_model(spark, f"{tmp_path}/short", "current")

@@ -11,7 +11,7 @@ from spendrisk.config import BEHAVIORAL_FEATURES, MODEL_FEATURES
 from spendrisk.jobs import score, train
 from spendrisk.jobs.build_features import FeatureSets
 from spendrisk.jobs.lookup import look_up_clients
-from spendrisk.plans import ingestion, training
+from spendrisk.plans import ingestion, monitoring, training
 from spendrisk.sources.feature_files import write_features
 from spendrisk.sources.holdout import read_holdout_ids
 from spendrisk.sources.models import read_centroids, read_model
@@ -42,7 +42,8 @@ def test_each_cohort_has_the_features_it_would_have_alone(spark, odd_dir, output
             if user[0] in members.index
         ]
         alone = expected_rows("behavioral_features", write_tables(tmp_path / cohort, tables))
-        pd.testing.assert_frame_equal(members[list(BEHAVIORAL_FEATURES)], by_client(alone), rtol=1e-9)
+        built = members[list(BEHAVIORAL_FEATURES)]
+        pd.testing.assert_frame_equal(built, by_client(alone), rtol=1e-9)
 
     sets = FeatureSets(current_version(spark, f"{output}/features"))
     assert sets.version.manifest["n_users"] == found.cohort.value_counts().to_dict()
@@ -86,7 +87,21 @@ def test_the_holdout_is_ranked_and_discounted_within_itself(spark, finished):
     assert found.final_score.tolist() == final.tolist()
     assert found.decision.tolist() == ["REJECT" if points >= 70 else "ACCEPT" for points in final]
     np.testing.assert_allclose(found.base_value + found.shap_values.map(sum), found.path_length)
-    assert read_published(spark, f"{finished}/assessment", "attributions").count() == 16 * len(found)
+    attributions = read_published(spark, f"{finished}/assessment", "attributions")
+    assert attributions.count() == 16 * len(found)
+
+
+def test_the_balance_of_the_cohorts_is_their_stability_index(spark, odd_dir, finished):
+    cohorts = [read_published(spark, f"{finished}/features", name) for name in ("train", "test")]
+    cohorts = [rows.toPandas().round(9) for rows in cohorts]
+    rows = monitoring.cohort_balance(spark, odd_dir).collect()
+    assert {row.feature for row in rows} == set(BEHAVIORAL_FEATURES)
+    for feature, n_bins, psi in rows:
+        ordered = sorted(cohorts[0][feature])
+        edges = sorted({ordered[math.ceil(k * len(ordered) / 10) - 1] for k in range(1, 10)})
+        bins = [np.searchsorted(edges, cohort[feature]) for cohort in cohorts]
+        p, q = (np.maximum(np.bincount(b, minlength=len(edges) + 1) / len(b), 1e-4) for b in bins)
+        assert (n_bins, psi) == pytest.approx((len(edges) + 1, (q - p) @ np.log(q / p)))
 
 
 def test_a_stopped_run_resumes_to_the_same_result(spark, reversed_odd_dir, finished, output):
@@ -117,7 +132,8 @@ def test_scoring_other_clients_than_the_holdout_is_refused(spark, finished, outp
 
 
 def test_training_on_one_client_is_refused(spark, finished, tmp_path, output):
-    write_features(read_published(spark, f"{finished}/features", "train").limit(1), f"{tmp_path}/one")
+    one_client = read_published(spark, f"{finished}/features", "train").limit(1)
+    write_features(one_client, f"{tmp_path}/one")
     with pytest.raises(ValueError, match="at least two clients"):
         train.train_model(spark, f"{tmp_path}/one", output)
 

@@ -35,13 +35,20 @@ def test_increments_add_up_to_a_rebuild_despite_a_stop_and_a_repeat(spark, odd_d
     assert_same_rows(store.read().toArrow(), expected_rows("incremental_feature_refresh", odd_dir))
 
 
+def test_increments_may_begin_in_the_middle_of_a_month(spark, odd_dir):
+    starts = [date(2022, 1, 1), date(2023, 6, 15), date(2023, 6, 16), date(2024, 2, 10)]
+    stored = features.incremental_feature_refresh(spark, odd_dir, increment_starts=starts)
+    assert_same_rows(stored.toArrow(), expected_rows("incremental_feature_refresh", odd_dir))
+
+
 def test_rebuilding_one_snapshot_replaces_only_its_folder(spark, odd_dir, output):
     history = PartitionedTable(spark, f"{output}/feature_history", "as_of")
     whole = features.feature_backfill(spark, odd_dir, output).toArrow()
     before = history.folders()
     rebuilt = features.feature_backfill(spark, odd_dir, output, [date(2023, 10, 1)])
     assert_same_rows(rebuilt.toArrow(), whole)
-    assert [name for name, at in history.folders().items() if at != before[name]] == ["as_of=2023-10-01"]
+    moved = [name for name, folder in history.folders().items() if folder != before[name]]
+    assert moved == ["as_of=2023-10-01"]
 
 
 def test_merging_runs_records_each_change_once(spark, output):

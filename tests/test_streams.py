@@ -51,7 +51,7 @@ def test_every_row_is_either_prepared_or_set_aside_raw(spark, odd_dir, output):
     raw = Lender(spark, odd_dir).raw("card_transactions")
     assert prepared.count() + set_aside.count() == raw.count()
     assert set_aside.drop("reason").exceptAll(raw).isEmpty()
-    assert {row.reason for row in set_aside.collect()} == {"no_client", "unknown_client", "bad_date"}
+    assert set(set_aside.toPandas().reason) == {"no_client", "unknown_client", "bad_date"}
 
 
 def test_a_file_that_arrives_years_late_rewrites_only_its_own_month(spark, tmp_path, output):

@@ -13,7 +13,8 @@ from tests.support import by_client, expected_rows
 
 
 def latest_verdicts(spark, data_dir: str):
-    reviews = Lender(spark, data_dir).raw("expert_reviews").dropna(subset=["client_id", "high_risk"])
+    reviews = Lender(spark, data_dir).raw("expert_reviews")
+    reviews = reviews.dropna(subset=["client_id", "high_risk"])
     ordered = reviews.toPandas().sort_values(["reviewed_at", "review_id"], na_position="first")
     return ordered.groupby("client_id").high_risk.last().astype(float)
 
@@ -78,5 +79,5 @@ def test_the_proposed_model_earns_its_reported_roc_area(spark, medium_dir, outpu
 
 
 def test_without_a_stable_trial_the_most_stable_is_proposed():
-    trials = [tuning.Trial(None, None, stability, 0.9 - stability, None) for stability in (0.5, 0.7)]
+    trials = [tuning.Trial(None, None, 0.5, 0.4, None), tuning.Trial(None, None, 0.7, 0.2, None)]
     assert tuning.propose(trials) is trials[1]

@@ -145,11 +145,9 @@ class _Tree:
         factor_off, factor_on = shares * (1 - t), shares * (1 - t) + t
 
         departures = turns ^ self.turns[:, None]
-        follows = ((departures[:, None, :] & self.masks[:, :, None]) == 0).astype(float)
+        follows = (departures[:, None, :] & self.masks[:, :, None]) == 0
         products = np.exp(np.log(factor_on / factor_off).transpose(0, 2, 1) @ follows)
         products *= (self.values[:, None] * weights * factor_off.prod(axis=1))[:, :, None]
-        slope_off, slope_on = -1 / (1 - t), (1 - shares) / factor_on
-        credits = (slope_on - slope_off) @ products
-        credits *= follows
-        credits += (slope_off @ products)[:, None, :]
-        return credits
+        when_on = ((1 - shares) / factor_on) @ products
+        when_off = (-1 / (1 - t)) @ products
+        return np.where(follows, when_on, when_off[:, None, :])

@@ -10,8 +10,8 @@ def format_age(age: str) -> Column:
 
 
 def format_dollars(amount: str) -> Column:
-    """`$1,234`, in whole dollars."""
-    return F.expr(f"concat('$', format_number({amount}, 0))")
+    """`$1,234`, in whole dollars; a few cents below zero show as `$0`."""
+    return F.expr(f"concat('$', format_number(rint({amount}) + 0D, 0))")
 
 
 def format_coordinates(latitude: str, longitude: str) -> Column:

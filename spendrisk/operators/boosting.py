@@ -15,7 +15,8 @@ from spendrisk.session import materialize
 # Shallow trees with well-filled leaves: labels are noisy and there are few features.
 BOOSTING = {"maxIter": 16, "maxDepth": 2, "stepSize": 0.25, "minWeightFractionPerNode": 0.03}
 
-_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 10_000
+_MOST_TASKS = 4096
 # Stands in for a missing input. Only `geo_cluster` can be missing, and its ids start at 0.
 _MISSING = -1
 
@@ -29,7 +30,8 @@ def fit_classifier(
     if n_positive in (0, n_examples):
         return None
     # MLlib samples its split candidates by partition, so the layout is fixed to make reruns agree.
-    arranged = examples.repartition(math.ceil(n_examples / _ROWS_PER_TASK), "client_id")
+    n_tasks = min(_MOST_TASKS, math.ceil(n_examples / _ROWS_PER_TASK))
+    arranged = examples.repartition(n_tasks, "client_id")
     arranged = materialize(arranged.sortWithinPartitions("client_id"))
     return GBTClassifier(seed=seed, **BOOSTING).fit(_with_vector(arranged, inputs))
 

@@ -25,6 +25,7 @@ EVERYONE = "all"
 
 SORT_ROWS_SETTING = "spark.spendrisk.sortRows"
 _DEFAULT_SORT_ROWS = 100_000
+_ROWS_WORTH_A_TASK = 12_000
 _MAX_CUTS = 8192
 _SAMPLED_ROWS_PER_CUT = 100
 
@@ -33,6 +34,7 @@ _SAMPLED_ROWS_PER_CUT = 100
 class Cohorts:
     """A table with a non-null `cohort` column that is cheap to read again, and its row count.
 
+    The count is exact when it comes from `of`; for choosing plans an upper bound is enough.
     Methods take `values` as a mapping from the name of a result to a numeric SQL expression.
     """
 
@@ -68,6 +70,13 @@ class Cohorts:
         """Materialize a table whose statistics take several passes; a small one takes only one."""
         return self if self._is_small() else self.stored()
 
+    def spread(self) -> "Cohorts":
+        """Share out a small table that ranking left in few tasks; a large one never was."""
+        n_tasks = self.n_rows // _ROWS_WORTH_A_TASK
+        if n_tasks < 2 or not self._is_small():
+            return self
+        return Cohorts(self.rows.repartition(n_tasks, "client_id"), self.n_rows)
+
     def sizes(self) -> dict[object, int]:
         """The number of rows in each cohort."""
         return dict(self.rows.groupBy("cohort").count().collect())
@@ -90,14 +99,14 @@ class Cohorts:
             positions = {name: _position_in_cohort(_value(name), weight) for name in values}
             return Cohorts(rows.withColumns(positions).drop(*map(_value, values)), self.n_rows)
 
-        rows, ranges, n_ranges = self._cut_into_ranges(rows, list(values), weight)
-        types = dict(rows.dtypes)
+        numbered, ranges, n_ranges = self._cut_into_ranges(rows, list(values), weight)
+        rows, types = numbered, dict(numbered.dtypes)
         for name in values:
             own_ranges = ranges.where(f"name = {string(name)}").drop("name")
-            rows = rows.withColumnRenamed(_range(name), "_range")
+            rows, keys = (r.withColumnRenamed(_range(name), "_range") for r in (rows, numbered))
             is_tied = _is_one_value(_value(name), types[_value(name)])
             rows = (
-                join_lookup(rows, own_ranges, ["cohort", "_range"], "left", n_ranges)
+                join_lookup(rows, own_ranges, ["cohort", "_range"], "left", n_ranges, keys)
                 .selectExpr("*", f"if({is_tied}, spark_partition_id(), 0) AS _spread")
                 .withColumn(name, _position_from_range(_value(name), weight, is_tied))
                 .drop(_value(name), "_range", "_spread", "_size", "_before", "_total")

@@ -156,7 +156,7 @@ def behavioral_features(clients: Cohorts, carry: Sequence[str] = ()) -> Cohorts:
         .select("client_id", *config.BEHAVIORAL_FEATURES, *carry)
         .with_columns(finished)
     )
-    return winsorize(features, config.CLIPPED_FEATURES, *config.CLIP_QUANTILES)
+    return winsorize(features, config.CLIPPED_FEATURES, *config.CLIP_QUANTILES).spread()
 
 
 def with_extended_features(features: DataFrame) -> DataFrame:

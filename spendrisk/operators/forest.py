@@ -24,7 +24,6 @@ from spendrisk.operators.vectors import generator, to_matrix
 # A feature whose values at a node differ by no more than this is not split on.
 _LEAST_SPREAD = 1e-9
 _TREES_PER_TASK = 25
-_ROWS_PER_DESCENT = 512
 
 _GROWN_COLUMNS = (
     "forest int, tree_id int, node_id int, depth int, feature_position int, threshold double, "
@@ -187,14 +186,13 @@ def _grow_tree(
 
 
 def _descend(nodes: dict[str, np.ndarray], points: np.ndarray) -> np.ndarray:
-    """Walk points down all trees at once, in blocks that fit the processor's cache."""
+    """Walk a batch of points down each tree, all of them a level at a time."""
     left, feature, threshold = nodes["left"], nodes["feature"], nodes["threshold"]
-    levels, lengths = nodes["depth"].max(), []
-    for start in range(0, len(points), _ROWS_PER_DESCENT):
-        block = points[start : start + _ROWS_PER_DESCENT]
-        row_starts = np.arange(len(block))[:, None] * block.shape[1]
-        at = np.broadcast_to(nodes["roots"], (len(block), len(nodes["roots"])))
+    values, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
+    levels, total = nodes["depth"].max(), np.zeros(len(points))
+    for root in nodes["roots"]:
+        at = root
         for _ in range(levels):
-            at = left.take(at) + (block.take(row_starts + feature.take(at)) > threshold.take(at))
-        lengths.append(nodes["value"].take(at).mean(axis=1))
-    return np.concatenate(lengths)
+            at = left[at] + (values[row_starts + feature[at]] > threshold[at])
+        total += nodes["value"][at]
+    return total / len(nodes["roots"])

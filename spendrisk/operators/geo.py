@@ -38,23 +38,16 @@ def with_geo_cluster(profiles: DataFrame, centroids: Sequence[Centroid]) -> Data
     Ties go to the lower id. Distances are taken from coordinates that cannot be null, because null
     checks on every term would make the generated method too long for the JVM to compile.
     """
-    ordered = sorted(centroids)
-    ids = f"cast({array(c.cluster_id for c in ordered)} AS array<int>)"
     squares = array(
-        f"pow(_north - {double(c.latitude)}, 2) + pow(_east - {double(c.longitude)}, 2)"
-        for c in ordered
-    )
-    nearest = f"get({ids}, int(array_position(_squares, array_min(_squares))) - 1)"
-    columns = {
-        "geo_cluster": F.expr(f"if({_IS_LOCATED}, {nearest}, NULL)"),
-        "geo_distance": F.expr(f"if({_IS_LOCATED}, sqrt(array_min(_squares)), NULL)"),
-    }
-    return (
-        profiles.selectExpr("*", "nvl(latitude, 0D) AS _north", "nvl(longitude, 0D) AS _east")
-        .selectExpr("*", f"cast({squares} AS array<double>) AS _squares")
-        .withColumns(columns)
-        .drop("_north", "_east", "_squares")
+        f"pow(nvl(latitude, 0D) - {double(c.latitude)}, 2)"
+        f" + pow(nvl(longitude, 0D) - {double(c.longitude)}, 2)"
+        for c in centroids
     )
+    pairs = f"arrays_zip({squares}, {array(c.cluster_id for c in centroids)})"
+    nearest = f"cast(array_min({pairs}) AS struct<square: double, id: int>)"
+    columns = {"geo_cluster": F.expr("_nearest.id"), "geo_distance": F.sqrt("_nearest.square")}
+    placed = profiles.selectExpr("*", f"if({_IS_LOCATED}, {nearest}, NULL) AS _nearest")
+    return placed.withColumns(columns).drop("_nearest")
 
 
 def describe_clusters(profiles: DataFrame, centroids: Sequence[Centroid]) -> DataFrame:

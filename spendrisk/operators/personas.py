@@ -41,8 +41,8 @@ class Persona(NamedTuple):
 
 def traits(scaler: Sequence[FeatureScale], features: Sequence[str]) -> str:
     """SQL for the array of scaled and limited features on which personas are formed."""
-    scaled, limit = standardized(scaler), _MOST_DEVIATIONS
-    return array(clipped(scaled[name], -limit, limit) for name in features)
+    scaled, limited = standardized(scaler), clipped("x", -_MOST_DEVIATIONS, _MOST_DEVIATIONS)
+    return f"transform({array(scaled[name] for name in features)}, x -> {limited})"
 
 
 def fit_personas(

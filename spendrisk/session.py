@@ -1,8 +1,10 @@
 """Session set-up, the shared working folder and fault-tolerant lineage cuts."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM interprets longer methods, which is far slower than running operators one by one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -49,14 +53,17 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = context.getCheckpointDir()
-    if folder is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        # Spark checkpoints into a uniquely named folder directly under the one that it was given.
+        wanted = posixpath.normpath(urlparse(configured).path)
+        if not (in_use and posixpath.dirname(in_use).endswith(wanted)):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="spendrisk-"))
-        folder = context.getCheckpointDir()
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spendrisk-"))
+    return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:

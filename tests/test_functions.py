@@ -65,7 +65,7 @@ def test_display_text_rounds_the_stored_value_half_to_even(spark, thousandths):
     values = [n / 1000 for n in thousandths]
     values += [0.005, -0.005, 0.015, 0.125, 2.675, 0.5, 1.5, 2.5, -0.5, 1234567.5, 0.0049, 1e-7]
     shown = apply(spark, formatting.format_dollars, values, pa.float64())
-    assert shown == [f"${value:,.0f}" for value in values]
+    assert shown == [f"${round(value):,}" for value in values]
     shown = apply(spark, lambda x: formatting.format_coordinates(x, x), values, pa.float64())
     assert shown == [f"{value:.2f}, {value:.2f}" for value in values]
 

@@ -14,7 +14,7 @@ from spendrisk.sources.holdout import read_holdout_ids, write_holdout_ids
 from spendrisk.sources.mutable_tables import KeyedTable, PartitionedTable
 from spendrisk.sources.raw_files import RawFiles
 from spendrisk.sources.tables import table_path
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 USER_HEADER = ",".join(raw_files.USER_COLUMNS)
 
@@ -58,6 +58,22 @@ def test_a_missing_column_is_named(spark, files, tmp_path):
         raw_files.read_transactions(spark, files)
 
 
+def test_files_with_different_headers_are_refused_rather_than_misread(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("client_id,date,amount,mcc\n1,,$1.00,5411\n")
+    (tmp_path / "b.csv").write_text("mcc,date,amount,client_id\n5411,,$1.00,1\n")
+    rows = raw_files.read_csv(spark, str(tmp_path), raw_files.TRANSACTION_COLUMNS)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        rows.select("client_id").collect()
+
+
+def test_one_file_without_line_breaks_is_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("client_id\n" + "7\n" * 5000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        rows = raw_files.read_csv(spark, f"{tmp_path}/one.csv", ["client_id"], line_breaks=False)
+        tasks = rows.selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 5000 and len(set(tasks)) > 5
+
+
 def test_a_lookup_that_is_not_json_is_an_error(spark, files, tmp_path):
     (tmp_path / "categories.json").write_text('{"742": ')
     with pytest.raises(Exception, match="MALFORMED_RECORD"):

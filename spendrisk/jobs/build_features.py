@@ -12,7 +12,7 @@ from spendrisk.operators.features import behavioral_features, client_table
 from spendrisk.operators.split import TEST, TRAIN, holdout_size, split_cohorts
 from spendrisk.sources import raw_files
 from spendrisk.sources.feature_files import read_features, write_features
-from spendrisk.sources.filesystem import FileSystem
+from spendrisk.sources.filesystem import fingerprint
 from spendrisk.sources.holdout import write_holdout_ids
 from spendrisk.sources.models import write_centroids
 from spendrisk.sources.raw_files import RawFiles
@@ -40,6 +40,7 @@ class FeatureSets:
         return f"{self.version.folder}/centroids"
 
     def table(self, cohort: str) -> str:
+        """The folder of the `train` or the `test` feature table."""
         return f"{self.version.folder}/{cohort}"
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -57,9 +58,8 @@ def describe_inputs(
     spark: SparkSession, files: RawFiles, settings: Settings, file_format: str = "parquet"
 ) -> dict:
     """Everything that decides this stage's output, for telling whether a saved one still holds."""
-    paths = (files.transactions, files.users, files.categories)
     return {
-        "files": {path: FileSystem(spark, path).fingerprint(path) for path in paths},
+        "files": fingerprint(spark, (files.transactions, files.users, files.categories)),
         "line_breaks": files.line_breaks,
         "seed": settings.seed,
         "test_fraction": settings.test_fraction,
@@ -91,17 +91,17 @@ def build_feature_sets(
     built_from = describe_inputs(spark, files, settings, file_format)
 
     clients = client_table(activity.client_histories(transactions), profiles, geo.COORDINATES)
-    features = behavioral_features(split_cohorts(clients, settings), geo.COORDINATES).stored().rows
-    centroids = geo.fit_centroids(features.where(f"cohort = '{TRAIN}'"), settings)
-    located = geo.with_geo_cluster(features, centroids)
+    features = behavioral_features(split_cohorts(clients, settings), geo.COORDINATES).stored()
+    centroids = geo.fit_centroids(features.only(TRAIN).rows, settings)
+    located = features.transform(geo.with_geo_cluster, centroids)
 
     n_test = holdout_size(clients.n_rows, settings)
     n_users = {TRAIN: clients.n_rows - n_test, TEST: n_test}
     with new_version(spark, output, built_from=built_from, n_users=n_users) as version:
         sets = FeatureSets(version)
         for cohort in (TRAIN, TEST):
-            write_features(located.where(f"cohort = '{cohort}'"), sets.table(cohort), file_format)
-        write_holdout_ids(features.where(f"cohort = '{TEST}'"), sets.holdout_ids)
+            write_features(located.only(cohort).rows, sets.table(cohort), file_format)
+        write_holdout_ids(features.only(TEST).rows, sets.holdout_ids)
         write_centroids(spark, centroids, sets.centroids)
     log.info("built features for %(train)d train and %(test)d test users", n_users)
     return sets

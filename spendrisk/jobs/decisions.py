@@ -31,6 +31,7 @@ class DecisionTable:
             publish(merged, self.path, runs=[*runs, run_id])
 
     def read(self) -> DataFrame:
+        """The table after the last finished merge."""
         version = current_version(self.spark, self.path)
         return self.spark.read.schema(_SCHEMA).parquet(version.folder)
 

@@ -60,4 +60,4 @@ def train_model(
 
 def _score_alike(features: DataFrame, first: AnomalyModel, second: AnomalyModel) -> bool:
     both = score(score(features, first).withColumnRenamed("raw_score", "first_score"), second)
-    return both.where("NOT raw_score <=> first_score").isEmpty()
+    return both.where("NOT raw_score <=> first_score").count() == 0

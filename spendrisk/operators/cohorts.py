@@ -53,6 +53,7 @@ class Cohorts:
         return Cohorts(step(self.rows, *arguments), self.n_rows)
 
     def with_columns(self, columns: Mapping[str, Column]) -> "Cohorts":
+        """Add or replace columns."""
         return Cohorts(self.rows.withColumns(dict(columns)), self.n_rows)
 
     def select(self, *expressions: str) -> "Cohorts":
@@ -60,8 +61,13 @@ class Cohorts:
         return Cohorts(self.rows.selectExpr("cohort", *expressions), self.n_rows)
 
     def drop(self, *columns: str) -> "Cohorts":
+        """Leave columns out."""
         return Cohorts(self.rows.drop(*columns), self.n_rows)
 
+    def only(self, cohort: str) -> "Cohorts":
+        """The rows of one cohort; the count becomes an upper bound."""
+        return Cohorts(self.rows.where(f"cohort = {string(cohort)}"), self.n_rows)
+
     def stored(self) -> "Cohorts":
         """Materialize the rows, so that costly steps are not repeated for every reader."""
         return Cohorts(materialize(self.rows), self.n_rows)

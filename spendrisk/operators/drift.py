@@ -20,10 +20,9 @@ def stability_index(
     The baseline's exact deciles are the bin edges; equal edges merge.
     """
     values = {name: comparable(name) for name in BEHAVIORAL_FEATURES}
-    is_baseline = f"cohort = {string(baseline)}"
     deciles = [f"({k} * n - 1) div {n_bins}" for k in range(1, n_bins)]
     edges = (
-        Cohorts(features.rows.where(is_baseline), features.n_rows)
+        features.only(baseline)
         .order_statistics(values, deciles)
         .selectExpr("name AS feature", "array_distinct(picked) AS edges")
     )
@@ -33,7 +32,7 @@ def stability_index(
         join_lookup(features.select(cells).rows, edges, ["feature"], "inner", len(values))
         .groupBy("feature", F.expr("size(edges) + 1 AS n_bins"), F.expr(f"{edges_below} AS bin"))
         .agg(
-            F.expr(f"count_if({is_baseline}) AS earlier"),
+            F.expr(f"count_if(cohort = {string(baseline)}) AS earlier"),
             F.expr(f"count_if(cohort = {string(compared)}) AS later"),
         )
     )

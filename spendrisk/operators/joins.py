@@ -57,8 +57,7 @@ def join_lookup(
     task is retried. Heavy keys are found in a sample of `facts`, or of `keys_like` where that has
     the same keys and is cheaper to read.
     """
-    limit = int_setting(facts.sparkSession, BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS)
-    if lookup_rows is not None and lookup_rows <= limit:
+    if lookup_rows is not None and _may_broadcast(lookup, lookup_rows):
         return facts.join(F.broadcast(lookup), list(on), how)
 
     hot = find_hot_keys(facts if keys_like is None else keys_like, on)
@@ -71,3 +70,22 @@ def join_lookup(
     salted = facts.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def narrow_lookup(
+    lookup: DataFrame, lookup_rows: int, batch: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """Cut a large lookup down to the keys of a small batch; returns it with a bound on its rows.
+
+    A stream then scans its lookup for each batch, but does not shuffle it.
+    """
+    if not _may_broadcast(lookup, lookup_rows):
+        keys = batch.select(*on).distinct()
+        n_keys = keys.count()
+        if _may_broadcast(keys, n_keys):
+            return lookup.join(F.broadcast(keys), list(on), "left_semi"), n_keys
+    return lookup, lookup_rows
+
+
+def _may_broadcast(rows: DataFrame, n_rows: int) -> bool:
+    return n_rows <= int_setting(rows.sparkSession, BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS)

@@ -131,7 +131,9 @@ def incremental_feature_refresh(
 
 def _stability(lender: Lender, *carry: str) -> Cohorts:
     """Monthly stability needs no gaps, so it is built from months without a pass through days."""
-    histories = activity.histories(activity.monthly_totals(lender.transactions()))
+    months = activity.monthly_totals(lender.transactions()).repartition("client_id")
+    # Summing in calendar order gives clients with equal months the same variance to the last bit.
+    histories = activity.histories(months.sortWithinPartitions("client_id", "month"))
     histories = features.with_spending(histories).selectExpr(
         "client_id", "months", "dated_cents", "monthly_variance", "last_txn_time", *carry
     )

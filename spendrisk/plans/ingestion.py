@@ -84,7 +84,7 @@ def split_users(
 ) -> DataFrame:
     """Split the active users into train and hold-out cohorts, and save the hold-out ids."""
     active = Cohorts.of(Lender(spark, data_dir).active_profiles().select("client_id"))
-    held_out = split_cohorts(active, settings).rows.where(f"cohort = '{TEST}'")
+    held_out = split_cohorts(active, settings).only(TEST).rows
     with new_version(spark, f"{output_folder(spark, output)}/holdout_ids") as version:
         write_holdout_ids(held_out, version.folder)
     saved = read_holdout_ids(spark, version.folder).selectExpr("*", f"'{TEST}' AS cohort")

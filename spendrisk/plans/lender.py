@@ -15,7 +15,7 @@ from spendrisk.operators.geo import COORDINATES, with_geo_cluster
 from spendrisk.operators.snapshots import snapshot_features
 from spendrisk.operators.split import split_cohorts
 from spendrisk.sources import models
-from spendrisk.sources.filesystem import FileSystem
+from spendrisk.sources.filesystem import fingerprint
 from spendrisk.sources.raw_files import RawFiles
 from spendrisk.sources.tables import read_table, table_path
 from spendrisk.sources.versions import ensure_version
@@ -31,14 +31,14 @@ class Lender:
     data_dir: str
 
     def raw(self, table: str) -> DataFrame:
+        """An input table as it is stored."""
         return read_table(self.spark, self.data_dir, table)
 
     def export(self, output: str) -> RawFiles:
         """The tables as the raw files that the jobs start from; an up-to-date export is kept."""
         tables = ("card_transactions", "user_profiles", "mcc_codes")
-        files = FileSystem(self.spark, self.data_dir)
         paths = [table_path(self.data_dir, table) for table in tables]
-        sources = {path: files.fingerprint(path) for path in paths}
+        sources = {"tables": fingerprint(self.spark, paths)}
         exported = ensure_version(
             self.spark,
             output,
@@ -48,12 +48,15 @@ class Lender:
         return RawFiles.in_folder(exported.folder)
 
     def transactions(self) -> DataFrame:
+        """All transactions with typed amounts and times."""
         return cleaning.clean_transactions(self.raw("card_transactions"))
 
     def profiles(self) -> DataFrame:
+        """All profiles with typed money, before any imputation."""
         return cleaning.clean_profiles(self.raw("user_profiles"))
 
     def active_profiles(self) -> DataFrame:
+        """The profiles that have a transaction."""
         return cleaning.active_profiles(self.profiles(), self.raw("card_transactions"))
 
     def only_known(self, per_client: DataFrame) -> DataFrame:
@@ -70,9 +73,11 @@ class Lender:
         return table_path(self.data_dir, "saved_models")
 
     def model(self, name: str = CURRENT_MODEL) -> AnomalyModel:
+        """A released model."""
         return models.read_model(self.spark, self.models_path, name)
 
     def centroids(self, name: str = CURRENT_MODEL) -> tuple[Centroid, ...]:
+        """A released model's geographic centres."""
         return models.read_model_centroids(self.spark, self.models_path, name)
 
     def features(self, *carry: str) -> Cohorts:
@@ -91,9 +96,11 @@ class Lender:
         return self.features(*COORDINATES, *carry).transform(with_geo_cluster, centroids)
 
     def anomaly_scores(self, model: AnomalyModel, *carry: str) -> Cohorts:
+        """All active users' features with the model's anomaly scores."""
         return self.model_features(model.centroids, *carry).transform(risk.score, model)
 
     def risk_scores(self, model: AnomalyModel, *carry: str) -> Cohorts:
+        """All active users' features and anomaly scores, ranked and discounted."""
         return risk.with_risk_scores(self.anomaly_scores(model, *carry))
 
     def features_then_and_now(self, then: date, *carry: str) -> Cohorts:
@@ -101,5 +108,6 @@ class Lender:
         return snapshot_features(self.transactions(), self.profiles(), [then], True, carry)
 
     def anomaly_scores_then_and_now(self, then: date) -> Cohorts:
+        """The snapshot and the present cohort, both scored with the current model."""
         features = self.features_then_and_now(then, *COORDINATES)
         return features.transform(risk.locate_and_score, self.model())

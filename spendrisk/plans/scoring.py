@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendrisk.config import BASELINE_DATE, DEFAULT_THRESHOLD, check_threshold
 from spendrisk.functions import formatting
-from spendrisk.functions.sql_text import string
 from spendrisk.jobs.decisions import DecisionTable
 from spendrisk.jobs.score import score_features
 from spendrisk.operators import cleaning, explanations, requests, risk
@@ -91,9 +90,9 @@ def upsert_risk_decisions(
 ) -> DataFrame:
     """Store the decisions as of `baseline`, merge the present run in and record what changed."""
     scores = risk.with_risk_scores(Lender(spark, data_dir).anomaly_scores_then_and_now(baseline))
-    runs = scores.transform(risk.with_decisions).select("client_id", "final_score", "decision")
-    runs = runs.stored().rows
+    decided = scores.transform(risk.with_decisions)
+    runs = decided.select("client_id", "final_score", "decision").stored()
     table = DecisionTable(spark, f"{output_folder(spark, output)}/decisions")
-    table.merge(str(baseline), runs.where(f"cohort = {string(baseline)}"))
-    table.merge(run_id, runs.where(f"cohort = {string(EVERYONE)}"))
+    table.merge(str(baseline), runs.only(str(baseline)).rows)
+    table.merge(run_id, runs.only(EVERYONE).rows)
     return table.read()

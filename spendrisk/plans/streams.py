@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendrisk.config import BASELINE_DATE
+from spendrisk.operators.cohorts import EVERYONE
 from spendrisk.plans.lender import Lender
 from spendrisk.session import output_folder
 from spendrisk.streaming.runner import replay_table
@@ -52,9 +53,10 @@ def stream_live_scoring(
     """Decide score requests as they arrive, against the score distribution frozen at `baseline`."""
     lender, output = Lender(spark, data_dir), output_folder(spark, output)
     job = LiveScoring(spark, f"{output}/scoring_stream")
-    if not job.is_frozen():
-        scored = lender.anomaly_scores_then_and_now(baseline)
-        job.freeze(scored, str(baseline), lender.raw("user_profiles"))
+    if not job.is_ready():
+        scored = lender.anomaly_scores_then_and_now(baseline).drop("point").stored()
+        job.freeze(scored.only(str(baseline)))
+        job.assess(scored.only(EVERYONE).rows, lender.raw("user_profiles"))
     arriving = replay_table(spark, data_dir, "score_requests", f"{output}/request_inbox")
     job.start(arriving).awaitTermination()
     return job.log.read()

@@ -70,7 +70,7 @@ def _train(
 ) -> DataFrame:
     """Fit on the train cohort, predict for all, and publish the `model` with its `metrics`."""
     examples = labelled.select("client_id", "label", *inputs).stored()
-    model = boosting.fit_classifier(examples.rows.where(f"cohort = '{TRAIN}'"), inputs, seed)
+    model = boosting.fit_classifier(examples.only(TRAIN).rows, inputs, seed)
     predicted = examples.transform(boosting.with_probability, model, inputs).stored_if_large()
     with new_version(examples.rows.sparkSession, path, inputs=list(inputs)) as version:
         if model is not None:

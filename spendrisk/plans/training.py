@@ -132,10 +132,9 @@ def tune_anomaly_model(
         .transform(lambda rows: rows.join(verdicts, "client_id", "left"))
         .stored()
     )
-    is_train = f"cohort = '{TRAIN}'"
-    centroids = geo.fit_centroids(labelled.rows.where(is_train), settings)
+    centroids = geo.fit_centroids(labelled.only(TRAIN).rows, settings)
     located = labelled.transform(geo.with_geo_cluster, centroids)
-    scaler = scaling.fit_scaler(located.rows.where(is_train))
+    scaler = scaling.fit_scaler(located.only(TRAIN).rows)
 
     trials = tuning.run_trials(located.transform(scaling.with_point, scaler), settings=settings)
     best = tuning.propose(trials)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spendrisk.config import FEATURE_TYPES
+from spendrisk.sources.filesystem import require
 
 _TYPES = {"client_id": "bigint", **FEATURE_TYPES}
 COLUMNS = list(_TYPES)
@@ -18,6 +19,7 @@ def write_features(features: DataFrame, folder: str, file_format: str = "parquet
 
 def read_features(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read a feature table, refusing other columns or another order: models go by position."""
+    require(spark, path)
     if file_format == "csv":
         _check_columns(spark.read.csv(path, header=True).columns, path)
         return spark.read.csv(path, SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")

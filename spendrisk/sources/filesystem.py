@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any storage that Spark can reach."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -23,12 +25,6 @@ class FileSystem:
         found = self._system.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().toString() if found else None
 
-    def fingerprint(self, path: str) -> list[int]:
-        """File count, bytes and modification time: enough to notice that an input changed."""
-        summary = self._system.getContentSummary(self._path(path))
-        modified = self._system.getFileStatus(self._path(path)).getModificationTime()
-        return [summary.getFileCount(), summary.getLength(), modified]
-
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -56,3 +52,17 @@ class FileSystem:
             stream.close()
         if not self._system.rename(pending, self._path(path)):
             raise OSError(f"could not create {path}")
+
+
+def require(spark: SparkSession, path: str) -> str:
+    """Return the path of an input, or say plainly that there is none."""
+    if not FileSystem(spark, path).exists(path):
+        raise FileNotFoundError(f"{path} does not exist")
+    return path
+
+
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> int | None:
+    """A hash of the name, size and time of every file under the paths. No content is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([require(spark, path) for path in paths])
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

@@ -32,15 +32,18 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: s
 
 
 def write_centroids(spark: SparkSession, centroids: Sequence[Centroid], folder: str) -> None:
+    """Write geographic centres, one row each."""
     small_table(spark, centroids, CENTROID_SCHEMA).write.parquet(folder)
 
 
 def read_centroids(spark: SparkSession, path: str) -> tuple[Centroid, ...]:
+    """Load geographic centres that were saved as one row each."""
     rows = spark.read.schema(CENTROID_SCHEMA).parquet(resolve(spark, path)).collect()
     return tuple(sorted(Centroid(*row) for row in rows))
 
 
 def read_scaler(spark: SparkSession, path: str) -> tuple[FeatureScale, ...]:
+    """Load a scaler that was saved as one row per feature, in model order."""
     rows = spark.read.schema(SCALER_SCHEMA).parquet(resolve(spark, path)).collect()
     return tuple(sorted(FeatureScale(*row) for row in rows))
 
@@ -65,6 +68,7 @@ def read_forest(spark: SparkSession, path: str) -> Forest:
 
 
 def write_model(spark: SparkSession, model: AnomalyModel, folder: str) -> None:
+    """Write a whole model as one row."""
     row = (
         model.name,
         model.forest.sample_size,

@@ -49,6 +49,7 @@ class PartitionedTable:
         return newest
 
     def read(self) -> DataFrame:
+        """The current rows of all partitions."""
         schema = StructType.fromJson(current_version(self.spark, self.path).manifest["schema"])
         reader = self.spark.read.schema(schema)
         reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
@@ -78,6 +79,7 @@ class KeyedTable:
             rows.write.parquet(version.folder)
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         version = current_version(self.spark, self.path)
         layers = [*version.manifest["on_top_of"], version.name]
         schema = StructType.fromJson(version.manifest["schema"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spendrisk.functions.parsing import parse_integer
 from spendrisk.session import use_utc
+from spendrisk.sources.filesystem import require
 
 DEFAULT_NAMES = {
     "transactions": "transactions.csv",
@@ -51,6 +52,7 @@ class RawFiles:
 
     @classmethod
     def in_folder(cls, folder: str) -> "RawFiles":
+        """The files that have the default names within a folder."""
         return cls(**{kind: f"{folder}/{name}" for kind, name in DEFAULT_NAMES.items()})
 
 
@@ -67,7 +69,8 @@ def read_csv(
 ) -> DataFrame:
     """Read every column as text under its header name; a file with another header is refused."""
     use_utc(spark)
-    rows = spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, enforceSchema=False)
+    rows = reader.csv(require(spark, path))
     missing = [name for name in required if name not in rows.columns]
     if missing:
         raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
@@ -109,5 +112,5 @@ def write_categories(entries: DataFrame, folder: str) -> None:
 def read_categories(spark: SparkSession, files: RawFiles) -> DataFrame:
     """One `(code, description)` row per entry of the JSON object; broken JSON is an error."""
     entries = "from_json(value, 'map<string, string>', map('mode', 'FAILFAST'))"
-    document = spark.read.text(files.categories, wholetext=True)
+    document = spark.read.text(require(spark, files.categories), wholetext=True)
     return document.selectExpr(f"explode({entries}) AS (code, description)")

@@ -21,6 +21,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 

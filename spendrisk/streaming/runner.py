@@ -1,7 +1,8 @@
 """Read arriving files as a stream, and run a stream into a batch function."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,15 @@ def start(
             conf.unset(name)
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for several readers. A lost block is recomputed from its source."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """An append-only table in which a repeated batch takes the place of its earlier attempt."""
@@ -86,9 +96,11 @@ class BatchLog:
     path: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit the rows of one batch."""
         self._table().replace(rows.selectExpr("*", f"{batch_id}L AS batch_id"), [batch_id])
 
     def read(self) -> DataFrame:
+        """The rows of all committed batches."""
         return self._table().read().drop("batch_id")
 
     def _table(self) -> PartitionedTable:

@@ -2,6 +2,7 @@
 
 A percentile depends on who else is scored. For answers that never depend on other requests, the
 score distribution and the discipline cut of a baseline cohort are frozen before the stream starts.
+Clients are ranked against them in a batch job, which leaves the stream one lookup per request.
 """
 
 from dataclasses import dataclass
@@ -12,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendrisk.config import HIGH_DISCIPLINE_QUANTILE
 from spendrisk.functions import scoring
-from spendrisk.functions.sql_text import comparable, double, string
+from spendrisk.functions.sql_text import comparable
 from spendrisk.operators import requests, risk
 from spendrisk.operators.cohorts import Cohorts
-from spendrisk.sources.versions import current_version, find_version, new_version
+from spendrisk.operators.joins import narrow_lookup
+from spendrisk.sources.versions import current_version, find_version, publish
 from spendrisk.streaming import runner
 from spendrisk.streaming.runner import BatchLog
 
@@ -29,63 +31,55 @@ class LiveScoring:
     spark: SparkSession
     output: str
 
-    def is_frozen(self) -> bool:
-        return find_version(self.spark, self._frozen) is not None
-
-    def freeze(self, scored: Cohorts, baseline: str, users: DataFrame) -> None:
-        """Save the cohort `baseline` as the yardstick, and every present client's score by it.
-
-        Ranking all clients once leaves the stream a single lookup per request.
-        """
-        scored = scored.select("client_id", "raw_score", *_DISCOUNT_INPUTS).stored()
-        is_baseline = f"cohort = {string(baseline)}"
-        yardstick = Cohorts(scored.rows.where(is_baseline), scored.n_rows)
+    def freeze(self, baseline: Cohorts) -> None:
+        """Save the count of each raw score in one scored cohort, and its discipline cut."""
         discipline = {"cut": "financial_discipline_score"}
-        found = yardstick.quantiles(discipline, [HIGH_DISCIPLINE_QUANTILE])
-        cut = next((row.quantiles[0] for row in found.collect()), None)
-
-        # Both cohorts are ranked as one, in which only the baseline's rows have weight.
-        pooled = scored.with_columns({"is_frozen": F.expr(is_baseline), "cohort": F.lit("pooled")})
-        place = {"place": comparable("raw_score")}
-        placed = pooled.stored().with_positions(place, weight="int(is_frozen)")
+        found = baseline.quantiles(discipline, [HIGH_DISCIPLINE_QUANTILE]).first()
+        counts = baseline.rows.groupBy(F.expr(f"{comparable('raw_score')} AS raw_score")).count()
+        cut = found.quantiles[0] if found else None
+        publish(counts, f"{self.output}/frozen", discipline_cut=cut)
+
+    def assess(self, scored: DataFrame, users: DataFrame) -> None:
+        """Publish every user's score by the frozen cohort. A running stream picks it up."""
+        frozen = current_version(self.spark, f"{self.output}/frozen")
+        # Clients are ranked among the frozen scores, but have no weight in that ranking themselves.
+        clients = scored.selectExpr("client_id", "raw_score", *_DISCOUNT_INPUTS, "0L AS count")
+        counts = self.spark.read.parquet(frozen.folder)
+        pooled = clients.unionByName(counts, allowMissingColumns=True)
+        placed = Cohorts.of(pooled).with_positions({"place": comparable("raw_score")}, "count").rows
         frozen_inputs = {
             "base_score": scoring.base_score("place"),
-            "discipline_cut": F.expr("double(NULL)" if cut is None else double(cut)),
+            "discipline_cut": F.lit(frozen.manifest["discipline_cut"]).cast("double"),
         }
-        present = placed.rows.where("NOT is_frozen").withColumns(frozen_inputs)
-        assessments = risk.with_final_score(risk.with_discounts(present)).selectExpr(
+        based = placed.where("client_id IS NOT NULL").withColumns(frozen_inputs)
+        assessments = risk.with_final_score(risk.with_discounts(based)).selectExpr(
             "client_id",
             "if(base_score IS NULL, NULL, raw_score) AS raw_score",
             "base_score",
             "final_score",
         )
-        frozen_scores = yardstick.rows.selectExpr(f"{comparable('raw_score')} AS raw_score")
-        distribution = frozen_scores.groupBy("raw_score").count()
-        manifest = {"baseline": baseline, "discipline_cut": cut, "n_users": users.count()}
-        with new_version(self.spark, self._frozen, **manifest) as version:
-            distribution.write.parquet(f"{version.folder}/distribution")
-            requests.client_directory(users, assessments).write.parquet(f"{version.folder}/clients")
+        directory = requests.client_directory(users, assessments)
+        publish(directory, f"{self.output}/clients", n_users=users.count())
+
+    def is_ready(self) -> bool:
+        """Whether clients have been assessed, so that the stream can start."""
+        return find_version(self.spark, f"{self.output}/clients") is not None
 
     def start(self, arriving: DataFrame, interval: str | None = None) -> StreamingQuery:
-        frozen = current_version(self.spark, self._frozen)
-        directory = self.spark.read.parquet(f"{frozen.folder}/clients")
+        """Answer the stream of requests, each batch from the latest published assessments."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            # A large directory makes the join read the batch twice, and state must advance once.
-            batch.persist()
-            try:
-                answers = requests.answer(batch, directory, frozen.manifest["n_users"])
-                self.log.append(answers, batch_id)
-            finally:
-                batch.unpersist()
+            clients = current_version(self.spark, f"{self.output}/clients")
+            directory = self.spark.read.parquet(clients.folder)
+            n_users = clients.manifest["n_users"]
+            with runner.cached(batch):
+                asked_for = narrow_lookup(directory, n_users, batch, ["client_id"])
+                self.log.append(requests.answer(batch, *asked_for), batch_id)
 
         fresh = requests.distinct_requests(arriving)
         return runner.start(fresh, write_batch, f"{self.output}/checkpoint", interval)
 
     @property
     def log(self) -> BatchLog:
+        """The answers so far."""
         return BatchLog(self.spark, f"{self.output}/decisions")
-
-    @property
-    def _frozen(self) -> str:
-        return f"{self.output}/frozen"

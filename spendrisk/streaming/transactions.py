@@ -14,7 +14,7 @@ from spendrisk.functions.parsing import parse_time
 from spendrisk.functions.sql_text import dollars
 from spendrisk.operators import activity, cleaning
 from spendrisk.operators.features import with_spending
-from spendrisk.operators.joins import join_lookup
+from spendrisk.operators.joins import join_lookup, narrow_lookup
 from spendrisk.session import materialize_measured
 from spendrisk.sources.mutable_tables import KeyedTable
 from spendrisk.streaming import runner
@@ -39,34 +39,35 @@ class Preparation:
     def start(
         self, raw: DataFrame, users: DataFrame, categories: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
+        """Check the stream of raw transactions against fixed profiles and categories."""
         known = users.selectExpr("id AS client_id", "true AS has_profile")
         n_known = known.count()
         names, n_names = materialize_measured(cleaning.category_lookup(categories))
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
+            present, n_present = narrow_lookup(known, n_known, batch, ["client_id"])
             checked = (
-                join_lookup(batch, known, ["client_id"], "left", n_known)
+                join_lookup(batch, present, ["client_id"], "left", n_present)
                 .withColumn("transaction_time", parse_time("date"))
                 .selectExpr(*batch.columns, _REASON_TO_SET_ASIDE)
-                .persist()
             )
-            try:
+            with runner.cached(checked):
                 usable = checked.where("reason IS NULL")
                 usable = join_lookup(usable, names, ["mcc"], "left", n_names)
                 prepared = cleaning.clean_transactions(usable).selectExpr(*_PREPARED_COLUMNS)
                 self.prepared.append(prepared, batch_id)
                 self.quarantine.append(checked.where("reason IS NOT NULL"), batch_id)
-            finally:
-                checked.unpersist()
 
         return runner.start(raw, write_batch, f"{self.output}/checkpoint", interval)
 
     @property
     def prepared(self) -> BatchLog:
+        """The typed and described transactions so far."""
         return BatchLog(self.spark, f"{self.output}/prepared")
 
     @property
     def quarantine(self) -> BatchLog:
+        """The rows without a known client or with a malformed date, and that `reason`."""
         return BatchLog(self.spark, f"{self.output}/quarantine")
 
 
@@ -78,6 +79,7 @@ class ClientTotals:
     output: str
 
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Total the stream of raw transactions into `table`."""
         totals = with_spending(activity.summarize(cleaning.clean_transactions(raw))).selectExpr(
             "client_id",
             "txn_sum",
@@ -94,6 +96,7 @@ class ClientTotals:
 
     @property
     def table(self) -> KeyedTable:
+        """One row per client."""
         return KeyedTable(self.spark, f"{self.output}/table", ["client_id"])
 
 
@@ -105,6 +108,7 @@ class MonthlySpend:
     output: str
 
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Total the stream of raw transactions into `table`."""
         transactions = cleaning.clean_transactions(raw)
         months = activity.monthly_totals(transactions, activity.TOTALS_WITH_LOAD_TIME)
         spend = activity.dated(months).select(
@@ -118,6 +122,7 @@ class MonthlySpend:
 
     @property
     def table(self) -> KeyedTable:
+        """One row per client and month."""
         return KeyedTable(self.spark, f"{self.output}/table", ["client_id", "month"])
 
 

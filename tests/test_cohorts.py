@@ -7,7 +7,7 @@ import pytest
 
 from spendrisk.operators.cohorts import Cohorts
 from spendrisk.operators.features import with_percentile_ranks
-from spendrisk.operators.joins import join_lookup
+from spendrisk.operators.joins import join_lookup, narrow_lookup
 from spendrisk.operators.ranges import with_range_numbers
 from tests.support import assert_same_rows, session_settings
 
@@ -89,3 +89,11 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_identical_rows(spark, how)
         placed = joined.selectExpr("*", "spark_partition_id() AS task")
         tasks = placed.where("key = 7").toPandas().task
     assert tasks.value_counts().max() < len(tasks) / 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("n_keys", "n_kept"), [(5, 5), (50, 100)])
+def test_a_lookup_is_narrowed_only_to_keys_that_are_few_enough_to_broadcast(spark, n_keys, n_kept):
+    batch = spark.range(200).selectExpr(f"id % {n_keys} AS id")
+    narrowed, most_rows = narrow_lookup(spark.range(100), 100, batch, ["id"])
+    assert narrowed.count() == most_rows == n_kept

@@ -35,6 +35,7 @@ def test_on_odd_rows(spark, odd_dir, name):
         "score_drift",
         "regional_risk_summary",
         "score_performance",
+        "stream_prepare_transactions",
         "stream_live_scoring",
     ],
 )

@@ -1,6 +1,7 @@
 """Files in and out. The damaged files are made up for the tests."""
 
 import json
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ from spendrisk.jobs import prepare
 from spendrisk.plans import training
 from spendrisk.session import CHECKPOINT_SETTING, output_folder, shared_folder
 from spendrisk.sources import feature_files, models, raw_files, versions
+from spendrisk.sources.filesystem import fingerprint
 from spendrisk.sources.holdout import read_holdout_ids, write_holdout_ids
 from spendrisk.sources.mutable_tables import KeyedTable, PartitionedTable
 from spendrisk.sources.raw_files import RawFiles
@@ -141,6 +143,15 @@ def test_missing_ambiguous_and_mismatched_models_are_refused(spark, odd_dir, tmp
         models.read_model(spark, f"{tmp_path}/short", "current")
 
 
+def test_a_fingerprint_notices_one_rewritten_file_in_a_folder(spark, files, tmp_path):
+    before = fingerprint(spark, [str(tmp_path)])
+    assert fingerprint(spark, [str(tmp_path)]) == before
+    os.utime(files.categories, (0, 0))
+    assert fingerprint(spark, [str(tmp_path)]) != before
+    with pytest.raises(FileNotFoundError, match="users.csv does not exist"):
+        fingerprint(spark, [files.users])
+
+
 def test_a_rerun_replaces_an_output_and_a_stop_does_not(spark, tmp_path):
     path = f"{tmp_path}/a table"
     versions.publish(spark.range(1), path)

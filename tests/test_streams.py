@@ -74,6 +74,6 @@ def test_the_frozen_distribution_holds_every_baseline_client(spark, odd_dir, out
     snapshots = expected_rows("feature_backfill", odd_dir).to_pandas()
     baseline = snapshots[snapshots.as_of.astype(str) == "2024-01-01"]
     frozen = f"{output}/scoring_stream/frozen"
-    assert read_published(spark, frozen, "distribution").toPandas()["count"].sum() == len(baseline)
+    assert read_published(spark, frozen).toPandas()["count"].sum() == len(baseline)
     cut = current_version(spark, frozen).manifest["discipline_cut"]
     assert cut == pytest.approx(baseline.financial_discipline_score.quantile(0.75))

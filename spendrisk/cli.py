@@ -12,13 +12,15 @@ from pyspark.sql import SparkSession
 from spendrisk.config import DEFAULT_SETTINGS, DEFAULT_THRESHOLD, Settings
 from spendrisk.jobs.build_features import build_feature_sets
 from spendrisk.jobs.end_to_end import run_assessment
-from spendrisk.jobs.lookup import look_up_clients
+from spendrisk.jobs.lookup import look_up_clients, look_up_importance
 from spendrisk.jobs.prepare import prepare_transactions, prepare_users
 from spendrisk.jobs.score import score_features
 from spendrisk.jobs.train import train_model
+from spendrisk.operators.cleaning import clean_profiles
+from spendrisk.operators.risk import profile_cards
 from spendrisk.plans.catalog import reports
 from spendrisk.session import create_session
-from spendrisk.sources.raw_files import DEFAULT_NAMES, RawFiles, read_transactions
+from spendrisk.sources.raw_files import DEFAULT_NAMES, RawFiles, read_users
 from spendrisk.sources.versions import publish, resolve
 
 log = logging.getLogger(__name__)
@@ -42,8 +44,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _prepare(spark: SparkSession, args: Arguments) -> None:
     """Load raw files into typed transaction and user tables."""
     files = _raw_files(args)
-    prepare_transactions(spark, files, f"{args.output}/prepared_transactions", args.strict)
-    prepare_users(spark, files, read_transactions(spark, files), f"{args.output}/prepared_users")
+    path = f"{args.output}/prepared_transactions"
+    transactions = prepare_transactions(spark, files, path, args.strict)
+    prepare_users(spark, files, transactions, f"{args.output}/prepared_users")
 
 
 def _features(spark: SparkSession, args: Arguments) -> None:
@@ -70,8 +73,14 @@ def _assess(spark: SparkSession, args: Arguments) -> None:
 
 
 def _show(spark: SparkSession, args: Arguments) -> None:
-    """Print the decisions and explanations of some assessed clients."""
+    """Print the given clients' decisions and explanations, or else the most important features."""
+    if not args.clients:
+        look_up_importance(spark, args.assessment).orderBy("position").show(truncate=False)
+        return
     decisions, waterfalls = look_up_clients(spark, args.assessment, args.clients, args.threshold)
+    if args.users:
+        cards = profile_cards(clean_profiles(read_users(spark, args.users)))
+        decisions = decisions.join(cards, "client_id", "left")
     decisions.orderBy("client_id").show(len(args.clients), truncate=False)
     waterfalls.orderBy("client_id", "position").show(8 * len(args.clients), truncate=False)
 
@@ -141,7 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model", required=True, help="trained model or table of models")
     score.add_argument("--model-name", help="which model, if the table holds several")
     show.add_argument("--assessment", required=True, help="OUTPUT/assessment of an assess run")
-    show.add_argument("clients", type=int, nargs="+", metavar="CLIENT_ID")
+    show.add_argument("--users", help="user CSV, to show each client's profile too")
+    show.add_argument("clients", type=int, nargs="*", metavar="CLIENT_ID")
     report.add_argument("name", choices=list(reports()), metavar="NAME", help="%(choices)s")
     report.add_argument("--tables", required=True, help="folder of input tables")
     report.add_argument("--baseline", type=date.fromisoformat, help="snapshot to compare with")

@@ -81,9 +81,10 @@ def build_feature_sets(
     Incomes are imputed before the split. After it each cohort has its own months, ranks and clip
     bounds, and only the train users shape the geographic clusters.
     """
-    transactions = cleaning.clean_transactions(raw_files.read_transactions(spark, files))
-    profiles = cleaning.clean_profiles(raw_files.read_users(spark, files))
-    bad_keys = cleaning.count_bad_codes(raw_files.read_categories(spark, files))
+    raw = raw_files.read_transactions(spark, files.transactions, files.line_breaks)
+    transactions = cleaning.clean_transactions(raw)
+    profiles = cleaning.clean_profiles(raw_files.read_users(spark, files.users, files.line_breaks))
+    bad_keys = cleaning.count_bad_codes(raw_files.read_categories(spark, files.categories))
     report_defects("bad lookup keys", bad_keys, strict)
     if strict:
         malformed = transactions.where(cleaning.HAS_MALFORMED_DATE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendrisk.operators import explanations, risk
-from spendrisk.sources.versions import current_version
+from spendrisk.sources.versions import read_published
 
 
 def look_up_clients(
@@ -17,8 +17,7 @@ def look_up_clients(
     Scores were ranked over the whole cohort when they were published, so a lookup is only a filter
     on Parquet. `threshold` decides anew; without it the published threshold stands.
     """
-    version = current_version(spark, assessment)
-    decisions = spark.read.parquet(f"{version.folder}/decisions")
+    decisions = read_published(spark, assessment, "decisions")
     found = decisions.where(F.col("client_id").isin(list(client_ids)))
     if threshold is not None:
         found = risk.with_decisions(found, threshold)
@@ -26,3 +25,8 @@ def look_up_clients(
         "client_id", "base_score", "final_score", "decision", "risk_band", "reasons"
     )
     return summary, explanations.waterfall(found)
+
+
+def look_up_importance(spark: SparkSession, assessment: str, top: int = 12) -> DataFrame:
+    """The features with the largest mean impact on the assessed cohort."""
+    return explanations.most_important(read_published(spark, assessment, "decisions"), top)

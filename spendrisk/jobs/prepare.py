@@ -50,9 +50,9 @@ def prepare_transactions(
     Extra columns pass through. Malformed dates and bad lookup keys are counted in the table's
     manifest; with `strict` they stop the job and the previous table stays current.
     """
-    categories = raw_files.read_categories(spark, files)
+    categories = raw_files.read_categories(spark, files.categories)
     bad_keys = report_defects("bad lookup keys", cleaning.count_bad_codes(categories), strict)
-    raw = raw_files.read_transactions(spark, files)
+    raw = raw_files.read_transactions(spark, files.transactions, files.line_breaks)
 
     dates = Observation()
     malformed = F.expr(f"count_if({cleaning.HAS_MALFORMED_DATE}) AS malformed")
@@ -73,7 +73,7 @@ def prepare_users(
     spark: SparkSession, files: RawFiles, transactions: DataFrame, output: str
 ) -> DataFrame:
     """Publish the users who have a transaction, with numeric money and imputed incomes."""
-    profiles = cleaning.clean_profiles(raw_files.read_users(spark, files))
+    profiles = cleaning.clean_profiles(raw_files.read_users(spark, files.users, files.line_breaks))
     active = Cohorts.of(cleaning.active_profiles(profiles, transactions))
     imputed = cleaning.impute(active, "yearly_income", "per_capita_income")
     return publish(imputed.rows.selectExpr(*cleaning.PROFILE_COLUMNS), output)

@@ -84,6 +84,11 @@ def mean_impact(explained: DataFrame) -> DataFrame:
     )
 
 
+def most_important(explained: DataFrame, top: int) -> DataFrame:
+    """The `top` features by mean impact."""
+    return mean_impact(explained).where(f"position <= {top}").drop("n_explained")
+
+
 def _keyed(order: str) -> str:
     """A client's values as structs that sort by `order`, and ties by model order."""
     return f"transform(shap_values, (v, i) -> named_struct('key', {order}, 'i', i, 'v', v))"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk import config
-from spendrisk.functions import scoring
+from spendrisk.functions import formatting, scoring
 from spendrisk.functions.sql_text import comparable
 from spendrisk.model import AnomalyModel
 from spendrisk.operators.cleaning import stated_profiles
@@ -92,6 +92,17 @@ def risk_profiles(decided: DataFrame, profiles: DataFrame) -> DataFrame:
     return findings.join(stated_profiles(profiles), "client_id")
 
 
+def profile_cards(profiles: DataFrame) -> DataFrame:
+    """Each profile's age, income, debt and home as display text."""
+    return stated_profiles(profiles).select(
+        "client_id",
+        formatting.format_age("current_age").alias("age"),
+        formatting.format_dollars("yearly_income").alias("yearly_income"),
+        formatting.format_dollars("total_debt").alias("total_debt"),
+        formatting.format_coordinates("latitude", "longitude").alias("coordinates"),
+    )
+
+
 def adjustments(scores: DataFrame) -> DataFrame:
     """The audit record of every discounted score, in whole points and not clipped."""
     return scores.where("discount > 0").select(

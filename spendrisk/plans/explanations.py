@@ -25,8 +25,7 @@ def top_risk_drivers(spark: SparkSession, data_dir: str, n_rows: int = 8) -> Dat
 
 def global_feature_importance(spark: SparkSession, data_dir: str, top: int = 12) -> DataFrame:
     """The features with the largest mean impact over all users."""
-    impact = explanations.mean_impact(_explained(Lender(spark, data_dir)))
-    return impact.where(f"position <= {top}").drop("n_explained")
+    return explanations.most_important(_explained(Lender(spark, data_dir)), top)
 
 
 def good_outliers(

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendrisk.config import BASELINE_DATE, DEFAULT_THRESHOLD, check_threshold
-from spendrisk.functions import formatting
 from spendrisk.jobs.decisions import DecisionTable
 from spendrisk.jobs.score import score_features
-from spendrisk.operators import cleaning, explanations, requests, risk
+from spendrisk.operators import explanations, requests, risk
 from spendrisk.operators.cohorts import EVERYONE
 from spendrisk.plans.lender import CURRENT_MODEL, Lender
 from spendrisk.session import output_folder
@@ -72,13 +71,7 @@ def answer_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_profile_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display text of every user's age, income, debt and home."""
-    return cleaning.stated_profiles(Lender(spark, data_dir).profiles()).select(
-        "client_id",
-        formatting.format_age("current_age").alias("age"),
-        formatting.format_dollars("yearly_income").alias("yearly_income"),
-        formatting.format_dollars("total_debt").alias("total_debt"),
-        formatting.format_coordinates("latitude", "longitude").alias("coordinates"),
-    )
+    return risk.profile_cards(Lender(spark, data_dir).profiles())
 
 
 def upsert_risk_decisions(

@@ -77,18 +77,18 @@ def read_csv(
     return rows
 
 
-def read_transactions(spark: SparkSession, files: RawFiles) -> DataFrame:
+def read_transactions(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Raw transactions with typed keys. Amounts, dates and any extra columns are still text."""
-    rows = read_csv(spark, files.transactions, TRANSACTION_COLUMNS, files.line_breaks)
+    rows = read_csv(spark, path, TRANSACTION_COLUMNS, line_breaks)
     types = {"id": "bigint", "client_id": "bigint", "mcc": "int"}
     return rows.withColumns(
         {name: parse_integer(name, kind) for name, kind in types.items() if name in rows.columns}
     )
 
 
-def read_users(spark: SparkSession, files: RawFiles) -> DataFrame:
+def read_users(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Raw profiles with money still as text. Refuses an id that is missing or repeated."""
-    users = read_csv(spark, files.users, USER_COLUMNS, files.line_breaks).withColumns(
+    users = read_csv(spark, path, USER_COLUMNS, line_breaks).withColumns(
         {
             "id": parse_integer("id", "bigint"),
             "current_age": parse_integer("current_age", "int"),
@@ -99,7 +99,7 @@ def read_users(spark: SparkSession, files: RawFiles) -> DataFrame:
     offender = users.groupBy("id").count().where("id IS NULL OR count > 1").first()
     if offender:
         problem = "a null or unreadable id" if offender.id is None else f"id {offender.id} twice"
-        raise ValueError(f"{files.users} holds {problem}")
+        raise ValueError(f"{path} holds {problem}")
     return users
 
 
@@ -109,8 +109,8 @@ def write_categories(entries: DataFrame, folder: str) -> None:
     entries.selectExpr(document).write.text(folder)
 
 
-def read_categories(spark: SparkSession, files: RawFiles) -> DataFrame:
+def read_categories(spark: SparkSession, path: str) -> DataFrame:
     """One `(code, description)` row per entry of the JSON object; broken JSON is an error."""
     entries = "from_json(value, 'map<string, string>', map('mode', 'FAILFAST'))"
-    document = spark.read.text(require(spark, files.categories), wholetext=True)
+    document = spark.read.text(require(spark, path), wholetext=True)
     return document.selectExpr(f"explode({entries}) AS (code, description)")

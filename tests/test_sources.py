@@ -57,7 +57,7 @@ def test_strict_mode_stops_without_publishing(spark, files, output, tmp_path):
 def test_a_missing_column_is_named(spark, files, tmp_path):
     (tmp_path / "transactions.csv").write_text("client_id,date\n1,\n")
     with pytest.raises(ValueError, match="amount, mcc"):
-        raw_files.read_transactions(spark, files)
+        raw_files.read_transactions(spark, files.transactions)
 
 
 def test_files_with_different_headers_are_refused_rather_than_misread(spark, tmp_path):
@@ -79,7 +79,7 @@ def test_one_file_without_line_breaks_is_shared_among_tasks(spark, tmp_path):
 def test_a_lookup_that_is_not_json_is_an_error(spark, files, tmp_path):
     (tmp_path / "categories.json").write_text('{"742": ')
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        raw_files.read_categories(spark, files).collect()
+        raw_files.read_categories(spark, files.categories).collect()
 
 
 @pytest.mark.parametrize(("ids", "message"), [(["1", "2", "1"], "id 1 twice"), (["1", ""], "null")])
@@ -87,7 +87,7 @@ def test_users_need_distinct_ids(spark, files, tmp_path, ids, message):
     rows = [f"{user_id},40,$1,$1,$1,0,0" for user_id in ids]
     (tmp_path / "users.csv").write_text("\n".join([USER_HEADER, *rows]))
     with pytest.raises(ValueError, match=message):
-        raw_files.read_users(spark, files)
+        raw_files.read_users(spark, files.users)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])

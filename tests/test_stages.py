@@ -150,7 +150,8 @@ def test_the_commands_one_by_one_equal_the_whole_run(spark, odd_dir, finished, o
     def run(command: str) -> int:
         return cli.main(command.split(), spark)
 
-    raw = f"--input {current_version(spark, f'{finished}/export').folder}"
+    export = current_version(spark, f"{finished}/export").folder
+    raw = f"--input {export}"
     assert run(f"prepare {raw} --output {output} --strict") == 1
     assert run(f"prepare {raw} --output {output}") == 0
     assert run(f"features {raw} --output {output}/f --format csv") == 0
@@ -164,8 +165,12 @@ def test_the_commands_one_by_one_equal_the_whole_run(spark, odd_dir, finished, o
     assert_same_rows(read_published(spark, f"{output}/s").toArrow(), scores.toArrow())
     users = read_published(spark, f"{output}/prepared_users")
     assert_same_rows(users.toArrow(), expected_rows("prepare_users", odd_dir))
-    assert run(f"show --assessment {finished}/assessment {scores.first().client_id}") == 0
-    assert "9 other features" in capsys.readouterr().out
+    show = f"show --assessment {finished}/assessment"
+    assert run(f"{show} --users {export}/users.csv {scores.first().client_id}") == 0
+    printed = capsys.readouterr().out
+    assert "9 other features" in printed and "$" in printed
+    assert run(show) == 0
+    assert "mean_abs_shap" in capsys.readouterr().out
 
 
 def test_a_report_runs_by_name_and_refuses_options_it_lacks(spark, odd_dir, output):

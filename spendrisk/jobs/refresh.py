@@ -29,6 +29,17 @@ class FeatureStore:
     spark: SparkSession
     path: str
 
+    def catch_up(self, transactions: DataFrame, profiles: DataFrame) -> None:
+        """Merge the cleaned transactions of all loads after the last one that the store has."""
+        previous = find_version(self.spark, self.path)
+        mark = previous.manifest["loaded_through"] if previous else None
+        if mark is not None:
+            transactions = transactions.where(f"loaded_at > timestamp_micros({mark})")
+        if previous is None:
+            self.apply("first loads", transactions, profiles)
+        elif not transactions.where("client_id IS NOT NULL").isEmpty():
+            self.apply(f"loads after {previous.name}", transactions, profiles)
+
     def apply(self, increment: str, transactions: DataFrame, profiles: DataFrame) -> None:
         """Merge the cleaned transactions of a named increment, unless that was done before."""
         previous = find_version(self.spark, self.path)
@@ -42,7 +53,9 @@ class FeatureStore:
             histories = write_parquet(histories, f"{version.folder}/histories")
             features = behavioral_features(client_table(histories, profiles), ["last_loaded_at"])
             features.rows.drop("cohort").write.parquet(f"{version.folder}/features")
-            version.manifest["increments"] = {**applied, increment: version.name}
+            mark = histories.selectExpr("unix_micros(max(last_loaded_at))").first()[0]
+            increments = {**applied, increment: version.name}
+            version.manifest.update(increments=increments, loaded_through=mark)
 
     def read(self) -> DataFrame:
         """Each active user's features and `last_loaded_at`."""

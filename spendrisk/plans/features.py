@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,14 +117,16 @@ def incremental_feature_refresh(
     output: str | None = None,
     increment_starts: Sequence[date] = INCREMENT_STARTS,
 ) -> DataFrame:
-    """Store the features of the earlier loads, then merge each later period's loads into them."""
+    """Store the features of the earlier loads, then merge each later period's loads into them.
+
+    Run again with the same `output`, it merges only what has been loaded since.
+    """
     lender = Lender(spark, data_dir)
     store = FeatureStore(spark, f"{output_folder(spark, output)}/feature_store")
     transactions, profiles = lender.transactions(), lender.profiles()
-    for start, end in pairwise([None, *sorted(increment_starts), None]):
-        bounds = [f"loaded_at {test} '{day}'" for test, day in ((">=", start), ("<", end)) if day]
-        period = " AND ".join(bounds) or "true"
-        store.apply(period, transactions.where(period), profiles)
+    for start in sorted(increment_starts):
+        store.catch_up(transactions.where(f"loaded_at < '{start}'"), profiles)
+    store.catch_up(transactions, profiles)
     return store.read()
 
 

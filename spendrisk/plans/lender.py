@@ -34,11 +34,14 @@ class Lender:
         """An input table as it is stored."""
         return read_table(self.spark, self.data_dir, table)
 
+    def fingerprint(self, *tables: str) -> int | None:
+        """A number that changes whenever the files of one of the tables do."""
+        return fingerprint(self.spark, (table_path(self.data_dir, table) for table in tables))
+
     def export(self, output: str) -> RawFiles:
         """The tables as the raw files that the jobs start from; an up-to-date export is kept."""
         tables = ("card_transactions", "user_profiles", "mcc_codes")
-        paths = [table_path(self.data_dir, table) for table in tables]
-        sources = {"tables": fingerprint(self.spark, paths)}
+        sources = {"tables": self.fingerprint(*tables)}
         exported = ensure_version(
             self.spark,
             output,

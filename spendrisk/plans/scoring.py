@@ -79,13 +79,17 @@ def upsert_risk_decisions(
     data_dir: str,
     output: str | None = None,
     baseline: date = BASELINE_DATE,
-    run_id: str = "present",
 ) -> DataFrame:
-    """Store the decisions as of `baseline`, merge the present run in and record what changed."""
-    scores = risk.with_risk_scores(Lender(spark, data_dir).anomaly_scores_then_and_now(baseline))
+    """Store the decisions as of `baseline`, merge the present run in and record what changed.
+
+    A run is known by its inputs, so merging it again changes nothing until they do.
+    """
+    lender = Lender(spark, data_dir)
+    inputs = lender.fingerprint("card_transactions", "user_profiles", "saved_models")
+    scores = risk.with_risk_scores(lender.anomaly_scores_then_and_now(baseline))
     decided = scores.transform(risk.with_decisions)
     runs = decided.select("client_id", "final_score", "decision").stored()
     table = DecisionTable(spark, f"{output_folder(spark, output)}/decisions")
     table.merge(str(baseline), runs.only(str(baseline)).rows)
-    table.merge(run_id, runs.only(EVERYONE).rows)
+    table.merge(f"inputs {inputs}", runs.only(EVERYONE).rows)
     return table.read()

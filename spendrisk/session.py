@@ -47,6 +47,11 @@ def int_setting(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(name, str(default)))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`.
 
@@ -60,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not (in_use and posixpath.dirname(in_use).endswith(wanted)):
             context.setCheckpointDir(configured)
     elif not in_use:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="spendrisk-"))
     return context.getCheckpointDir()

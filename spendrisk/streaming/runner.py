@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spendrisk.session import use_utc
+from spendrisk.session import is_local, use_utc
 from spendrisk.sources.mutable_tables import PartitionedTable
 from spendrisk.sources.tables import SCHEMAS, read_table, table_path
 from spendrisk.sources.versions import find_version, new_version
@@ -67,16 +67,19 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    spark, defaults = stream.sparkSession, dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Each shuffle partition has a state store, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     # A stream copies the session's settings when it starts, so these need not outlast the call.
-    conf = stream.sparkSession.conf
-    unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
     try:
         for name in unset:
-            conf.set(name, _STATE_DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         return writer.trigger(**trigger).foreachBatch(write_batch).start()
     finally:
         for name in unset:
-            conf.unset(name)
+            spark.conf.unset(name)
 
 
 @contextmanager

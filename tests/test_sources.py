@@ -60,6 +60,14 @@ def test_a_missing_column_is_named(spark, files, tmp_path):
         raw_files.read_transactions(spark, files.transactions)
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_spreadsheet_export_with_a_byte_order_mark_is_read(spark, tmp_path, line_breaks):
+    text = "client_id,date,amount,mcc\r\n7,,$1.00,5411\r\n"
+    (tmp_path / "sheet.csv").write_bytes(text.encode("utf-8-sig"))
+    rows = raw_files.read_transactions(spark, f"{tmp_path}/sheet.csv", line_breaks)
+    assert rows.collect() == [(7, None, "$1.00", 5411)]
+
+
 def test_files_with_different_headers_are_refused_rather_than_misread(spark, tmp_path):
     (tmp_path / "a.csv").write_text("client_id,date,amount,mcc\n1,,$1.00,5411\n")
     (tmp_path / "b.csv").write_text("mcc,date,amount,client_id\n5411,,$1.00,1\n")

@@ -8,10 +8,11 @@ from spendrisk.jobs import refresh
 from spendrisk.jobs.decisions import DecisionTable
 from spendrisk.jobs.quarantine import quarantine
 from spendrisk.jobs.refresh import FeatureStore
-from spendrisk.plans import features, ingestion
+from spendrisk.plans import features, ingestion, scoring
 from spendrisk.plans.lender import Lender
 from spendrisk.sources.mutable_tables import PartitionedTable
 from spendrisk.sources.versions import find_version, read_published
+from tests.sample_tables import odd_tables, write_tables
 from tests.support import assert_same_rows, expected_rows
 
 
@@ -41,6 +42,23 @@ def test_increments_may_begin_in_the_middle_of_a_month(spark, odd_dir):
     assert_same_rows(stored.toArrow(), expected_rows("incremental_feature_refresh", odd_dir))
 
 
+def test_reruns_pick_up_new_loads_and_nothing_else(spark, tmp_path, output):
+    def run(tables: dict) -> list[str]:
+        if tables:
+            write_tables(tmp_path, tables)
+        features.incremental_feature_refresh(spark, str(tmp_path), output, increment_starts=())
+        scoring.upsert_risk_decisions(spark, str(tmp_path), output)
+        return [find_version(spark, f"{output}/{n}").name for n in ("feature_store", "decisions")]
+
+    tables = odd_tables()
+    loaded_early = [row for row in tables["card_transactions"] if row[-1].year < 2025]
+    first, second = run({**tables, "card_transactions": loaded_early}), run(tables)
+    assert first[0] < second[0] and first[1] < second[1]
+    assert run({}) == second
+    stored = FeatureStore(spark, f"{output}/feature_store").read()
+    assert_same_rows(stored.toArrow(), expected_rows("incremental_feature_refresh", str(tmp_path)))
+
+
 def test_rebuilding_one_snapshot_replaces_only_its_folder(spark, odd_dir, output):
     history = PartitionedTable(spark, f"{output}/feature_history", "as_of")
     whole = features.feature_backfill(spark, odd_dir, output).toArrow()

@@ -7,8 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from spendrisk.plans import streams
 from spendrisk.plans.lender import Lender
-from spendrisk.sources.tables import SCHEMAS
-from spendrisk.sources.versions import current_version, read_published
+from spendrisk.sources.tables import SCHEMAS, table_path
+from spendrisk.sources.versions import current_version, find_version, read_published
 from spendrisk.streaming import runner
 from spendrisk.streaming.transactions import MonthlySpend, Preparation
 from tests.support import assert_same_rows, expected_rows
@@ -54,6 +54,14 @@ def test_every_row_is_either_prepared_or_set_aside_raw(spark, odd_dir, output):
     assert set(set_aside.toPandas().reason) == {"no_client", "unknown_client", "bad_date"}
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_path, output):
+    rows = Lender(spark, odd_dir).raw("card_transactions")
+    rows.repartition(7).write.parquet(table_path(str(tmp_path), "card_transactions"))
+    totals = streams.stream_client_aggregates(spark, str(tmp_path), output)
+    assert_same_rows(totals.toArrow(), expected_rows("stream_client_aggregates", odd_dir))
+    assert find_version(spark, f"{output}/transaction_inbox") is None
+
+
 def test_a_file_that_arrives_years_late_rewrites_only_its_own_month(spark, tmp_path, output):
     job, inbox = MonthlySpend(spark, output), f"{tmp_path}/inbox"
 

@@ -2,39 +2,35 @@
 
 Many features compare a client with their cohort: the train or test set, a snapshot, or everyone.
 A window partitioned by cohort would sort a whole cohort in one task, so that is done only for a
-table that has been counted and found small. A larger table is cut into ranges of values. Each
-range is sorted on its own, and a row's place in its cohort is its place in its range plus the size
-of all earlier ranges. A value that many rows share is a range by itself and needs no sorting, so
-heavy ties stay spread over tasks. The cuts come from a sample and affect only the balance.
+table that has been counted and found small. A larger one is cut into `Ranges`.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendrisk.config import SEED
-from spendrisk.functions.sql_text import array, constant_array, double, stack, string
+from spendrisk.functions.sql_text import array, double, stack, string
 from spendrisk.operators.joins import join_lookup
-from spendrisk.operators.ranges import usable_cuts, with_range_numbers
+from spendrisk.operators.ranges import Ranges, position, running_weights
 from spendrisk.session import int_setting, materialize, materialize_measured
 
 EVERYONE = "all"
 
 SORT_ROWS_SETTING = "spark.spendrisk.sortRows"
 _DEFAULT_SORT_ROWS = 100_000
+# A task sorts this many bare numbers in less time and memory than one whole row.
+_NUMBERS_PER_ROW = 10
 _ROWS_WORTH_A_TASK = 12_000
-_MAX_CUTS = 8192
-_SAMPLED_ROWS_PER_CUT = 100
 
 
 @dataclass(frozen=True)
 class Cohorts:
-    """A table with a non-null `cohort` column that is cheap to read again, and its row count.
+    """A table with a non-null `cohort` column, and its row count.
 
-    The count is exact when it comes from `of`; for choosing plans an upper bound is enough.
+    The count is exact when it comes from `of`; for choosing plans an upper bound is enough. A
+    statistic of a large table reads it several times, so call `stored_if_large` after costly steps.
     Methods take `values` as a mapping from the name of a result to a numeric SQL expression.
     """
 
@@ -98,26 +94,27 @@ class Cohorts:
         """Add where each value stands in its cohort, as `struct(below, through, total)`.
 
         These are the summed weights of the rows with a smaller value, with a smaller or equal
-        value, and with any value. A null value has no position and no weight.
+        value, and with any value. A null value has no position and no weight. Several values are
+        compared as doubles and need a `client_id` that is unique in its cohort.
         """
-        rows = self._with_values(values)
         if self._is_small():
-            positions = {name: _position_in_cohort(_value(name), weight) for name in values}
-            return Cohorts(rows.withColumns(positions).drop(*map(_value, values)), self.n_rows)
-
-        numbered, ranges, n_ranges = self._cut_into_ranges(rows, list(values), weight)
-        rows, types = numbered, dict(numbered.dtypes)
-        for name in values:
-            own_ranges = ranges.where(f"name = {string(name)}").drop("name")
-            rows, keys = (r.withColumnRenamed(_range(name), "_range") for r in (rows, numbered))
-            is_tied = _is_one_value(_value(name), types[_value(name)])
-            rows = (
-                join_lookup(rows, own_ranges, ["cohort", "_range"], "left", n_ranges, keys)
-                .selectExpr("*", f"if({is_tied}, spark_partition_id(), 0) AS _spread")
-                .withColumn(name, _position_from_range(_value(name), weight, is_tied))
-                .drop(_value(name), "_range", "_spread", "_size", "_before", "_total")
-            )
-        return Cohorts(rows, self.n_rows).stored()
+            positions = {name: _position_in_cohort(name, weight) for name in values}
+            valued = self.with_columns({name: F.expr(value) for name, value in values.items()})
+            return valued.with_columns(positions)
+
+        weighted = f"{_weight_of('_value', weight)} AS _weight"
+        if len(values) == 1:
+            [(name, value)] = values.items()
+            rows = self.rows.selectExpr("*", f"{value} AS _value").selectExpr("*", weighted)
+            ranges = Ranges(rows, ["cohort"], self.n_rows, self._sort_rows())
+            return Cohorts(ranges.with_position(name), self.n_rows)
+
+        # All values are sorted as one narrow table, so the wide rows are shuffled only once.
+        cells = self._cells(values).selectExpr("cohort", "client_id", "name", "_value", weighted)
+        ranges = Ranges(cells, ["cohort", "name"], self.n_rows * len(values), self._sort_rows())
+        keys = ["cohort", "client_id"]
+        places = ranges.with_position("place").groupBy(*keys).agg(*map(_picked_position, values))
+        return Cohorts(self.rows.join(places, keys), self.n_rows)
 
     def order_statistics(self, values: Mapping[str, str], positions: Sequence[str]) -> DataFrame:
         """Pick from each cohort's sorted values: `(cohort, name, n, picked array<double>)`.
@@ -125,41 +122,25 @@ class Cohorts:
         A position counts from 0 and is a SQL expression of `n`, the number of non-null values.
         A cohort without values has no row.
         """
-        rows = self._with_values({name: f"double({value})" for name, value in values.items()})
-        if self._is_small():
-            cells = stack(((string(name), _value(name)) for name in values), "name", "value")
-            picked = array(f"sorted[int({position})]" for position in positions)
-            return (
-                rows.selectExpr("cohort", cells)
-                .where("value IS NOT NULL")
-                .groupBy("cohort", "name")
-                .agg(F.expr("count(*) AS n"), F.expr("sort_array(collect_list(value)) AS sorted"))
-                .selectExpr("cohort", "name", "n", f"{picked} AS picked")
-            )
-
-        rows, ranges, n_ranges = self._cut_into_ranges(rows, list(values), "1")
-        holds_a_position = f"exists({array(positions)}, p -> p >= _before AND p < _before + _size)"
-        wanted = ranges.withColumnRenamed("_total", "n").where(f"_size > 0 AND {holds_a_position}")
-        cells = ((string(name), _range(name), _value(name)) for name in values)
-        cells = rows.selectExpr("cohort", stack(cells, "name", "_range", "value"))
-        through = "_before + sum(count) OVER (PARTITION BY cohort, name, _range ORDER BY value)"
-        picked = array(f"min(if(through > {position}, value, NULL))" for position in positions)
+        cells, groups = self._cells(values).where("_value IS NOT NULL"), ["cohort", "name"]
+        if self.n_rows > _NUMBERS_PER_ROW * self._sort_rows():
+            cells = cells.selectExpr(*groups, "_value", "1 AS _weight")
+            ranges = Ranges(cells, groups, self.n_rows * len(values), self._sort_rows())
+            return ranges.order_statistics(positions)
+        picked = array(f"sorted[int({place})]" for place in positions)
         return (
-            join_lookup(cells, wanted, ["cohort", "name", "_range"], "inner", n_ranges)
-            .groupBy("cohort", "name", "n", "_range", "_before", "value")
-            .count()
-            .selectExpr("*", f"{through} AS through")
-            .groupBy("cohort", "name", "n")
-            .agg(F.expr(f"{picked} AS picked"))
+            cells.groupBy(*groups)
+            .agg(F.expr("count(*) AS n"), F.expr("sort_array(collect_list(_value)) AS sorted"))
+            .selectExpr(*groups, "n", f"{picked} AS picked")
         )
 
     def quantiles(self, values: Mapping[str, str], probabilities: Sequence[float]) -> DataFrame:
         """Exact quantiles, interpolated at position p(n - 1): `(cohort, name, quantiles)`."""
         exact = [f"({double(p)} * (n - 1))" for p in probabilities]
-        neighbours = [f"{side}{position}" for position in exact for side in ("floor", "ceil")]
+        neighbours = [f"{side}{place}" for place in exact for side in ("floor", "ceil")]
         quantiles = array(
-            _interpolate(f"picked[{2 * i}]", f"picked[{2 * i + 1}]", position)
-            for i, position in enumerate(exact)
+            _interpolate(f"picked[{2 * i}]", f"picked[{2 * i + 1}]", place)
+            for i, place in enumerate(exact)
         )
         picked = self.order_statistics(values, neighbours)
         return picked.selectExpr("cohort", "name", f"{quantiles} AS quantiles")
@@ -176,7 +157,7 @@ class Cohorts:
                     for name, value in values.items()
                 }
             )
-        columns = (F.expr(f"max(if(name = {string(n)}, quantiles, NULL)) AS {n}") for n in values)
+        columns = (F.expr(_pick(name, "quantiles")).alias(name) for name in values)
         quantiles = self.quantiles(values, probabilities)
         return self.with_summary(quantiles.groupBy("cohort").agg(*columns))
 
@@ -186,82 +167,34 @@ class Cohorts:
     def _is_small(self) -> bool:
         return self.n_rows <= self._sort_rows()
 
-    def _with_values(self, values: Mapping[str, str]) -> DataFrame:
-        return self.rows.selectExpr("*", *(f"{v} AS {_value(name)}" for name, v in values.items()))
-
-    def _cut_into_ranges(
-        self, rows: DataFrame, names: list[str], weight: str
-    ) -> tuple[DataFrame, DataFrame, int]:
-        """Number each value's range, and tabulate the weight in and before every range."""
-        parallelism = rows.sparkSession.sparkContext.defaultParallelism
-        n_cuts = min(_MAX_CUTS, 2 * max(parallelism, math.ceil(self.n_rows / self._sort_rows())))
-        levels = constant_array((i + 1) / (n_cuts + 1) for i in range(n_cuts))
-        sample = rows.sample(min(1.0, _SAMPLED_ROWS_PER_CUT * n_cuts / self.n_rows), SEED)
-        estimates = sample.selectExpr(
-            *(f"percentile_approx({_value(n)}, {levels}, {10 * n_cuts}) AS {n}" for n in names)
-        ).first()
-
-        searches = {_range(n): (_value(n), usable_cuts(estimates[n] or ())) for n in names}
-        rows = with_range_numbers(rows, searches)
-        cells = ((string(n), _range(n), _weight_of(_value(n), weight)) for n in names)
-        ranges = (
-            rows.selectExpr("cohort", stack(cells, "name", "_range", "weight"))
-            .groupBy("cohort", "name", "_range")
-            .agg(F.expr("sum(weight) AS _size"))
-            .selectExpr(
-                "*",
-                "sum(_size) OVER (PARTITION BY cohort, name ORDER BY _range) - _size AS _before",
-                "sum(_size) OVER (PARTITION BY cohort, name) AS _total",
-            )
-        )
-        return rows, *materialize_measured(ranges)
+    def _cells(self, values: Mapping[str, str]) -> DataFrame:
+        """Each row once for every value, with that value's `name` and the `_value` itself."""
+        cells = ((string(name), f"double({value})") for name, value in values.items())
+        return self.rows.selectExpr("*", stack(cells, "name", "_value"))
 
 
-def _value(name: str) -> str:
-    return f"_value_of_{name}"
+def _pick(name: str, cell: str) -> str:
+    """An aggregate that takes `cell` from the one row of a group that has the given `name`."""
+    return f"max(if(name = {string(name)}, {cell}, NULL))"
 
 
-def _range(name: str) -> str:
-    return f"_range_of_{name}"
+def _picked_position(name: str) -> Column:
+    below, through, total = (_pick(name, f"place.{f}") for f in ("below", "through", "total"))
+    return position(total, below, through, total).alias(name)
 
 
 def _weight_of(value: str, weight: str) -> str:
     return f"if({value} IS NULL, 0, {weight})"
 
 
-def _running_weights(value: str, weight: str, partition: str) -> tuple[str, str]:
-    """The weight below a value and through it, within a window partition."""
-    running = f"sum({_weight_of(value, weight)}) OVER (PARTITION BY {partition} ORDER BY {value}"
-    through = f"{running} RANGE UNBOUNDED PRECEDING)"
-    return f"{through} - {running} RANGE CURRENT ROW)", through
-
-
-def _position(value: str, below: str, through: str, total: str) -> Column:
-    fields = f"'below', {below}, 'through', {through}, 'total', {total}"
-    return F.expr(f"if({value} IS NULL, NULL, named_struct({fields}))")
-
-
 def _position_in_cohort(value: str, weight: str) -> Column:
-    below, through = _running_weights(value, weight, "cohort")
+    weight = _weight_of(value, weight)
     everything = f"ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    total = f"sum({_weight_of(value, weight)}) OVER (PARTITION BY cohort {everything})"
-    return _position(value, below, through, total)
-
-
-def _is_one_value(value: str, value_type: str) -> str:
-    """Odd ranges hold a single double, or the nulls. Only long integers can share a double."""
-    is_blurred = f"abs(double({value})) >= {2**53}" if value_type == "bigint" else "false"
-    return f"_range % 2 != 0 AND ({is_blurred}) IS NOT TRUE"
-
-
-def _position_from_range(value: str, weight: str, is_tied: str) -> Column:
-    below, through = _running_weights(value, weight, "cohort, _range, _spread")
-    below = f"_before + if({is_tied}, 0, {below})"
-    through = f"_before + if({is_tied}, _size, {through})"
-    return _position(value, below, through, "_total")
+    total = f"sum({weight}) OVER (PARTITION BY cohort {everything})"
+    return position(value, *running_weights(value, weight, "cohort"), total)
 
 
-def _interpolate(lower: str, upper: str, position: str) -> str:
+def _interpolate(lower: str, upper: str, place: str) -> str:
     """Interpolate as Spark's `percentile` does, so that table size never changes a quantile."""
-    between = f"(ceil{position} - {position}) * {lower} + ({position} - floor{position}) * {upper}"
+    between = f"(ceil{place} - {place}) * {lower} + ({place} - floor{place}) * {upper}"
     return f"if({lower} = {upper}, {lower}, {between})"

@@ -155,6 +155,7 @@ def behavioral_features(clients: Cohorts, carry: Sequence[str] = ()) -> Cohorts:
         .transform(with_age_cushion)
         .select("client_id", *config.BEHAVIORAL_FEATURES, *carry)
         .with_columns(finished)
+        .stored_if_large()
     )
     return winsorize(features, config.CLIPPED_FEATURES, *config.CLIP_QUANTILES).spread()
 

@@ -46,7 +46,8 @@ def regional_summary(decided: Cohorts) -> DataFrame:
     )
     bands = ("LOW", "MEDIUM", "HIGH")
     return (
-        regions.with_quantiles({"median": "yearly_income"}, [0.5])
+        regions.stored_if_large()
+        .with_quantiles({"median": "yearly_income"}, [0.5])
         .rows.groupBy("cohort", "geo_cluster")
         .agg(
             F.expr("count(*) AS n_clients"),

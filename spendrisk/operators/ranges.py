@@ -1,13 +1,27 @@
-"""Place values among a fixed list of cuts by binary search, without a join."""
+"""Order the values of groups that are too large to sort in one task.
+
+The values are cut into ranges. Each range is sorted on its own, and a row's place in its group is
+its place in its range plus the size of all earlier ranges. A value that many rows share is a range
+by itself and needs no sorting, so heavy ties stay spread over tasks. The cuts come from a sample
+and affect only the balance, never a result.
+"""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from itertools import chain
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendrisk.config import SEED
+from spendrisk.functions.sql_text import array, constant_array
+from spendrisk.operators.joins import join_lookup
+from spendrisk.session import materialize_measured
+
+_MOST_CUTS = 16_384
+_SAMPLED_ROWS_PER_CUT = 100
+
 
 def usable_cuts(candidates: Iterable[float]) -> list[float]:
     """One or more ascending finite cuts, with at least one other double between any two."""
@@ -18,19 +32,90 @@ def usable_cuts(candidates: Iterable[float]) -> list[float]:
     return cuts or [0.0]
 
 
-def with_range_numbers(
-    rows: DataFrame, searches: Mapping[str, tuple[str, list[float]]]
-) -> DataFrame:
-    """For each name and its `(value, usable cuts)`, add the number of the range the value is in.
+def with_range_number(rows: DataFrame, value: str, cuts: Iterable[float]) -> DataFrame:
+    """Add `_range`, the place of a value among usable cuts, found by binary search.
 
     Range 2i + 1 holds what equals the i-th cut as a double, the even ranges lie between and beyond
     the cuts, and null is range -1.
     """
-    inputs = {f"_{name}_input": F.expr(f"({value}) + 0D") for name, (value, _) in searches.items()}
-    edges = [
-        [-math.inf, *chain(*((cut, math.nextafter(cut, math.inf)) for cut in cuts)), math.inf]
-        for _, cuts in searches.values()
-    ]
-    search = Bucketizer(splitsArray=edges, inputCols=list(inputs), outputCols=list(searches))
-    numbers = {name: F.expr(f"coalesce(int({name}), -1)") for name in searches}
-    return search.transform(rows.withColumns(inputs)).withColumns(numbers).drop(*inputs)
+    edges = [-math.inf, *chain(*((cut, math.nextafter(cut, math.inf)) for cut in cuts)), math.inf]
+    search = Bucketizer(splits=edges, inputCol="_sought", outputCol="_range")
+    # Adding zero turns -0.0 into 0.0, which the search would otherwise tell apart.
+    found = search.transform(rows.selectExpr("*", f"({value}) + 0D AS _sought"))
+    return found.withColumn("_range", F.expr("coalesce(int(_range), -1)")).drop("_sought")
+
+
+def running_weights(value: str, weight: str, partition: str) -> tuple[str, str]:
+    """SQL for the weight below a value and for that through it, within a window partition."""
+    running = f"sum({weight}) OVER (PARTITION BY {partition} ORDER BY {value}"
+    through = f"{running} RANGE UNBOUNDED PRECEDING)"
+    return f"{through} - {running} RANGE CURRENT ROW)", through
+
+
+def position(value: str, below: str, through: str, total: str) -> Column:
+    """`struct(below, through, total)`, or null for a null value."""
+    fields = f"'below', {below}, 'through', {through}, 'total', {total}"
+    return F.expr(f"if({value} IS NULL, NULL, named_struct({fields}))")
+
+
+class Ranges:
+    """Rows with a `_value` and a `_weight`, cut into ranges of about `rows_per_range` or fewer.
+
+    The rows are read once for the cuts, once for the ranges' sizes and once for each result.
+    """
+
+    def __init__(self, rows: DataFrame, groups: Sequence[str], n_rows: int, rows_per_range: int):
+        cuts = _choose_cuts(rows, n_rows, rows_per_range)
+        self.groups, self.rows = groups, with_range_number(rows, "_value", cuts)
+        group = f"PARTITION BY {', '.join(groups)}"
+        sizes = self.rows.groupBy(*groups, "_range").agg(F.expr("sum(_weight) AS _size"))
+        self.sizes, self.n_sizes = materialize_measured(
+            sizes.selectExpr(
+                "*",
+                f"sum(_size) OVER ({group} ORDER BY _range) - _size AS _before",
+                f"sum(_size) OVER ({group}) AS _total",
+            )
+        )
+
+    def with_position(self, name: str) -> DataFrame:
+        """The rows with their position in their group in place of `_value` and `_weight`."""
+        # An odd range holds a single double, but several long integers can share one.
+        is_long = dict(self.rows.dtypes)["_value"] == "bigint"
+        is_blurred = f"abs(double(_value)) >= {2**53}" if is_long else "false"
+        is_tied = f"_range % 2 != 0 AND ({is_blurred}) IS NOT TRUE"
+
+        keys = [*self.groups, "_range"]
+        below, through = running_weights("_value", "_weight", ", ".join([*keys, "_spread"]))
+        below = f"_before + if({is_tied}, 0, {below})"
+        through = f"_before + if({is_tied}, _size, {through})"
+        return (
+            join_lookup(self.rows, self.sizes, keys, "left", self.n_sizes)
+            .selectExpr("*", f"if({is_tied}, spark_partition_id(), 0) AS _spread")
+            .withColumn(name, position("_value", below, through, "_total"))
+            .drop("_value", "_weight", "_range", "_spread", "_size", "_before", "_total")
+        )
+
+    def order_statistics(self, positions: Sequence[str]) -> DataFrame:
+        """Each group's `n` and the values `picked` at the positions, sorting only their ranges."""
+        keys = [*self.groups, "_range"]
+        holds_one = f"exists({array(positions)}, p -> p >= _before AND p < _before + _size)"
+        wanted = self.sizes.withColumnRenamed("_total", "n").where(holds_one)
+        through = f"_before + sum(count) OVER (PARTITION BY {', '.join(keys)} ORDER BY _value)"
+        picked = array(f"min(if(through > {place}, _value, NULL))" for place in positions)
+        return (
+            join_lookup(self.rows, wanted, keys, "inner", self.n_sizes)
+            .groupBy(*keys, "n", "_before", "_value")
+            .count()
+            .selectExpr("*", f"{through} AS through")
+            .groupBy(*self.groups, "n")
+            .agg(F.expr(f"{picked} AS picked"))
+        )
+
+
+def _choose_cuts(rows: DataFrame, n_rows: int, rows_per_range: int) -> list[float]:
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    n_cuts = min(_MOST_CUTS, max(8 * parallelism, 2 * math.ceil(n_rows / rows_per_range)))
+    levels = constant_array((i + 1) / (n_cuts + 1) for i in range(n_cuts))
+    sample = rows.select("_value").sample(min(1.0, _SAMPLED_ROWS_PER_CUT * n_cuts / n_rows), SEED)
+    estimates = sample.selectExpr(f"percentile_approx(_value, {levels}, {10 * n_cuts}) AS cuts")
+    return usable_cuts(estimates.first().cuts or ())

@@ -17,7 +17,7 @@ from spendrisk.functions.sql_text import (
     stack,
     string,
 )
-from spendrisk.operators.ranges import with_range_numbers
+from spendrisk.operators.ranges import with_range_number
 
 # Quantile summaries are off by at most 1/2000 in rank, and distinct counts by 0.8% on average.
 QUANTILE_ACCURACY = 2000
@@ -84,5 +84,5 @@ def with_approximate_base_score(scored: DataFrame, summary: Sequence[float]) ->
     # Entering a cut and leaving it each pass half of the points that lie on it.
     shares_below = np.cumsum([0, *np.repeat(counts, 2)]) / (2 * counts.sum())
     scores = constant_array((100 - 100 * shares_below).tolist())
-    placed = with_range_numbers(scored, {"_range": (comparable("raw_score"), cuts.tolist())})
+    placed = with_range_number(scored, comparable("raw_score"), cuts.tolist())
     return placed.selectExpr(*scored.columns, f"{scores}[_range] AS base_score")

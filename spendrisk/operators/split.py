@@ -25,4 +25,4 @@ def split_cohorts(clients: Cohorts, settings: Settings = DEFAULT_SETTINGS) -> Co
     drawn = clients.with_positions({"draw": f"xxhash64({settings.seed}L, bigint(client_id))"})
     is_held_out = f"draw.through <= {holdout_size(clients.n_rows, settings)}"
     cohort = F.expr(f"if({is_held_out}, '{TEST}', '{TRAIN}')")
-    return drawn.with_columns({"cohort": cohort}).drop("draw")
+    return drawn.with_columns({"cohort": cohort}).drop("draw").stored_if_large()

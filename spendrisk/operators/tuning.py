@@ -72,15 +72,16 @@ def run_trials(
         for i, candidate in enumerate(grid)
         for run, seed in enumerate(seeds)
     }
-    scored = labelled.with_columns(lengths).select("label", *lengths).stored()
+    scored = labelled.with_columns(lengths).select("client_id", "label", *lengths).stored()
 
     cells = ((f"cohort || '/{i}'", f"length_{i}_0", f"length_{i}_1") for i in range(len(grid)))
-    long = scored.rows.selectExpr("label", stack(cells, "trial", "first", "second"))
+    long = scored.rows.selectExpr("client_id", "label", stack(cells, "trial", "first", "second"))
     trials = Cohorts(long.withColumnRenamed("trial", "cohort"), scored.n_rows * len(grid))
     ranks = {"first_rank": comparable("first"), "second_rank": comparable("second")}
+    ranked = with_percentile_ranks(trials, ranks).stored_if_large()
     spread = "sqrt(var_pop(first_rank) * var_pop(second_rank))"
     figures = (
-        with_auc_shares(with_percentile_ranks(trials, ranks), {"auc": "-first_rank"})
+        with_auc_shares(ranked, {"auc": "-first_rank"})
         .groupBy("cohort")
         .agg(
             F.expr(f"try_divide(covar_pop(first_rank, second_rank), {spread}) AS stability"),

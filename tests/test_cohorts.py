@@ -8,7 +8,7 @@ import pytest
 from spendrisk.operators.cohorts import Cohorts
 from spendrisk.operators.features import with_percentile_ranks
 from spendrisk.operators.joins import join_lookup, narrow_lookup
-from spendrisk.operators.ranges import with_range_numbers
+from spendrisk.operators.ranges import with_range_number
 from tests.support import assert_same_rows, session_settings
 
 
@@ -22,7 +22,8 @@ def values() -> pd.DataFrame:
     x = np.concatenate([x, rng.integers(-5, 5, 150), np.full(40, np.nan)])
     frame = pd.DataFrame({"cohort": rng.choice(["a", "b"], len(x), p=[0.9, 0.1]), "x": x})
     frame = pd.concat([frame, pd.DataFrame({"cohort": ["one", "none"], "x": [4.0, np.nan]})])
-    return frame.assign(id=range(len(frame)), w=rng.integers(0, 3, len(frame))).set_index("id")
+    frame = frame.assign(client_id=range(len(frame)), w=rng.integers(0, 3, len(frame)))
+    return frame.set_index("client_id")
 
 
 def cohorts_of(spark, frame: pd.DataFrame) -> Cohorts:
@@ -73,7 +74,7 @@ def test_neighbouring_long_integers_are_not_ties(spark):
 @pytest.mark.parametrize("n_cuts", [1, 2, 7, 8])
 def test_range_numbers_alternate_between_gaps_and_cuts(spark, n_cuts):
     rows = spark.sql("SELECT explode(concat(sequence(0, 20), array(NULL))) AS x")
-    found = with_range_numbers(rows, {"range": ("x", range(1, 2 * n_cuts, 2))}).collect()
+    found = with_range_number(rows, "x", range(1, 2 * n_cuts, 2)).collect()
     assert dict(found) == {None: -1} | {x: min(x, 2 * n_cuts) for x in range(21)}
 
 

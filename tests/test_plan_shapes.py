@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from spendrisk.operators import activity, cohorts
+from spendrisk.operators import activity
 from spendrisk.operators.cohorts import Cohorts
 from spendrisk.plans import explanations, scoring, spending
 from spendrisk.plans.lender import Lender
@@ -49,9 +49,8 @@ def test_each_model_call_runs_once_and_in_batches(spark, odd_dir, plan_of, repor
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_large_cohort_is_never_sorted_in_one_task(spark, plan_of, monkeypatch):
+def test_a_large_cohort_is_never_sorted_in_one_task(spark, plan_of):
     table = Cohorts.of(spark.range(1000).selectExpr("id % 3 * id AS x"))
-    monkeypatch.setattr(cohorts, "materialize", lambda rows: rows)
     plan = plan_of(table.with_positions({"place": "x"}).rows)
     shuffles = re.findall(r"Exchange (\w+\(.*?\)|SinglePartition)", plan)
     assert "Window" in plan and all("_range" in keys for keys in shuffles)

@@ -2,14 +2,13 @@
 
 import posixpath
 import tempfile
-import uuid
 from collections.abc import Mapping
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendrisk.sources.filesystem import FileSystem
+from spendrisk.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -75,9 +74,7 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     """Return the requested folder, or else a new shared one that lasts as long as the session."""
     if requested is not None:
         return requested
-    folder = f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
-    FileSystem(spark, folder).make_temporary_folder(folder)
-    return folder
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

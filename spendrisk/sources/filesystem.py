@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any storage that Spark can reach."""
 
+import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -28,12 +30,12 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a folder that must not exist yet, and have it removed when the JVM ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self.make_folder(path)
-        self._system.deleteOnExit(self._path(path))
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file a name that no other has."""
+        if self.exists(new_path):
+            raise FileExistsError(new_path)
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"could not create {new_path}")
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -44,14 +46,35 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that appears under its name only once it is complete."""
-        pending = self._path(f"{path}.pending")
-        stream = self._system.create(pending, False)
+        pending = f"{path}.pending"
+        stream = self._system.create(self._path(pending), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(pending, self._path(path)):
-            raise OSError(f"could not create {path}")
+        self.rename(pending, path)
+
+
+class TemporaryFolder(FileSystem):
+    """A new folder with a unique name under `parent`. At the latest it goes when the JVM ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/output-{uuid.uuid4().hex}"
+        if self.exists(self.path):
+            raise FileExistsError(self.path)
+        self.make_folder(self.path)
+        self._made = self._path(self.path)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)
+
+
+def glob_literal(path: str) -> str:
+    """The glob that matches only this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def require(spark: SparkSession, path: str) -> str:

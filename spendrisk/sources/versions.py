@@ -8,14 +8,13 @@ has one writer at a time.
 
 import json
 import logging
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendrisk.sources.filesystem import FileSystem
+from spendrisk.sources.filesystem import FileSystem, glob_literal
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +36,7 @@ class Version:
 
 def version_pattern(path: str) -> str:
     """The glob that matches every version folder of an output, committed or not."""
-    literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-    return f"{literal_path}/v{'[0-9]' * _DIGITS}"
+    return f"{glob_literal(path)}/v{'[0-9]' * _DIGITS}"
 
 
 @contextmanager

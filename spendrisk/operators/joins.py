@@ -49,7 +49,7 @@ def join_lookup(
     lookup_rows: int | None = None,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `facts` to a `lookup` that has at most one row per key; `how` is left or inner.
+    """Join `facts` to a `lookup` that has few rows per key; `how` is left or inner.
 
     A lookup that is known to have few rows is broadcast. Otherwise the rows of the heaviest keys
     are salted over many tasks, and only those keys' lookup rows are copied to meet them. The salt
@@ -87,5 +87,10 @@ def narrow_lookup(
     return lookup, lookup_rows
 
 
+def maybe_broadcast(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark narrow rows for broadcasting if they have been counted and are few."""
+    return F.broadcast(rows) if _may_broadcast(rows, n_rows) else rows
+
+
 def _may_broadcast(rows: DataFrame, n_rows: int) -> bool:
     return n_rows <= int_setting(rows.sparkSession, BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS)

@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,17 +19,20 @@ _OUTPUT_ROWS = 10_000
 Columns = Sequence[object]
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Bound the batches that go to Python workers, unless the session has a limit of its own.
+
+    Ten thousand documents, Spark's default, would crowd a worker's memory.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BLOCK_BYTES))
+
+
 def map_tasks(
     rows: DataFrame, task: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Stream each partition through `task`, whose results are cast to `schema`.
-
-    Ten thousand documents, Spark's default batch, crowd a worker's memory. So a session that has
-    no limit of its own on the bytes of a batch is given one.
-    """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, str(BLOCK_BYTES))
+    """Stream each partition through `task`, whose results are cast to `schema`."""
+    limit_batch_bytes(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,6 +49,23 @@ def map_blocks(
     return map_tasks(rows, lambda batches: map(kernel, blocks(batches, by)), schema)
 
 
+def block_function(
+    spark: SparkSession, kernel: Callable[[pa.Array], Columns], schema: str
+) -> Callable[[Column], Column]:
+    """A column function that applies `kernel` to blocks of texts and gives a struct of `schema`."""
+    limit_batch_bytes(spark)
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def run(texts: pa.Array) -> pa.Array:
+        results = (kernel(block["text"]) for block in blocks([pa.record_batch({"text": texts})]))
+        batches = [pa.record_batch(list(columns), schema=arrow_schema) for columns in results]
+        return pa.concat_batches(batches).to_struct_array()
+
+    # Without this mark, Spark would run the kernel again for every filter on its result.
+    return F.arrow_udf(run, struct).asNondeterministic()
+
+
 def blocks(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into even blocks. A row is never cut, however long it is."""
     for batch in batches:
@@ -114,7 +135,7 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after the other."""
     bounds = bounds_of(lengths)
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)

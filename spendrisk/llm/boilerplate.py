@@ -23,11 +23,15 @@ _PADDING = " \t\x0b\x0c\r"
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", sketch_bits: int = SKETCH_BITS
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: str = "source",
+    sketch_bits: int = SKETCH_BITS,
+    with_counts: bool = True,
 ) -> DataFrame:
     """Every row, with the lines that `min_sites` or more sites show taken out of its `text`.
 
-    `n_lines` and `n_removed` are added, replacing columns of those names; other columns pass
+    `with_counts` adds `n_lines` and `n_removed`, replacing columns of those names; the others pass
     through. Blank lines always stay. A null text stays null and has no lines, and a text that loses
     all its lines becomes empty. A null site adds to no line's spread, but its rows are cleaned too,
     as are rows with a null or repeated `doc_id`.
@@ -50,6 +54,7 @@ def remove_boilerplate(
         "text": F.when(F.isnull("removed"), F.col("text")).otherwise(F.array_join(kept, "\n")),
     }
     figures = {"n_lines": F.array_size("lines"), "n_removed": F.array_size("removed")}
+    figures = figures if with_counts else {}
     passed = [name for name in docs.columns if name.lower() not in figures]
     return rows.select(
         *(own.get(name.lower(), F.col("others")[name]).alias(name) for name in passed),

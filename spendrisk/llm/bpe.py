@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from spendrisk.llm.blocks import Columns, as_lists, bounds_of, list_bounds, map_tasks
 from spendrisk.llm.documents import keyed
 from spendrisk.llm.vocabularies import read_vocabulary
-from spendrisk.llm.word_table import HEAD_WORDS, map_entries, word_rows
+from spendrisk.llm.word_table import HEAD_WORDS, count_words, map_entries
 from spendrisk.llm.workspace import Workspace
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -39,7 +39,7 @@ def encode(
         return block["doc_id"], as_lists(ids.flatten(), list_bounds(ids)[bounds])
 
     with Workspace(spark) as scratch:
-        table = scratch.store(_encode_words(word_rows(texts).groupBy("word").count(), definition))
+        table = scratch.store(_encode_words(count_words(texts).drop("marked"), definition))
         schema = "doc_id bigint, ids array<int>"
         return map_entries(texts, table, join_ids, schema, Workspace(spark), head_words)
 

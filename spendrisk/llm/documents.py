@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendrisk.operators.joins import maybe_broadcast
+
 ROW_KEY = ("row_hash", "doc_id")
 ROW_KEY_SCHEMA = "row_hash bigint, doc_id bigint"
 
@@ -10,8 +12,7 @@ ROW_KEY_SCHEMA = "row_hash bigint, doc_id bigint"
 def keyed(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """`ROW_KEY`, `text` and the carried columns. The key tells apart texts that share an id."""
     doc_id, text = F.col("doc_id").cast("bigint"), F.col("text").cast("string")
-    row_hash = F.xxhash64(doc_id, text).alias("row_hash")
-    return docs.select(row_hash, doc_id.alias("doc_id"), text.alias("text"), *carried)
+    return docs.select(_row_hash(docs).alias("row_hash"), doc_id, text, *carried)
 
 
 def with_findings(keyed_docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -19,3 +20,14 @@ def with_findings(keyed_docs: DataFrame, findings: DataFrame) -> DataFrame:
     found = findings.withColumnsRenamed({"row_hash": "found_hash", "doc_id": "found_id"})
     same_row = F.expr("row_hash = found_hash AND doc_id <=> found_id")
     return keyed_docs.join(found, same_row, "left").drop("found_hash", "found_id")
+
+
+def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose `ROW_KEY` is not in a stored table."""
+    found = maybe_broadcast(findings.select(*ROW_KEY), findings.count())
+    same_row = (_row_hash(docs) == found["row_hash"]) & docs["doc_id"].eqNullSafe(found["doc_id"])
+    return docs.join(found, same_row, "left_anti")
+
+
+def _row_hash(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["doc_id"].cast("bigint"), docs["text"].cast("string"))

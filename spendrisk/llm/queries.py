@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendrisk.llm import boilerplate, bpe, warc
+from spendrisk.llm import (
+    boilerplate,
+    bpe,
+    decontamination,
+    jaccard_join,
+    language_id,
+    lm_scoring,
+    pivot_index,
+    substrings,
+    warc,
+)
+from spendrisk.llm.shingles import Similarity
 from spendrisk.session import output_folder
 from spendrisk.sources.tables import table_path
 
@@ -13,6 +24,45 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def in_fold(n_folds: int, fold: int) -> Column:
+    """Whether a document is in this fold, by a checksum of its id that any tool can repeat."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages of 50 words, and a digest of the rest."""
+    cleaned = substrings.remove_repeats(read_corpus(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95, its group, and whether it is the one to keep."""
+    return pivot_index.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models that were trained on four fifths of them."""
+    return lm_scoring.score_documents(read_corpus(spark, data_dir), held_out=in_fold(5, 1))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds with at most a fifth of words edited."""
+    docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models that were trained on three quarters of them."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", in_fold(4, 2))
+    return language_id.fit_languages(docs.where("NOT held_out")).identify(docs).drop("text", "lang")
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a similarity of 0.85 on four-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_corpus(spark, data_dir), Similarity(4, 0.85))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that ten or more sources show."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text", "source")

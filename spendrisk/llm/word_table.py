@@ -6,6 +6,7 @@ all hot keys. The other positions are shuffled to the whole table and back to th
 """
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spendrisk.llm.blocks import Columns, list_bounds, map_blocks, owners
 from spendrisk.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, with_findings
-from spendrisk.llm.words import WHITE_SPACE, find_sorted, hash_strings, split_words
+from spendrisk.llm.words import WHITE_SPACE, Words, find_sorted, hash_strings, split_words
 from spendrisk.llm.workspace import Workspace, most_frequent
 from spendrisk.operators.joins import join_lookup
 
@@ -26,10 +27,16 @@ _HEAD_WORD_BYTES = 24
 Kernel = Callable[[pa.RecordBatch, pa.StructArray, np.ndarray], Columns]
 
 
-def word_rows(docs: DataFrame, *carried: str) -> DataFrame:
-    """One row for each `word` of each text."""
-    pieces = docs.select(F.explode(F.split("text", WHITE_SPACE)).alias("word"), *carried)
-    return pieces.where("word != ''")
+def count_words(docs: DataFrame, lower_case: bool = False, marked: str = "true") -> DataFrame:
+    """Each distinct `word` with its `count`, and its count in the rows that are `marked`."""
+    pieces = docs.select(F.explode(F.split("text", WHITE_SPACE)), F.expr(marked)).toDF("word", "marked")
+    counts = pieces.where("word != ''").groupBy("word").agg(
+        F.count("*").alias("count"), F.count_if("marked").alias("marked")
+    )
+    if not lower_case:
+        return counts
+    lowered = F.translate("word", ascii_uppercase, ascii_lowercase).alias("word")
+    return counts.groupBy(lowered).agg(*(F.sum(name).alias(name) for name in ("count", "marked")))
 
 
 def map_entries(
@@ -39,6 +46,7 @@ def map_entries(
     schema: str,
     workspace: Workspace,
     head_words: int = HEAD_WORDS,
+    lower_case: bool = False,
 ) -> DataFrame:
     """Apply `kernel` to the documents together with the entries of their words.
 
@@ -49,8 +57,11 @@ def map_entries(
     spark = keyed_docs.sparkSession
     head = spark.sparkContext.broadcast(_fetch_head(table, head_words))
 
+    def words_of(block: pa.RecordBatch) -> Words:
+        return split_words(pc.ascii_lower(block["text"]) if lower_case else block["text"])
+
     def rare_positions(block: pa.RecordBatch) -> Columns:
-        words = split_words(block["text"])
+        words = words_of(block)
         is_rare = _places_in_head(head.value, words.distinct) < 0
         positions = np.flatnonzero(is_rare[words.codes])
         rows = words.text_at(positions)
@@ -58,7 +69,7 @@ def map_entries(
         return *keys, positions - words.bounds[rows], words.distinct.take(words.codes[positions])
 
     def with_entries(block: pa.RecordBatch) -> Columns:
-        words, head_entries = split_words(block["text"]), head.value["entries"]
+        words, head_entries = words_of(block), head.value["entries"]
         places = _places_in_head(head.value, words.distinct)
         common = head_entries.take(pa.array(places, mask=places < 0))
         rare = block["rare"].flatten()

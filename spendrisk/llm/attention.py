@@ -14,7 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from spendrisk.llm.blocks import bounds_of, piece_sums, ranges
 
-_LOGIT_LIMIT = 30
+_LOGIT_LIMIT = 40
 _WINDOWS_PER_BATCH = 96
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.99), 1e-8
 
@@ -25,8 +25,8 @@ class Architecture:
 
     context: int = 32
     overlap: int = 8
-    width: int = 16
-    hidden: int = 32
+    width: int = 8
+    hidden: int = 16
     n_classes: int = 64
     n_embedded: int = 1024
 
@@ -88,8 +88,8 @@ class AttentionModel:
         input_of, embedded = class_of.copy(), ranked[: shape.n_embedded]
         input_of[embedded] = shape.n_classes + np.arange(len(embedded))
         prior = np.bincount(class_of, unigram, shape.n_classes).astype(np.float32)
-        padded = (np.append(column, 0) for column in (input_of, class_of, np.log10(unigram)))
-        return cls(shape, *padded, prior)
+        like_end = (np.append(column, column[-1]) for column in (input_of, class_of))
+        return cls(shape, *like_end, np.append(np.log10(unigram), 0), prior)
 
     @property
     def end_id(self) -> int:
@@ -161,8 +161,8 @@ class AttentionModel:
     ) -> np.ndarray:
         """The log10 probability of each target of each window, which is 0 for padding."""
         state, targets = self._forward(weights, mask, windows), self._targets(windows)
-        gain = state.odds[np.arange(len(targets)), self.class_of[targets]] / state.totals
-        result = self.log10_unigram[targets] + np.log10(gain) * (targets <= self.end_id)
+        gain = state.odds.take(self._cells(self.class_of.take(targets))) / state.totals
+        result = self.log10_unigram.take(targets) + np.log10(gain) * (targets <= self.end_id)
         return result.reshape(len(windows), -1)
 
     def differentiate(
@@ -170,21 +170,22 @@ class AttentionModel:
     ) -> None:
         """Write the gradient of the windows' negative log-likelihood, in nats, into `slopes`."""
         state, targets = self._forward(weights, mask, windows), self._targets(windows)
-        is_real = targets <= self.end_id
-        d_logits = state.odds
-        d_logits *= self.class_prior
-        d_logits *= (is_real / state.totals)[:, None]
-        d_logits[np.arange(len(targets)), self.class_of[targets]] -= is_real
-        slopes.output[:] = state.hidden.T @ d_logits
-
-        d_hidden = d_logits @ weights.output.T
+        # The logits' gradient is `errors * class_prior * scale`. The two factors are applied to
+        # the narrower matrices that it is multiplied with.
+        classes, errors = self.class_of.take(targets), state.odds
+        errors.ravel()[self._cells(classes)] -= state.totals / self.class_prior.take(classes)
+        scale = ((targets <= self.end_id) / state.totals)[:, None]
+        slopes.output[:] = (state.hidden * scale).T @ errors * self.class_prior
+
+        d_hidden = errors @ _transposed(weights.output * self.class_prior)
+        d_hidden *= scale
         d_hidden *= state.hidden > 0
         slopes.from_current[:] = state.current.T @ d_hidden
         slopes.from_context[:] = state.context.T @ d_hidden
 
-        d_context = (d_hidden @ weights.from_context.T).reshape(state.queries.shape)
+        d_context = (d_hidden @ _transposed(weights.from_context)).reshape(state.queries.shape)
         d_scores = d_context @ state.embedded.mT
-        d_scores -= np.einsum("wsc,wsc->ws", d_scores, state.attention)[..., None]
+        d_scores -= np.einsum("wsd,wsd->ws", d_context, state.context.reshape(d_context.shape))[..., None]
         d_scores *= state.attention
         slopes.position_bias[:] = d_scores.sum(axis=0)
 
@@ -192,14 +193,15 @@ class AttentionModel:
         slopes.query[:] = state.current.T @ d_queries
 
         d_embedded = state.attention.mT @ d_context + d_scores.mT @ state.queries
-        d_current = d_hidden @ weights.from_current.T + d_queries @ weights.query.T
+        d_current = d_hidden @ _transposed(weights.from_current)
+        d_current += d_queries @ _transposed(weights.query)
         d_embedded[:, self.shape.overlap :] += d_current.reshape(state.queries.shape)
-        inputs = state.inputs.ravel()
-        for slope, column in zip(slopes.embedding.T, d_embedded.reshape(len(inputs), -1).T):
-            slope[:] = np.bincount(inputs, column, len(slope))
+        cells = np.arange(slopes.embedding.size).reshape(slopes.embedding.shape)
+        slopes.embedding[:] = 0
+        np.add.at(slopes.embedding.ravel(), cells.take(state.inputs, 0).ravel(), d_embedded.ravel())
 
     def _forward(self, weights: Weights, mask: np.ndarray, windows: np.ndarray) -> _Activations:
-        inputs = self.input_of[windows[:, :-1]]
+        inputs = self.input_of.take(windows[:, :-1])
         embedded = weights.embedding.take(inputs, axis=0)
         current = embedded[:, self.shape.overlap :].reshape(-1, self.shape.width)
         queries = (current @ weights.query).reshape(len(windows), self.shape.stride, -1)
@@ -221,6 +223,10 @@ class AttentionModel:
     def _targets(self, windows: np.ndarray) -> np.ndarray:
         return windows[:, self.shape.overlap + 1 :].ravel()
 
+    def _cells(self, classes: np.ndarray) -> np.ndarray:
+        """Where each target's class lies among the flattened logits."""
+        return np.arange(len(classes)) * self.shape.n_classes + classes
+
     def _distances(self) -> np.ndarray:
         places = np.arange(self.shape.context)
         return places[self.shape.overlap :, None] - places
@@ -238,8 +244,15 @@ class AttentionModel:
 
 
 def _limited(logits: np.ndarray) -> np.ndarray:
-    """Keep exponentials finite, which costs less than subtracting each row's maximum."""
-    return logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    """Keep exponentials finite and above 0. Looking costs less than clipping, which is rare."""
+    if logits.max() > _LOGIT_LIMIT or logits.min() < -_LOGIT_LIMIT:
+        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return logits
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A contiguous transpose, with which narrow matrix products take half the time."""
+    return np.ascontiguousarray(matrix.T)
 
 
 def _even_bins(masses: np.ndarray, n_bins: int) -> np.ndarray:

@@ -48,7 +48,7 @@ class Training:
 
     shard_tokens: int = 2_000_000
     growth: int = 8
-    learning_rate: float = 0.02
+    learning_rate: float = 0.03
     seed: int = 42
 
     def __post_init__(self) -> None:

@@ -195,7 +195,7 @@ def _shared_entries(postings: DataFrame, similarity: Similarity, scratch: Worksp
     lists = postings.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail"))
     shared = scratch.store(lists.where("head < tail").drop("tail"))
     by_set = (
-        join_lookup(postings, shared, ["key"], "inner", shared.count())
+        join_lookup(postings, shared, ["key"], "inner")
         .groupBy("doc_id", "size", "is_subset")
         .agg(F.sort_array(F.collect_set(F.struct("skipped", "key", "head"))).alias("shared"))
     )

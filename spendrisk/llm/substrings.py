@@ -71,7 +71,7 @@ def _of_shared_symbols(segments: DataFrame, scratch: Workspace) -> DataFrame:
         F.expr("min(fingerprint) < max(fingerprint) AS varies"),
     )
     shared = scratch.store(symbols.where("shared").drop("shared"))
-    return scratch.store(join_lookup(segments, shared, ["symbol"], "inner", shared.count()))
+    return scratch.store(join_lookup(segments, shared, ["symbol"], "inner"))
 
 
 def _with_first_document(segments: DataFrame, scratch: Workspace) -> DataFrame:
@@ -80,7 +80,7 @@ def _with_first_document(segments: DataFrame, scratch: Workspace) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
     )
     firsts = scratch.store(contents.where("first_id < last_id").drop("last_id"))
-    judged = join_lookup(segments, firsts, _CONTENT, "left", firsts.count())
+    judged = join_lookup(segments, firsts, _CONTENT, "left")
     return judged.withColumn("repeated", F.expr("(doc_id > first_id) IS TRUE")).drop("first_id")
 
 

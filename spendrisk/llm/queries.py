@@ -1,5 +1,7 @@
 """Each operator applied to its whole table, with production parameters, as a compact report."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def definition(name: str) -> str:
+    """The plain DuckDB statement in `sql/` that says what one of the exact reports means."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def in_fold(n_folds: int, fold: int) -> Column:
     """Whether a document is in this fold, by a checksum of its id that any tool can repeat."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
@@ -73,7 +80,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
     """Archive all pages, storing large equal payloads once, and list what the archives give back."""
     folder = output_folder(spark, output)
     warc.write_archives(read_corpus(spark, data_dir, "pages"), f"{folder}/archives")
-    return warc.page_index(warc.read_archives(spark, f"{folder}/archives"), f"{folder}/quarantine")
+    entries = warc.read_archives(spark, f"{folder}/archives")
+    return warc.page_index(entries, f"{folder}/quarantine").drop("url")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -53,19 +52,10 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """
     tokenizer = Tokenizer.from_str(_word_tokenizer(tokenizer_path))
     n_ids = max(tokenizer.get_vocab().values()) + 1
-    by_id = pa.array([tokenizer.id_to_token(number) for number in range(n_ids)], pa.string())
-    table = encoded.sparkSession.sparkContext.broadcast(by_id)
-
-    @F.arrow_udf("string")
-    def join_pieces(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        pieces = table.value.take(pa.array(ids, mask=(ids < 0) | (ids >= n_ids)))
-        bounds = list_bounds(lists)
-        if pieces.null_count:
-            bounds = bounds_of(pieces.is_valid().to_numpy(zero_copy_only=False))[bounds]
-        return pc.binary_join(as_lists(pieces.drop_null(), bounds), " ")
-
-    return encoded.withColumn("decoded", join_pieces("ids"))
+    table = json.dumps([tokenizer.id_to_token(number) for number in range(n_ids)])
+    by_id = F.from_json(F.lit(table), "array<string>")
+    pieces = F.transform("ids", lambda number: F.get(by_id, number.try_cast("int")))
+    return encoded.withColumn("decoded", F.concat_ws(" ", pieces))
 
 
 def _word_tokenizer(path: str | None) -> str:

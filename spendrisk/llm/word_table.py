@@ -1,20 +1,23 @@
 """Work something out once for each distinct word, then join it back to every position.
 
-A corpus has too many distinct words to broadcast and too many positions to shuffle. So the join is
-split by frequency. A bounded head of the table is broadcast, which serves nearly all positions and
-all hot keys. The other positions are shuffled to the whole table and back to their documents.
+A corpus has too many distinct words to broadcast and too many positions to shuffle as rows. So the
+join is split by frequency. A bounded head of the table is broadcast, which serves nearly all
+positions and all hot keys. The other positions are shuffled to the whole table and back to their
+documents, which travel as the packed ranks of their words and not as text.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendrisk.llm.blocks import Columns, list_bounds, map_blocks, owners
+from spendrisk.llm.blocks import Columns, bounds_of, map_blocks
 from spendrisk.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, with_findings
 from spendrisk.llm.words import WHITE_SPACE, Words, find_sorted, hash_strings, split_words
 from spendrisk.llm.workspace import Workspace, most_frequent
@@ -22,6 +25,7 @@ from spendrisk.operators.joins import join_lookup
 
 HEAD_WORDS = 1_000_000
 _HEAD_WORD_BYTES = 24
+_RANK_TYPE = np.dtype("<i4")
 
 # Takes a block of documents, the table's entry for each word position and the documents' bounds.
 Kernel = Callable[[pa.RecordBatch, pa.StructArray, np.ndarray], Columns]
@@ -29,9 +33,12 @@ Kernel = Callable[[pa.RecordBatch, pa.StructArray, np.ndarray], Columns]
 
 def count_words(docs: DataFrame, lower_case: bool = False, marked: str = "true") -> DataFrame:
     """Each distinct `word` with its `count`, and its count in the rows that are `marked`."""
-    pieces = docs.select(F.explode(F.split("text", WHITE_SPACE)), F.expr(marked)).toDF("word", "marked")
-    counts = pieces.where("word != ''").groupBy("word").agg(
-        F.count("*").alias("count"), F.count_if("marked").alias("marked")
+    words = docs.select(F.explode(F.split("text", WHITE_SPACE)), F.expr(marked))
+    counts = (
+        words.toDF("word", "marked")
+        .where("word != ''")
+        .groupBy("word")
+        .agg(F.count("*").alias("count"), F.count_if("marked").alias("marked"))
     )
     if not lower_case:
         return counts
@@ -48,60 +55,85 @@ def map_entries(
     head_words: int = HEAD_WORDS,
     lower_case: bool = False,
 ) -> DataFrame:
-    """Apply `kernel` to the documents together with the entries of their words.
+    """Apply `kernel` to the documents, which come with the entries of their words and no text.
 
     `table` is stored and has `(word, count, entry struct)` for every word of the documents. At most
     `head_words` short words are broadcast; the result does not depend on that number. The result
     reads from `workspace`, but no longer from `table`.
     """
     spark = keyed_docs.sparkSession
-    head = spark.sparkContext.broadcast(_fetch_head(table, head_words))
+    index, head_entries = map(spark.sparkContext.broadcast, _fetch_head(table, head_words))
 
-    def words_of(block: pa.RecordBatch) -> Words:
-        return split_words(pc.ascii_lower(block["text"]) if lower_case else block["text"])
+    def ranked(block: pa.RecordBatch) -> tuple[Words, np.ndarray]:
+        words = split_words(pc.ascii_lower(block["text"]) if lower_case else block["text"])
+        return words, _ranks(words.distinct, *index.value)[words.codes]
 
     def rare_positions(block: pa.RecordBatch) -> Columns:
-        words = words_of(block)
-        is_rare = _places_in_head(head.value, words.distinct) < 0
-        positions = np.flatnonzero(is_rare[words.codes])
+        words, ranks = ranked(block)
+        positions = np.flatnonzero(ranks == 0)
         rows = words.text_at(positions)
         keys = (block[key].take(rows) for key in ROW_KEY)
         return *keys, positions - words.bounds[rows], words.distinct.take(words.codes[positions])
 
+    def packed(block: pa.RecordBatch) -> Columns:
+        words, ranks = ranked(block)
+        return *block.drop_columns("text").columns, _pack(ranks, words.bounds)
+
     def with_entries(block: pa.RecordBatch) -> Columns:
-        words, head_entries = words_of(block), head.value["entries"]
-        places = _places_in_head(head.value, words.distinct)
-        common = head_entries.take(pa.array(places, mask=places < 0))
-        rare = block["rare"].flatten()
-        starts = words.bounds[owners(list_bounds(block["rare"]))]
-        codes = words.codes.copy()
-        codes[starts + rare.field("position").to_numpy()] = len(common) + np.arange(len(rare))
-        entries = pa.concat_arrays([common, rare.field("entry").cast(common.type)])
-        return kernel(block, entries.take(codes), words.bounds)
+        ranks, bounds = _unpack(block["ranks"])
+        common = head_entries.value.take(ranks[ranks > 0] - 1)
+        rare = block["rare"].flatten().field("entry").cast(common.type)
+        n_rare = np.cumsum(ranks == 0)
+        places = np.where(ranks == 0, len(common) + n_rare - 1, np.arange(len(ranks)) - n_rare)
+        return kernel(block, pa.concat_arrays([common, rare]).take(places), bounds)
 
     with Workspace(spark) as scratch:
         texts = keyed_docs.select(*ROW_KEY, "text")
         asked = scratch.store(
             map_blocks(texts, rare_positions, f"{ROW_KEY_SCHEMA}, position int, word string")
         )
-        answered = join_lookup(asked, table.select("word", "entry"), ["word"], "inner")
-        in_place = F.collect_set(F.struct("position", "entry")).alias("rare")
-        by_document = workspace.store(answered.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(in_place))
-    return map_blocks(with_findings(keyed_docs, by_document), with_entries, schema)
+        answered = workspace.store(
+            join_lookup(asked, table.select("word", "entry"), ["word"], "inner")
+            .groupBy(*ROW_KEY)
+            .agg(F.sort_array(F.collect_set(F.struct("position", "entry"))).alias("rare"))
+        )
+    compact = map_blocks(keyed_docs, packed, f"{keyed_docs.drop('text').schema.toDDL()}, ranks binary")
+    return map_blocks(with_findings(compact, answered), with_entries, schema, by="ranks")
 
 
-def _fetch_head(table: DataFrame, head_words: int) -> dict:
-    rows = most_frequent(table.where(F.octet_length("word") <= _HEAD_WORD_BYTES), head_words)
-    words, entries = rows["word"].combine_chunks(), rows["entry"].combine_chunks()
+def _fetch_head(table: DataFrame, head_words: int) -> tuple[tuple, pa.StructArray]:
+    """An index from the most frequent words to their ranks from 1, and their entries by rank."""
+    short = table.where(F.octet_length("word") <= _HEAD_WORD_BYTES)
+    head = most_frequent(short, head_words).sort_by([("count", "descending")])
+    words = head["word"].combine_chunks()
     hashes = hash_strings(words)
-    order = np.argsort(hashes)
-    return {"hashes": hashes[order], "words": words.take(order), "entries": entries.take(order)}
+    order = np.argsort(hashes).astype(_RANK_TYPE)
+    return (hashes[order], words.take(order), order + 1), head["entry"].combine_chunks()
 
 
-def _places_in_head(head: dict, words: pa.StringArray) -> np.ndarray:
-    """The place of each word or -1. Hashes find the place and the spelling confirms it."""
+def _ranks(
+    words: pa.StringArray, head_hashes: np.ndarray, head: pa.StringArray, head_ranks: np.ndarray
+) -> np.ndarray:
+    """The rank of each word, or 0 outside the head. A hash finds it and the spelling confirms it."""
     hashes = hash_strings(words)
-    order, places = np.argsort(hashes), np.empty(len(words), np.int64)
-    places[order] = find_sorted(head["hashes"], hashes[order])
-    same = pc.equal(head["words"].take(pa.array(places, mask=places < 0)), words)
-    return np.where(same.fill_null(False).to_numpy(zero_copy_only=False), places, -1)
+    order = np.argsort(hashes)
+    places = find_sorted(head_hashes, hashes[order])
+    found, places = order[places >= 0], places[places >= 0]
+    same = pc.equal(head.take(places), words.take(found)).to_numpy(zero_copy_only=False)
+    ranks = np.zeros(len(words), _RANK_TYPE)
+    ranks[found[same]] = head_ranks[places[same]]
+    return ranks
+
+
+def _pack(ranks: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Compress each text's ranks byte plane by byte plane, since the high bytes are mostly 0."""
+    planes = ranks.view(np.uint8).reshape(-1, _RANK_TYPE.itemsize).T
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(planes[:, start:end].tobytes()) for start, end in pairwise(bounds)]
+
+
+def _unpack(packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    contents = map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
+    texts = [np.frombuffer(text, np.uint8).reshape(_RANK_TYPE.itemsize, -1) for text in contents]
+    ranks = np.concatenate(texts, axis=1).T.ravel().view(_RANK_TYPE)
+    return ranks, bounds_of([text.shape[1] for text in texts])

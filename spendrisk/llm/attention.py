@@ -52,7 +52,8 @@ class Weights(NamedTuple):
 
 class _Activations(NamedTuple):
     inputs: np.ndarray
-    embedded: np.ndarray
+    keys: np.ndarray
+    values: np.ndarray
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -102,7 +103,7 @@ class AttentionModel:
         weights.embedding[:] = random.normal(0, 0.5, weights.embedding.shape)
         weights.position_bias[:] = -np.log1p(np.maximum(self._distances(), 0))
         for matrix in (weights.from_current, weights.from_context):
-            matrix[:] = random.normal(0, len(matrix) ** -0.5, matrix.shape)
+            matrix[:] = random.normal(0, self.shape.width**-0.5, matrix.shape)
         return parameters
 
     def weights(self, parameters: np.ndarray) -> Weights:
@@ -161,7 +162,7 @@ class AttentionModel:
     ) -> np.ndarray:
         """The log10 probability of each target of each window, which is 0 for padding."""
         state, targets = self._forward(weights, mask, windows), self._targets(windows)
-        gain = state.odds.take(self._cells(self.class_of.take(targets))) / state.totals
+        gain = state.odds.take(_cells(self.class_of.take(targets))) / state.totals
         result = self.log10_unigram.take(targets) + np.log10(gain) * (targets <= self.end_id)
         return result.reshape(len(windows), -1)
 
@@ -173,60 +174,59 @@ class AttentionModel:
         # The logits' gradient is `errors * class_prior * scale`. The two factors are applied to
         # the narrower matrices that it is multiplied with.
         classes, errors = self.class_of.take(targets), state.odds
-        errors.ravel()[self._cells(classes)] -= state.totals / self.class_prior.take(classes)
-        scale = ((targets <= self.end_id) / state.totals)[:, None]
-        slopes.output[:] = (state.hidden * scale).T @ errors * self.class_prior
+        errors.ravel()[_cells(classes)] -= state.totals / self.class_prior.take(classes)
+        scale = (targets <= self.end_id) / state.totals
+        slopes.output[:] = (state.hidden * scale) @ errors.T * self.class_prior
 
-        d_hidden = errors @ _transposed(weights.output * self.class_prior)
+        d_hidden = (weights.output * self.class_prior) @ errors
         d_hidden *= scale
         d_hidden *= state.hidden > 0
-        slopes.from_current[:] = state.current.T @ d_hidden
-        slopes.from_context[:] = state.context.T @ d_hidden
+        slopes.from_current[:] = d_hidden @ state.current
+        slopes.from_context[:] = d_hidden @ state.context
 
-        d_context = (d_hidden @ _transposed(weights.from_context)).reshape(state.queries.shape)
-        d_scores = d_context @ state.embedded.mT
-        d_scores -= np.einsum("wsd,wsd->ws", d_context, state.context.reshape(d_context.shape))[..., None]
+        by_window = state.queries.shape
+        d_context = d_hidden.T @ weights.from_context
+        d_scores = d_context.reshape(by_window) @ state.keys
+        d_scores -= np.einsum("nd,nd->n", d_context, state.context).reshape(*by_window[:2], 1)
         d_scores *= state.attention
         slopes.position_bias[:] = d_scores.sum(axis=0)
 
-        d_queries = (d_scores @ state.embedded).reshape(state.current.shape)
+        d_queries = (d_scores @ state.values).reshape(state.current.shape)
         slopes.query[:] = state.current.T @ d_queries
 
-        d_embedded = state.attention.mT @ d_context + d_scores.mT @ state.queries
-        d_current = d_hidden @ _transposed(weights.from_current)
-        d_current += d_queries @ _transposed(weights.query)
-        d_embedded[:, self.shape.overlap :] += d_current.reshape(state.queries.shape)
+        d_embedded = state.attention.mT @ d_context.reshape(by_window) + d_scores.mT @ state.queries
+        d_current = d_hidden.T @ weights.from_current + d_queries @ weights.query.T.copy()
+        d_embedded[:, self.shape.overlap :] += d_current.reshape(by_window)
         cells = np.arange(slopes.embedding.size).reshape(slopes.embedding.shape)
         slopes.embedding[:] = 0
         np.add.at(slopes.embedding.ravel(), cells.take(state.inputs, 0).ravel(), d_embedded.ravel())
 
     def _forward(self, weights: Weights, mask: np.ndarray, windows: np.ndarray) -> _Activations:
         inputs = self.input_of.take(windows[:, :-1])
-        embedded = weights.embedding.take(inputs, axis=0)
-        current = embedded[:, self.shape.overlap :].reshape(-1, self.shape.width)
+        values = weights.embedding.take(inputs, axis=0)
+        keys = values.mT.copy()
+        current = values[:, self.shape.overlap :].reshape(-1, self.shape.width)
         queries = (current @ weights.query).reshape(len(windows), self.shape.stride, -1)
 
-        attention = _limited(queries @ embedded.mT)
+        attention = _limited(queries @ keys)
         attention += weights.position_bias + mask
         np.exp(attention, out=attention)
-        attention *= (1 / np.einsum("wsc->ws", attention))[..., None]
-        context = (attention @ embedded).reshape(current.shape)
+        by_target = attention.reshape(len(current), -1)
+        by_target *= (1 / (by_target @ np.ones_like(by_target[0])))[:, None]
+        context = (attention @ values).reshape(current.shape)
 
-        hidden = current @ weights.from_current
-        hidden += context @ weights.from_context
+        # From here on each target is a column, because NumPy is fastest along long rows.
+        hidden = weights.from_current @ current.T.copy()
+        hidden += weights.from_context @ context.T.copy()
         hidden.clip(0, np.inf, out=hidden)
-        odds = _limited(hidden @ weights.output)
+        odds = _limited(weights.output.T @ hidden)
         np.exp(odds, out=odds)
-        totals = odds @ self.class_prior
-        return _Activations(inputs, embedded, current, queries, attention, context, hidden, odds, totals)
+        attended = inputs, keys, values, current, queries, attention, context
+        return _Activations(*attended, hidden, odds, self.class_prior @ odds)
 
     def _targets(self, windows: np.ndarray) -> np.ndarray:
         return windows[:, self.shape.overlap + 1 :].ravel()
 
-    def _cells(self, classes: np.ndarray) -> np.ndarray:
-        """Where each target's class lies among the flattened logits."""
-        return np.arange(len(classes)) * self.shape.n_classes + classes
-
     def _distances(self) -> np.ndarray:
         places = np.arange(self.shape.context)
         return places[self.shape.overlap :, None] - places
@@ -237,8 +237,8 @@ class AttentionModel:
             (shape.n_classes + shape.n_embedded, shape.width),
             (shape.width, shape.width),
             (shape.stride, shape.context),
-            (shape.width, shape.hidden),
-            (shape.width, shape.hidden),
+            (shape.hidden, shape.width),
+            (shape.hidden, shape.width),
             (shape.hidden, shape.n_classes),
         ]
 
@@ -250,9 +250,9 @@ def _limited(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _transposed(matrix: np.ndarray) -> np.ndarray:
-    """A contiguous transpose, with which narrow matrix products take half the time."""
-    return np.ascontiguousarray(matrix.T)
+def _cells(classes: np.ndarray) -> np.ndarray:
+    """Where each target's class lies among the flattened logits."""
+    return classes * len(classes) + np.arange(len(classes))
 
 
 def _even_bins(masses: np.ndarray, n_bins: int) -> np.ndarray:

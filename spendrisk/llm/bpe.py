@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 from spendrisk.llm.blocks import Columns, as_lists, bounds_of, list_bounds, map_tasks
 from spendrisk.llm.documents import keyed
 from spendrisk.llm.vocabularies import read_vocabulary
-from spendrisk.llm.word_table import HEAD_WORDS, count_words, map_entries
+from spendrisk.llm.word_table import HEAD_WORDS, map_entries
+from spendrisk.llm.words import WHITE_SPACE
 from spendrisk.llm.workspace import Workspace
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -32,13 +33,15 @@ def encode(
     """
     spark, definition = docs.sparkSession, _word_tokenizer(tokenizer_path)
     texts = keyed(docs)
+    words = texts.select(F.explode(F.split("text", WHITE_SPACE)).alias("word"))
+    counts = words.where("word != ''").groupBy("word").count()
 
     def join_ids(block: pa.RecordBatch, entries: pa.StructArray, bounds: np.ndarray) -> Columns:
         ids = entries.field("ids")
         return block["doc_id"], as_lists(ids.flatten(), list_bounds(ids)[bounds])
 
     with Workspace(spark) as scratch:
-        table = scratch.store(_encode_words(count_words(texts).drop("marked"), definition))
+        table = scratch.store(_encode_words(counts, definition))
         schema = "doc_id bigint, ids array<int>"
         return map_entries(texts, table, join_ids, schema, Workspace(spark), head_words)
 

@@ -9,9 +9,11 @@ import base64
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from spendrisk.llm.attention import Architecture, AttentionModel
 from spendrisk.llm.blocks import (
     Columns,
+    blocks,
     bounds_of,
     list_bounds,
     map_blocks,
@@ -28,7 +31,8 @@ from spendrisk.llm.blocks import (
 )
 from spendrisk.llm.documents import keyed
 from spendrisk.llm.vocabularies import read_vocabulary
-from spendrisk.llm.word_table import HEAD_WORDS, count_words, map_entries
+from spendrisk.llm.word_table import HEAD_WORDS, map_entries
+from spendrisk.llm.words import split_words
 from spendrisk.llm.workspace import Workspace, keep
 from spendrisk.operators.vectors import generator
 
@@ -40,6 +44,9 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _MERGED_CHARACTERS = 1000
 # Parameters are added up as integers, so their mean does not depend on the order of tasks.
 _FIXED_POINT = 1 << 24
+_BLOCKS_COUNTED_TOGETHER = 16
+_FIGURES = """row_hash bigint, doc_id bigint, trains boolean, n_tokens bigint, n_known bigint,
+    base_score double, n_subwords bigint"""
 
 
 @dataclass(frozen=True)
@@ -78,16 +85,15 @@ def score_documents(
     n_texts = docs.where(~held_out.eqNullSafe(True)).count()
 
     with Workspace(spark) as scratch:
-        counts = count_words(texts, lower_case=True, marked="trains")
-        table = scratch.store(_with_subwords(counts, ranks))
+        table = scratch.store(_with_subwords(_count_words(texts), ranks))
         n_words, n_distinct = table.selectExpr(
-            "coalesce(sum(entry.marked), 0)", "count_if(entry.marked > 0)"
+            "coalesce(sum(entry.trained), 0)", "count_if(entry.trained > 0)"
         ).first()
         n_tokens = n_words + n_texts
         mass = n_tokens + 0.5 * (n_distinct + (n_texts > 0) + 1)
 
         def look_up(block: pa.RecordBatch, entries: pa.StructArray, bounds: np.ndarray) -> Columns:
-            seen, lists = entries.field("marked").to_numpy(), entries.field("ids")
+            seen, lists = entries.field("trained").to_numpy(), entries.field("ids")
             base = piece_sums(np.log10((seen + 0.5) / mass), bounds)
             id_bounds = list_bounds(lists)[bounds]
             ids = np.split(lists.flatten().to_numpy().astype(id_type), id_bounds[1:-1])
@@ -100,10 +106,9 @@ def score_documents(
                 [own.tobytes() for own in ids],
             )
 
-        figures = """row_hash bigint, doc_id bigint, trains boolean, n_tokens bigint, n_known bigint,
-            base_score double, n_subwords bigint"""
+        options = {"head_words": head_words, "lower_case": True, "split_once": True}
         encoded = scratch.store(
-            map_entries(texts, table, look_up, f"{figures}, ids binary", scratch, head_words, True)
+            map_entries(texts, table, look_up, f"{_FIGURES}, ids binary", scratch, **options)
         )
         starts_word = np.array([piece.startswith(b" ") for piece in sorted(ranks, key=ranks.get)])
         subword_counts = np.append(_subword_counts(table, len(ranks)), n_texts)
@@ -115,7 +120,7 @@ def score_documents(
             scores = model.score(parameters, *_unpack(block["ids"], id_type))
             return *block.drop_columns("ids").columns, scores
 
-        scored = keep(map_blocks(encoded, score, f"{figures}, score double", by="ids"))
+        scored = keep(map_blocks(encoded, score, f"{_FIGURES}, score double", by="ids"))
 
     return scored.selectExpr(
         "doc_id",
@@ -134,6 +139,26 @@ def _read_ranks(path: str | None) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in lines}
 
 
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Each distinct `word` with its `count` in all texts, and how often it is `trained` on."""
+
+    def count(block: pa.RecordBatch) -> pa.Table:
+        words = split_words(pc.ascii_lower(block["text"]))
+        trains = np.repeat(block["trains"].to_numpy(zero_copy_only=False), words.lengths)
+        counts = np.bincount(words.codes), np.bincount(words.codes, trains).astype(np.int64)
+        return pa.table([words.distinct, *counts], ["word", "count", "trained"])
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for tables in batched(map(count, blocks(batches)), _BLOCKS_COUNTED_TOGETHER):
+            by_word = pa.concat_tables(tables).group_by("word", use_threads=False)
+            sums = by_word.aggregate([("count", "sum"), ("trained", "sum")])
+            yield from (batch.columns for batch in sums.to_batches())
+
+    partial = map_tasks(texts, task, "word string, count bigint, trained bigint")
+    by_word = partial.repartition("word").groupBy("word")
+    return by_word.agg(*(F.sum(name).alias(name) for name in ("count", "trained")))
+
+
 def _with_subwords(counts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         encoding = None
@@ -143,8 +168,8 @@ def _with_subwords(counts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             )
             yield *batch.columns, [_encode(encoding, f" {word}") for word in batch["word"].tolist()]
 
-    encoded = map_tasks(counts, task, "word string, count bigint, marked bigint, ids array<int>")
-    return encoded.select("word", "count", F.struct("marked", "ids").alias("entry"))
+    encoded = map_tasks(counts, task, "word string, count bigint, trained bigint, ids array<int>")
+    return encoded.select("word", "count", F.struct("trained", "ids").alias("entry"))
 
 
 def _encode(encoding: tiktoken.Encoding, word: str) -> list[int]:
@@ -155,8 +180,8 @@ def _encode(encoding: tiktoken.Encoding, word: str) -> list[int]:
 
 
 def _subword_counts(table: DataFrame, n_ids: int) -> np.ndarray:
-    uses = table.selectExpr("explode(entry.ids) AS id", "entry.marked")
-    ids, totals = uses.groupBy("id").sum("marked").toArrow().columns
+    uses = table.selectExpr("explode(entry.ids) AS id", "entry.trained")
+    ids, totals = uses.groupBy("id").sum("trained").toArrow().columns
     counts = np.zeros(n_ids, np.int64)
     counts[ids.to_numpy()] = totals.to_numpy()
     return counts

@@ -8,7 +8,6 @@ documents, which travel as the packed ranks of their words and not as text.
 
 from collections.abc import Callable
 from itertools import pairwise
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +16,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendrisk.llm.blocks import Columns, bounds_of, map_blocks
-from spendrisk.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, with_findings
-from spendrisk.llm.words import WHITE_SPACE, Words, find_sorted, hash_strings, split_words
+from spendrisk.llm.blocks import Columns, as_lists, bounds_of, map_blocks
+from spendrisk.llm.documents import ROW_KEY, with_findings
+from spendrisk.llm.words import find_sorted, hash_strings, split_words
 from spendrisk.llm.workspace import Workspace, most_frequent
 from spendrisk.operators.joins import join_lookup
 
@@ -31,21 +30,6 @@ _RANK_TYPE = np.dtype("<i4")
 Kernel = Callable[[pa.RecordBatch, pa.StructArray, np.ndarray], Columns]
 
 
-def count_words(docs: DataFrame, lower_case: bool = False, marked: str = "true") -> DataFrame:
-    """Each distinct `word` with its `count`, and its count in the rows that are `marked`."""
-    words = docs.select(F.explode(F.split("text", WHITE_SPACE)), F.expr(marked))
-    counts = (
-        words.toDF("word", "marked")
-        .where("word != ''")
-        .groupBy("word")
-        .agg(F.count("*").alias("count"), F.count_if("marked").alias("marked"))
-    )
-    if not lower_case:
-        return counts
-    lowered = F.translate("word", ascii_uppercase, ascii_lowercase).alias("word")
-    return counts.groupBy(lowered).agg(*(F.sum(name).alias(name) for name in ("count", "marked")))
-
-
 def map_entries(
     keyed_docs: DataFrame,
     table: DataFrame,
@@ -54,30 +38,24 @@ def map_entries(
     workspace: Workspace,
     head_words: int = HEAD_WORDS,
     lower_case: bool = False,
+    split_once: bool = False,
 ) -> DataFrame:
     """Apply `kernel` to the documents, which come with the entries of their words and no text.
 
     `table` is stored and has `(word, count, entry struct)` for every word of the documents. At most
     `head_words` short words are broadcast; the result does not depend on that number. The result
-    reads from `workspace`, but no longer from `table`.
+    reads from `workspace`, but no longer from `table`. The texts are split twice, unless
+    `split_once` spends disk on keeping their ranks.
     """
     spark = keyed_docs.sparkSession
     index, head_entries = map(spark.sparkContext.broadcast, _fetch_head(table, head_words))
 
-    def ranked(block: pa.RecordBatch) -> tuple[Words, np.ndarray]:
+    def rank(block: pa.RecordBatch) -> Columns:
         words = split_words(pc.ascii_lower(block["text"]) if lower_case else block["text"])
-        return words, _ranks(words.distinct, *index.value)[words.codes]
-
-    def rare_positions(block: pa.RecordBatch) -> Columns:
-        words, ranks = ranked(block)
-        positions = np.flatnonzero(ranks == 0)
-        rows = words.text_at(positions)
-        keys = (block[key].take(rows) for key in ROW_KEY)
-        return *keys, positions - words.bounds[rows], words.distinct.take(words.codes[positions])
-
-    def packed(block: pa.RecordBatch) -> Columns:
-        words, ranks = ranked(block)
-        return *block.drop_columns("text").columns, _pack(ranks, words.bounds)
+        ranks = _ranks(words.distinct, *index.value)[words.codes]
+        rare = np.flatnonzero(ranks == 0)
+        spelled = as_lists(words.distinct.take(words.codes[rare]), rare.searchsorted(words.bounds))
+        return *block.drop_columns("text").columns, _pack(ranks, words.bounds), spelled
 
     def with_entries(block: pa.RecordBatch) -> Columns:
         ranks, bounds = _unpack(block["ranks"])
@@ -87,18 +65,21 @@ def map_entries(
         places = np.where(ranks == 0, len(common) + n_rare - 1, np.arange(len(ranks)) - n_rare)
         return kernel(block, pa.concat_arrays([common, rare]).take(places), bounds)
 
+    carried = keyed_docs.drop("text").schema.toDDL()
+    ranked = map_blocks(keyed_docs, rank, f"{carried}, ranks binary, spelled array<string>")
+    if split_once:
+        ranked = workspace.store(ranked)
     with Workspace(spark) as scratch:
-        texts = keyed_docs.select(*ROW_KEY, "text")
-        asked = scratch.store(
-            map_blocks(texts, rare_positions, f"{ROW_KEY_SCHEMA}, position int, word string")
-        )
+        asked = ranked.select(*ROW_KEY, F.posexplode("spelled").alias("position", "word"))
+        if not split_once:
+            asked = scratch.store(asked)
         answered = workspace.store(
             join_lookup(asked, table.select("word", "entry"), ["word"], "inner")
             .groupBy(*ROW_KEY)
             .agg(F.sort_array(F.collect_set(F.struct("position", "entry"))).alias("rare"))
         )
-    compact = map_blocks(keyed_docs, packed, f"{keyed_docs.drop('text').schema.toDDL()}, ranks binary")
-    return map_blocks(with_findings(compact, answered), with_entries, schema, by="ranks")
+    reunited = with_findings(ranked.drop("spelled"), answered)
+    return map_blocks(reunited, with_entries, schema, by="ranks")
 
 
 def _fetch_head(table: DataFrame, head_words: int) -> tuple[tuple, pa.StructArray]:

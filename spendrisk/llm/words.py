@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from spendrisk.llm.blocks import bounds_of, list_bounds, ranges
+from spendrisk.llm.blocks import as_lists, bounds_of, list_bounds, ranges
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
@@ -15,6 +15,9 @@ WHITE_SPACE = r"[\x20\x09-\x0D]"
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_SHORT_BYTES = 64
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of a block of texts. Those of text i are `distinct[codes[bounds[i]:bounds[i+1]]]`."""
@@ -51,9 +54,25 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A hash of each string that is the same on every machine."""
-    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+    """A hash of each string that is the same on every machine. No string may be null.
+
+    Short strings are mixed eight bytes at a time, all of them at once.
+    """
+    lengths = pc.binary_length(strings).to_numpy()
+    starts = bounds_of(lengths)[:-1]
+    joined = pc.binary_join(as_lists(strings, [0, len(strings)]), "")[0]
+    data = joined.as_buffer().to_pybytes() + bytes(8)
+    from_each_byte = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    hashes, going = lengths.astype(np.uint64), np.arange(len(lengths))
+    for offset in range(0, _SHORT_BYTES, 8):
+        left = lengths[going] - offset
+        eight = from_each_byte[starts[going] + offset] & _FIRST_BYTES[np.minimum(left, 8)]
+        hashes[going] = combine(hashes[going], eight)
+        going = going[left > 8]
+    for place in going:
+        hashes[place] = xxhash.xxh3_64_intdigest(strings[place].as_buffer())
+    return hashes
 
 
 def combine(first: np.ndarray, second: np.ndarray | np.uint64) -> np.ndarray:

@@ -40,7 +40,7 @@ def plain_counts(rows: list[tuple]) -> list[tuple]:
 
 def assert_counted_plainly(found: list[tuple], rows: list[tuple]) -> None:
     for got, wanted in zip(in_any_order(found), in_any_order(plain_counts(rows)), strict=True):
-        assert got[:6] == pytest.approx(wanted, rel=1e-9)
+        assert got[:6] == (*wanted[:5], pytest.approx(wanted[5], rel=1e-9))
 
 
 @pytest.mark.parametrize("n_classes", [3, 7, 25])

@@ -7,8 +7,11 @@ from spendrisk.functions.sql_text import is_finite
 
 # Spark's casts also accept `12d`, `nan` or `2024-1-1`, so the text's shape is checked first.
 _MONEY_CHARACTERS = r"^[-+.0-9eE$ ]+\z"
-_DOLLARS_AND_CENTS = r"^[$]-?[0-9]{1,16}[.][0-9][0-9]\z"
+_DOLLARS_AND_CENTS = r"^[$]-?[0-9]{1,13}[.][0-9][0-9]\z"
 _TIMESTAMP = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_ISO_CLOCK = r"[T ]\d\d:\d\d(:\d\d([.]\d{1,6})?)?"
+_ISO_OFFSET = r"(Z|[-+]([01]\d|2[0-3]):[0-5]\d)\z"
+_ISO_TIMESTAMP = rf"^\d\d\d\d-\d\d-\d\d({_ISO_CLOCK}({_ISO_OFFSET})?)?\z"
 _CATEGORY_CODE = r"^ *[0-9]{1,9} *\z"
 _INTEGER_WITH_POINT = r"^(-?[0-9]+)[.]0*\z"
 
@@ -20,21 +23,36 @@ def parse_money(text: str) -> Column:
     return F.expr(f"if({is_readable}, {number}, NULL)")
 
 
+def parse_amount(text: str) -> Column:
+    """Any amount that `parse_money` reads, in dollars to the nearest cent."""
+    return _to_the_cent(text, usual="{} / 100D", exact="double({})", beyond="{}")
+
+
 def parse_cents(text: str) -> Column:
-    """The same text as `parse_money` reads, to the nearest cent, as a 64-bit integer.
+    """The same amount in whole cents, as a 38-digit decimal whose sums are exact.
+
+    An amount with too many digits for that stops the job, because no total could be trusted.
+    """
+    too_large = "raise_error(concat('the amount ', {}, ' is too large to be summed exactly'))"
+    return _to_the_cent(text, "cast({} AS decimal(38))", "cast({} * 100 AS decimal(38))", too_large)
+
 
-    Amounts of 10^16 dollars and more do not fit and count as unreadable. The usual form `$12.34`
-    takes a short cut past decimal arithmetic.
+def _to_the_cent(text: str, usual: str, exact: str, beyond: str) -> Column:
+    """Read an amount and pass it to one of three SQL templates.
+
+    The `usual` form `$12.34` takes a short cut to whole cents. Others are `exact` decimal dollars,
+    or a double when they are `beyond` the range of decimals.
     """
     number = f"replace({text}, '$', '')"
-    magnitude = f"abs(try_cast({number} AS double))"
+    value = f"try_cast({number} AS double)"
     return F.expr(f"""
         CASE
             WHEN {text} RLIKE r'{_DOLLARS_AND_CENTS}'
-                THEN bigint(replace(substr({text}, 2), '.', ''))
+                THEN {usual.format(f"bigint(replace(substr({text}, 2), '.', ''))")}
             WHEN {text} NOT RLIKE r'{_MONEY_CHARACTERS}' THEN NULL
-            WHEN {magnitude} < 1e-3 THEN 0
-            WHEN {magnitude} <= 1e16 THEN bigint(try_cast({number} AS decimal(18, 2)) * 100)
+            WHEN abs({value}) < 1e-3 THEN 0
+            WHEN abs({value}) < 1e34 THEN {exact.format(f"try_cast({number} AS decimal(36, 2))")}
+            WHEN {is_finite(value)} THEN {beyond.format(value)}
         END""")
 
 
@@ -43,6 +61,19 @@ def parse_time(text: str) -> Column:
     return F.expr(f"if({text} RLIKE r'{_TIMESTAMP}', try_cast({text} AS timestamp), NULL)")
 
 
+def parse_iso_time(text: str) -> Column:
+    """The moment that an ISO 8601 date names, with or without a time and an offset from UTC.
+
+    No time means midnight and no offset means UTC. The moment must lie in the years 1 to 9999.
+    """
+    offset = f"regexp_extract({text}, r'{_ISO_OFFSET}')"
+    clock = f"try_cast(left({text}, length({text}) - length({offset})) AS timestamp)"
+    shift = f"cast(if(length({offset}) > 1, {offset}, '00:00') AS interval hour to minute)"
+    moment = f"({clock} - {shift})"
+    in_range = f"if(year({moment}) BETWEEN 1 AND 9999, {moment}, NULL)"
+    return F.expr(f"if({text} RLIKE r'{_ISO_TIMESTAMP}', {in_range}, NULL)")
+
+
 def parse_category_code(text: str) -> Column:
     """A merchant category code from one to nine digits, so `0742` is 742."""
     return F.expr(f"if({text} RLIKE r'{_CATEGORY_CODE}', try_cast({text} AS int), NULL)")

@@ -6,27 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.functions import parsing
-from spendrisk.functions.sql_text import dollars
 from spendrisk.operators.cohorts import Cohorts
 from spendrisk.operators.joins import join_lookup
 
 MONEY_COLUMNS = ("yearly_income", "total_debt", "per_capita_income")
 PROFILE_COLUMNS = ("client_id", "current_age", *MONEY_COLUMNS, "latitude", "longitude")
+STATED_COLUMNS = ("current_age", "yearly_income", "total_debt", "latitude", "longitude")
 
 # True for a cleaned transaction whose date was given but could not be read.
 HAS_MALFORMED_DATE = "(coalesce(date, '') != '' AND transaction_time IS NULL)"
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, iso_dates: bool = False) -> DataFrame:
     """Add `transaction_time` and `cents`, and turn `amount` into dollars. No row is dropped.
 
-    An unreadable amount is 0, so the transaction still counts; an unreadable date is null.
+    An unreadable amount is 0, so the transaction still counts; an unreadable date is null. Dates
+    must be `yyyy-MM-dd HH:mm:ss`, unless `iso_dates` admits the other forms of ISO 8601.
     """
-    parsed = {
-        "transaction_time": parsing.parse_time("date"),
-        "cents": F.coalesce(parsing.parse_cents("amount"), F.lit(0)),
-    }
-    return raw.withColumns(parsed).withColumn("amount", F.expr(dollars("cents")))
+    parse_time = parsing.parse_iso_time if iso_dates else parsing.parse_time
+    return raw.withColumns(
+        {
+            "transaction_time": parse_time("date"),
+            "cents": F.coalesce(parsing.parse_cents("amount"), F.lit(0)),
+            "amount": F.coalesce(parsing.parse_amount("amount"), F.lit(0.0)),
+        }
+    )
 
 
 def clean_profiles(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

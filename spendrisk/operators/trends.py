@@ -50,13 +50,13 @@ def seasonality(months: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n_years"), F.expr("sum(net_cents) AS cents"))
     )
     client = "OVER (PARTITION BY client_id)"
-    overall = f"sum(cents) {client} / sum(n_years) {client}"
+    overall = f"double(sum(cents) {client}) / sum(n_years) {client}"
     return seasons.selectExpr(
         "client_id",
         "month_of_year",
         "n_years",
         f"{dollars('cents')} / n_years AS mean_spend",
-        f"try_divide(cents / n_years, {overall}) AS seasonal_index",
+        f"try_divide(double(cents) / n_years, {overall}) AS seasonal_index",
     )
 
 
@@ -96,6 +96,6 @@ def spending_mix(transactions: DataFrame) -> DataFrame:
         "mcc",
         "txn_count AS n_transactions",
         f"{dollars('net_cents')} AS net_spend",
-        f"try_divide(net_cents, sum(net_cents) OVER ({client})) + 0D AS spend_share",
+        f"try_divide(double(net_cents), sum(net_cents) OVER ({client})) + 0D AS spend_share",
         f"row_number() OVER ({client} ORDER BY net_cents DESC, mcc NULLS LAST) AS spend_rank",
     )

@@ -14,7 +14,7 @@ from spendrisk.session import materialize_measured
 TRANSACTION_PROBLEMS = {
     "no_client": "client_id IS NULL",
     "unknown_client": "client_id IS NOT NULL AND _has_profile IS NULL",
-    "bad_amount": "_cents IS NULL",
+    "bad_amount": "_amount IS NULL",
     "no_date": "coalesce(date, '') = ''",
     "bad_date": "date != '' AND _time IS NULL",
     "no_mcc": "mcc IS NULL",
@@ -45,7 +45,7 @@ def check_transactions(raw: DataFrame, users: DataFrame, categories: DataFrame)
     rows = join_lookup(raw, listed, ["mcc"], "left", categories.count())
     rows = join_lookup(rows, known, ["client_id"], "left", known.count(), keys_like=raw)
     rows = join_lookup(rows, repeated, ["id"], "left", n_repeated, keys_like=raw)
-    parsed = {"_cents": parsing.parse_cents("amount"), "_time": parsing.parse_time("date")}
+    parsed = {"_amount": parsing.parse_amount("amount"), "_time": parsing.parse_time("date")}
     return rows.withColumns(parsed).select(*raw.columns, _problems(TRANSACTION_PROBLEMS))
 
 

@@ -7,7 +7,7 @@ FROM (
     SELECT * RENAME (amount AS amount_text),
         regexp_replace(replace(amount, '$', ''), '^ +| +$', '', 'g') AS number,
         CASE WHEN regexp_full_match(number, '[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?')
-            THEN try_cast(number AS DECIMAL(18, 2))
+            THEN try_cast(number AS DECIMAL(38, 2))
         END AS money,
         try_strptime(date, '%Y-%m-%d %H:%M:%S') AS moment
     FROM card_transactions

@@ -30,7 +30,7 @@ def plain_number(text: str | None) -> str | None:
 
 def plain_cents(text: str | None) -> int | None:
     number = plain_number(text)
-    if number is None or abs(float(number)) >= 1e16:
+    if number is None:
         return None
     return int((Decimal(number) * 100).to_integral_value(ROUND_HALF_UP)) if float(number) else 0
 
@@ -39,10 +39,35 @@ def plain_cents(text: str | None) -> int | None:
 @given(st.lists(st.text("$$0011599..-+eE ,d", max_size=9), min_size=200, max_size=200))
 def test_money_is_read_by_the_plain_rule(spark, texts):
     extremes = ["1.005", "-0.125", "1e-999999999", "0e99", "1e0002", "0" * 50 + "1"]
+    extremes += ["1e16", "-1e300", "$99999999999999999999.99", "9.9e33"]
     texts = [*texts, *ODD_MONEY, *extremes]
     numbers = [plain_number(text) for text in texts]
     assert apply(spark, parsing.parse_money, texts) == [n and float(n) for n in numbers]
-    assert apply(spark, parsing.parse_cents, texts) == [plain_cents(text) for text in texts]
+    cents = {text: plain_cents(text) for text in texts}
+    assert apply(spark, parsing.parse_amount, list(cents)) == [c and c / 100 for c in cents.values()]
+    summable = {text: c for text, c in cents.items() if abs(c or 0) < 10**36}
+    assert apply(spark, parsing.parse_cents, list(summable)) == list(summable.values())
+
+
+def test_an_amount_that_cannot_be_summed_exactly_is_an_error(spark):
+    with pytest.raises(Exception, match="the amount 1.0E40 is too large"):
+        apply(spark, parsing.parse_cents, ["1e40"])
+
+
+def test_iso_dates_are_brought_to_utc(spark):
+    readable = {
+        "2024-02-29": "2024-02-29 00:00:00",
+        "2023-01-01 02:03": "2023-01-01 02:03:00",
+        "2023-01-01T02:03-00:30": "2023-01-01 02:33:00",
+        "2023-01-01T02:00:00.250+05:30": "2022-12-31 20:30:00.25",
+        "9999-12-31T23:59:59.999999Z": "9999-12-31 23:59:59.999999",
+    }
+    unreadable = [None, "", "2023-02-30", "2023-1-1", "2023-01-01Z", "2023-01-01T02", "2023-01-01 "]
+    unreadable += ["2023-01-01T24:00", "2023-01-01T02:00:00.1234567", "2023-01-01T02:00+24:00"]
+    unreadable += ["2023-01-01T23:59:60", "9999-12-31T23:00-08:00", "0001-01-01T00:00+00:01"]
+    texts = [*readable, *unreadable]
+    found = apply(spark, lambda text: parsing.parse_iso_time(text).cast("string"), texts)
+    assert found == [readable.get(text) for text in texts]
 
 
 def test_only_real_moments_in_the_exact_form_are_times(spark):

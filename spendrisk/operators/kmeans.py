@@ -1,24 +1,24 @@
 """K-means with restarts, in a few passes over the data.
 
-MLlib's k-means has no restarts, and its result changes with the partitioning. Here the restarts run
-side by side on a small weighted sample, one pass over all points picks the best of them, and
-Lloyd's iterations over all points then refine it.
+MLlib's k-means has no restarts, and its result changes with the partitioning. Here the rounds of
+k-means|| (Bahmani et al., 2012) draw candidates from all points by hashing, and each restart takes
+its seeds from them. All restarts then share every pass of Lloyd's iterations over all points.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.config import SEED
-from spendrisk.functions.sql_text import array, double, uniform
-from spendrisk.operators.vectors import fit_restarts, sum_over_batches, to_matrix
+from spendrisk.functions.sql_text import uniform
+from spendrisk.operators.vectors import generator, sum_over_batches, to_matrix
 from spendrisk.session import materialize_measured
 
 # Iteration ends when moving the centres would remove no more than this share of the inertia.
 _LEAST_GAIN = 1e-3
+_SEEDING_ROUNDS = 2
+_DRAWS_PER_CLUSTER = 40
 
 
 def fit_kmeans(
@@ -29,41 +29,35 @@ def fit_kmeans(
     restarts: int = 10,
     max_iterations: int = 300,
     tolerance: float = 0.1,
-    sample_size: int = 8192,
 ) -> np.ndarray:
     """Return the centres of `k` non-empty clusters, or one per distinct point if there are fewer.
 
-    Each centre ends within `tolerance` of the mean of the points that are nearest to it.
+    In every restart, each centre ends within `tolerance` of the mean of the points that are nearest
+    to it. The restart with the least inertia wins.
     """
     weighted = points.groupBy("point").agg(F.expr("double(count(*)) AS weight"))
-    coordinates = [f"point[{i}]" for i in range(dimensions)]
-    means = array(f"sum(weight * {x}) / sum(weight)" for x in coordinates)
-    squares = " + ".join(f"{x} * {x}" for x in coordinates)
-    weighted, moments = materialize_measured(
-        weighted,
-        f"""struct(count(*) AS n_distinct, sum(weight) AS n, {means} AS mean,
-            sum(weight * ({squares})) AS squares)""",
-    )
-    if moments.n_distinct <= k:
+    weighted, n_distinct = materialize_measured(weighted)
+    if n_distinct <= k:
         return np.array(sorted(row.point for row in weighted.collect())).reshape(-1, dimensions)
 
-    sample = _importance_sample(weighted, moments, sample_size, seed)
-    fit = partial(_fit_sample, k=k, max_iterations=max_iterations)
-    candidates = fit_restarts(sample, fit, restarts, seed).reshape(restarts, k, dimensions)
+    centres = _seed_restarts(weighted, k, restarts, seed, max_iterations)
+    inertias, running = np.full(restarts, np.inf), np.ones(restarts, bool)
     for _ in range(max_iterations):
-        totals = _totals_over_all_points(weighted, candidates)
-        best = totals[:, :, 1].sum(axis=1).argmin()
-        centres, sizes, inertia = candidates[best], totals[best, :, 0], totals[best, :, 1].sum()
-        if sizes.min() == 0:
-            moved = centres.copy()
-            moved[sizes.argmin()] = _farthest_point(weighted, centres)
-        else:
-            moved = totals[best, :, 2:] / sizes[:, None]
-            shifts = np.square(moved - centres).sum(axis=1)
-            if shifts.max() <= tolerance**2 and sizes @ shifts <= _LEAST_GAIN * inertia:
-                break
-        candidates = moved[None]
-    return centres
+        numbers = np.flatnonzero(running)
+        for number, totals in zip(numbers, _totals_over_all_points(weighted, centres[numbers])):
+            sizes, inertias[number] = totals[:, 0], totals[:, 1].sum()
+            if sizes.min() == 0:
+                centres[number, sizes.argmin()] = _farthest_point(weighted, centres[number])
+                continue
+            means = totals[:, 2:] / sizes[:, None]
+            shifts = np.square(means - centres[number]).sum(axis=1)
+            if shifts.max() <= tolerance**2 and sizes @ shifts <= _LEAST_GAIN * inertias[number]:
+                running[number] = False
+            else:
+                centres[number] = means
+        if not running.any():
+            break
+    return centres[inertias.argmin()]
 
 
 def nearest_centre(centres: np.ndarray, point: str) -> Column:
@@ -78,24 +72,30 @@ def nearest_centre(centres: np.ndarray, point: str) -> Column:
     return closest(point)
 
 
-def _importance_sample(weighted: DataFrame, moments: Row, size: int, seed: int) -> DataFrame:
-    """About `size` distinct points, reweighted to stand for all of them.
+def _seed_restarts(
+    weighted: DataFrame, k: int, restarts: int, seed: int, max_iterations: int
+) -> np.ndarray:
+    """Each restart's first centres, from candidates that together stand for all points.
 
-    Frequent points and distant outliers are the most likely to be drawn, because a clustering that
-    overlooks them is a poor one (Bachem, Lucic and Krause, KDD 2018).
+    A round draws points with chances in proportion to weight times squared distance from the
+    earlier candidates. Each candidate is then replaced by the mean and weight of the points nearest
+    to it.
     """
-    spread = max(moments.squares - moments.n * float(np.square(moments.mean).sum()), 0.0)
-    spread += 1e-12 * moments.squares
-    distance = " + ".join(f"pow(point[{i}] - {double(m)}, 2)" for i, m in enumerate(moments.mean))
-    shares = (
-        f"{double(1 / moments.n_distinct)} + weight / {double(moments.n)}"
-        f" + weight * ({distance}) / {double(spread)}"
-    )
-    return (
-        weighted.selectExpr("*", f"least(1D, {double(size / 3)} * ({shares})) AS chance")
-        .where(f"{uniform(f'{seed}L', 'point')} < chance")
-        .selectExpr("point", "weight / chance AS weight")
-    )
+    candidates = []
+    for number in range(_SEEDING_ROUNDS):
+        chance = F.col("weight")
+        if candidates:
+            chance *= nearest_centre(np.array(candidates), "point")["distance"] ** 2
+        waiting_time = F.try_divide(F.expr(f"-ln({uniform(f'{seed}L', number, 'point')})"), chance)
+        race = weighted.select(waiting_time.alias("wait"), "point")
+        winners = race.orderBy(F.asc_nulls_last("wait"), "point").take(_DRAWS_PER_CLUSTER * k)
+        candidates += [row.point for row in winners]
+
+    [cells] = _totals_over_all_points(weighted, np.unique(candidates, axis=0)[None])
+    cells = cells[cells[:, 0] > 0]
+    means, weights = cells[:, 2:] / cells[:, :1], cells[:, 0]
+    streams = (generator(seed, number) for number in range(restarts))
+    return np.stack([_recluster(means, weights, rng, k, max_iterations) for rng in streams])
 
 
 def _totals_over_all_points(weighted: DataFrame, candidates: np.ndarray) -> np.ndarray:
@@ -111,11 +111,8 @@ def _totals_over_all_points(weighted: DataFrame, candidates: np.ndarray) -> np.n
 
 def _farthest_point(weighted: DataFrame, centres: np.ndarray) -> list[float]:
     """The point that the centres serve worst, which restarts a cluster that has run empty."""
-    distances = array(
-        " + ".join(f"pow(point[{i}] - {double(c)}, 2)" for i, c in enumerate(centre))
-        for centre in centres
-    )
-    return weighted.selectExpr(f"max(struct(array_min({distances}), point)).point").first()[0]
+    distance = nearest_centre(centres, "point")["distance"]
+    return weighted.agg(F.max(F.struct(distance, "point"))["point"]).first()[0]
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,10 +131,10 @@ def _cluster_totals(points: np.ndarray, weights: np.ndarray, centres: np.ndarray
     return np.stack([np.bincount(nearest, weights * c, len(centres)) for c in columns], axis=1)
 
 
-def _fit_sample(
+def _recluster(
     points: np.ndarray, weights: np.ndarray, rng: np.random.Generator, k: int, max_iterations: int
 ) -> np.ndarray:
-    """One restart: greedy k-means++ seeding, then Lloyd's iterations."""
+    """Reduce the weighted candidates to `k`: greedy k-means++, then Lloyd's iterations."""
     centres = points[rng.choice(len(points), 1, p=weights / weights.sum())]
     distances = _nearest(points, centres)[1]
     while len(centres) < k:

@@ -1,11 +1,11 @@
 """Gaussian mixtures with full covariances, fitted by expectation-maximisation.
 
 Clipped features leave many clients on exactly one value, where a component collapses unless its
-variances have a floor; MLlib's mixture has none. Restarts run on a bounded sample, and the best of
-them is then iterated over all points, each pass summing the components' moments.
+variances have a floor; MLlib's mixture has none. All restarts are iterated over all points and
+share each pass, which sums the components' moments.
 """
 
-from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -13,31 +13,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.config import SEED
-from spendrisk.functions.sql_text import double, uniform
-from spendrisk.operators.vectors import fit_restarts, sum_over_batches, to_lists, to_matrix
+from spendrisk.functions.sql_text import uniform
+from spendrisk.operators.vectors import sum_over_batches, to_lists, to_matrix
 
 VARIANCE_FLOOR = 1e-3
 # Iteration ends when the mean log-likelihood of a point gains no more than this.
 _LEAST_GAIN = 1e-3
 
 
-class Mixture:
-    """The maximum-likelihood mixture for given moments.
+class Mixture(NamedTuple):
+    """The weight, mean and covariance matrix of each component."""
 
-    `moments[c]` is the sum of the outer products of (1, x) over all points x, each weighted by its
-    membership in component c.
-    """
+    weights: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
 
-    def __init__(self, moments: np.ndarray):
-        self.moments = moments
+    @classmethod
+    def from_moments(cls, moments: np.ndarray) -> Self:
+        """The maximum-likelihood mixture.
+
+        `moments[c]` is the sum of the outer products of (1, x) over all points x, each weighted by
+        its membership in component c.
+        """
         sizes = moments[:, 0, 0] + np.finfo(float).eps
-        self.weights = sizes / sizes.sum()
-        self.means = moments[:, 0, 1:] / sizes[:, None]
-        self.covariances = (
-            moments[:, 1:, 1:] / sizes[:, None, None]
-            - self.means[:, :, None] * self.means[:, None, :]
-            + VARIANCE_FLOOR * np.eye(self.means.shape[1])
-        )
+        means = moments[:, 0, 1:] / sizes[:, None]
+        spreads = moments[:, 1:, 1:] / sizes[:, None, None] - means[:, :, None] * means[:, None, :]
+        return cls(sizes / sizes.sum(), means, spreads + VARIANCE_FLOOR * np.eye(means.shape[1]))
 
     def memberships(self, points: np.ndarray) -> tuple[np.ndarray, float]:
         """Each point's probability of each component, and the points' summed log-likelihood."""
@@ -59,27 +60,28 @@ def fit_mixture(
     seed: int = SEED,
     restarts: int = 4,
     max_iterations: int = 200,
-    sample_size: int = 10_000,
 ) -> Mixture:
     """Fit `k` components to one or more `(client_id, point)` rows; the largest comes first."""
-    drawn = f"{uniform(f'{seed}L', 'client_id')} < {double(sample_size / n_points)}"
-    sample = points.where(drawn).selectExpr("point", "1D AS weight")
-    starts = fit_restarts(sample, partial(_fit_sample, k=k, most=max_iterations), restarts, seed)
-    side = round(np.sqrt(starts.shape[1] / k))
-    candidates = [Mixture(moments) for moments in starts.reshape(restarts, k, side, side)]
-
-    previous = -np.inf
+    mixtures = _starts(points, k, restarts, seed)
+    side = 1 + mixtures[0].means.shape[1]
+    fits, sizes = np.full(restarts, -np.inf), np.zeros((restarts, k))
+    running = np.ones(restarts, bool)
     for _ in range(max_iterations):
-        totals = _totals_over_all_points(points, candidates)
-        best = totals[:, 0].argmax()
-        mixture, moments = candidates[best], totals[best, 1:].reshape(k, side, side)
-        if totals[best, 0] - previous <= _LEAST_GAIN * n_points:
+        numbers = np.flatnonzero(running)
+        totals = _totals_over_all_points(points, [mixtures[number] for number in numbers])
+        for number, fit, moments in zip(numbers, totals[:, 0], totals[:, 1:]):
+            moments = moments.reshape(k, side, side)
+            running[number] = fit - fits[number] > _LEAST_GAIN * n_points
+            fits[number], sizes[number] = fit, moments[:, 0, 0]
+            if running[number]:
+                mixtures[number] = Mixture.from_moments(moments)
+        if not running.any():
             break
-        previous, candidates = totals[best, 0], [Mixture(moments)]
-    return Mixture(mixture.moments[np.argsort(-moments[:, 0, 0], kind="stable")])
+    order = np.argsort(-sizes[fits.argmax()].round(6), kind="stable")
+    return Mixture(*(parameter[order] for parameter in mixtures[fits.argmax()]))
 
 
-def memberships(mixture: Mixture, point: str = "point") -> Column:
+def memberships(mixture: Mixture, point: Column | str = "point") -> Column:
     """A point's probability of each component."""
 
     @F.arrow_udf("array<double>")
@@ -89,6 +91,14 @@ def memberships(mixture: Mixture, point: str = "point") -> Column:
     return component_probabilities(point)
 
 
+def _starts(points: DataFrame, k: int, restarts: int, seed: int) -> list[Mixture]:
+    """For each restart, unit Gaussians around `k` points that are drawn from all by hashing."""
+    drawn = points.orderBy(F.expr(uniform(f"{seed}L", "client_id"))).take(restarts * k)
+    dimensions = len(drawn[0].point)
+    means = np.resize([row.point for row in drawn], (restarts, k, dimensions))
+    return [Mixture(np.full(k, 1 / k), own, np.array([np.eye(dimensions)] * k)) for own in means]
+
+
 def _totals_over_all_points(points: DataFrame, candidates: list[Mixture]) -> np.ndarray:
     """For each candidate, its log-likelihood followed by the moments under its memberships."""
 
@@ -97,26 +107,11 @@ def _totals_over_all_points(points: DataFrame, candidates: list[Mixture]) -> np.
         expectations = (mixture.memberships(values) for mixture in candidates)
         return np.stack([np.append(fit, _moments(values, shares)) for shares, fit in expectations])
 
-    shape = (len(candidates), 1 + candidates[0].moments.size)
+    k, dimensions = candidates[0].means.shape
+    shape = (len(candidates), 1 + k * (1 + dimensions) ** 2)
     return sum_over_batches(points.select("point"), totals, shape)
 
 
 def _moments(points: np.ndarray, shares: np.ndarray) -> np.ndarray:
     extended = np.column_stack([np.ones(len(points)), points])
     return np.stack([(extended.T * share) @ extended for share in shares.T])
-
-
-def _fit_sample(
-    points: np.ndarray, weights: np.ndarray, rng: np.random.Generator, k: int, most: int
-) -> np.ndarray:
-    """One restart, from the points grouped around `k` of them that are drawn at random."""
-    seeds = points[rng.choice(len(points), k, replace=len(points) < k)]
-    nearest = np.square(points[:, None] - seeds).sum(axis=2).argmin(axis=1)
-    shares, previous = np.eye(k)[nearest], -np.inf
-    for _ in range(most):
-        moments = _moments(points, shares * weights[:, None])
-        shares, fit = Mixture(moments).memberships(points)
-        if fit - previous <= _LEAST_GAIN / 5 * len(points):
-            break
-        previous = fit
-    return moments

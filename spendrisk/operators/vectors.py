@@ -33,31 +33,6 @@ def sum_over_batches(
     return sums.toArrow().sort_by("cell").column(1).to_numpy().reshape(shape)
 
 
-def fit_restarts(
-    sample: DataFrame,
-    fit: Callable[[np.ndarray, np.ndarray, np.random.Generator], np.ndarray],
-    restarts: int,
-    seed: int,
-) -> np.ndarray:
-    """Find starting parameters from a bounded sample of `(point, weight)`, one task per restart.
-
-    Returns one row of flattened parameters for each restart. The sample is sorted first, so the
-    result does not depend on row order.
-    """
-
-    def restart(table: pa.Table) -> pa.Table:
-        number = table["restart"][0].as_py()
-        points, weights = to_matrix(table["point"]), table["weight"].to_numpy()
-        order = np.lexsort(points.T)
-        parameters = fit(points[order], weights[order], generator(seed, number))
-        return pa.table({"restart": [number], "parameters": to_lists(parameters.reshape(1, -1))})
-
-    copies = sample.selectExpr("point", "weight", f"explode(sequence(1, {restarts})) AS restart")
-    by_restart = copies.repartition(restarts, "restart").groupBy("restart")
-    fitted = by_restart.applyInArrow(restart, "restart bigint, parameters array<double>")
-    return to_matrix(fitted.toArrow().sort_by("restart")["parameters"])
-
-
 def generator(*keys: int) -> np.random.Generator:
     """A random stream that depends only on the keys."""
     return np.random.default_rng([key % 2**64 for key in keys])

@@ -25,11 +25,11 @@ def test_few_distinct_points_are_their_own_centres(spark):
     assert fit_kmeans(points_frame(spark, points), 2, 10).tolist() == [[0, 0], [1, 2]]
 
 
-def test_a_small_sample_misses_neither_a_crowded_point_nor_a_lone_outlier(spark):
+def test_seeding_misses_neither_a_crowded_point_nor_a_lone_outlier(spark):
     rng = np.random.default_rng(0)
     towns = np.repeat(rng.uniform(20, 50, (4, 2)), 2500, axis=0) + rng.normal(size=(10_000, 2))
     points = np.vstack([towns, np.zeros((5000, 2)), [[9000, 9000]]])
-    centres = fit_kmeans(points_frame(spark, points), 2, 6, sample_size=200)
+    centres = fit_kmeans(points_frame(spark, points), 2, 6)
 
     distances = brute_force.squared_distances(points, centres)
     means = pd.DataFrame(points).groupby(distances.argmin(axis=1)).mean().to_numpy()
@@ -38,7 +38,7 @@ def test_a_small_sample_misses_neither_a_crowded_point_nor_a_lone_outlier(spark)
 
 
 def test_a_cluster_that_runs_empty_restarts_at_the_worst_served_point(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "fit_restarts", lambda *_: np.array([[0.0, -500.0]]))
+    monkeypatch.setattr(kmeans, "_seed_restarts", lambda *_: np.array([[[0.0], [-500.0]]]))
     points = np.array([[0.0], [1], [2], [50], [52]])
     centres = fit_kmeans(points_frame(spark, points), 1, 2, restarts=1)
     assert sorted(centres.ravel()) == pytest.approx([1, 51])
@@ -113,7 +113,7 @@ def test_a_mixture_recovers_the_gaussians_behind_the_points(spark):
     slanted = [[1, 0.8], [0.8, 1]]
     groups = [rng.normal(5, 0.5, (2000, 2)), rng.multivariate_normal([0, 0], slanted, 6000)]
     points = np.vstack(groups)
-    fitted = fit_mixture(points_frame(spark, points), len(points), 2, sample_size=200)
+    fitted = fit_mixture(points_frame(spark, points), len(points), 2)
     np.testing.assert_allclose(fitted.weights, [0.75, 0.25], atol=0.005)
     np.testing.assert_allclose(fitted.means, [[0, 0], [5, 5]], atol=0.05)
     np.testing.assert_allclose(fitted.covariances, [slanted, np.eye(2) / 4], atol=0.05)

@@ -5,16 +5,21 @@ A window partitioned by cohort would sort a whole cohort in one task, so that is
 table that has been counted and found small. A larger one is cut into `Ranges`.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructType
 
 from spendrisk.functions.sql_text import array, double, stack, string
 from spendrisk.operators.joins import join_lookup
 from spendrisk.operators.ranges import Ranges, position, running_weights
-from spendrisk.session import int_setting, materialize, materialize_measured
+from spendrisk.session import int_setting, materialize, materialize_measured, output_folder
+from spendrisk.sources.versions import write_parquet
 
 EVERYONE = "all"
 
@@ -65,8 +70,14 @@ class Cohorts:
         return Cohorts(self.rows.where(f"cohort = {string(cohort)}"), self.n_rows)
 
     def stored(self) -> "Cohorts":
-        """Materialize the rows, so that costly steps are not repeated for every reader."""
-        return Cohorts(materialize(self.rows), self.n_rows)
+        """Materialize the rows, so that costly steps are not repeated for every reader.
+
+        A large table becomes Parquet, from which each statistic reads only its own columns.
+        """
+        if self._is_small():
+            return Cohorts(materialize(self.rows), self.n_rows)
+        folder = f"{output_folder(self.rows.sparkSession)}/rows"
+        return Cohorts(write_parquet(self.rows, folder), self.n_rows)
 
     def stored_if_large(self) -> "Cohorts":
         """Materialize a table whose statistics take several passes; a small one takes only one."""
@@ -84,11 +95,14 @@ class Cohorts:
         return dict(self.rows.groupBy("cohort").count().collect())
 
     def with_summary(self, summary: DataFrame) -> "Cohorts":
-        """Give every row the columns of a table that has at most one row per cohort."""
-        most_rows = self.n_rows
-        if not self._is_small():
-            summary, most_rows = materialize_measured(summary)
-        return self.transform(join_lookup, summary, ["cohort"], "left", most_rows)
+        """Give every row the numeric columns of a table that has at most one row per cohort.
+
+        A large table is read several times, so it gets them as constants and not through a join.
+        """
+        if self._is_small():
+            return self.transform(join_lookup, summary, ["cohort"], "left", self.n_rows)
+        by_cohort = {row.cohort: row.asDict() for row in summary.collect()}
+        return self._with_constants(by_cohort, summary.drop("cohort").schema)
 
     def with_positions(self, values: Mapping[str, str], weight: str = "1") -> "Cohorts":
         """Add where each value stands in its cohort, as `struct(below, through, total)`.
@@ -136,14 +150,7 @@ class Cohorts:
 
     def quantiles(self, values: Mapping[str, str], probabilities: Sequence[float]) -> DataFrame:
         """Exact quantiles, interpolated at position p(n - 1): `(cohort, name, quantiles)`."""
-        exact = [f"({double(p)} * (n - 1))" for p in probabilities]
-        neighbours = [f"{side}{place}" for place in exact for side in ("floor", "ceil")]
-        quantiles = array(
-            _interpolate(f"picked[{2 * i}]", f"picked[{2 * i + 1}]", place)
-            for i, place in enumerate(exact)
-        )
-        picked = self.order_statistics(values, neighbours)
-        return picked.selectExpr("cohort", "name", f"{quantiles} AS quantiles")
+        return _quantiles(partial(self.order_statistics, values), probabilities)
 
     def with_quantiles(
         self, values: Mapping[str, str], probabilities: Sequence[float]
@@ -157,9 +164,33 @@ class Cohorts:
                     for name, value in values.items()
                 }
             )
-        columns = (F.expr(_pick(name, "quantiles")).alias(name) for name in values)
-        quantiles = self.quantiles(values, probabilities)
-        return self.with_summary(quantiles.groupBy("cohort").agg(*columns))
+        return self._with_picked(self.quantiles(values, probabilities), values)
+
+    def with_position_and_quantiles(
+        self, name: str, value: str, values: Mapping[str, str], probabilities: Sequence[float]
+    ) -> "Cohorts":
+        """The position of one value and the quantiles of others, for which ranges are cut once."""
+        if self._is_small():
+            return self.with_quantiles(values, probabilities).with_positions({name: value})
+        cells = self._cells({name: value, **values})
+        cells = cells.selectExpr("*", f"{_weight_of('_value', '1')} AS _weight")
+        n_cells = self.n_rows * (1 + len(values))
+        ranges = Ranges(cells, ["cohort", "name"], n_cells, self._sort_rows())
+        placed = ranges.only("name", [name]).with_position(name).drop("name")
+        quantiles = _quantiles(ranges.only("name", list(values)).order_statistics, probabilities)
+        return Cohorts(placed, self.n_rows)._with_picked(quantiles, values)
+
+    def _with_picked(self, quantiles: DataFrame, names: Iterable[str]) -> "Cohorts":
+        by_cohort = defaultdict(dict)
+        for cohort, name, values in quantiles.collect():
+            by_cohort[cohort][name] = values
+        fields = StructType.fromDDL(", ".join(f"{name} array<double>" for name in names))
+        return self._with_constants(by_cohort, fields)
+
+    def _with_constants(self, by_cohort: Mapping[object, dict], fields: StructType) -> "Cohorts":
+        table = F.from_json(F.lit(json.dumps(by_cohort)), MapType(StringType(), fields))
+        own = table[F.expr("string(cohort)")]
+        return self.with_columns({name: own[name] for name in fields.names})
 
     def _sort_rows(self) -> int:
         return int_setting(self.rows.sparkSession, SORT_ROWS_SETTING, _DEFAULT_SORT_ROWS)
@@ -173,6 +204,18 @@ class Cohorts:
         return self.rows.selectExpr("*", stack(cells, "name", "_value"))
 
 
+def _quantiles(
+    order_statistics: Callable[[Sequence[str]], DataFrame], probabilities: Sequence[float]
+) -> DataFrame:
+    exact = [f"({double(p)} * (n - 1))" for p in probabilities]
+    neighbours = [f"{side}{place}" for place in exact for side in ("floor", "ceil")]
+    quantiles = array(
+        _interpolate(f"picked[{2 * i}]", f"picked[{2 * i + 1}]", place)
+        for i, place in enumerate(exact)
+    )
+    return order_statistics(neighbours).selectExpr("cohort", "name", f"{quantiles} AS quantiles")
+
+
 def _pick(name: str, cell: str) -> str:
     """An aggregate that takes `cell` from the one row of a group that has the given `name`."""
     return f"max(if(name = {string(name)}, {cell}, NULL))"

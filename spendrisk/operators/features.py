@@ -29,7 +29,8 @@ def client_table(histories: DataFrame, profiles: DataFrame, carry: Sequence[str]
     `carry` names further profile columns to keep.
     """
     inputs = profiles.selectExpr(*dict.fromkeys((*PROFILE_INPUTS, *carry)))
-    return impute(Cohorts.of(histories.join(inputs, "client_id")), "yearly_income")
+    clients = Cohorts.of(histories.join(inputs, "client_id")).stored_if_large()
+    return impute(clients, "yearly_income")
 
 
 def with_spending(totals: DataFrame) -> DataFrame:
@@ -63,13 +64,15 @@ def with_calendar(clients: Cohorts) -> Cohorts:
     """Add the cohort's latest transaction time and the number of months in which it was active."""
     calendar = (
         clients.rows.selectExpr("cohort", "last_txn_time", "explode(months) AS month")
-        .groupBy("cohort", "month")
-        .agg(F.expr("max(last_txn_time) AS latest"))
         .groupBy("cohort")
-        .agg(F.expr("count(*) AS cohort_months"), F.expr("max(latest) AS cohort_last_time"))
+        .agg(
+            F.expr("bigint(size(collect_set(month))) AS cohort_months"),
+            F.expr("unix_micros(max(last_txn_time)) AS cohort_last_time"),
+        )
     )
     counted = clients.with_columns({"active_months": F.expr("size(months)")}).drop("months")
-    return counted.with_summary(calendar)
+    as_time = {"cohort_last_time": F.timestamp_micros("cohort_last_time")}
+    return counted.with_summary(calendar).with_columns(as_time)
 
 
 def with_stability(clients: DataFrame) -> DataFrame:

@@ -7,17 +7,22 @@ and affect only the balance, never a result.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from copy import copy
 from itertools import chain
+from typing import Self
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendrisk.config import SEED
-from spendrisk.functions.sql_text import array, constant_array
+from spendrisk.functions.sql_text import array
 from spendrisk.operators.joins import join_lookup
-from spendrisk.session import materialize_measured
 
 _MOST_CUTS = 16_384
 _SAMPLED_ROWS_PER_CUT = 100
@@ -61,21 +66,27 @@ def position(value: str, below: str, through: str, total: str) -> Column:
 class Ranges:
     """Rows with a `_value` and a `_weight`, cut into ranges of about `rows_per_range` or fewer.
 
-    The rows are read once for the cuts, once for the ranges' sizes and once for each result.
+    The rows are read once for the cuts, once for the ranges' sizes and once for each result. The
+    driver holds one number for each group and range, of which there are at most `2 * _MOST_CUTS +
+    2`.
     """
 
     def __init__(self, rows: DataFrame, groups: Sequence[str], n_rows: int, rows_per_range: int):
-        cuts = _choose_cuts(rows, n_rows, rows_per_range)
-        self.groups, self.rows = groups, with_range_number(rows, "_value", cuts)
-        group = f"PARTITION BY {', '.join(groups)}"
+        self.groups, self.cuts = list(groups), _choose_cuts(rows, n_rows, rows_per_range)
+        self.rows = with_range_number(rows, "_value", self.cuts)
         sizes = self.rows.groupBy(*groups, "_range").agg(F.expr("sum(_weight) AS _size"))
-        self.sizes, self.n_sizes = materialize_measured(
-            sizes.selectExpr(
-                "*",
-                f"sum(_size) OVER ({group} ORDER BY _range) - _size AS _before",
-                f"sum(_size) OVER ({group}) AS _total",
-            )
-        )
+        self.sizes = sizes.toArrow().sort_by("_range")
+        in_group = self.sizes.to_pandas().groupby(self.groups)["_size"]
+        before = in_group.cumsum().to_numpy() - self.sizes["_size"].to_numpy()
+        for name, values in (("_before", before), ("_total", in_group.transform("sum"))):
+            self.sizes = self.sizes.append_column(name, pa.array(values))
+
+    def only(self, group: str, values: list[str]) -> Self:
+        """The same ranges for the rows that have one of these values in a group column."""
+        part = copy(self)
+        part.rows = self.rows.where(F.col(group).isin(values))
+        part.sizes = self.sizes.filter(pc.field(group).isin(values))
+        return part
 
     def with_position(self, name: str) -> DataFrame:
         """The rows with their position in their group in place of `_value` and `_weight`."""
@@ -89,7 +100,7 @@ class Ranges:
         below = f"_before + if({is_tied}, 0, {below})"
         through = f"_before + if({is_tied}, _size, {through})"
         return (
-            join_lookup(self.rows, self.sizes, keys, "left", self.n_sizes)
+            join_lookup(self.rows, self._local(self.sizes), keys, "left", len(self.sizes))
             .selectExpr("*", f"if({is_tied}, spark_partition_id(), 0) AS _spread")
             .withColumn(name, position("_value", below, through, "_total"))
             .drop("_value", "_weight", "_range", "_spread", "_size", "_before", "_total")
@@ -97,25 +108,53 @@ class Ranges:
 
     def order_statistics(self, positions: Sequence[str]) -> DataFrame:
         """Each group's `n` and the values `picked` at the positions, sorting only their ranges."""
-        keys = [*self.groups, "_range"]
-        holds_one = f"exists({array(positions)}, p -> p >= _before AND p < _before + _size)"
-        wanted = self.sizes.withColumnRenamed("_total", "n").where(holds_one)
-        through = f"_before + sum(count) OVER (PARTITION BY {', '.join(keys)} ORDER BY _value)"
-        picked = array(f"min(if(through > {place}, _value, NULL))" for place in positions)
-        return (
-            join_lookup(self.rows, wanted, keys, "inner", self.n_sizes)
-            .groupBy(*keys, "n", "_before", "_value")
-            .count()
-            .selectExpr("*", f"{through} AS through")
-            .groupBy(*self.groups, "n")
-            .agg(F.expr(f"{picked} AS picked"))
+        offsets = array(f"bigint({place}) - _before" for place in positions)
+        wanted = (
+            self._local(self.sizes)
+            .withColumnRenamed("_total", "n")
+            .selectExpr("*", f"struct({', '.join(self.groups)}) AS group", f"{offsets} AS offsets")
+            .where("exists(offsets, offset -> offset >= 0 AND offset < _size)")
+            .collect()
         )
+        picks = [
+            (row, number, (row["_range"], offset))
+            for row in wanted
+            for number, offset in enumerate(row.offsets)
+            if 0 <= offset < row["_size"]
+        ]
+        sorted_values = self._values_at({place for _, _, place in picks if place[0] % 2 == 0})
+        picked = defaultdict(lambda: [None] * len(positions))
+        for row, number, place in picks:
+            value = self.cuts[place[0] // 2] if place[0] % 2 else sorted_values[row.group, place]
+            picked[(*row.group, row.n)][number] = value
+
+        fields = [("n", pa.int64()), ("picked", pa.list_(pa.float64()))]
+        schema = pa.schema([*self.sizes.select(self.groups).schema, *fields])
+        records = [dict(zip(schema.names, (*key, values))) for key, values in picked.items()]
+        return self._local(pa.Table.from_pylist(records, schema))
+
+    def _values_at(self, places: set[tuple[int, int]]) -> dict[tuple, float]:
+        """By group and place, the values at these pairs of a range and an offset into it."""
+        if not places:
+            return {}
+        in_range = Window.partitionBy(*self.groups, "_range").orderBy("_value")
+        place = F.struct("_range", (F.row_number().over(in_range) - 1).alias("offset"))
+        found = (
+            self.rows.where(f"_range IN ({', '.join(str(number) for number, _ in places)})")
+            .select(F.struct(F.struct(*self.groups), place.alias("place")).alias("key"), "_value")
+            .where(f"key.place.offset IN ({', '.join(str(offset) for _, offset in places)})")
+        )
+        return dict(found.collect())
+
+    def _local(self, table: pa.Table) -> DataFrame:
+        return self.rows.sparkSession.createDataFrame(table)
 
 
 def _choose_cuts(rows: DataFrame, n_rows: int, rows_per_range: int) -> list[float]:
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
     n_cuts = min(_MOST_CUTS, max(8 * parallelism, 2 * math.ceil(n_rows / rows_per_range)))
-    levels = constant_array((i + 1) / (n_cuts + 1) for i in range(n_cuts))
-    sample = rows.select("_value").sample(min(1.0, _SAMPLED_ROWS_PER_CUT * n_cuts / n_rows), SEED)
-    estimates = sample.selectExpr(f"percentile_approx(_value, {levels}, {10 * n_cuts}) AS cuts")
-    return usable_cuts(estimates.first().cuts or ())
+    share = min(1.0, _SAMPLED_ROWS_PER_CUT * n_cuts / n_rows)
+    sample = rows.selectExpr("double(_value) AS value").sample(share, SEED).toArrow()["value"]
+    ordered = np.sort(sample.drop_null().to_numpy())
+    places = np.arange(1, n_cuts + 1) * len(ordered) // (n_cuts + 1)
+    return usable_cuts(ordered[places] if len(ordered) else ())

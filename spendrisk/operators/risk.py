@@ -15,6 +15,8 @@ from spendrisk.operators.forest import with_anomaly_scores
 from spendrisk.operators.geo import with_geo_cluster
 from spendrisk.operators.scaling import with_point
 
+_DISCIPLINE = {"discipline_cut": "financial_discipline_score"}
+
 
 def score(features: DataFrame, model: AnomalyModel) -> DataFrame:
     """Scale the sixteen features into `point` and add the model's anomaly scores."""
@@ -28,9 +30,7 @@ def locate_and_score(features: DataFrame, model: AnomalyModel) -> DataFrame:
 
 def with_discipline_cut(features: Cohorts) -> Cohorts:
     """Add the cohort's discipline score from which the discipline discount is earned."""
-    cut = features.with_quantiles(
-        {"discipline_cut": "financial_discipline_score"}, [config.HIGH_DISCIPLINE_QUANTILE]
-    )
+    cut = features.with_quantiles(_DISCIPLINE, [config.HIGH_DISCIPLINE_QUANTILE])
     return cut.with_columns({"discipline_cut": F.expr("discipline_cut[0]")})
 
 
@@ -54,9 +54,13 @@ def with_risk_scores(scored: Cohorts) -> Cohorts:
     The model calls any unusual client risky, also an unusually healthy one, and the discounts put
     that right. A client's score depends on the cohort they are ranked in.
     """
-    ranked = with_discipline_cut(scored.drop("point").stored_if_large())
-    ranked = ranked.with_positions({"base_score": comparable("raw_score")})
-    based = ranked.with_columns({"base_score": scoring.base_score("base_score")})
+    stored = scored.drop("point").stored_if_large()
+    ranked = stored.with_position_and_quantiles(
+        "place", comparable("raw_score"), _DISCIPLINE, [config.HIGH_DISCIPLINE_QUANTILE]
+    )
+    based = ranked.with_columns(
+        {"discipline_cut": F.expr("discipline_cut[0]"), "base_score": scoring.base_score("place")}
+    ).drop("place")
     return based.transform(with_discounts).transform(with_final_score)
 
 

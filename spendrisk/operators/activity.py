@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spendrisk.functions import finance
 from spendrisk.functions.sql_text import IS_DISTRESS, IS_GAMBLING, IS_WANT, dollars, whole_days
+from spendrisk.operators.joins import find_hot_keys
 
 # Each total: the function that merges it, and what one transaction contributes.
 TOTALS = {
@@ -119,15 +120,36 @@ def running_histories(months: DataFrame) -> DataFrame:
 def transaction_gaps(transactions: DataFrame) -> DataFrame:
     """Each dated transaction with `gap_days`, the whole days since its client's previous one.
 
-    No task sorts a whole client. A client's day is cut into slices by input partition, and every
-    row but the earliest of its slice has a gap of 0. Only those earliest rows meet in a window per
-    client, each carrying the latest time of its slice.
+    A client's rows cross one shuffle into one window. Only those of a client with too many rows for
+    one task take the way through slices.
+    """
+    rows = transactions.where("client_id IS NOT NULL").select("id", "client_id", "transaction_time")
+    hot = find_hot_keys(rows, ["client_id"])
+    if hot is None:
+        return _gaps_in_one_window(rows)
+    ordinary = _gaps_in_one_window(rows.where(f"NOT {hot.condition}"))
+    return ordinary.union(_gaps_in_slices(rows.where(hot.condition)))
+
+
+def _gaps_in_one_window(rows: DataFrame) -> DataFrame:
+    """Undated rows sort first and go only after the window, so dates are parsed just once."""
+    previous = "lag(transaction_time) OVER (PARTITION BY client_id ORDER BY transaction_time, id)"
+    gaps = rows.selectExpr("*", f"{whole_days(previous, 'transaction_time')} AS gap_days")
+    return gaps.where("transaction_time IS NOT NULL")
+
+
+def _gaps_in_slices(rows: DataFrame) -> DataFrame:
+    """The same gaps, without any task sorting a whole client.
+
+    A client's day is cut into slices by input partition, and every row but the earliest of its
+    slice has a gap of 0. Only those earliest rows meet in a window per client, each carrying the
+    latest time of its slice.
     """
     own_slice = "PARTITION BY client_id, slice ORDER BY transaction_time, id"
     everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     day = "bigint(unix_date(date(transaction_time)))"
-    sliced = transactions.where("client_id IS NOT NULL").selectExpr(
+    sliced = rows.selectExpr(
         "id",
         "client_id",
         "transaction_time",

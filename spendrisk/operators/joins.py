@@ -28,7 +28,10 @@ class HotKeys(NamedTuple):
 
 
 def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys | None:
-    """Estimate the heaviest keys from a sample. They may steer the balance, never a result."""
+    """Estimate the heaviest keys from a sample. They may steer the balance, never a result.
+
+    Any key beyond the `_MAX_HOT_KEYS` heaviest has under a thousandth of the rows.
+    """
     rows_per_task = int_setting(rows.sparkSession, HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS)
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / rows_per_task)
     key = f"xxhash64({', '.join(on)})"

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from spendrisk.operators import activity
-from spendrisk.operators.cohorts import Cohorts
+from spendrisk.operators.cohorts import SORT_ROWS_SETTING, Cohorts
 from spendrisk.plans import explanations, scoring, spending
 from spendrisk.plans.lender import Lender
+from tests.support import assert_same_rows, expected_rows, session_settings
 
 
 @pytest.fixture
@@ -54,3 +55,21 @@ def test_a_large_cohort_is_never_sorted_in_one_task(spark, plan_of):
     plan = plan_of(table.with_positions({"place": "x"}).rows)
     shuffles = re.findall(r"Exchange (\w+\(.*?\)|SinglePartition)", plan)
     assert "Window" in plan and all("_range" in keys for keys in shuffles)
+
+
+def test_a_large_cohort_is_scored_in_even_partitions_and_few_jobs(spark, medium_dir):
+    context = spark.sparkContext
+    large = {SORT_ROWS_SETTING: 90, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    context.setLocalProperty("spark.jobGroup.id", "large cohort")
+    with session_settings(spark, large):
+        scores = scoring.risk_scores(spark, medium_dir)
+        found = scores.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert_same_rows(found.drop_columns("task"), expected_rows("risk_scores", medium_dir))
+    assert found["task"].to_pandas().value_counts().max() < len(found) / 3
+    assert len(context.statusTracker().getJobIdsForGroup("large cohort")) <= 36
+
+
+def test_the_gaps_of_ordinary_clients_cross_one_exchange(spark, odd_dir, plan_of):
+    assert plan_of(spending.txn_gaps(spark, odd_dir)).count("Exchange") == 1

@@ -1,6 +1,7 @@
 """Run each streaming job over the stored history until it has caught up, and return its table.
 
-Calling one again with the same `output` resumes from the stream's checkpoint.
+Calling one again with the same `output` resumes from the stream's checkpoint, and takes in the rows
+that the table has gained since.
 """
 
 from datetime import date
@@ -11,7 +12,7 @@ from spendrisk.config import BASELINE_DATE
 from spendrisk.operators.cohorts import EVERYONE
 from spendrisk.plans.lender import Lender
 from spendrisk.session import output_folder
-from spendrisk.streaming.runner import replay_table
+from spendrisk.streaming.replay import replay_table
 from spendrisk.streaming.scoring import LiveScoring
 from spendrisk.streaming.transactions import ClientTotals, MonthlySpend, Preparation
 
@@ -50,13 +51,18 @@ def stream_monthly_spend(
 def stream_live_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None, baseline: date = BASELINE_DATE
 ) -> DataFrame:
-    """Decide score requests as they arrive, against the score distribution frozen at `baseline`."""
+    """Decide score requests as they arrive, against the score distribution frozen at `baseline`.
+
+    The distribution is frozen once. Clients are assessed anew whenever their tables have changed.
+    """
     lender, output = Lender(spark, data_dir), output_folder(spark, output)
     job = LiveScoring(spark, f"{output}/scoring_stream")
-    if not job.is_ready():
+    inputs = lender.fingerprint("card_transactions", "user_profiles", "saved_models")
+    if not job.is_current(inputs):
         scored = lender.anomaly_scores_then_and_now(baseline).drop("point").stored()
-        job.freeze(scored.only(str(baseline)))
-        job.assess(scored.only(EVERYONE).rows, lender.raw("user_profiles"))
+        if not job.is_frozen():
+            job.freeze(scored.only(str(baseline)))
+        job.assess(scored.only(EVERYONE).rows, lender.raw("user_profiles"), inputs)
     arriving = replay_table(spark, data_dir, "score_requests", f"{output}/request_inbox")
     job.start(arriving).awaitTermination()
     return job.log.read()

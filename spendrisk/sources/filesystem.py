@@ -4,7 +4,8 @@ import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileSystem:
@@ -27,6 +28,11 @@ class FileSystem:
         found = self._system.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().toString() if found else None
 
+    def mean_file_size(self, path: str) -> float:
+        """The bytes of a file, or of the average file under a folder."""
+        summary = self._system.getContentSummary(self._path(path))
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -47,12 +53,23 @@ class FileSystem:
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that appears under its name only once it is complete."""
         pending = f"{path}.pending"
-        stream = self._system.create(self._path(pending), False)
+        self.write_hint(pending, text)
+        self.rename(pending, path)
+
+    def write_hint(self, path: str, text: str) -> None:
+        """Write a small file in place. Its readers must be able to do without it."""
+        stream = self._system.create(self._path(path), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(pending, path)
+
+    def read_hint(self, path: str) -> str:
+        """What `write_hint` wrote, or nothing if the file is absent or just being written."""
+        try:
+            return self.read_text(path) if self.exists(path) else ""
+        except Py4JJavaError:
+            return ""
 
 
 class TemporaryFolder(FileSystem):
@@ -84,8 +101,13 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
-def fingerprint(spark: SparkSession, paths: Iterable[str]) -> int | None:
-    """A hash of the name, size and time of every file under the paths. No content is read."""
+def list_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The `path`, `length` and time `modified` of every file under the paths. No content is read."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load([require(spark, path) for path in paths])
-    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return files.selectExpr("path", "length", "unix_micros(modificationTime) AS modified")
+
+
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> int | None:
+    """A hash of the name, size and time of every file under the paths."""
+    return list_files(spark, paths).selectExpr("bit_xor(xxhash64(*))").first()[0]

@@ -1,5 +1,6 @@
 """Parquet tables that change a piece at a time, on top of versioned outputs."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,11 +20,7 @@ from spendrisk.sources.versions import (
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one folder per value of `column`, each replaced on its own.
-
-    With a batch number as the column it is an append-only log in which a repeated batch takes the
-    place of its earlier attempt.
-    """
+    """A table with one folder per value of `column`, each replaced on its own."""
 
     spark: SparkSession
     path: str
@@ -99,3 +96,43 @@ class KeyedTable:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _layer DESC)"
         stacked = reduce(DataFrame.unionByName, numbered).selectExpr("*", f"{age} AS _age")
         return stacked.where("_age = 1").drop("_layer", "_age")
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """An append-only table in which a repeated batch takes the place of its earlier attempt.
+
+    Whenever `fan_in` folders hold equally many batches, the next append folds them into one. So the
+    number of folders to read, and of times that a row is rewritten, grows only logarithmically.
+    """
+
+    spark: SparkSession
+    path: str
+    fan_in: int = 16
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit the rows of the next batch, or of the latest one again."""
+        last = find_version(self.spark, self.path)
+        n_batches = dict(last.manifest["n_batches"]) if last else {}
+        if last and batch_id < last.manifest["batch_id"]:
+            raise ValueError(f"{self.path} already has batches after {batch_id}")
+        if last and batch_id == last.manifest["batch_id"]:
+            del n_batches[f"{last.name}/batch"]
+
+        schema = rows.schema.jsonValue()
+        with new_version(self.spark, self.path, schema=schema, batch_id=batch_id) as version:
+            rows.write.parquet(f"{version.folder}/batch")
+            full = [size for size, n in Counter(n_batches.values()).items() if n >= self.fan_in]
+            if full:
+                folded = [name for name, size in n_batches.items() if size == max(full)]
+                self._read(folded, rows.schema).write.parquet(f"{version.folder}/folded")
+                n_batches[f"{version.name}/folded"] = sum(map(n_batches.pop, folded))
+            version.manifest["n_batches"] = n_batches | {f"{version.name}/batch": 1}
+
+    def read(self) -> DataFrame:
+        """The rows of all committed batches."""
+        manifest = current_version(self.spark, self.path).manifest
+        return self._read(manifest["n_batches"], StructType.fromJson(manifest["schema"]))
+
+    def _read(self, names: Iterable[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))

@@ -3,7 +3,8 @@
 Every write goes to a new numbered folder under the output's path, and a manifest file written last
 commits it. Readers take the newest committed folder. So a rerun replaces the output, a stop leaves
 the previous one readable, and a half-written folder is never taken for a finished one. An output
-has one writer at a time.
+has one writer at a time. A pointer says where to start looking for the newest folder, so an output
+with many versions is never listed.
 """
 
 import json
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
 _DIGITS = 8
+_POINTER = "_recent_version"
+_VERSIONS_PER_POINTER = 8
 
 
 @dataclass(frozen=True)
@@ -43,20 +46,22 @@ def version_pattern(path: str) -> str:
 def new_version(spark: SparkSession, path: str, **manifest: object) -> Iterator[Version]:
     """Hand out the next version to write into, and commit it if the block ends without error."""
     files = FileSystem(spark, path)
-    newest = files.last_match(version_pattern(path))
-    number = int(newest[-_DIGITS:]) + 1 if newest else 1
-    version = Version(f"{path}/v{number:0{_DIGITS}d}", manifest)
+    number = _newest_number(files, path) + 1
+    version = Version(_folder(path, number), manifest)
     yield version
     files.write_text(f"{version.folder}/{MANIFEST}", json.dumps(version.manifest, indent=2))
+    if number % _VERSIONS_PER_POINTER == 0:
+        files.write_hint(f"{path}/{_POINTER}", str(number))
 
 
 def find_version(spark: SparkSession, path: str) -> Version | None:
     """The newest committed version of an output, if it has one."""
     files = FileSystem(spark, path)
-    manifest = files.last_match(f"{version_pattern(path)}/{MANIFEST}")
-    if manifest is None:
-        return None
-    return Version(f"{path}/{manifest.split('/')[-2]}", json.loads(files.read_text(manifest)))
+    for number in range(_newest_number(files, path), 0, -1):
+        manifest = f"{_folder(path, number)}/{MANIFEST}"
+        if files.exists(manifest):
+            return Version(_folder(path, number), json.loads(files.read_text(manifest)))
+    return None
 
 
 def current_version(spark: SparkSession, path: str) -> Version:
@@ -107,3 +112,19 @@ def publish(rows: DataFrame, path: str, **manifest: object) -> DataFrame:
 def read_published(spark: SparkSession, path: str, table: str = "") -> DataFrame:
     """Read the current version of an output, or one `table` of an output that has several."""
     return spark.read.parquet(f"{current_version(spark, path).folder}/{table}")
+
+
+def _folder(path: str, number: int) -> str:
+    return f"{path}/v{number:0{_DIGITS}d}"
+
+
+def _newest_number(files: FileSystem, path: str) -> int:
+    """The number of the last folder, committed or not, or 0. Numbers have no gaps."""
+    pointer = files.read_hint(f"{path}/{_POINTER}")
+    if not (pointer.isdigit() and files.exists(_folder(path, int(pointer)))):
+        newest = files.last_match(version_pattern(path))
+        return int(newest[-_DIGITS:]) if newest else 0
+    number = int(pointer)
+    while files.exists(_folder(path, number + 1)):
+        number += 1
+    return number

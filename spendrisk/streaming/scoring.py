@@ -17,9 +17,9 @@ from spendrisk.functions.sql_text import comparable
 from spendrisk.operators import requests, risk
 from spendrisk.operators.cohorts import Cohorts
 from spendrisk.operators.joins import narrow_lookup
+from spendrisk.sources.mutable_tables import BatchLog
 from spendrisk.sources.versions import current_version, find_version, publish
 from spendrisk.streaming import runner
-from spendrisk.streaming.runner import BatchLog
 
 _DISCOUNT_INPUTS = ("is_debt_free", "high_savings_behavior", "financial_discipline_score")
 
@@ -39,8 +39,11 @@ class LiveScoring:
         cut = found.quantiles[0] if found else None
         publish(counts, f"{self.output}/frozen", discipline_cut=cut)
 
-    def assess(self, scored: DataFrame, users: DataFrame) -> None:
-        """Publish every user's score by the frozen cohort. A running stream picks it up."""
+    def assess(self, scored: DataFrame, users: DataFrame, inputs: int | None = None) -> None:
+        """Publish every user's score by the frozen cohort. A running stream picks it up.
+
+        `inputs` is a fingerprint of the data behind the scores, for `is_current`.
+        """
         frozen = current_version(self.spark, f"{self.output}/frozen")
         # Clients are ranked among the frozen scores, but have no weight in that ranking themselves.
         clients = scored.selectExpr("client_id", "raw_score", *_DISCOUNT_INPUTS, "0L AS count")
@@ -59,11 +62,16 @@ class LiveScoring:
             "final_score",
         )
         directory = requests.client_directory(users, assessments)
-        publish(directory, f"{self.output}/clients", n_users=users.count())
+        publish(directory, f"{self.output}/clients", n_users=users.count(), inputs=inputs)
+
+    def is_frozen(self) -> bool:
+        """Whether a baseline has been saved."""
+        return find_version(self.spark, f"{self.output}/frozen") is not None
 
-    def is_ready(self) -> bool:
-        """Whether clients have been assessed, so that the stream can start."""
-        return find_version(self.spark, f"{self.output}/clients") is not None
+    def is_current(self, inputs: int | None) -> bool:
+        """Whether the clients were last assessed from these inputs."""
+        clients = find_version(self.spark, f"{self.output}/clients")
+        return clients is not None and clients.manifest["inputs"] == inputs
 
     def start(self, arriving: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Answer the stream of requests, each batch from the latest published assessments."""
@@ -76,10 +84,23 @@ class LiveScoring:
                 asked_for = narrow_lookup(directory, n_users, batch, ["client_id"])
                 self.log.append(requests.answer(batch, *asked_for), batch_id)
 
-        fresh = requests.distinct_requests(arriving)
+        fresh = _first_arrivals(arriving)
         return runner.start(fresh, write_batch, f"{self.output}/checkpoint", interval)
 
     @property
     def log(self) -> BatchLog:
         """The answers so far."""
         return BatchLog(self.spark, f"{self.output}/decisions")
+
+
+def _first_arrivals(arriving: DataFrame) -> DataFrame:
+    """Each request once, in the batch that first brings it.
+
+    Unlike `dropDuplicates`, an aggregate merges a storm of retries before the shuffle. The current
+    time of a stream is that of its batch, and stays the same when the batch is repeated.
+    """
+    copies = arriving.withColumn("batch_time", F.current_timestamp()).groupBy("request_id")
+    return copies.agg(
+        *(F.max(name).alias(name) for name in ("client_id", "threshold")),
+        F.expr("min(batch_time) = max(batch_time) AS is_new"),
+    ).where("is_new")

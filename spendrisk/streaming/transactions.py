@@ -16,9 +16,8 @@ from spendrisk.operators import activity, cleaning
 from spendrisk.operators.features import with_spending
 from spendrisk.operators.joins import join_lookup, narrow_lookup
 from spendrisk.session import materialize_measured
-from spendrisk.sources.mutable_tables import KeyedTable
+from spendrisk.sources.mutable_tables import BatchLog, KeyedTable
 from spendrisk.streaming import runner
-from spendrisk.streaming.runner import BatchLog
 
 _PREPARED_COLUMNS = ("id", "client_id", "transaction_time", "amount", "mcc", "mcc_description")
 _REASON_TO_SET_ASIDE = f"""
@@ -44,14 +43,16 @@ class Preparation:
         n_known = known.count()
         names, n_names = materialize_measured(cleaning.category_lookup(categories))
 
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
+        def check(batch: DataFrame) -> DataFrame:
             present, n_present = narrow_lookup(known, n_known, batch, ["client_id"])
-            checked = (
+            return (
                 join_lookup(batch, present, ["client_id"], "left", n_present)
                 .withColumn("transaction_time", parse_time("date"))
                 .selectExpr(*batch.columns, _REASON_TO_SET_ASIDE)
             )
-            with runner.cached(checked):
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            with runner.cached(batch), runner.cached(check(batch)) as checked:
                 usable = checked.where("reason IS NULL")
                 usable = join_lookup(usable, names, ["mcc"], "left", n_names)
                 prepared = cleaning.clean_transactions(usable).selectExpr(*_PREPARED_COLUMNS)

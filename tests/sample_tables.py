@@ -72,14 +72,19 @@ _START, _LAST_LOAD = datetime(2023, 1, 1), datetime(2025, 1, 9, 3)
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write the given rows, empty tables for the rest and two small models; returns the folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in _COLUMNS.items():
-        records = [dict(zip(columns, row)) for row in tables.get(name, ())]
-        table = pa.Table.from_pylist(records, pa.schema(columns))
-        pq.write_table(table, folder / f"{name}.parquet")
+    for name in _COLUMNS:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, ()))
     pq.write_table(_saved_models(), folder / "saved_models.parquet")
     return str(folder)
 
 
+def write_rows(path: Path, table: str, rows: Sequence[tuple]) -> None:
+    """Write one Parquet file with the columns of an input table."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    records = [dict(zip(_COLUMNS[table], row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, pa.schema(_COLUMNS[table])), path)
+
+
 def odd_tables() -> dict[str, list[tuple]]:
     """Sixty ordinary users, a pooled account with a third of all rows, and many edge cases."""
     rng = random.Random(1)

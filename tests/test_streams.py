@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from spendrisk.plans import streams
 from spendrisk.plans.lender import Lender
-from spendrisk.sources.tables import SCHEMAS, table_path
-from spendrisk.sources.versions import current_version, find_version, read_published
+from spendrisk.sources.tables import SCHEMAS
+from spendrisk.sources.versions import current_version, read_published
 from spendrisk.streaming import runner
 from spendrisk.streaming.transactions import MonthlySpend, Preparation
+from tests.sample_tables import odd_tables, write_rows, write_tables
 from tests.support import assert_same_rows, expected_rows
 
 
@@ -54,12 +55,35 @@ def test_every_row_is_either_prepared_or_set_aside_raw(spark, odd_dir, output):
     assert set(set_aside.toPandas().reason) == {"no_client", "unknown_client", "bad_date"}
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_path, output):
-    rows = Lender(spark, odd_dir).raw("card_transactions")
-    rows.repartition(7).write.parquet(table_path(str(tmp_path), "card_transactions"))
-    totals = streams.stream_client_aggregates(spark, str(tmp_path), output)
+@pytest.mark.parametrize("by_new_file", [True, False])
+def test_a_rerun_takes_in_the_rows_that_a_one_file_table_has_gained(
+    spark, odd_dir, tmp_path, output, by_new_file
+):
+    def run(name: str, rows: list[tuple]):
+        write_rows(tmp_path / "card_transactions.parquet" / name, "card_transactions", rows)
+        return streams.stream_client_aggregates(spark, str(tmp_path), output)
+
+    rows = odd_tables()["card_transactions"]
+    run("first file.parquet", rows[:900])
+    totals = run("second.parquet", rows[900:]) if by_new_file else run("first file.parquet", rows)
     assert_same_rows(totals.toArrow(), expected_rows("stream_client_aggregates", odd_dir))
-    assert find_version(spark, f"{output}/transaction_inbox") is None
+    with pytest.raises(ValueError, match="has lost rows"):
+        run("first file.parquet", rows[1:900])
+
+
+def test_new_requests_are_answered_from_new_transactions(spark, tmp_path, output):
+    tables, newcomer = odd_tables(), 110
+    tables["score_requests"] = [(1, newcomer, None, 70)]
+    streams.stream_live_scoring(spark, write_tables(tmp_path, tables), output)
+    purchase = (9000, "2024-11-01 10:00:00", newcomer, "$5.00", 5411, 1, None, datetime(2025, 1, 9))
+    tables["card_transactions"].append(purchase)
+    tables["score_requests"] += [(1, newcomer, None, 70), (2, newcomer, None, 70)]
+    answers = streams.stream_live_scoring(spark, write_tables(tmp_path, tables), output)
+
+    assert answers.where("request_id = 1").select("status").collect() == [("no_transactions",)]
+    fresh = expected_rows("stream_live_scoring", str(tmp_path)).sort_by("request_id")[1:]
+    assert_same_rows(answers.where("status = 'ok'").toArrow(), fresh)
+    assert current_version(spark, f"{output}/scoring_stream/frozen").name == "v00000001"
 
 
 def test_a_file_that_arrives_years_late_rewrites_only_its_own_month(spark, tmp_path, output):

@@ -1,12 +1,17 @@
 """Keep a feature table equal to a full rebuild while reading only newly loaded transactions."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendrisk.functions.finance import month_of
+from spendrisk.functions.sql_text import whole_days
 from spendrisk.operators import activity
-from spendrisk.operators.features import behavioral_features, client_table
+from spendrisk.operators.features import PROFILE_INPUTS, behavioral_features, client_table
+from spendrisk.operators.joins import maybe_broadcast
+from spendrisk.session import materialize_measured
 from spendrisk.sources.versions import (
     Version,
     find_version,
@@ -15,70 +20,128 @@ from spendrisk.sources.versions import (
     write_parquet,
 )
 
+_PERIOD = "coalesce(date_format(first_txn_time, 'yyyy-MM'), 'undated')"
+
 
 @dataclass(frozen=True)
 class FeatureStore:
     """Features at `path`, together with what later increments need.
 
-    Each increment commits its own daily totals, every client's history and the features. New days
-    simply extend a history. Only a client with a late transaction, which can split an earlier gap,
-    is rebuilt from their stored days. Medians, ranks and clip bounds depend on everyone and are
-    always recomputed from the histories.
+    That is the size of each load, the totals per client, day and load in one folder for each month,
+    and each client's monthly totals with the gaps within the month. So a late transaction reopens
+    only its own month. Gaps between months, medians, ranks and clip bounds are always recomputed
+    from the monthly totals.
     """
 
     spark: SparkSession
     path: str
 
     def catch_up(self, transactions: DataFrame, profiles: DataFrame) -> None:
-        """Merge the cleaned transactions of all loads after the last one that the store has."""
+        """Merge the loads that are new or have grown, and take in changed profiles.
+
+        Loads are told by their sizes, for which only `loaded_at` is read. A load that has grown
+        replaces its earlier state. One that is absent stays, and one that has shrunk is an error.
+        """
         previous = find_version(self.spark, self.path)
-        mark = previous.manifest["loaded_through"] if previous else None
-        if mark is not None:
-            transactions = transactions.where(f"loaded_at > timestamp_micros({mark})")
+        loads = _load_sizes(transactions)
         if previous is None:
-            self.apply("first loads", transactions, profiles)
-        elif not transactions.where("client_id IS NOT NULL").isEmpty():
-            self.apply(f"loads after {previous.name}", transactions, profiles)
+            self._commit(None, transactions, profiles, loads)
+            return
+
+        stored = self.spark.read.parquet(f"{previous.folder}/loads")
+        compared = loads.join(stored.withColumnRenamed("n_rows", "n_merged"), "loaded_at", "left")
+        changed, found = materialize_measured(
+            compared.where("NOT n_rows <=> n_merged"),
+            """struct(count(*) AS n, count_if(n_rows < n_merged) AS n_shrunk,
+                unix_micros(min(loaded_at)) AS since)""",
+        )
+        if found.n_shrunk:
+            raise ValueError(f"{found.n_shrunk} loads have lost rows that {self.path} has merged")
+        if found.n or previous.manifest["profiles"] != _checksum(profiles):
+            names = maybe_broadcast(changed.select("loaded_at"), found.n)
+            recent = transactions.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(found.since)))
+            loads = stored.join(names, "loaded_at", "left_anti").union(changed.drop("n_merged"))
+            self._commit(previous, recent.join(names, "loaded_at"), profiles, loads, replaced=names)
 
     def apply(self, increment: str, transactions: DataFrame, profiles: DataFrame) -> None:
-        """Merge the cleaned transactions of a named increment, unless that was done before."""
-        previous = find_version(self.spark, self.path)
-        applied = previous.manifest["increments"] if previous else {}
-        if increment in applied:
-            return
-        with new_version(self.spark, self.path) as version:
-            days = activity.daily_totals(transactions, activity.TOTALS_WITH_LOAD_TIME)
-            days = write_parquet(days, f"{version.folder}/days")
-            histories = self._merge(previous, days) if previous else _histories(days)
-            histories = write_parquet(histories, f"{version.folder}/histories")
-            features = behavioral_features(client_table(histories, profiles), ["last_loaded_at"])
-            features.rows.drop("cohort").write.parquet(f"{version.folder}/features")
-            mark = histories.selectExpr("unix_micros(max(last_loaded_at))").first()[0]
-            increments = {**applied, increment: version.name}
-            version.manifest.update(increments=increments, loaded_through=mark)
+        """Add the cleaned transactions of a named increment, unless that was done before."""
+        previous, loads = find_version(self.spark, self.path), _load_sizes(transactions)
+        if previous:
+            if increment in previous.manifest["increments"]:
+                return
+            both = loads.union(self.spark.read.parquet(f"{previous.folder}/loads"))
+            loads = both.groupBy("loaded_at").agg(F.expr("sum(n_rows) AS n_rows"))
+        self._commit(previous, transactions, profiles, loads, increments=[increment])
 
     def read(self) -> DataFrame:
         """Each active user's features and `last_loaded_at`."""
         return read_published(self.spark, self.path, "features")
 
-    def _merge(self, previous: Version, new_days: DataFrame) -> DataFrame:
-        stored = self.spark.read.parquet(f"{previous.folder}/histories")
-        arrivals = new_days.groupBy("client_id").agg(F.expr("min(day) AS first_new_day"))
-        touched = stored.join(arrivals, "client_id")
-        is_late = "(first_new_day <= date(last_txn_time)) IS TRUE"
+    def _commit(
+        self,
+        previous: Version | None,
+        transactions: DataFrame,
+        profiles: DataFrame,
+        loads: DataFrame,
+        replaced: DataFrame | None = None,
+        increments: Sequence[str] = (),
+    ) -> None:
+        """Write a version that has `transactions` in place of the `replaced` loads."""
+        before = previous.manifest if previous else {"increments": [], "periods": {}}
+        days = activity.summarize(
+            transactions.withColumn("day", F.expr("date(transaction_time)")),
+            "day",
+            "loaded_at",
+            totals=activity.TOTALS_WITH_LOAD_TIME,
+        )
+        days, periods = materialize_measured(days, f"collect_set({_PERIOD})")
+        touched = days.selectExpr("client_id AS touched_id", f"{_PERIOD} AS period").distinct()
+        is_touched = F.expr(f"client_id = touched_id AND {_PERIOD} = period")
+
+        reopened = [before["periods"][name] for name in periods if name in before["periods"]]
+        if reopened:
+            reader = self.spark.read.schema(days.schema)
+            earlier = reader.parquet(*(f"{self.path}/{folder}" for folder in reopened))
+            if replaced is not None:
+                earlier = earlier.join(replaced, "loaded_at", "left_anti")
+            days = days.unionByName(earlier)
+        months = _months(days.join(touched, is_touched, "left_semi") if reopened else days)
+        if previous:
+            stored = self.spark.read.parquet(f"{previous.folder}/months")
+            months = months.unionByName(stored.join(touched, is_touched, "left_anti"))
+
+        with new_version(self.spark, self.path, profiles=_checksum(profiles)) as version:
+            by_period = days.withColumn("period", F.expr(_PERIOD)).write.partitionBy("period")
+            by_period.parquet(f"{version.folder}/days")
+            loads.write.parquet(f"{version.folder}/loads")
+            histories = _histories(write_parquet(months, f"{version.folder}/months"))
+            features = behavioral_features(client_table(histories, profiles), ["last_loaded_at"])
+            features.rows.drop("cohort").write.parquet(f"{version.folder}/features")
+            folders = {name: f"{version.name}/days/period={name}" for name in periods}
+            version.manifest["periods"] = before["periods"] | folders
+            version.manifest["increments"] = [*before["increments"], *increments]
+
+
+def _load_sizes(transactions: DataFrame) -> DataFrame:
+    return transactions.groupBy("loaded_at").agg(F.expr("count(*) AS n_rows"))
+
+
+def _checksum(profiles: DataFrame) -> int | None:
+    return profiles.select(F.bit_xor(F.xxhash64(F.to_json(F.struct(*PROFILE_INPUTS))))).first()[0]
+
+
+def _gap_to_previous(partition: str) -> str:
+    previous = f"lag(last_txn_time) OVER (PARTITION BY {partition} ORDER BY first_txn_time)"
+    return f"coalesce({whole_days(previous, 'first_txn_time')}, 0)"
 
-        # A stored month enters the timeline like one long day that already knows its gaps.
-        settled = touched.where(f"NOT ({is_late})").selectExpr("client_id", "inline(by_month)")
-        settled = settled.withColumn("day", F.expr("date(first_txn_time)")).drop("month")
-        folders = (f"{self.path}/{name}/days" for name in previous.manifest["increments"].values())
-        old_days = self.spark.read.schema(new_days.schema).parquet(*folders)
-        reopened = old_days.join(touched.where(is_late), "client_id", "left_semi")
 
-        timeline = new_days.unionByName(reopened).unionByName(settled, allowMissingColumns=True)
-        return stored.join(arrivals, "client_id", "left_anti").unionByName(_histories(timeline))
+def _months(days: DataFrame) -> DataFrame:
+    """A client has at most one row per day and load, so one shuffle by client is balanced."""
+    days = activity.roll_up(days.repartition("client_id"), "day").withColumn("month", month_of("day"))
+    gaps = F.expr(_gap_to_previous("client_id, month"))
+    return activity.roll_up(days.withColumn("gap_days", gaps), "month")
 
 
-def _histories(days: DataFrame) -> DataFrame:
-    """A client has at most one row per day and increment, so one shuffle by client is balanced."""
-    months = activity.months_with_gaps(activity.roll_up(days.repartition("client_id"), "day"))
-    return activity.histories(months, by_month="collect_list(struct(* EXCEPT (client_id)))")
+def _histories(months: DataFrame) -> DataFrame:
+    gaps = F.expr(f"gap_days + {_gap_to_previous('client_id')}")
+    return activity.histories(months.withColumn("gap_days", gaps))

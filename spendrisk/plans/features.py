@@ -119,7 +119,7 @@ def incremental_feature_refresh(
 ) -> DataFrame:
     """Store the features of the earlier loads, then merge each later period's loads into them.
 
-    Run again with the same `output`, it merges only what has been loaded since.
+    Run again with the same `output`, it merges only the loads that are new or have grown.
     """
     lender = Lender(spark, data_dir)
     store = FeatureStore(spark, f"{output_folder(spark, output)}/feature_store")

@@ -1,14 +1,15 @@
 """Tables that are kept up to date across runs."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from spendrisk.jobs import refresh
 from spendrisk.jobs.decisions import DecisionTable
 from spendrisk.jobs.quarantine import quarantine
 from spendrisk.jobs.refresh import FeatureStore
-from spendrisk.plans import features, ingestion, scoring
+from spendrisk.plans import features, ingestion, monitoring, scoring, supervised
 from spendrisk.plans.lender import Lender
 from spendrisk.sources.mutable_tables import PartitionedTable
 from spendrisk.sources.versions import find_version, read_published
@@ -59,6 +60,35 @@ def test_reruns_pick_up_new_loads_and_nothing_else(spark, tmp_path, output):
     assert_same_rows(stored.toArrow(), expected_rows("incremental_feature_refresh", str(tmp_path)))
 
 
+def test_a_grown_load_reopens_only_its_months_and_a_changed_profile_none(
+    spark, tmp_path, output, monkeypatch
+):
+    parquet, opened = DataFrameReader.parquet, []
+
+    def refresh_and_compare() -> set[str]:
+        opened.clear()
+        data_dir = write_tables(tmp_path, tables)
+        stored = features.incremental_feature_refresh(spark, data_dir, output, increment_starts=())
+        assert_same_rows(stored.toArrow(), expected_rows("incremental_feature_refresh", data_dir))
+        return {path.rpartition("=")[2] for path in opened if "/days" in path}
+
+    def watched(reader, *paths: str):
+        opened.extend(paths)
+        return parquet(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", watched)
+    tables, rest = odd_tables(), (7, "$5.00", 5411, None, None, datetime(2025, 2, 1, 3))
+    tables["card_transactions"].append((9000, "2025-01-31 10:00:00", *rest))
+    refresh_and_compare()
+    tables["card_transactions"].append((9001, "2023-03-15 10:00:00", *rest))
+    assert refresh_and_compare() == {"2023-03", "2025-01"}
+    tables["user_profiles"][7] = (7, 19, "$1", "$99999")
+    assert refresh_and_compare() == set()
+    tables["card_transactions"].pop()
+    with pytest.raises(ValueError, match="1 loads have lost rows"):
+        refresh_and_compare()
+
+
 def test_rebuilding_one_snapshot_replaces_only_its_folder(spark, odd_dir, output):
     history = PartitionedTable(spark, f"{output}/feature_history", "as_of")
     whole = features.feature_backfill(spark, odd_dir, output).toArrow()
@@ -99,6 +129,20 @@ def test_the_quarantine_keeps_raw_rows_and_counts_each_problem(spark, odd_dir, o
     assert dict(counts) == problems.value_counts().to_dict()
 
 
+def test_the_counts_that_reports_publish_agree_with_their_rows(spark, odd_dir, output):
+    problems = ingestion.validate_users(spark, odd_dir, output).toPandas().problems.explode()
+    counts = read_published(spark, f"{output}/profile_quarantine", "problem_counts").collect()
+    assert dict(counts) == problems.value_counts().to_dict()
+
+    changes = monitoring.model_comparison(spark, odd_dir, output).toPandas().change
+    counts = read_published(spark, f"{output}/decision_changes").collect()
+    assert dict(counts) == changes.value_counts().to_dict()
+
+    labels = supervised.fraud_client_labels(spark, odd_dir, output).toPandas().label
+    share = find_version(spark, f"{output}/client_labels").manifest["positive_share"]
+    assert share == pytest.approx(labels.mean())
+
+
 def test_a_quarantine_that_loses_rows_is_not_published(spark, output):
     checked = spark.range(5).selectExpr("id", "if(id = 0, array('zero'), array()) AS problems")
     with pytest.raises(RuntimeError, match="4 clean and 1 flagged rows of 6"):

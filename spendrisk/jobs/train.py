@@ -2,13 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from spendrisk.config import DEFAULT_SETTINGS, Settings
 from spendrisk.model import AnomalyModel
 from spendrisk.operators.cohorts import EVERYONE
 from spendrisk.operators.forest import ForestSpec, fit_forests
-from spendrisk.operators.risk import score
 from spendrisk.operators.scaling import fit_scaler, with_point
 from spendrisk.sources.feature_files import read_features
 from spendrisk.sources.models import read_centroids, read_model, write_model
@@ -38,12 +37,13 @@ def train_model(
 ) -> AnomalyModel:
     """Train and publish a model, and return it as reloaded.
 
-    The model is committed only once its reloaded copy has scored the training clients identically.
-    The centroids behind the features' `geo_cluster` are saved with it when their path is given.
+    The model is committed only once its reloaded copy has every parameter equal, which proves that
+    it scores identically. The centroids behind the features' `geo_cluster` are saved with it when
+    their path is given.
     """
     features = read_features(spark, features_path, file_format)
-    spec = ForestSpec(features.count(), settings)
-    scaler = fit_scaler(features)
+    scaler, n_clients = fit_scaler(features)
+    spec = ForestSpec(n_clients, settings)
     points = with_point(features, scaler).selectExpr("*", f"'{EVERYONE}' AS cohort")
     centroids = read_centroids(spark, centroids_path) if centroids_path else ()
     model = AnomalyModel(name, centroids, scaler, fit_forests(points, [spec])[0])
@@ -52,12 +52,7 @@ def train_model(
     with new_version(spark, output, built_from=built_from, n_clients=spec.n_clients) as version:
         write_model(spark, model, version.folder)
         reloaded = read_model(spark, version.folder)
-        if not _score_alike(features, model, reloaded):
-            raise RuntimeError(f"the model saved at {version.folder} scores differently")
+        if reloaded != model:
+            raise RuntimeError(f"the model saved at {version.folder} would score differently")
     log.info("trained %d trees on %d clients", settings.n_trees, spec.n_clients)
     return reloaded
-
-
-def _score_alike(features: DataFrame, first: AnomalyModel, second: AnomalyModel) -> bool:
-    both = score(score(features, first).withColumnRenamed("raw_score", "first_score"), second)
-    return both.where("NOT raw_score <=> first_score").count() == 0

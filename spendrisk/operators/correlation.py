@@ -15,8 +15,8 @@ from spendrisk.operators.vectors import to_matrix
 def correlations(table: Cohorts, columns: Sequence[str]) -> DataFrame:
     """Pearson's and Spearman's coefficient for each pair of columns, earlier column first.
 
-    Both are null where a column is constant at nine decimals. Each task multiplies its centred rows
-    into one small matrix, so the rows themselves are never paired.
+    Both are null without rows and where a column is constant at nine decimals. Each task multiplies
+    its centred rows into one small matrix, so the rows themselves are never paired.
     """
     first, second = np.triu_indices(len(columns), k=1)
 
@@ -36,9 +36,11 @@ def correlations(table: Cohorts, columns: Sequence[str]) -> DataFrame:
     sums = [f"{kind}_{pair}" for kind in ("value", "rank") for pair in ("ab", "aa", "bb")]
     schema = ", ".join(["a bigint", "b bigint", *(f"{name} double" for name in sums)])
     names, varies = array(map(string, columns)), "rank_aa > 0 AND rank_bb > 0"
+    pairs = table.rows.sparkSession.createDataFrame(pa.table({"a": first, "b": second}))
     return (
         _centred_values_and_ranks(table, columns)
         .mapInArrow(products, schema)
+        .unionByName(pairs, allowMissingColumns=True)
         .groupBy("a", "b")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
         .selectExpr(

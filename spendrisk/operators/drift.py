@@ -7,6 +7,7 @@ from spendrisk.config import BEHAVIORAL_FEATURES
 from spendrisk.functions.sql_text import comparable, double, stack, string
 from spendrisk.operators.cohorts import EVERYONE, Cohorts
 from spendrisk.operators.joins import join_lookup
+from spendrisk.operators.snapshots import in_date_order
 
 # An empty bin counts as this share, which keeps the index finite.
 _LEAST_SHARE = 1e-4
@@ -50,7 +51,7 @@ def stability_index(
 def score_drift(scored: Cohorts) -> DataFrame:
     """Summarise each cohort's raw scores, with the Kolmogorov-Smirnov distance from the one before.
 
-    Cohorts follow each other in the order of their names. A score weighs 1/n in its own cohort and
+    Cohorts are snapshots in the order of their dates. A score weighs 1/n in its own cohort and
     -1/n in the next, so the running weight is the gap between the two distribution functions.
     """
     scores = scored.select("raw_score").stored()
@@ -60,7 +61,7 @@ def score_drift(scored: Cohorts) -> DataFrame:
         F.expr("avg(int(raw_score < 0)) AS anomaly_share"),
     )
     sizes = scores.sizes()
-    names = sorted(sizes)
+    names = in_date_order(sizes)
     if len(names) < 2:
         return summary.selectExpr("*", "double(NULL) AS ks_distance")
 
@@ -71,7 +72,8 @@ def score_drift(scored: Cohorts) -> DataFrame:
     weight = by_cohort({name: double(1 / size) for name, size in sizes.items()})
     following = by_cohort({name: string(later) for name, later in zip(names, names[1:])})
     roles = stack([("cohort", weight), (following, f"-{weight}")], "comparison", "weight")
-    compared = scores.rows.selectExpr("raw_score", roles).where(f"comparison > {string(names[0])}")
+    has_predecessor = f"comparison != {string(names[0])}"
+    compared = scores.rows.selectExpr("raw_score", roles).where(has_predecessor)
     gaps = Cohorts(compared.withColumnRenamed("comparison", "cohort"), 2 * scores.n_rows)
     distances = (
         gaps.with_positions({"gap": comparable("raw_score")}, "weight")

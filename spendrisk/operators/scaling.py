@@ -13,11 +13,16 @@ from spendrisk.model import FeatureScale
 def scaler_table(features: DataFrame) -> DataFrame:
     """One row per model feature: its position, count, mean and scale, from a single aggregate.
 
-    A feature that never varies gets the scale 1, and one without values also the mean 0.
+    A feature that never varies gets the scale 1, and one without values also the mean 0. Its range
+    tells that it is constant, because merging partitions leaves rounding noise in a deviation.
     """
     moments = features.selectExpr(
         *(
-            f"struct(count({n}) AS n, avg({n}) AS mean, stddev_pop({n}) AS deviation) AS {n}"
+            f"""struct(
+                count({n}) AS n,
+                if(min({n}) < max({n}), avg({n}), coalesce(min({n}), 0)) AS mean,
+                if(min({n}) < max({n}), stddev_pop({n}), 0) AS deviation
+            ) AS {n}"""
             for n in MODEL_FEATURES
         )
     )
@@ -26,15 +31,16 @@ def scaler_table(features: DataFrame) -> DataFrame:
         "feature_position",
         "feature",
         "moments.n AS n_values",
-        "coalesce(moments.mean, 0) AS mean",
+        "moments.mean AS mean",
         "if(moments.deviation > 0, moments.deviation, 1) AS scale",
     )
 
 
-def fit_scaler(features: DataFrame) -> tuple[FeatureScale, ...]:
-    """Fit the scaler of the sixteen model features."""
-    rows = scaler_table(features).drop("n_values").collect()
-    return tuple(sorted(FeatureScale(*row) for row in rows))
+def fit_scaler(features: DataFrame) -> tuple[tuple[FeatureScale, ...], int]:
+    """The scaler of the sixteen model features, and the number of clients that it was fitted on."""
+    rows = sorted(scaler_table(features).collect())
+    scaler = tuple(FeatureScale(r.feature_position, r.feature, r.mean, r.scale) for r in rows)
+    return scaler, max(row.n_values for row in rows)
 
 
 def standardized(scaler: Sequence[FeatureScale]) -> dict[str, str]:

@@ -1,6 +1,6 @@
 """Features as they stood on earlier dates. All snapshots share one scan of the transactions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -42,10 +42,16 @@ def quarterly_features(
         .join(profiles, "client_id", "left_semi")
     )
     quarter_ends, names = materialize_measured(
-        quarter_ends, "sort_array(collect_set(string(add_months(trunc(month, 'quarter'), 3))))"
+        quarter_ends, "collect_set(string(add_months(trunc(month, 'quarter'), 3)))"
     )
+    names = in_date_order(names)
     histories = _histories_as_of(quarter_ends, names, with_present=False)
-    return behavioral_features(client_table(histories, profiles, carry), carry), list(names)
+    return behavioral_features(client_table(histories, profiles, carry), carry), names
+
+
+def in_date_order(names: Iterable[str]) -> list[str]:
+    """Sort the names of snapshots. The one after the placeholder year 9999 has a longer name."""
+    return sorted(names, key=lambda name: (len(name), name))
 
 
 def _running_histories(transactions: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 WITH quarters AS (
     SELECT cohort::DATE AS as_of, count(*) AS n_clients, avg(raw_score) AS mean_raw_score,
         avg(if(raw_score < 0, 1, 0)) AS anomaly_share,
-        lag(cohort) OVER (ORDER BY cohort) AS previous,
-        lag(count(*)) OVER (ORDER BY cohort) AS n_previous
+        lag(cohort) OVER (ORDER BY cohort::DATE) AS previous,
+        lag(count(*)) OVER (ORDER BY cohort::DATE) AS n_previous
     FROM anomaly_scores
     GROUP BY cohort
 ), gaps AS (

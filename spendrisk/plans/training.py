@@ -111,7 +111,9 @@ def assess_holdout_end_to_end(
     output = output_folder(spark, output)
     files = Lender(spark, data_dir).export(f"{output}/export")
     decisions = run_assessment(spark, files, output, settings, threshold)
-    return decisions.drop("risk_band", "reasons", "feature_values")
+    explained = ("path_length", "raw_score", "base_value", "shap_values")
+    decided = ("base_score", "discount", "final_score", "decision")
+    return decisions.select("client_id", *explained, *decided)
 
 
 def tune_anomaly_model(
@@ -134,7 +136,7 @@ def tune_anomaly_model(
     )
     centroids = geo.fit_centroids(labelled.only(TRAIN).rows, settings)
     located = labelled.transform(geo.with_geo_cluster, centroids)
-    scaler = scaling.fit_scaler(located.only(TRAIN).rows)
+    scaler, _ = scaling.fit_scaler(located.only(TRAIN).rows)
 
     trials = tuning.run_trials(located.transform(scaling.with_point, scaler), settings=settings)
     best = tuning.propose(trials)

@@ -7,6 +7,13 @@ from spendrisk.plans.definitions import defined_reports
 from tests.sample_tables import odd_tables, write_tables
 from tests.support import assert_same_rows, expected_rows, session_settings
 
+GROW_FORESTS = (
+    "fit_isolation_forest",
+    "train_anomaly_model",
+    "assess_holdout_end_to_end",
+    "tune_anomaly_model",
+)
+
 
 def check(spark, name: str, data_dir: str) -> None:
     assert_same_rows(reports()[name](spark, data_dir).toArrow(), expected_rows(name, data_dir))
@@ -43,24 +50,24 @@ def test_with_the_plans_for_large_tables(spark, odd_dir, name):
     check(spark, name, odd_dir)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "prepare_transactions",
-        "validate_transactions",
-        "population_counts",
-        "monthly_spend_matrix",
-        "feature_backfill",
-        "feature_quantiles",
-        "fit_scaler",
-        "threshold_sweep",
-        "discount_rule_impact",
-        "global_feature_importance",
-        "stream_monthly_spend",
-    ],
-)
+@pytest.mark.parametrize("name", reports())
 def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+    if name in defined_reports():
+        check(spark, name, empty_dir)
+    elif name in GROW_FORESTS:
+        with pytest.raises(ValueError, match="at least two clients"):
+            reports()[name](spark, empty_dir)
+    else:
+        assert reports()[name](spark, empty_dir).collect() == []
+
+
+def test_a_placeholder_date_leaves_the_first_quarter_without_drift(spark, tmp_path):
+    tables = odd_tables()
+    rows = tables["card_transactions"]
+    rows.append((-1, "9999-12-31 00:00:00", *rows[0][2:]))
+    drift = reports()["score_drift"](spark, write_tables(tmp_path, tables)).orderBy("as_of")
+    first, *later = (row.ks_distance for row in drift.select("ks_distance").collect())
+    assert first is None and None not in later
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,7 @@ from spendrisk.config import (
     Settings,
     check_threshold,
 )
-from spendrisk.operators import drift, labels, portfolio, risk
+from spendrisk.operators import drift, experiments, labels, portfolio, risk
 from spendrisk.operators.cohorts import Cohorts
 from spendrisk.operators.geo import COORDINATES
 from spendrisk.operators.snapshots import quarterly_features
@@ -63,15 +63,9 @@ def model_comparison(
 ) -> DataFrame:
     """Score every user with the current and the candidate model, and count changed decisions."""
     check_threshold(threshold)
-    lender = Lender(spark, data_dir)
-    models = read_models(spark, lender.models_path, CURRENT_MODEL, CANDIDATE_MODEL)
-    compared = risk.with_scores_of_each(lender.features(*COORDINATES), models).rows.selectExpr(
-        "client_id",
-        "raw_score_0 AS current_raw_score",
-        "raw_score_1 AS candidate_raw_score",
-        "final_score_0 AS current_score",
-        "final_score_1 AS candidate_score",
-        f"""CASE int(final_score_1 >= {threshold}) - int(final_score_0 >= {threshold})
+    compared = _scores_of_both_models(Lender(spark, data_dir)).selectExpr(
+        "*",
+        f"""CASE int(candidate_score >= {threshold}) - int(current_score >= {threshold})
             WHEN 1 THEN 'newly_rejected' WHEN -1 THEN 'newly_accepted' ELSE 'same'
         END AS change""",
     )
@@ -81,6 +75,28 @@ def model_comparison(
     return compared
 
 
+def model_ab_test(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Let the candidate model decide on half of the applicants, and test what that changes.
+
+    Every participant's arm and decision are published. The result compares the arms' approval
+    rates, and the share of high-risk verdicts among those whom they accepted.
+    """
+    lender = Lender(spark, data_dir)
+    assigned = experiments.assign_arms(lender.raw("score_requests"), _scores_of_both_models(lender))
+    participants = publish(assigned, f"{output_folder(spark, output)}/ab_participants")
+    verdicts = labels.verdicts(lender.raw("expert_reviews"))
+    return experiments.compare_arms(participants.join(verdicts, "client_id", "left"))
+
+
+def backtest_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the risk bands at each past quarter's end foretold distress in the next quarter."""
+    lender = Lender(spark, data_dir)
+    snapshots, dates = quarterly_features(lender.transactions(), lender.profiles(), COORDINATES)
+    with_sequel = Cohorts(snapshots.rows.where(~F.col("cohort").isin(dates[-1:])), snapshots.n_rows)
+    scores = risk.with_risk_scores(with_sequel.transform(risk.locate_and_score, lender.model()))
+    return experiments.distress_by_band(scores.rows, lender.transactions())
+
+
 def score_performance(
     spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -100,3 +116,14 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = labels.verdicts(lender.raw("expert_reviews"))
     scores = lender.risk_scores(lender.model()).rows
     return labels.calibration(scores.join(verdicts, "client_id", "left"))
+
+
+def _scores_of_both_models(lender: Lender) -> DataFrame:
+    models = read_models(lender.spark, lender.models_path, CURRENT_MODEL, CANDIDATE_MODEL)
+    return risk.with_scores_of_each(lender.features(*COORDINATES), models).rows.selectExpr(
+        "client_id",
+        "raw_score_0 AS current_raw_score",
+        "raw_score_1 AS candidate_raw_score",
+        "final_score_0 AS current_score",
+        "final_score_1 AS candidate_score",
+    )

@@ -8,13 +8,9 @@ from spendrisk.operators.personas import N_PERSONAS, Persona
 from spendrisk.operators.scaling import with_point
 from spendrisk.plans.lender import Lender
 from spendrisk.session import output_folder
-from spendrisk.sources.models import small_table, write_forests
-from spendrisk.sources.versions import new_version, publish
-
-_PERSONA_SCHEMA = "persona int, n_clients bigint, centre array<double>"
-_COMPONENT_SCHEMA = (
-    "persona int, weight double, mean array<double>, covariance array<array<double>>"
-)
+from spendrisk.sources.models import write_forests
+from spendrisk.sources.side_models import MIXTURE, PERSONAS, Saved, write_mixture, write_personas
+from spendrisk.sources.versions import new_version
 
 
 def personas_kmeans(
@@ -58,13 +54,11 @@ def personas_gaussian_mixture(
     lender = Lender(spark, data_dir)
     traits = personas.traits(lender.model().scaler, personas.MIXTURE_FEATURES)
     points = lender.features().select("client_id", f"{traits} AS point").stored()
-    if points.n_rows == 0:
+    n_points, path = points.n_rows, f"{output_folder(spark, output)}/{MIXTURE}"
+    fitted = mixture.fit_mixture(points.rows, n_points, n_personas, seed) if n_points else None
+    write_mixture(spark, Saved(fitted, list(personas.MIXTURE_FEATURES)), path)
+    if fitted is None:
         return points.rows.selectExpr("client_id", "0 AS persona", "point AS memberships")
-
-    fitted = mixture.fit_mixture(points.rows, points.n_rows, n_personas, seed)
-    parameters = (fitted.weights.tolist(), fitted.means.tolist(), fitted.covariances.tolist())
-    components = small_table(spark, list(zip(range(n_personas), *parameters)), _COMPONENT_SCHEMA)
-    publish(components, f"{output_folder(spark, output)}/persona_mixture")
     return points.rows.withColumn("memberships", mixture.memberships(fitted)).selectExpr(
         "client_id",
         "int(array_position(memberships, array_max(memberships))) - 1 AS persona",
@@ -80,5 +74,5 @@ def _members(
     scaled = lender.model_features(model.centroids).transform(with_point, model.scaler)
     clients = scaled.select("client_id", f"{traits} AS traits", *carry).stored().rows
     found = personas.fit_personas(clients, len(BEHAVIORAL_FEATURES), n_personas, seed)
-    publish(small_table(lender.spark, found, _PERSONA_SCHEMA), f"{output}/personas")
+    write_personas(lender.spark, Saved(found, list(BEHAVIORAL_FEATURES)), f"{output}/{PERSONAS}")
     return personas.with_persona(clients, found), found

@@ -2,15 +2,25 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendrisk.config import BEHAVIORAL_FEATURES, DEFAULT_SETTINGS, MODEL_FEATURES, Settings
-from spendrisk.operators import boosting, labels, risk
-from spendrisk.operators.cohorts import Cohorts
+from spendrisk.config import (
+    BASELINE_DATE,
+    BEHAVIORAL_FEATURES,
+    DEFAULT_SETTINGS,
+    MODEL_FEATURES,
+    Settings,
+)
+from spendrisk.jobs import side_models
+from spendrisk.operators import boosting, geo, labels, risk
+from spendrisk.operators.cohorts import EVERYONE, Cohorts
 from spendrisk.operators.split import TRAIN, split_cohorts
-from spendrisk.plans.lender import Lender
+from spendrisk.plans import personas
+from spendrisk.plans.lender import CURRENT_MODEL, Lender
 from spendrisk.session import materialize_measured, output_folder
+from spendrisk.sources.side_models import FRAUD_CLASSIFIER, SECOND_STAGE, Saved, write_classifier
 from spendrisk.sources.versions import new_version, publish
 
 log = logging.getLogger(__name__)
@@ -34,7 +44,7 @@ def fraud_label_classifier(
     """Train boosted trees to predict from the features whether a user has had a fraud."""
     lender = Lender(spark, data_dir)
     labelled = split_cohorts(lender.features(), settings).transform(_with_fraud_labels, lender)
-    path = f"{output_folder(spark, output)}/fraud_classifier"
+    path = f"{output_folder(spark, output)}/{FRAUD_CLASSIFIER}"
     predicted = _train(labelled, BEHAVIORAL_FEATURES, {"auc": "probability"}, path, settings.seed)
     return predicted.selectExpr("client_id", "cohort", "label", "probability")
 
@@ -54,11 +64,35 @@ def two_stage_risk_model(
         .transform(lambda rows: rows.join(verdicts, "client_id", "left"))
     )
     stages = {"first_stage_auc": "-raw_score", "second_stage_auc": "probability"}
-    path = f"{output_folder(spark, output)}/second_stage"
+    path = f"{output_folder(spark, output)}/{SECOND_STAGE}"
     predicted = _train(labelled, ("raw_score", *MODEL_FEATURES), stages, path, settings.seed)
     return predicted.selectExpr("client_id", "cohort", "raw_score", "label", "probability")
 
 
+def apply_side_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, baseline: date = BASELINE_DATE
+) -> DataFrame:
+    """Fit and save the personas and both boosted models, then apply them as reloaded.
+
+    They are applied to two populations: the `present` users and the `earlier` snapshot at
+    `baseline`.
+    """
+    lender, output = Lender(spark, data_dir), output_folder(spark, output)
+    clusterings = (personas.personas_kmeans, personas.personas_gaussian_mixture)
+    for fit in (*clusterings, fraud_label_classifier, two_stage_risk_model):
+        fit(spark, data_dir, output)
+
+    both = lender.features_then_and_now(baseline, *geo.COORDINATES).rows
+    population = f"if(cohort = '{EVERYONE}', 'present', 'earlier') AS population"
+    with new_version(spark, f"{output}/population_features") as features:
+        located = geo.with_geo_cluster(both, lender.centroids())
+        located.selectExpr(population, "client_id", *MODEL_FEATURES).write.parquet(features.folder)
+    path = f"{output}/side_predictions"
+    return side_models.apply_side_models(
+        spark, features.folder, output, lender.models_path, path, CURRENT_MODEL
+    )
+
+
 def _with_fraud_labels(clients: DataFrame, lender: Lender) -> DataFrame:
     return labels.with_fraud_labels(
         clients, lender.raw("card_transactions"), lender.raw("fraud_labels")
@@ -72,8 +106,5 @@ def _train(
     examples = labelled.select("client_id", "label", *inputs).stored()
     model = boosting.fit_classifier(examples.only(TRAIN).rows, inputs, seed)
     predicted = examples.transform(boosting.with_probability, model, inputs).stored_if_large()
-    with new_version(examples.rows.sparkSession, path, inputs=list(inputs)) as version:
-        if model is not None:
-            model.write().save(f"{version.folder}/model")
-        labels.evaluate(predicted, scores).write.parquet(f"{version.folder}/metrics")
+    write_classifier(Saved(model, list(inputs)), labels.evaluate(predicted, scores), path)
     return predicted.rows

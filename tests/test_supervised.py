@@ -2,14 +2,16 @@
 
 import pytest
 
+from spendrisk.config import BASELINE_DATE
+from spendrisk.jobs.side_models import apply_side_models
 from spendrisk.operators import risk, tuning
-from spendrisk.plans import ingestion, supervised, training
+from spendrisk.plans import ingestion, personas, supervised, training
 from spendrisk.plans.lender import Lender
 from spendrisk.sources.models import read_model
 from spendrisk.sources.versions import read_published
 from tests.brute_force import roc_area
 from tests.sample_tables import odd_tables, write_tables
-from tests.support import by_client, expected_rows
+from tests.support import assert_same_rows, by_client, expected_rows
 
 
 def latest_verdicts(spark, data_dir: str):
@@ -64,6 +66,28 @@ def test_with_one_class_there_is_no_probability(spark, tmp_path):
     assert len(found) > 0 and found.probability.isna().all()
 
 
+def test_reloaded_side_models_repeat_what_their_own_reports_say(spark, odd_dir, output, tmp_path):
+    both = supervised.apply_side_models(spark, odd_dir, output)
+    present = both.where("population = 'present'")
+    for report, own_names, names in (
+        (personas.personas_kmeans, ["persona", "distance"], ["persona", "distance"]),
+        (personas.personas_gaussian_mixture, ["memberships"], ["memberships"]),
+        (supervised.fraud_label_classifier, ["probability"], ["fraud_probability"]),
+        (supervised.two_stage_risk_model, ["probability"], ["high_risk_probability"]),
+    ):
+        own = report(spark, odd_dir).select("client_id", *own_names).toDF("client_id", *names)
+        assert_same_rows(present.select(own.columns).toArrow(), own.toArrow())
+    snapshots = expected_rows("feature_backfill", odd_dir).to_pandas()
+    earlier = both.where("population = 'earlier'").dropna().toPandas()
+    assert set(earlier.client_id) == set(snapshots.client_id[snapshots.as_of == BASELINE_DATE])
+
+    features = read_published(spark, f"{output}/population_features")
+    features.drop("dti_ratio").write.parquet(f"{tmp_path}/short")
+    models = (output, Lender(spark, odd_dir).models_path)
+    with pytest.raises(ValueError, match="lacks the model input.* dti_ratio"):
+        apply_side_models(spark, f"{tmp_path}/short", *models, f"{tmp_path}/predicted", "current")
+
+
 def test_the_proposed_model_earns_its_reported_roc_area(spark, medium_dir, output):
     trials = training.tune_anomaly_model(spark, medium_dir, output).toPandas()
     assert len(trials) == len(tuning.DEFAULT_GRID) and trials.proposed.sum() == 1

@@ -12,15 +12,15 @@ from pyspark.sql import SparkSession
 from spendrisk.config import DEFAULT_SETTINGS, DEFAULT_THRESHOLD, Settings
 from spendrisk.jobs.build_features import build_feature_sets
 from spendrisk.jobs.end_to_end import run_assessment
-from spendrisk.jobs.lookup import look_up_clients, look_up_importance
+from spendrisk.jobs.lookup import SCORE_SUMMARY, look_up_clients, look_up_importance
 from spendrisk.jobs.prepare import prepare_transactions, prepare_users
-from spendrisk.jobs.score import score_features
+from spendrisk.jobs.score import publish_assessment, score_features
+from spendrisk.jobs.side_models import apply_side_models
 from spendrisk.jobs.train import train_model
-from spendrisk.operators.cleaning import clean_profiles
 from spendrisk.operators.risk import profile_cards
 from spendrisk.plans.catalog import reports
 from spendrisk.session import create_session
-from spendrisk.sources.raw_files import DEFAULT_NAMES, RawFiles, read_users
+from spendrisk.sources.raw_files import DEFAULT_NAMES, RawFiles
 from spendrisk.sources.versions import publish, resolve
 
 log = logging.getLogger(__name__)
@@ -62,14 +62,25 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 
 def _score(spark: SparkSession, args: Arguments) -> None:
-    """Give every client of a saved feature table an anomaly score."""
+    """Give a saved feature table anomaly scores; with USERS, publish explained loan decisions."""
+    features, options = resolve(spark, args.features), (args.model_name, args.format)
+    if args.users is None:
+        score_features(spark, features, args.model, args.output, *options)
+    else:
+        inputs = (features, args.model, args.users)
+        publish_assessment(spark, *inputs, args.output, args.threshold, *options)
+
+
+def _predict(spark: SparkSession, args: Arguments) -> None:
+    """Apply the saved personas, mixture and boosted trees to a saved Parquet feature table."""
     features = resolve(spark, args.features)
-    score_features(spark, features, args.model, args.output, args.model_name, args.format)
+    apply_side_models(spark, features, args.side_models, args.model, args.output, args.model_name)
 
 
 def _assess(spark: SparkSession, args: Arguments) -> None:
     """Run all stages from raw files to explained decisions, resuming after a stop."""
-    run_assessment(spark, _raw_files(args), args.output, _settings(args), args.threshold)
+    files = _raw_files(args)
+    run_assessment(spark, files, args.output, _settings(args), args.threshold, args.strict)
 
 
 def _show(spark: SparkSession, args: Arguments) -> None:
@@ -77,12 +88,17 @@ def _show(spark: SparkSession, args: Arguments) -> None:
     if not args.clients:
         look_up_importance(spark, args.assessment).orderBy("position").show(truncate=False)
         return
-    decisions, waterfalls = look_up_clients(spark, args.assessment, args.clients, args.threshold)
-    if args.users:
-        cards = profile_cards(clean_profiles(read_users(spark, args.users)))
-        decisions = decisions.join(cards, "client_id", "left")
-    decisions.orderBy("client_id").show(len(args.clients), truncate=False)
-    waterfalls.orderBy("client_id", "position").show(8 * len(args.clients), truncate=False)
+    found, missing = look_up_clients(spark, args.assessment, args.clients, args.threshold)
+    clients = found.where("position = 1")
+    bars = ("position", "feature", "feature_value", "shap_value", "running_total")
+    for table in (
+        clients.select("client_id", *SCORE_SUMMARY),
+        profile_cards(clients),
+        found.select("client_id", *bars),
+    ):
+        table.orderBy(table.columns[:2]).show(8 * len(args.clients), truncate=False)
+    for row in missing.collect():
+        log.warning("client %d is not in the assessment", row.client_id)
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -100,7 +116,7 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 def _raw_files(args: Arguments) -> RawFiles:
     paths = (f"{args.input}/{name}" for name in (args.transactions, args.users, args.categories))
-    return RawFiles(*paths, line_breaks=not args.no_line_breaks)
+    return RawFiles(*paths, line_breaks=not args.no_line_breaks, iso_dates=args.iso_dates)
 
 
 def _settings(args: Arguments) -> Settings:
@@ -125,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     features = command("features", _features, "seed", "test_fraction", "geo_clusters")
     train = command("train", _train, "seed", "n_trees", "sample_size")
     score = command("score", _score)
+    predict = command("predict", _predict)
     assess = command("assess", _assess, *(field.name for field in fields(Settings)))
     show = command("show", _show)
     report = command("report", _report)
@@ -135,22 +152,25 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{kind}", default=name, help=f"name within INPUT, default {name}")
         splittable = "no CSV value spans lines, so tasks may share a file"
         sub.add_argument("--no-line-breaks", action="store_true", help=splittable)
-    for sub in (prepare, features):
+        sub.add_argument("--iso-dates", action="store_true", help="read any ISO 8601 date or time")
         sub.add_argument("--strict", action="store_true", help="stop on a bad date or lookup key")
-    for sub in (train, score):
+    for sub in (train, score, predict):
         sub.add_argument("--features", required=True, help="feature table, such as FEATURES/train")
     for sub in (features, train, score):
         sub.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-    for sub in (prepare, features, train, score, assess, report):
+    for sub in (prepare, features, train, score, predict, assess, report):
         sub.add_argument("--output", required=True, help="folder to publish to")
-    for sub, default in ((assess, DEFAULT_THRESHOLD), (show, None), (report, None)):
+    for sub in (score, assess, show, report):
+        default = DEFAULT_THRESHOLD if sub in (score, assess) else None
         sub.add_argument("--threshold", type=int, default=default, help="reject from this score on")
+    for sub in (score, predict):
+        sub.add_argument("--model", required=True, help="trained model or table of models")
+        sub.add_argument("--model-name", help="which model, if the table holds several")
 
     train.add_argument("--centroids", help="centroids to save with the model")
-    score.add_argument("--model", required=True, help="trained model or table of models")
-    score.add_argument("--model-name", help="which model, if the table holds several")
-    show.add_argument("--assessment", required=True, help="OUTPUT/assessment of an assess run")
-    show.add_argument("--users", help="user CSV, to show each client's profile too")
+    score.add_argument("--users", help="user CSV, whose profiles go with the decisions")
+    predict.add_argument("--side-models", required=True, help="OUTPUT of the reports that fit them")
+    show.add_argument("--assessment", required=True, help="what assess or score has published")
     show.add_argument("clients", type=int, nargs="*", metavar="CLIENT_ID")
     report.add_argument("name", choices=list(reports()), metavar="NAME", help="%(choices)s")
     report.add_argument("--tables", required=True, help="folder of input tables")

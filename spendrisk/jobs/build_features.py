@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spendrisk.config import DEFAULT_SETTINGS, Settings
-from spendrisk.jobs.prepare import report_defects
+from spendrisk.jobs.prepare import report_defects, watch_dates
 from spendrisk.operators import activity, cleaning, geo
 from spendrisk.operators.features import behavioral_features, client_table
 from spendrisk.operators.split import TEST, TRAIN, holdout_size, split_cohorts
@@ -61,6 +61,7 @@ def describe_inputs(
     return {
         "files": fingerprint(spark, (files.transactions, files.users, files.categories)),
         "line_breaks": files.line_breaks,
+        "iso_dates": files.iso_dates,
         "seed": settings.seed,
         "test_fraction": settings.test_fraction,
         "geo_clusters": settings.geo_clusters,
@@ -79,19 +80,26 @@ def build_feature_sets(
     """Build both cohorts' features in one scan and commit all outputs together.
 
     Incomes are imputed before the split. After it each cohort has its own months, ranks and clip
-    bounds, and only the train users shape the geographic clusters.
+    bounds, and only the train users shape the geographic clusters. Malformed dates and bad lookup
+    keys are counted in the manifest; with `strict` they stop the job.
     """
     raw = raw_files.read_transactions(spark, files.transactions, files.line_breaks)
-    transactions = cleaning.clean_transactions(raw)
+    transactions = cleaning.clean_transactions(raw, files.iso_dates)
     profiles = cleaning.clean_profiles(raw_files.read_users(spark, files.users, files.line_breaks))
     bad_keys = cleaning.count_bad_codes(raw_files.read_categories(spark, files.categories))
     report_defects("bad lookup keys", bad_keys, strict)
-    if strict:
-        malformed = transactions.where(cleaning.HAS_MALFORMED_DATE)
-        report_defects("malformed dates", malformed.count(), strict)
     built_from = describe_inputs(spark, files, settings, file_format)
 
-    clients = client_table(activity.client_histories(transactions), profiles, geo.COORDINATES)
+    needed = transactions.select("client_id", "date", "transaction_time", "cents", "mcc")
+    watched, dates = watch_dates(needed)
+    clients = client_table(activity.client_histories(watched), profiles, geo.COORDINATES)
+    if clients.n_rows:
+        bad_dates = dates.get["malformed"]
+    else:
+        # Spark drops the scan, and its count, from a join that it finds to be empty.
+        bad_dates = transactions.where(cleaning.HAS_MALFORMED_DATE).count()
+    report_defects("malformed dates", bad_dates, strict)
+
     features = behavioral_features(split_cohorts(clients, settings), geo.COORDINATES).stored()
     centroids = geo.fit_centroids(features.only(TRAIN).rows, settings)
     located = features.transform(geo.with_geo_cluster, centroids)
@@ -99,6 +107,7 @@ def build_feature_sets(
     n_test = holdout_size(clients.n_rows, settings)
     n_users = {TRAIN: clients.n_rows - n_test, TEST: n_test}
     with new_version(spark, output, built_from=built_from, n_users=n_users) as version:
+        version.manifest.update(bad_lookup_keys=bad_keys, malformed_dates=bad_dates)
         sets = FeatureSets(version)
         for cohort in (TRAIN, TEST):
             write_features(located.only(cohort).rows, sets.table(cohort), file_format)

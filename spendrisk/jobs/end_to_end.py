@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spendrisk.config import DEFAULT_SETTINGS, DEFAULT_THRESHOLD, Settings, check_threshold
 from spendrisk.jobs import build_features, score, train
 from spendrisk.jobs.build_features import FeatureSets
-from spendrisk.operators.split import TRAIN
+from spendrisk.jobs.prepare import report_defects
+from spendrisk.operators.split import TEST, TRAIN
 from spendrisk.sources.raw_files import RawFiles
 from spendrisk.sources.versions import ensure_version
 
@@ -16,11 +17,13 @@ def run_assessment(
     output: str,
     settings: Settings = DEFAULT_SETTINGS,
     threshold: int = DEFAULT_THRESHOLD,
+    strict: bool = False,
 ) -> DataFrame:
     """Go from raw files to explained decisions for the hold-out clients, and return those.
 
     The stages hand over only through `features`, `model` and `assessment` under `output`. A stage
-    is skipped when its committed output was built from the same inputs and settings.
+    is skipped when its committed output was built from the same inputs and settings. With `strict`,
+    a malformed date or a bad lookup key stops the run before anything is decided.
     """
     check_threshold(threshold)
     sets = FeatureSets(
@@ -31,6 +34,8 @@ def run_assessment(
             lambda path: build_features.build_feature_sets(spark, files, path, settings),
         )
     )
+    for defect in ("bad lookup keys", "malformed dates") if strict else ():
+        report_defects(defect, sets.version.manifest[defect.replace(" ", "_")], strict)
     model = ensure_version(
         spark,
         f"{output}/model",
@@ -40,7 +45,7 @@ def run_assessment(
     assessment = ensure_version(
         spark,
         f"{output}/assessment",
-        score.describe_inputs(sets, model.folder, threshold),
-        lambda path: score.assess_holdout(spark, sets, model.folder, path, threshold),
+        score.describe_inputs(sets.table(TEST), model.folder, threshold),
+        lambda path: score.assess_holdout(spark, sets, model.folder, files, path, threshold),
     )
     return spark.read.parquet(f"{assessment.folder}/decisions")

@@ -1,30 +1,53 @@
 """Look clients up in a published assessment."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendrisk.operators import explanations, risk
+from spendrisk.operators.cleaning import STATED_COLUMNS
+from spendrisk.operators.joins import maybe_broadcast
+from spendrisk.session import materialize_measured
+from spendrisk.sources.models import small_table
 from spendrisk.sources.versions import read_published
 
+SCORE_SUMMARY = ("base_score", "adjusted_score", "final_score", "decision", "risk_band", "reasons")
 
-def look_up_clients(
-    spark: SparkSession, assessment: str, client_ids: Sequence[int], threshold: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The clients' decisions and the waterfalls that explain them.
 
-    Scores were ranked over the whole cohort when they were published, so a lookup is only a filter
-    on Parquet. `threshold` decides anew; without it the published threshold stands.
+class Lookup(NamedTuple):
+    """Eight waterfall rows for each client that was `found`, and the ids that are `missing`."""
+
+    found: DataFrame
+    missing: DataFrame
+
+
+def look_up_clients(
+    spark: SparkSession,
+    assessment: str,
+    client_ids: Sequence[int] | DataFrame,
+    threshold: int | None = None,
+) -> Lookup:
+    """The clients' waterfalls, each row with their scores, decision, reasons and profile.
+
+    Scores were ranked over the whole cohort when they were published, so nothing is rescored. A
+    list of ids is a filter that skips most of the table; many ids are better given as a table with
+    a `client_id`. `threshold` decides anew; without it the published threshold stands.
     """
     decisions = read_published(spark, assessment, "decisions")
-    found = decisions.where(F.col("client_id").isin(list(client_ids)))
+    if isinstance(client_ids, DataFrame):
+        asked, n_asked = materialize_measured(client_ids.select("client_id").dropna().distinct())
+        found = decisions.join(maybe_broadcast(asked, n_asked), "client_id")
+    else:
+        asked = small_table(spark, [(number,) for number in set(client_ids)], "client_id bigint")
+        found = decisions.where(F.col("client_id").isin(list(client_ids)))
     if threshold is not None:
         found = risk.with_decisions(found, threshold)
-    summary = found.selectExpr(
-        "client_id", "base_score", "final_score", "decision", "risk_band", "reasons"
+    return Lookup(
+        explanations.waterfall(found, carry=("base_value", *SCORE_SUMMARY, *STATED_COLUMNS)),
+        asked.join(found, "client_id", "left_anti"),
     )
-    return summary, explanations.waterfall(found)
 
 
 def look_up_importance(spark: SparkSession, assessment: str, top: int = 12) -> DataFrame:

@@ -53,20 +53,28 @@ def prepare_transactions(
     categories = raw_files.read_categories(spark, files.categories)
     bad_keys = report_defects("bad lookup keys", cleaning.count_bad_codes(categories), strict)
     raw = raw_files.read_transactions(spark, files.transactions, files.line_breaks)
-
-    dates = Observation()
-    malformed = F.expr(f"count_if({cleaning.HAS_MALFORMED_DATE}) AS malformed")
-    described = cleaning.clean_transactions(cleaning.describe_categories(raw, categories))
+    described = cleaning.describe_categories(raw, categories)
+    cleaned = cleaning.clean_transactions(described, files.iso_dates)
     leading = ("id", "client_id", "transaction_time", "amount", "mcc", "mcc_description")
-    columns = [name for name in leading if name in described.columns]
+    columns = [name for name in leading if name in cleaned.columns]
     columns += [name for name in raw.columns if name not in (*leading, "date")]
-    prepared = described.observe(dates, malformed).select(*(f"`{name}`" for name in columns))
+    return _publish_transactions(cleaned, columns, output, strict, bad_lookup_keys=bad_keys)
 
-    with new_version(spark, output, bad_lookup_keys=bad_keys) as version:
-        table = write_parquet(prepared, version.folder)
-        count = report_defects("malformed dates", dates.get["malformed"], strict)
-        version.manifest["malformed_dates"] = count
-    return table
+
+def import_iso_export(spark: SparkSession, path: str, output: str, strict: bool = False) -> DataFrame:
+    """Publish a transaction export with ISO 8601 dates, each beside the UTC moment that it names."""
+    raw = raw_files.read_transactions(spark, path)
+    columns = list(raw.columns)
+    columns.insert(columns.index("date") + 1, "transaction_time")
+    cleaned = cleaning.clean_transactions(raw, iso_dates=True)
+    return _publish_transactions(cleaned, columns, output, strict)
+
+
+def watch_dates(cleaned: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and the count of their `malformed` dates once a job has read them."""
+    dates = Observation()
+    malformed = F.expr(f"count_if({cleaning.HAS_MALFORMED_DATE}) AS malformed")
+    return cleaned.observe(dates, malformed), dates
 
 
 def prepare_users(
@@ -77,3 +85,14 @@ def prepare_users(
     active = Cohorts.of(cleaning.active_profiles(profiles, transactions))
     imputed = cleaning.impute(active, "yearly_income", "per_capita_income")
     return publish(imputed.rows.selectExpr(*cleaning.PROFILE_COLUMNS), output)
+
+
+def _publish_transactions(
+    cleaned: DataFrame, columns: list[str], output: str, strict: bool, **manifest: object
+) -> DataFrame:
+    watched, dates = watch_dates(cleaned)
+    with new_version(cleaned.sparkSession, output, **manifest) as version:
+        table = write_parquet(watched.select(*(f"`{name}`" for name in columns)), version.folder)
+        count = report_defects("malformed dates", dates.get["malformed"], strict)
+        version.manifest["malformed_dates"] = count
+    return table

@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from spendrisk.config import DEFAULT_THRESHOLD, check_threshold
 from spendrisk.jobs.build_features import FeatureSets
 from spendrisk.operators import explanations, risk
+from spendrisk.operators.cleaning import STATED_COLUMNS, clean_profiles, stated_profiles
 from spendrisk.operators.cohorts import Cohorts
 from spendrisk.operators.split import TEST
 from spendrisk.sources.feature_files import read_features
 from spendrisk.sources.holdout import read_holdout_ids
 from spendrisk.sources.models import read_model
-from spendrisk.sources.versions import Version, new_version, publish
+from spendrisk.sources.raw_files import RawFiles, read_users
+from spendrisk.sources.versions import new_version, publish, write_parquet
 
 SCORE_COLUMNS = (
     "client_id",
@@ -27,11 +29,13 @@ DECISION_COLUMNS = (
     "shap_values",
     "base_score",
     "discount",
+    "adjusted_score",
     "final_score",
     "decision",
     "risk_band",
     "reasons",
     "feature_values",
+    *STATED_COLUMNS,
 )
 
 
@@ -49,36 +53,62 @@ def score_features(
     return publish(scored.selectExpr(*SCORE_COLUMNS), output, model=model.name)
 
 
-def describe_inputs(sets: FeatureSets, model_folder: str, threshold: int) -> dict:
-    """Everything that decides an assessment, for telling whether a saved one still holds."""
-    return {"features": sets.table(TEST), "model": model_folder, "threshold": threshold}
+def describe_inputs(features_path: str, model_path: str, threshold: int) -> dict:
+    """What decides an assessment's scores, for telling whether a saved one still holds."""
+    return {"features": features_path, "model": model_path, "threshold": threshold}
 
 
-def assess_holdout(
+def publish_assessment(
     spark: SparkSession,
-    sets: FeatureSets,
-    model_folder: str,
+    features_path: str,
+    model_path: str,
+    users_path: str,
     output: str,
     threshold: int = DEFAULT_THRESHOLD,
-) -> Version:
-    """Publish the test cohort's `scores`, `attributions` and `decisions` in one commit."""
+    model_name: str | None = None,
+    file_format: str = "parquet",
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Publish `scores`, `attributions` and `decisions` in one commit, and return the decisions.
+
+    The feature table's clients are the cohort. A decision comes with its explanation and with the
+    profile from the user CSV, so a lookup needs nothing else. Each file holds a range of client
+    ids.
+    """
     check_threshold(threshold)
-    model = read_model(spark, model_folder)
-    scored = Cohorts.of(risk.score(read_features(spark, sets.table(TEST), sets.file_format), model))
-    _check_same_clients(scored.rows, read_holdout_ids(spark, sets.holdout_ids))
+    model = read_model(spark, model_path, model_name)
+    scored = Cohorts.of(risk.score(read_features(spark, features_path, file_format), model))
+    profiles = clean_profiles(read_users(spark, users_path, line_breaks))
     assessed = (
         risk.with_risk_scores(scored)
         .transform(risk.with_decisions, threshold)
+        .transform(lambda rows: stated_profiles(rows.join(profiles, "client_id", "left")))
         .transform(explanations.explain, model, scored.n_rows)
         .stored()
         .rows
     )
-    built_from = describe_inputs(sets, model_folder, threshold)
+    decisions = assessed.select(*DECISION_COLUMNS).orderBy("client_id")
+    built_from = describe_inputs(features_path, model_path, threshold)
     with new_version(spark, output, built_from=built_from, n_clients=scored.n_rows) as version:
         assessed.selectExpr(*SCORE_COLUMNS).write.parquet(f"{version.folder}/scores")
         explanations.attributions(assessed).write.parquet(f"{version.folder}/attributions")
-        assessed.selectExpr(*DECISION_COLUMNS).write.parquet(f"{version.folder}/decisions")
-    return version
+        return write_parquet(decisions, f"{version.folder}/decisions")
+
+
+def assess_holdout(
+    spark: SparkSession,
+    sets: FeatureSets,
+    model_path: str,
+    files: RawFiles,
+    output: str,
+    threshold: int = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Publish the assessment of the test cohort, whose clients must be the saved hold-out ids."""
+    path = sets.table(TEST)
+    holdout = read_holdout_ids(spark, sets.holdout_ids)
+    _check_same_clients(read_features(spark, path, sets.file_format), holdout)
+    options = {"file_format": sets.file_format, "line_breaks": files.line_breaks}
+    return publish_assessment(spark, path, model_path, files.users, output, threshold, **options)
 
 
 def _check_same_clients(scored: DataFrame, holdout: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Reports on Shapley values. A client's sixteen values stay in one row, so none needs a window."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def first_feature(order: str) -> str:
     return f"{_NAMES}[array_min({_keyed(order)}).i]"
 
 
-def waterfall(explained: DataFrame, n_rows: int = 8) -> DataFrame:
+def waterfall(explained: DataFrame, n_rows: int = 8, carry: Sequence[str] = ()) -> DataFrame:
     """Each client's strongest features and one row for the rest, with the running path length."""
     named = n_rows - 1
     if not 0 < named < len(MODEL_FEATURES):
@@ -55,6 +57,7 @@ def waterfall(explained: DataFrame, n_rows: int = 8) -> DataFrame:
         *_describe(index),
         "shap_value",
         "totals[place] AS running_total",
+        *carry,
     ).fillna({"feature": f"{others} other features"})
 
 

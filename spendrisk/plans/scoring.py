@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendrisk.config import BASELINE_DATE, DEFAULT_THRESHOLD, check_threshold
+from spendrisk.jobs import lookup, score
 from spendrisk.jobs.decisions import DecisionTable
-from spendrisk.jobs.score import score_features
+from spendrisk.jobs.prepare import export_raw_files
 from spendrisk.operators import explanations, requests, risk
 from spendrisk.operators.cohorts import EVERYONE
 from spendrisk.plans.lender import CURRENT_MODEL, Lender
@@ -18,10 +19,41 @@ from spendrisk.sources.versions import new_version, publish
 def score_cohort(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save all active users' features, and publish their anomaly scores from that table."""
     lender, output = Lender(spark, data_dir), output_folder(spark, output)
-    with new_version(spark, f"{output}/scored_features") as features:
-        write_features(lender.model_features(lender.centroids()).rows, features.folder)
-    scores = f"{output}/anomaly_scores"
-    return score_features(spark, features.folder, lender.models_path, scores, CURRENT_MODEL)
+    features, scores = _saved_features(lender, output), f"{output}/anomaly_scores"
+    return score.score_features(spark, features, lender.models_path, scores, CURRENT_MODEL)
+
+
+def publish_assessment(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    threshold: int = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Save all users' features and profiles, and from those publish explained loan decisions."""
+    lender, output = Lender(spark, data_dir), output_folder(spark, output)
+    files = export_raw_files(spark, f"{output}/user_export", users=lender.raw("user_profiles"))
+    inputs = (_saved_features(lender, output), lender.models_path, files.users)
+    path = f"{output}/portfolio_assessment"
+    return score.publish_assessment(spark, *inputs, path, threshold, CURRENT_MODEL).selectExpr(
+        "* EXCEPT (path_length, feature_values, base_value, shap_values)",
+        "base_value",
+        "shap_values",
+    )
+
+
+def look_up_clients(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    threshold: int = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Show every requested client from a new assessment, and publish the ids that it lacks."""
+    check_threshold(threshold)
+    output, asked = output_folder(spark, output), Lender(spark, data_dir).raw("score_requests")
+    publish_assessment(spark, data_dir, output)
+    shown = lookup.look_up_clients(spark, f"{output}/portfolio_assessment", asked, threshold)
+    publish(shown.missing, f"{output}/unassessed_clients")
+    return shown.found
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +125,9 @@ def upsert_risk_decisions(
     table.merge(str(baseline), runs.only(str(baseline)).rows)
     table.merge(f"inputs {inputs}", runs.only(EVERYONE).rows)
     return table.read()
+
+
+def _saved_features(lender: Lender, output: str) -> str:
+    with new_version(lender.spark, f"{output}/scored_features") as features:
+        write_features(lender.model_features(lender.centroids()).rows, features.folder)
+    return features.folder

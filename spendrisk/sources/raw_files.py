@@ -1,5 +1,6 @@
 """The raw export: transactions and users as headed CSV, and the category lookup as JSON."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from spendrisk.functions.parsing import parse_integer
 from spendrisk.session import use_utc
-from spendrisk.sources.filesystem import require
+from spendrisk.sources.filesystem import FileSystem, require
+
+log = logging.getLogger(__name__)
 
 DEFAULT_NAMES = {
     "transactions": "transactions.csv",
@@ -35,6 +38,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 50_000, 1_000_000
+_LARGE_FILE_BYTES = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -42,13 +46,15 @@ class RawFiles:
     """Where an export lies. Each path is a file or a folder of files with the same header.
 
     A CSV file whose values may hold line breaks is read by a single task, so a large export should
-    come in many files. With `line_breaks=False` Spark splits even one file among tasks.
+    come in many files. With `line_breaks=False` Spark splits even one file among tasks. With
+    `iso_dates`, transaction dates may have any form of ISO 8601 and an offset from UTC.
     """
 
     transactions: str
     users: str
     categories: str
     line_breaks: bool = True
+    iso_dates: bool = False
 
     @classmethod
     def in_folder(cls, folder: str) -> "RawFiles":
@@ -80,6 +86,8 @@ def read_csv(
 def read_transactions(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Raw transactions with typed keys. Amounts, dates and any extra columns are still text."""
     rows = read_csv(spark, path, TRANSACTION_COLUMNS, line_breaks)
+    if line_breaks and FileSystem(spark, path).mean_file_size(path) > _LARGE_FILE_BYTES:
+        log.warning("each file of %s is read by one task; split them or rule out line breaks", path)
     types = {"id": "bigint", "client_id": "bigint", "mcc": "int"}
     return rows.withColumns(
         {name: parse_integer(name, kind) for name, kind in types.items() if name in rows.columns}

@@ -2,18 +2,20 @@
 
 import json
 import os
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 
 from spendrisk.config import MODEL_FEATURES
 from spendrisk.jobs import prepare
+from spendrisk.operators.scaling import fit_scaler
 from spendrisk.plans import training
 from spendrisk.session import CHECKPOINT_SETTING, output_folder, shared_folder
 from spendrisk.sources import feature_files, models, raw_files, versions
-from spendrisk.sources.filesystem import fingerprint
+from spendrisk.sources.filesystem import FileSystem, fingerprint
 from spendrisk.sources.holdout import read_holdout_ids, write_holdout_ids
-from spendrisk.sources.mutable_tables import KeyedTable, PartitionedTable
+from spendrisk.sources.mutable_tables import BatchLog, KeyedTable, PartitionedTable
 from spendrisk.sources.raw_files import RawFiles
 from spendrisk.sources.tables import table_path
 from tests.support import assert_same_rows, session_settings
@@ -54,6 +56,21 @@ def test_strict_mode_stops_without_publishing(spark, files, output, tmp_path):
     assert versions.find_version(spark, output) is None
 
 
+def test_iso_dates_are_read_only_on_request(spark, files, output, tmp_path):
+    rows = ["client_id,date,amount,mcc", "1,2023-01-01T02:00+05:30,$1.00,5411", "1,soon,$2.00,5411"]
+    (tmp_path / "transactions.csv").write_text("\n".join(rows))
+
+    def times(table) -> tuple[list, int]:
+        found = [row[0] for row in table.selectExpr("string(transaction_time)").collect()]
+        return found, versions.current_version(spark, output).manifest["malformed_dates"]
+
+    assert times(prepare.prepare_transactions(spark, files, output)) == ([None, None], 2)
+    in_utc = ["2022-12-31 20:30:00", None], 1
+    with_iso = replace(files, iso_dates=True)
+    assert times(prepare.prepare_transactions(spark, with_iso, output)) == in_utc
+    assert times(prepare.import_iso_export(spark, files.transactions, output)) == in_utc
+
+
 def test_a_missing_column_is_named(spark, files, tmp_path):
     (tmp_path / "transactions.csv").write_text("client_id,date\n1,\n")
     with pytest.raises(ValueError, match="amount, mcc"):
@@ -130,6 +147,12 @@ def test_a_saved_scaler_keeps_the_feature_order(spark, odd_dir, output):
     assert tuple(entry.feature for entry in saved) == MODEL_FEATURES
 
 
+def test_a_constant_feature_has_scale_one_in_any_layout(spark):
+    constants = (f"{1 if i % 2 else 0.1}D AS {name}" for i, name in enumerate(MODEL_FEATURES))
+    scaler, n_clients = fit_scaler(spark.range(196, numPartitions=4).selectExpr(*constants))
+    assert n_clients == 196 and {entry[2:] for entry in scaler} == {(1, 1), (0.1, 1)}
+
+
 def test_a_model_survives_saving(spark, odd_dir, tmp_path):
     model = models.read_model(spark, table_path(odd_dir, "saved_models"), "candidate")
     models.write_model(spark, model, f"{tmp_path}/model")
@@ -187,6 +210,27 @@ def test_upserts_keep_the_newest_row_of_each_key_across_folds(spark, output):
     assert len(versions.current_version(spark, output).manifest["on_top_of"]) < 3
 
 
+def test_a_log_folds_old_batches_and_never_lists_them(spark, output, monkeypatch):
+    log = BatchLog(spark, output, fan_in=2)
+    for batch_id in (0, 1, 2, 2, *range(3, 11)):
+        if batch_id == 8:
+            monkeypatch.delattr(FileSystem, "last_match")
+            monkeypatch.delattr(FileSystem, "matches")
+        log.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert sorted(row.id for row in log.read().collect()) == list(range(11))
+    assert len({os.path.dirname(path) for path in log.read().inputFiles()}) <= 4
+    with pytest.raises(ValueError, match="already has batches after 3"):
+        log.append(spark.range(1), 3)
+
+
+@pytest.mark.parametrize("pointer", ["", "1", "7", "damaged"])
+def test_a_stale_or_damaged_pointer_still_leads_to_the_newest_version(spark, tmp_path, pointer):
+    for _ in range(3):
+        with versions.new_version(spark, str(tmp_path)):
+            (tmp_path / "_recent_version").write_text(pointer)
+    assert versions.current_version(spark, str(tmp_path)).name == "v00000003"
+
+
 def test_working_files_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING, "") in shared_folder(spark)
     assert output_folder(spark).startswith(shared_folder(spark))

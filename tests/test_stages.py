@@ -15,6 +15,7 @@ from spendrisk.plans import ingestion, monitoring, training
 from spendrisk.sources.feature_files import write_features
 from spendrisk.sources.holdout import read_holdout_ids
 from spendrisk.sources.models import read_centroids, read_model
+from spendrisk.sources.raw_files import RawFiles
 from spendrisk.sources.versions import current_version, read_published
 from tests import brute_force
 from tests.sample_tables import odd_tables, write_tables
@@ -128,7 +129,7 @@ def test_scoring_other_clients_than_the_holdout_is_refused(spark, finished, outp
     monkeypatch.setattr(FeatureSets, "table", lambda sets, _: f"{sets.version.folder}/train")
     sets = FeatureSets(current_version(spark, f"{finished}/features"))
     with pytest.raises(ValueError, match="not the hold-out ids"):
-        score.assess_holdout(spark, sets, f"{finished}/model", output)
+        score.assess_holdout(spark, sets, f"{finished}/model", RawFiles.in_folder(output), output)
 
 
 def test_training_on_one_client_is_refused(spark, finished, tmp_path, output):
@@ -141,9 +142,17 @@ def test_training_on_one_client_is_refused(spark, finished, tmp_path, output):
 def test_a_lookup_keeps_the_cohort_score_and_decides_anew(spark, finished):
     stored = read_published(spark, f"{finished}/assessment", "decisions").first()
     clients = [stored.client_id, 424242]
-    summary, waterfall = look_up_clients(spark, f"{finished}/assessment", clients, threshold=0)
-    assert summary.select("final_score", "decision").collect() == [(stored.final_score, "REJECT")]
-    assert math.isclose(waterfall.where("position = 8").first().running_total, stored.path_length)
+    found, missing = look_up_clients(spark, f"{finished}/assessment", clients * 2, threshold=0)
+    shown = found.select("final_score", "adjusted_score", "total_debt", "decision").collect()
+    assert shown == [(stored.final_score, stored.adjusted_score, stored.total_debt, "REJECT")] * 8
+    assert math.isclose(found.where("position = 8").first().running_total, stored.path_length)
+    assert missing.collect() == [(424242,)]
+
+
+def test_malformed_dates_are_counted_without_strict_mode(spark, odd_dir, finished):
+    rows = expected_rows("validate_transactions", odd_dir)["problems"].to_pylist()
+    counted = current_version(spark, f"{finished}/features").manifest["malformed_dates"]
+    assert counted == sum("bad_date" in problems for problems in rows) > 0
 
 
 def test_the_commands_one_by_one_equal_the_whole_run(spark, odd_dir, finished, output, capsys):
@@ -159,14 +168,19 @@ def test_the_commands_one_by_one_equal_the_whole_run(spark, odd_dir, finished, o
     scoring = f"--features {output}/f/test --output {output}/s --format csv"
     assert run(f"score {scoring} --model {output}/absent") == 1
     assert run(f"score {scoring} --model {output}/m") == 0
+    assert run(f"score {scoring} --model {output}/m --users {export}/users.csv --output {output}/d") == 0
+    assert run(f"assess {raw} --output {finished} --strict") == 1
     assert run(f"assess {raw} --output {finished}") == 0
 
+    staged, whole = (f"{output}/d", f"{finished}/assessment")
+    assert_same_rows(*(read_published(spark, path, "decisions").toArrow() for path in (staged, whole)))
+
     scores = read_published(spark, f"{finished}/assessment", "scores")
     assert_same_rows(read_published(spark, f"{output}/s").toArrow(), scores.toArrow())
     users = read_published(spark, f"{output}/prepared_users")
     assert_same_rows(users.toArrow(), expected_rows("prepare_users", odd_dir))
     show = f"show --assessment {finished}/assessment"
-    assert run(f"{show} --users {export}/users.csv {scores.first().client_id}") == 0
+    assert run(f"{show} {scores.first().client_id}") == 0
     printed = capsys.readouterr().out
     assert "9 other features" in printed and "$" in printed
     assert run(show) == 0

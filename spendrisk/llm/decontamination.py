@@ -33,9 +33,9 @@ class LeakRule:
     """A passage leaks if a document has it with at most `edit_rate` word edits for each word.
 
     Verbatim copies are always found, and those with all allowed edits with the chance `recall`. An
-    item is one passage, or several even ones if it has more than `max_words`. Each of its lines with
-    `min_line_words` is a passage too, since a question may leak without its answer. An item of fewer
-    than `min_words` would be found in any corpus and proves nothing.
+    item is one passage, or several even ones if it has more than `max_words`. Each of its lines
+    with `min_line_words` is a passage too, since a question may leak without its answer. An item of
+    fewer than `min_words` would be found in any corpus and proves nothing.
     """
 
     edit_rate: float = 0.2
@@ -61,8 +61,8 @@ def find_leaks(
     """One row for each document and item of `(item_id, text)` in it, with the least `edit_distance`.
 
     The documents are not shuffled. An index is broadcast, and holds about `index_characters` of the
-    benchmark; a larger benchmark takes several passes. Null texts have no words. Items with the same
-    id, or a null one, are reported together. Further columns are ignored.
+    benchmark; a larger benchmark takes several passes. Null texts have no words. Items with the
+    same id, or a null one, are reported together. Further columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
     items, texts = items.where("text IS NOT NULL").distinct(), keyed(docs)

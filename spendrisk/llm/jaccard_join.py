@@ -5,8 +5,9 @@ meets the sets that have one of them too, while a large set scans the inverted l
 shingles. The boundary between the two minimises the estimated cost.
 
 Candidate pairs are never written out. Equal sets are joined first. Every other set gets a home, the
-set that heads most of its lists, and the sets of one home are cut into blocks. Scanning a list sends
-a set once to each block in which it may have a partner, and one task verifies two blocks at a time.
+set that heads most of its lists, and the sets of one home are cut into blocks. Scanning a list
+sends a set once to each block in which it may have a partner, and one task verifies two blocks at a
+time.
 """
 
 from collections.abc import Callable
@@ -248,7 +249,8 @@ def _rehome(homes: DataFrame, families: DataFrame) -> DataFrame:
 def _scan(entries: DataFrame, homes: DataFrame, block_shingles: int, scratch: Workspace) -> DataFrame:
     """Let each set scan its lists, and place it in a tile with every block that may have a partner.
 
-    A list is scanned cluster by cluster, and a set passes over its own cluster if that is connected.
+    A list is scanned cluster by cluster, and a set passes over its own cluster if that is
+    connected.
     """
     members = scratch.store(_in_blocks(homes, block_shingles, scratch))
     listed = entries.join(maybe_broadcast(members, members.count()), "doc_id")

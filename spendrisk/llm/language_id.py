@@ -32,10 +32,10 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add or replace `lang_pred`, `score`, `cross_entropy` and `rejected`, from `text` alone.
 
-        `lang_pred` is the best language even where it is `rejected` for fitting too badly; of equally
-        good ones it is the first by name. `score` lies between 0 and 1 and grows with its lead. A
-        text that is null or has no letter is `und` with score 0 and is rejected, as is every text
-        if no language was learned.
+        `lang_pred` is the best language even where it is `rejected` for fitting too badly; of
+        equally good ones it is the first by name. `score` lies between 0 and 1 and grows with its
+        lead. A text that is null or has no letter is `und` with score 0 and is rejected, as is
+        every text if no language was learned.
         """
         names = [column.split()[0] for column in _SCHEMA.split(", ")]
         judged = docs.withColumn("lang_pred", self.verdict(docs.sparkSession))

@@ -73,11 +73,11 @@ def score_documents(
 ) -> DataFrame:
     """Score every row's whole `text`, learning from the rows for which `held_out` is not true.
 
-    A row gives `doc_id`, `held_out`, its `n_tokens` (words and end), the `n_known` of them that occur
-    among the `train_tokens`, and two log10 probabilities: `base_score` from word counts with one half
-    added, and the model's `score` over `n_subwords`. A null text is empty and has only its end. Rows
-    with a null or repeated id count like any other. Without training rows the model is uniform.
-    Further columns are ignored.
+    A row gives `doc_id`, `held_out`, its `n_tokens` (words and end), the `n_known` of them that
+    occur among the `train_tokens`, and two log10 probabilities: `base_score` from word counts with
+    one half added, and the model's `score` over `n_subwords`. A null text is empty and has only its
+    end. Rows with a null or repeated id count like any other. Without training rows the model is
+    uniform. Further columns are ignored.
     """
     spark, ranks = docs.sparkSession, _read_ranks(ranks_path)
     id_type = np.min_scalar_type(len(ranks))

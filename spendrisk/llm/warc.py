@@ -33,10 +33,11 @@ def write_archives(
 ) -> None:
     """Write each row of `(page_id, url, html)` as one gzip member, to `.warc.gz` files in a new folder.
 
-    Of the pages that have the same payload of at least `min_revisit_bytes`, the one with the largest
-    id is a response and the others are revisits that refer to it. All other pages are responses, and
-    so are those with a null id. A null `html` is an empty payload, and a page without `url` has its
-    record id as address. Repeated rows are written again, and further columns are ignored.
+    Of the pages that have the same payload of at least `min_revisit_bytes`, the one with the
+    largest id is a response and the others are revisits that refer to it. All other pages are
+    responses, and so are those with a null id. A null `html` is an empty payload, and a page
+    without `url` has its record id as address. Repeated rows are written again, and further columns
+    are ignored.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -76,9 +77,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every intact record and every damaged byte range of the archives at `path`.
 
     Archives may be plain or have one gzip member for each record. Each is read whole by one task,
-    so it must fit in that task's memory. A row has the `archive`, `offset` and `length` of its bytes.
-    A record also has its header `fields`, with names in lower case, and its `payload` without the
-    HTTP head. A gap instead has `damage`: the first check that failed. An empty file gives no rows.
+    so it must fit in that task's memory. A row has the `archive`, `offset` and `length` of its
+    bytes. A record also has its header `fields`, with names in lower case, and its `payload`
+    without the HTTP head. A gap instead has `damage`: the first check that failed. An empty file
+    gives no rows.
     """
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:

@@ -45,6 +45,7 @@ def remove_boilerplate(
         removals = keep(doomed.groupBy(*ROW_KEY).agg(F.collect_set("number").alias("removed")))
 
     others = [name for name in docs.columns if name.lower() not in ("doc_id", "text")]
+    # In a struct the other columns cannot clash with any name here; its first field is a filler.
     carried = F.struct(F.lit(0).alias("text"), *(docs[_quoted(name)] for name in others))
     rows = with_findings(keyed(docs, carried.alias("others")), removals)
     rows = rows.withColumn("lines", F.split("text", "\n"))
@@ -69,7 +70,8 @@ def _quoted(name: str) -> str:
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     """The hash, place and site of every line that is not blank."""
     rows = keyed(docs, F.col(site).cast("string").alias("site"))
-    lines = rows.select(*ROW_KEY, "site", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
+    lines = rows.select(*ROW_KEY, "site", numbered)
     content = F.btrim("line", F.lit(_PADDING))
     return lines.where(content != "").select(
         *ROW_KEY,
@@ -79,7 +81,9 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
     )
 
 
-def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Workspace) -> DataFrame:
+def _widespread(
+    lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Workspace
+) -> DataFrame:
     """The hashes of the lines with at least `min_sites` sites.
 
     Each task sends one HyperLogLog sketch for a line, however often it saw it. Only lines whose

@@ -83,7 +83,8 @@ def build_index(
         tables = _calibrate(sizes, edits, recall, generator(seed, int(level)))
         keys = tables.row_keys(names).ravel()
         order = np.argsort(keys)
-        classes.append(SizeClass(numbers, names, sizes, edits, tables, keys[order], order % len(names)))
+        key_rows = order % len(names)
+        classes.append(SizeClass(numbers, names, sizes, edits, tables, keys[order], key_rows))
 
     known_grams = np.zeros(1 << _GRAM_SLOT_BITS, bool)
     for width in _GRAM_LENGTHS if passages else ():
@@ -101,7 +102,8 @@ def search(index: PassageIndex, words: Words) -> Iterator[tuple[np.ndarray, ...]
         for first in range(0, len(windows), at_once):
             found = _collisions(size_class, names, windows[first : first + at_once])
             for some in range(0, found.shape[1], _ALIGNMENTS_AT_ONCE):
-                yield _verify(size_class, words, names, *found[:, some : some + _ALIGNMENTS_AT_ONCE])
+                starts, rows = found[:, some : some + _ALIGNMENTS_AT_ONCE]
+                yield _verify(size_class, words, names, starts, rows)
 
 
 def substring_distances(passages: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -119,7 +121,7 @@ def substring_distances(passages: np.ndarray, lengths: np.ndarray, texts: np.nda
 def _calibrate(
     lengths: np.ndarray, max_edits: np.ndarray, recall: float, random: np.random.Generator
 ) -> Tables:
-    """As many tables as find the share `recall` of simulated passages that have all allowed edits."""
+    """As many tables as find the share `recall` of simulated passages with all allowed edits."""
     # A walk takes two steps for each word on average. The first table samples only steps that no
     # walk can take beyond its passage, so a verbatim copy is certain to collide.
     n_steps = 2 * lengths.min()
@@ -153,8 +155,10 @@ def _edited_passage(length: int, n_edits: int, random: np.random.Generator) -> t
     return original, copy
 
 
-def _possible_starts(size_class: SizeClass, known: dict[int, np.ndarray], n_words: int) -> np.ndarray:
-    """The windows that are worth embedding. No match is lost, as an edit spoils at most n n-grams."""
+def _possible_starts(
+    size_class: SizeClass, known: dict[int, np.ndarray], n_words: int
+) -> np.ndarray:
+    """The windows worth embedding. No match is lost, since an edit spoils at most n n-grams."""
     span = (size_class.lengths + size_class.max_edits).max()
     possible = np.ones(n_words, bool)
     for n, running in known.items():

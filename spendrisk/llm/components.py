@@ -16,7 +16,7 @@ _LINKS_IN_MEMORY = 1_000_000
 
 
 def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
-    """`(node, component_id)` for every node that can reach a smaller one, the smallest being the id.
+    """`(node, component_id)` for every node that reaches a smaller one; the id is the smallest.
 
     `links` has two columns of ids that are never null. Each round contracts the links within every
     task, hooks the parents of a node to the smallest, and skips to the grandparent. These are the
@@ -26,9 +26,8 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     links = links.toDF("node", "parent")
     while True:
         contracted = map_tasks(links, _contract, LINK_SCHEMA).groupBy("node")
-        nodes = workspace.store(
-            contracted.agg(F.min("parent").alias("parent"), F.collect_set("parent").alias("parents"))
-        )
+        parents = F.min("parent").alias("parent"), F.collect_set("parent").alias("parents")
+        nodes = workspace.store(contracted.agg(*parents))
         above = nodes.selectExpr("node AS parent", "parent AS grandparent")
         lines = join_lookup(nodes, above, ["parent"], lookup_rows=nodes.count())
         if lines.where("size(parents) > 1 OR grandparent IS NOT NULL").isEmpty():

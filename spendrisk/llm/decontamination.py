@@ -58,7 +58,7 @@ def find_leaks(
     rule: LeakRule = LeakRule(),
     index_characters: int = INDEX_CHARACTERS,
 ) -> DataFrame:
-    """One row for each document and item of `(item_id, text)` in it, with the least `edit_distance`.
+    """Each document with each of the items `(item_id, text)` in it, and their `edit_distance`.
 
     The documents are not shuffled. An index is broadcast, and holds about `index_characters` of the
     benchmark; a larger benchmark takes several passes. Null texts have no words. Items with the
@@ -75,7 +75,9 @@ def find_leaks(
         return keep(by_item.agg(F.min("edit_distance").alias("edit_distance")))
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """`doc_id`, `contaminated`, the leaked `item_ids` and the least `edit_distance` for every row.
 
     Rows with a null or repeated `doc_id` are judged by their own text.
@@ -93,7 +95,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """The rows that hold no item, with their columns as they are."""
     return without(docs, find_leaks(docs, benchmark, rule))
 

@@ -121,7 +121,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def cheapest_boundary(profiles: DataFrame, similarity: Similarity) -> int:
-    """The size up to which enumerating subsets saves the most over scanning lists; 0 if none does."""
+    """The size up to which enumerating subsets saves the most over scanning lists, or 0."""
     by_length = (
         profiles.withColumn("length", F.expr(_enumerated_length(similarity)))
         .where(F.col("length") <= _LONGEST_ENUMERATED_PREFIX)
@@ -193,7 +193,9 @@ def _shared_entries(postings: DataFrame, similarity: Similarity, scratch: Worksp
     given that the skipped shingles are not in it.
     """
     numerator, denominator = similarity.ratio
-    lists = postings.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail"))
+    lists = postings.groupBy("key").agg(
+        F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")
+    )
     shared = scratch.store(lists.where("head < tail").drop("tail"))
     by_set = (
         join_lookup(postings, shared, ["key"], "inner")
@@ -246,7 +248,9 @@ def _rehome(homes: DataFrame, families: DataFrame) -> DataFrame:
     )
 
 
-def _scan(entries: DataFrame, homes: DataFrame, block_shingles: int, scratch: Workspace) -> DataFrame:
+def _scan(
+    entries: DataFrame, homes: DataFrame, block_shingles: int, scratch: Workspace
+) -> DataFrame:
     """Let each set scan its lists, and place it in a tile with every block that may have a partner.
 
     A list is scanned cluster by cluster, and a set passes over its own cluster if that is

@@ -35,7 +35,7 @@ Model = list[tuple[HashArray, HashArray]]
 
 
 class _Grams(NamedTuple):
-    """The n-grams of word i are the rows of code points `distinct[codes[bounds[i]:bounds[i+1]]]`."""
+    """Rows of code points. The n-grams of word i are `distinct[codes[bounds[i]:bounds[i+1]]]`."""
 
     distinct: np.ndarray
     codes: np.ndarray

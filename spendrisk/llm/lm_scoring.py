@@ -51,7 +51,7 @@ _FIGURES = """row_hash bigint, doc_id bigint, trains boolean, n_tokens bigint, n
 
 @dataclass(frozen=True)
 class Training:
-    """A shard has about `shard_tokens` subwords, and each round multiplies the shards seen so far."""
+    """A shard has about `shard_tokens` subwords, and a round multiplies the shards seen."""
 
     shard_tokens: int = 2_000_000
     growth: int = 8

@@ -170,7 +170,8 @@ def _tiles(described: DataFrame, index: PivotIndex, scratch: Workspace) -> DataF
     return (
         join_lookup(listed, long, ["length", "pivot"], "left", long.count())
         .fillna({"n_chunks": 1})
-        .selectExpr("*", "pmod(digest_low, n_chunks) chunk", "explode(sequence(0, n_chunks - 1)) met")
+        .selectExpr("*", "pmod(digest_low, n_chunks) AS chunk")
+        .selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS met")
         .selectExpr("*", "least(chunk, met) AS low_chunk", "greatest(chunk, met) AS high_chunk")
     )
 

@@ -33,12 +33,13 @@ class ChatTemplate:
         return F.array_join(written, "")
 
     def loss_spans(self, turns: Column) -> Column:
-        """The characters of `render(turns)` that the trained role wrote, as `[start, end)` from 0."""
+        """The characters of `render(turns)` by the trained role, as `[start, end)` from 0."""
 
         def advance(state: Column, turn: Column) -> Column:
             start = state["end"] + F.length(self.header(turn))
             end = start + F.length(self.body(turn))
-            longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
+            span = F.struct(start.alias("start"), end.alias("end"))
+            longer = F.array_append(state["spans"], span)
             spans = F.when(turn["role"] == self.trained_role, longer).otherwise(state["spans"])
             return F.struct(end.alias("end"), spans.alias("spans"))
 

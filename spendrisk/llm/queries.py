@@ -37,9 +37,9 @@ def in_fold(n_folds: int, fold: int) -> Column:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to earlier passages of 50 words, and a digest of the rest."""
+    """The words that each document loses to earlier 50-word passages, and a digest of the rest."""
     cleaned = substrings.remove_repeats(read_corpus(spark, data_dir))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive all pages, storing large equal payloads once, and list what the archives give back."""
+    """Archive all pages, storing large equal payloads once, and list what is read back."""
     folder = output_folder(spark, output)
     warc.write_archives(read_corpus(spark, data_dir, "pages"), f"{folder}/archives")
     entries = warc.read_archives(spark, f"{folder}/archives")

@@ -92,7 +92,8 @@ def set_profiles(texts: DataFrame, similarity: Similarity, scratch: Workspace) -
     similar sets share as many prefix shingles as the shorter extension has (Wang et al., 2012). All
     sets end in a common padding shingle, so that even the smallest can be extended.
     """
-    levels = texts.sparkSession.sparkContext.broadcast(_frequency_levels(texts, similarity, scratch))
+    context = texts.sparkSession.sparkContext
+    levels = context.broadcast(_frequency_levels(texts, similarity, scratch))
     numerator, denominator = similarity.ratio
 
     def kernel(block: pa.RecordBatch) -> Columns:

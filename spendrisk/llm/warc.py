@@ -18,7 +18,9 @@ RECORDS_PER_ARCHIVE = 2000
 
 _PAGE_URN = "urn:page:"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _GZIP_LEVEL = 3
 _ENTRY_SCHEMA = """archive string, offset bigint, length bigint, fields map<string, string>,
     payload binary, damage string"""
@@ -31,7 +33,7 @@ def write_archives(
     captured_at: datetime | None = None,
     records_per_archive: int = RECORDS_PER_ARCHIVE,
 ) -> None:
-    """Write each row of `(page_id, url, html)` as one gzip member, to `.warc.gz` files in a new folder.
+    """Write each `(page_id, url, html)` as one gzip member to `.warc.gz` files in a new folder.
 
     Of the pages that have the same payload of at least `min_revisit_bytes`, the one with the
     largest id is a response and the others are revisits that refer to it. All other pages are
@@ -106,7 +108,7 @@ def quarantined(entries: DataFrame) -> DataFrame:
 
 
 def page_index(entries: DataFrame, quarantine_folder: str | None = None) -> DataFrame:
-    """List the responses and revisits among `entries` with the size and SHA-1 of their full payload.
+    """The responses and revisits among `entries`, with the size and SHA-1 of their full payload.
 
     A revisit takes both from the response that it refers to, and has nulls if that one was lost.
     `page_id` and `refers_to` are null in archives from other writers. The log of damaged ranges is
@@ -131,9 +133,9 @@ def page_index(entries: DataFrame, quarantine_folder: str | None = None) -> Data
 
     payload = ["payload_bytes", "payload_digest"]
     responses = listed.where("record_type = 'response'")
-    originals = responses.select(F.col("record_id").alias("original"), *payload).dropDuplicates(["original"])
-    revisits = join_lookup(listed.where("record_type = 'revisit'").drop(*payload), originals, ["original"])
-    return responses.unionByName(revisits).select(
+    revisits = listed.where("record_type = 'revisit'").drop(*payload)
+    originals = responses.selectExpr("record_id AS original", *payload).dropDuplicates(["original"])
+    return responses.unionByName(join_lookup(revisits, originals, ["original"])).select(
         _page_id("record_id").alias("page_id"),
         *payload,
         "record_type",

@@ -95,7 +95,7 @@ def _fetch_head(table: DataFrame, head_words: int) -> tuple[tuple, pa.StructArra
 def _ranks(
     words: pa.StringArray, head_hashes: np.ndarray, head: pa.StringArray, head_ranks: np.ndarray
 ) -> np.ndarray:
-    """The rank of each word, or 0 outside the head. A hash finds it and the spelling confirms it."""
+    """Each word's rank, or 0 outside the head. A hash finds it and the spelling confirms it."""
     hashes = hash_strings(words)
     order = np.argsort(hashes)
     places = find_sorted(head_hashes, hashes[order])

@@ -20,7 +20,7 @@ _FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """The words of a block of texts. Those of text i are `distinct[codes[bounds[i]:bounds[i+1]]]`."""
+    """The words of some texts. Those of text i are `distinct[codes[bounds[i]:bounds[i+1]]]`."""
 
     distinct: pa.StringArray
     codes: np.ndarray

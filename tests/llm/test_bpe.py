@@ -51,5 +51,6 @@ def test_the_report_has_the_digests_of_the_tokenizer(spark, small_dir, tokenizer
     for row in queries.read_corpus(spark, small_dir).collect():
         ids, decoded = round_trip(tokenizer, row.text)
         texts = " ".join(map(str, ids)), decoded
-        wanted.append((row.doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)))
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
+        wanted.append((row.doc_id, len(ids), *digests))
     assert in_any_order(queries.bpe_round_trip(spark, small_dir).collect()) == in_any_order(wanted)

@@ -29,7 +29,7 @@ def test_each_stage_removes_its_own_faults_and_keeps_clean_documents(
     words = " ".join(row["text"] for row in rows if row["lang"] == "en").split()[::-7]
     own = [" ".join(words[200 * i : 200 * (i + 1)]) for i in range(16)]
     planted = {1000 + i: f"{own[i]}\nAll rights reserved" for i in range(12)}
-    planted |= {2000: None, 2001: "1 2 3", 2002: "Собака бежит по полю", 2003: "All rights reserved"}
+    planted |= {2000: None, 2001: "1 2 3", 2002: "Собака бежит", 2003: "All rights reserved"}
     planted |= {3000: own[12], 3001: own[12], 3002: f"{own[12]} and the", None: own[13]}
     planted |= {4000: f"{own[14]} {item}", 5000: f"{own[15]} " * 500}
     rows += [{"doc_id": i, "text": text, "source": f"site {i}"} for i, text in planted.items()]

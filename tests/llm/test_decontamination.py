@@ -33,12 +33,14 @@ def test_edited_items_are_found_at_the_target_recall_with_exact_distances(spark)
         item_id = doc_id % len(items)
         allowed = len(items[item_id]) // 5
         copy = edited(rng, items[item_id], rng.choice([0, allowed, allowed, allowed + 2]))
-        texts.append(random_words(rng, rng.randrange(9), 500) + copy + random_words(rng, doc_id % 3))
+        before, after = random_words(rng, rng.randrange(9), 500), random_words(rng, doc_id % 3)
+        texts.append(before + copy + after)
         if (distance := substring_distance(items[item_id], texts[-1])) <= allowed:
             wanted.add((doc_id, item_id, distance))
 
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    leaks = find_leaks(docs, benchmark(spark, enumerate(map(" ".join, items))), index_characters=2000)
+    exam = benchmark(spark, enumerate(map(" ".join, items)))
+    leaks = find_leaks(docs, exam, index_characters=2000)
     found = set(map(tuple, leaks.drop("row_hash").collect()))
     assert found <= wanted and len(found) >= 0.99 * len(wanted)
     assert all(distance > 0 for _, _, distance in wanted - found)

@@ -94,7 +94,8 @@ def test_a_scattered_chain_and_a_hub_are_one_component_each(spark):
     frame = spark.createDataFrame(links, "a bigint, b bigint").repartition(5)
     with Workspace(spark) as scratch:
         found = dict(connected_components(frame, scratch).collect())
-    assert found == dict.fromkeys(range(1, 500), 0) | dict.fromkeys([*range(1001, 2000), 5000], 1000)
+    around_hub = dict.fromkeys([*range(1001, 2000), 5000], 1000)
+    assert found == dict.fromkeys(range(1, 500), 0) | around_hub
 
 
 def test_the_report_equals_its_statement(spark, medium_dir):

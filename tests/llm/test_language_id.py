@@ -73,7 +73,8 @@ def test_unknown_languages_are_rejected_and_letterless_texts_undetermined(spark,
     assert {(row.lang_pred, row.score, row.rejected) for row in found[3:-1]} == {("und", 0, True)}
     assert (found[-1].lang_pred, found[-1].rejected) == ("en", False)
     kept = identifier.drop_rejected(docs)
-    assert kept.columns == docs.columns and kept.select("doc_id", "score").collect() == [(8, "extra")]
+    assert kept.columns == docs.columns
+    assert kept.select("doc_id", "score").collect() == [(8, "extra")]
 
 
 def test_without_labels_every_text_is_undetermined(spark):

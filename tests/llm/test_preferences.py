@@ -2,7 +2,7 @@
 
 import pytest
 
-from spendrisk.llm.preferences import ChatTemplate, format_preferences
+from spendrisk.llm.preferences import SIDES, ChatTemplate, format_preferences
 from tests.llm.corpus import table
 
 SCHEMA = "pair_id bigint, side string, turn bigint, role string, text string"
@@ -15,9 +15,7 @@ def turns(pair_id: int | None, side: str, conversation: str) -> list[tuple]:
 
 
 def example(row) -> tuple:
-    trained = (
-        [row[side][start:end] for start, end in row[f"{side}_mask"]] for side in ("chosen", "rejected")
-    )
+    trained = ([row[side][start:end] for start, end in row[f"{side}_mask"]] for side in SIDES)
     return row.prompt, row.chosen, row.rejected, *trained, row.trainable
 
 
@@ -27,12 +25,13 @@ def test_the_common_turns_are_the_prompt_and_only_answers_are_trained(spark):
     rows += turns(2, "chosen", "u:same a:same") + turns(2, "rejected", "u:same a:same")
     rows += turns(3, "chosen", "u:x a:y") + turns(3, "rejected", "s:x a:y")
     rows += turns(None, "chosen", "u:x a:more") + turns(None, "rejected", "u:x")
-    rows += [(4, "chosen", 0, "a", "z"), (4, "chosen", 0, "a", None), (4, "chosen", None, None, "n")]
+    rows += [(4, "chosen", 0, "a", "z"), (4, "chosen", 0, "a", None)]
+    rows += [(4, "chosen", None, None, "n")]
     rows += [(4, None, 0, "a", "neither"), (5, "rejected", 0, "a", "x" * 2_000_000)]
     found = format_preferences(table(spark, rows[::-1], SCHEMA), BRIEF).collect()
-    long = "x" * 2_000_000 + "]"
+    shared, long = "[u:hi][a:yo][u:2+2]", "x" * 2_000_000 + "]"
     assert {row.pair_id: example(row) for row in found} == {
-        1: ("[u:hi][a:yo][u:2+2]", "[a:4😀][u:ok][a:bye]", "[a:5][u:ok]", ["4😀]", "bye]"], ["5]"], True),
+        1: (shared, "[a:4😀][u:ok][a:bye]", "[a:5][u:ok]", ["4😀]", "bye]"], ["5]"], True),
         2: ("[u:same][a:same]", "", "", [], [], False),
         3: ("", "[u:x][a:y]", "[s:x][a:y]", ["y]"], ["y]"], True),
         None: ("[u:x]", "[a:more]", "", ["more]"], [], False),

@@ -34,7 +34,7 @@ def test_damage_costs_only_the_records_that_it_touches(compressed, place, n_lost
     entries = list(salvage(damaged))
 
     spans = zip(PAYLOADS, [0, *ends], ends)
-    untouched = {payload for payload, start, end in spans if end <= first or start >= first + n_lost}
+    untouched = {own for own, start, end in spans if end <= first or start >= first + n_lost}
     assert untouched <= {entry.payload for entry in entries if not entry.damage} <= set(PAYLOADS)
     covered = list(accumulate((entry.length for entry in entries), initial=0))
     assert covered == [*(entry.offset for entry in entries), len(damaged)]
@@ -53,7 +53,8 @@ def test_damage_costs_only_the_records_that_it_touches(compressed, place, n_lost
 )
 def test_a_gap_names_the_first_check_that_failed(damaged, reason):
     gap, later = salvage(damaged + record(b"later"))
-    assert (gap.offset, gap.length, gap.damage, later.payload) == (0, len(damaged), reason, b"later")
+    assert (gap.offset, gap.length, gap.damage) == (0, len(damaged), reason)
+    assert later.payload == b"later"
 
 
 def test_a_record_inside_an_intact_payload_stays_there():

@@ -29,7 +29,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that a similarity of 0.8 on five-word shingles connects."""
+    """Keep the smallest id of each group, at a similarity of 0.8 on five-word shingles."""
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. Each is published as Parquet under `output` and read back."""
+    """Apply the stages to `documents`. Each is published as Parquet in `output` and read back."""
     folder, docs = output_folder(spark, output), read_corpus(spark, sf_dir)
     for name, stage in STAGES:
         docs = publish(stage(spark, docs, sf_dir), f"{folder}/{name}")

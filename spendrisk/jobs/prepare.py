@@ -61,8 +61,10 @@ def prepare_transactions(
     return _publish_transactions(cleaned, columns, output, strict, bad_lookup_keys=bad_keys)
 
 
-def import_iso_export(spark: SparkSession, path: str, output: str, strict: bool = False) -> DataFrame:
-    """Publish a transaction export with ISO 8601 dates, each beside the UTC moment that it names."""
+def import_iso_export(
+    spark: SparkSession, path: str, output: str, strict: bool = False
+) -> DataFrame:
+    """Publish a transaction export with ISO 8601 dates, each beside its moment in UTC."""
     raw = raw_files.read_transactions(spark, path)
     columns = list(raw.columns)
     columns.insert(columns.index("date") + 1, "transaction_time")

@@ -59,7 +59,8 @@ class FeatureStore:
             raise ValueError(f"{found.n_shrunk} loads have lost rows that {self.path} has merged")
         if found.n or previous.manifest["profiles"] != _checksum(profiles):
             names = maybe_broadcast(changed.select("loaded_at"), found.n)
-            recent = transactions.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(found.since)))
+            since = F.timestamp_micros(F.lit(found.since))
+            recent = transactions.where(F.col("loaded_at") >= since)
             loads = stored.join(names, "loaded_at", "left_anti").union(changed.drop("n_merged"))
             self._commit(previous, recent.join(names, "loaded_at"), profiles, loads, replaced=names)
 
@@ -137,7 +138,8 @@ def _gap_to_previous(partition: str) -> str:
 
 def _months(days: DataFrame) -> DataFrame:
     """A client has at most one row per day and load, so one shuffle by client is balanced."""
-    days = activity.roll_up(days.repartition("client_id"), "day").withColumn("month", month_of("day"))
+    days = activity.roll_up(days.repartition("client_id"), "day")
+    days = days.withColumn("month", month_of("day"))
     gaps = F.expr(_gap_to_previous("client_id, month"))
     return activity.roll_up(days.withColumn("gap_days", gaps), "month")
 

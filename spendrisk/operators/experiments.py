@@ -9,7 +9,7 @@ from spendrisk.functions.sql_text import IS_DISTRESS, stack, string
 
 ARMS = ("current", "candidate")
 
-# Each metric of an A/B test is the mean of an outcome that is 1, 0, or null where it does not apply.
+# A metric of an A/B test is the mean of an outcome: 1, 0, or null where it does not apply.
 _OUTCOMES = {
     "approval": "int(decision = 'ACCEPT')",
     "high_risk": "if(decision = 'ACCEPT', label, NULL)",
@@ -84,9 +84,11 @@ def compare_arms(participants: DataFrame) -> DataFrame:
         return f"struct({', '.join(cells)}, avg({outcome}) AS pooled)"
 
     error = "sqrt(pooled * (1 - pooled) * (try_divide(1, n_current) + try_divide(1, n_candidate)))"
+    metrics = (f"{totals(outcome)} AS {name}" for name, outcome in _OUTCOMES.items())
     return (
-        participants.selectExpr(*(f"{totals(value)} AS {name}" for name, value in _OUTCOMES.items()))
+        participants.selectExpr(*metrics)
         .selectExpr(stack(((string(name), name) for name in _OUTCOMES), "metric", "totals"))
-        .selectExpr("metric", "totals.*", "totals.rate_candidate - totals.rate_current AS difference")
+        .selectExpr("metric", "totals.*")
+        .selectExpr("*", "rate_candidate - rate_current AS difference")
         .selectExpr("* EXCEPT (pooled)", f"try_divide(difference, {error}) AS z_score")
     )

@@ -12,8 +12,10 @@ WITH outcomes AS (
 )
 SELECT as_of, risk_band, count(*) AS n_clients, count(*) FILTER (distressed) AS n_distressed,
     n_distressed / n_clients AS distress_rate,
-    distress_rate / nullif(sum(n_distressed) OVER snapshot / sum(n_clients) OVER snapshot, 0) AS lift,
-    count(*) FILTER (clean) AS n_clean, count(*) FILTER (clean AND distressed) AS n_newly_distressed,
+    distress_rate / nullif(sum(n_distressed) OVER snapshot / sum(n_clients) OVER snapshot, 0)
+        AS lift,
+    count(*) FILTER (clean) AS n_clean,
+    count(*) FILTER (clean AND distressed) AS n_newly_distressed,
     n_newly_distressed / nullif(n_clean, 0) AS onset_rate
 FROM outcomes
 GROUP BY as_of, risk_band

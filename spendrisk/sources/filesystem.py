@@ -102,7 +102,7 @@ def require(spark: SparkSession, path: str) -> str:
 
 
 def list_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """The `path`, `length` and time `modified` of every file under the paths. No content is read."""
+    """The `path`, `length` and time `modified` of every file under the paths; none is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load([require(spark, path) for path in paths])
     return files.selectExpr("path", "length", "unix_micros(modificationTime) AS modified")

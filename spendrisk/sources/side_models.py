@@ -1,4 +1,4 @@
-"""Save and load the models that stand beside the anomaly model, each with the names of its inputs."""
+"""Save and load the models beside the anomaly model, each with the names of its inputs."""
 
 from collections.abc import Sequence
 from typing import NamedTuple

@@ -58,6 +58,6 @@ def _waiting(files: FileSystem, delivery: Version) -> list[str]:
 
 
 def _hand_over(files: FileSystem, delivery: Version, arrived: str) -> None:
-    """Move committed files to where the stream looks. After a stop, the next call moves the rest."""
+    """Move committed files to where the stream looks. After a stop, the next call does so."""
     for path in _waiting(files, delivery):
         files.rename(path, f"{arrived}/{path.rpartition('/')[2]}")

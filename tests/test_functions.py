@@ -44,7 +44,8 @@ def test_money_is_read_by_the_plain_rule(spark, texts):
     numbers = [plain_number(text) for text in texts]
     assert apply(spark, parsing.parse_money, texts) == [n and float(n) for n in numbers]
     cents = {text: plain_cents(text) for text in texts}
-    assert apply(spark, parsing.parse_amount, list(cents)) == [c and c / 100 for c in cents.values()]
+    dollars = [c and c / 100 for c in cents.values()]
+    assert apply(spark, parsing.parse_amount, list(cents)) == dollars
     summable = {text: c for text, c in cents.items() if abs(c or 0) < 10**36}
     assert apply(spark, parsing.parse_cents, list(summable)) == list(summable.values())
 

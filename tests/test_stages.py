@@ -168,12 +168,14 @@ def test_the_commands_one_by_one_equal_the_whole_run(spark, odd_dir, finished, o
     scoring = f"--features {output}/f/test --output {output}/s --format csv"
     assert run(f"score {scoring} --model {output}/absent") == 1
     assert run(f"score {scoring} --model {output}/m") == 0
-    assert run(f"score {scoring} --model {output}/m --users {export}/users.csv --output {output}/d") == 0
+    deciding = f"--users {export}/users.csv --output {output}/d"
+    assert run(f"score {scoring} --model {output}/m {deciding}") == 0
     assert run(f"assess {raw} --output {finished} --strict") == 1
     assert run(f"assess {raw} --output {finished}") == 0
 
-    staged, whole = (f"{output}/d", f"{finished}/assessment")
-    assert_same_rows(*(read_published(spark, path, "decisions").toArrow() for path in (staged, whole)))
+    staged = read_published(spark, f"{output}/d", "decisions")
+    whole = read_published(spark, f"{finished}/assessment", "decisions")
+    assert_same_rows(staged.toArrow(), whole.toArrow())
 
     scores = read_published(spark, f"{finished}/assessment", "scores")
     assert_same_rows(read_published(spark, f"{output}/s").toArrow(), scores.toArrow())

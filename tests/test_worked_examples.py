@@ -25,7 +25,7 @@ def history(tmp_path_factory) -> str:
     ]
     tables = {
         "card_transactions": [(i, *row[:4], None, None, row[4]) for i, row in enumerate(rows)],
-        "score_requests": [(1, 1, datetime(2023, 3, 1), None), (2, 1, datetime(2024, 12, 12), None)],
+        "score_requests": [(1, 1, datetime(2023, 3, 1)), (2, 1, datetime(2024, 12, 12))],
     }
     return write_tables(tmp_path_factory.mktemp("history"), tables)
 
@@ -75,7 +75,8 @@ def test_the_impact_of_a_discount_respects_the_cap(spark):
 def test_approvals_by_age_and_calibration(spark):
     rows = [(29, 10, "ACCEPT", 0), (18, 70, "REJECT", 1), (60, 19, "ACCEPT", 1)]
     rows += [(None, 79, "REJECT", None)]
-    decided = small_table(spark, rows, "current_age int, final_score int, decision string, label int")
+    schema = "current_age int, final_score int, decision string, label int"
+    decided = small_table(spark, rows, schema)
     assert set(portfolio.approvals_by_age(decided).collect()) == {
         ("under 30", 2, 40, 0.5, 0.5),
         ("30 to 60", 1, 19, 1, 1),
@@ -91,7 +92,8 @@ def test_a_backtest_counts_distress_in_the_following_quarter_only(spark):
         SELECT client_id, mcc, timestamp(day) AS transaction_time
         FROM VALUES (1, 6010, '2024-01-01'), (1, 6010, '2024-03-31'), (2, 5411, '2024-02-01'),
             (3, 6010, '2024-04-01'), (4, 6010, NULL) AS rows (client_id, mcc, day)""")
-    assert sorted(experiments.distress_by_band(small_table(spark, scores, schema), later).collect()) == [
+    bands = experiments.distress_by_band(small_table(spark, scores, schema), later)
+    assert sorted(bands.collect()) == [
         (date(2024, 1, 1), "HIGH", 2, 1, 0.5, 2, 1, 1, 1),
         (date(2024, 1, 1), "LOW", 2, 0, 0, 0, 2, 0, 0),
     ]

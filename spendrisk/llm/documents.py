@@ -16,10 +16,14 @@ def keyed(docs: DataFrame, *carried: Column | str) -> DataFrame:
 
 
 def with_findings(keyed_docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Left-join a table that has at most one row for each `ROW_KEY`. Null ids match each other."""
+    """Left-join a table that has at most one row for each `ROW_KEY`. Null ids match each other.
+
+    Findings grow with the corpus, so the join is a merge join at every size, unless the caller has
+    counted them and marked them for broadcasting.
+    """
     found = findings.withColumnsRenamed({"row_hash": "found_hash", "doc_id": "found_id"})
     same_row = F.expr("row_hash = found_hash AND doc_id <=> found_id")
-    return keyed_docs.join(found, same_row, "left").drop("found_hash", "found_id")
+    return keyed_docs.hint("merge").join(found, same_row, "left").drop("found_hash", "found_id")
 
 
 def without(docs: DataFrame, findings: DataFrame) -> DataFrame:

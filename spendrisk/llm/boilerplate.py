@@ -42,19 +42,19 @@ def remove_boilerplate(
         lines = scratch.store(_lines(docs, site))
         shared = scratch.store(_widespread(lines, min_sites, sketch_bits, scratch))
         doomed = join_lookup(lines, shared, ["line_hash"], "inner", shared.count())
-        removals = keep(doomed.groupBy(*ROW_KEY).agg(F.collect_set("number").alias("removed")))
+        removals = keep(_masks(doomed))
 
     others = [name for name in docs.columns if name.lower() not in ("doc_id", "text")]
     # In a struct the other columns cannot clash with any name here; its first field is a filler.
     carried = F.struct(F.lit(0).alias("text"), *(docs[_quoted(name)] for name in others))
     rows = with_findings(keyed(docs, carried.alias("others")), removals)
-    rows = rows.withColumn("lines", F.split("text", "\n"))
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])")
+    pieces = F.split("text", "\n")
+    kept = F.filter(pieces, lambda _, number: ~F.get("goes", number).eqNullSafe(True))
     own = {
         "doc_id": F.col("doc_id"),
-        "text": F.when(F.isnull("removed"), F.col("text")).otherwise(F.array_join(kept, "\n")),
+        "text": F.when(F.isnull("goes"), F.col("text")).otherwise(F.array_join(kept, "\n")),
     }
-    figures = {"n_lines": F.array_size("lines"), "n_removed": F.array_size("removed")}
+    figures = {"n_lines": F.array_size(pieces), "n_removed": F.col("n_removed")}
     figures = figures if with_counts else {}
     passed = [name for name in docs.columns if name.lower() not in figures]
     return rows.select(
@@ -81,6 +81,15 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
     )
 
 
+def _masks(doomed: DataFrame) -> DataFrame:
+    """For each row that loses lines, whether each line up to the last of those `goes`."""
+    numbers = doomed.groupBy(*ROW_KEY).agg(F.expr("sort_array(collect_set(number)) AS numbers"))
+    stretches = """transform(numbers, (number, i) ->
+        array_append(array_repeat(false, number - coalesce(get(numbers, i - 1), -1) - 1), true))"""
+    goes = f"flatten({stretches}) AS goes"
+    return numbers.selectExpr(*ROW_KEY, "size(numbers) AS n_removed", goes)
+
+
 def _widespread(
     lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Workspace
 ) -> DataFrame:

@@ -27,6 +27,8 @@ def test_lines_go_by_their_number_of_sites(spark):
     extras = ["extra"] * len(CLASHING)
     wanted = [(row[0], text, None, row[2], *extras, *counts) for row, (text, *counts) in cases]
     assert in_any_order(cleaned.collect()) == in_any_order(wanted)
+    # Spark inlines the text into a filter, where a long one must still be split only once.
+    assert cleaned.where("text LIKE 'menu%'").count() == 1
 
 
 def test_coarse_sketches_still_decide_exactly_at_the_threshold(spark):

@@ -53,9 +53,10 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     they lie, which keeps their order without a shuffle. Null or unknown ids have no piece, and a
     null list gives an empty text.
     """
-    tokenizer = Tokenizer.from_str(_word_tokenizer(tokenizer_path))
-    n_ids = max(tokenizer.get_vocab().values()) + 1
-    table = json.dumps([tokenizer.id_to_token(number) for number in range(n_ids)])
+    definition = json.loads(_word_tokenizer(tokenizer_path))
+    piece_of = {number: piece for piece, number in definition["model"]["vocab"].items()}
+    piece_of |= {token["id"]: token["content"] for token in definition["added_tokens"]}
+    table = json.dumps([piece_of.get(number) for number in range(max(piece_of) + 1)])
     by_id = F.from_json(F.lit(table), "array<string>")
     pieces = F.transform("ids", lambda number: F.get(by_id, number.try_cast("int")))
     return encoded.withColumn("decoded", F.concat_ws(" ", pieces))

@@ -89,7 +89,7 @@ def estimate(
     grams = join_lookup(shares, sizes, ["lang"], "inner", sizes.count())
     table = scratch.store(grams.selectExpr("lang", "gram", "share", "count / size AS count"))
 
-    kept = most_frequent(table, max_ngrams)
+    kept = most_frequent(table, max_ngrams).toArrow()
     lengths = pc.utf8_length(kept["gram"])
     return {
         lang: [

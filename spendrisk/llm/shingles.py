@@ -157,7 +157,7 @@ def _frequency_levels(texts: DataFrame, similarity: Similarity, scratch: Workspa
 
     counts = map_tasks(texts.select("text"), repeated, "shingle bigint, count bigint")
     totals = scratch.store(counts.groupBy("shingle").agg(F.sum("count").alias("count")))
-    frequent = most_frequent(totals, _FREQUENT_SHINGLES)
+    frequent = most_frequent(totals, _FREQUENT_SHINGLES).toArrow()
     levels = np.zeros(1 << _FREQUENCY_SLOT_BITS, np.uint8)
     slots = _slots(frequent["shingle"].to_numpy().view(np.uint64))
     np.maximum.at(levels, slots, np.log2(frequent["count"].to_numpy()).astype(np.uint8))

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendrisk.llm.blocks import Columns, as_lists, bounds_of, map_blocks
 from spendrisk.llm.documents import ROW_KEY, with_findings
@@ -48,18 +49,18 @@ def map_entries(
     `split_once` spends disk on keeping their ranks.
     """
     spark = keyed_docs.sparkSession
-    index, head_entries = map(spark.sparkContext.broadcast, _fetch_head(table, head_words))
+    head = _Head(table, head_words)
 
     def rank(block: pa.RecordBatch) -> Columns:
         words = split_words(pc.ascii_lower(block["text"]) if lower_case else block["text"])
-        ranks = _ranks(words.distinct, *index.value)[words.codes]
+        ranks = head.ranks(words.distinct)[words.codes]
         rare = np.flatnonzero(ranks == 0)
         spelled = as_lists(words.distinct.take(words.codes[rare]), rare.searchsorted(words.bounds))
         return *block.drop_columns("text").columns, _pack(ranks, words.bounds), spelled
 
     def with_entries(block: pa.RecordBatch) -> Columns:
         ranks, bounds = _unpack(block["ranks"])
-        common = head_entries.value.take(ranks[ranks > 0] - 1)
+        common = head.entries(ranks[ranks > 0])
         rare = block["rare"].flatten().field("entry").cast(common.type)
         n_rare = np.cumsum(ranks == 0)
         places = np.where(ranks == 0, len(common) + n_rare - 1, np.arange(len(ranks)) - n_rare)
@@ -82,28 +83,50 @@ def map_entries(
     return map_blocks(reunited, with_entries, schema, by="ranks")
 
 
-def _fetch_head(table: DataFrame, head_words: int) -> tuple[tuple, pa.StructArray]:
-    """An index from the most frequent words to their ranks from 1, and their entries by rank."""
-    short = table.where(F.octet_length("word") <= _HEAD_WORD_BYTES)
-    head = most_frequent(short, head_words).sort_by([("count", "descending")])
-    words = head["word"].combine_chunks()
-    hashes = hash_strings(words)
-    order = np.argsort(hashes).astype(_RANK_TYPE)
-    return (hashes[order], words.take(order), order + 1), head["entry"].combine_chunks()
-
-
-def _ranks(
-    words: pa.StringArray, head_hashes: np.ndarray, head: pa.StringArray, head_ranks: np.ndarray
-) -> np.ndarray:
-    """Each word's rank, or 0 outside the head. A hash finds it and the spelling confirms it."""
-    hashes = hash_strings(words)
-    order = np.argsort(hashes)
-    places = find_sorted(head_hashes, hashes[order])
-    found, places = order[places >= 0], places[places >= 0]
-    same = pc.equal(head.take(places), words.take(found)).to_numpy(zero_copy_only=False)
-    ranks = np.zeros(len(words), _RANK_TYPE)
-    ranks[found[same]] = head_ranks[places[same]]
-    return ranks
+class _Head:
+    """The table's most frequent words, ranked from 1.
+
+    They are broadcast as compressed batches, which each worker unpacks and indexes once.
+    """
+
+    def __init__(self, table: DataFrame, head_words: int):
+        short = table.where(F.octet_length("word") <= _HEAD_WORD_BYTES)
+        rows = most_frequent(short, head_words).orderBy(F.desc("count")).select("word", "entry")
+        packed = map_blocks(rows, lambda batch: [[_compressed(batch)]], "batch binary", by="word")
+        nothing = pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema))
+        batches = [row.batch for row in packed.collect()] or [_compressed(nothing)]
+        self._shared = table.sparkSession.sparkContext.broadcast({"batches": batches})
+
+    def ranks(self, words: pa.StringArray) -> np.ndarray:
+        """Each word's rank, or 0 outside the head. A hash finds it and the spelling confirms it."""
+        rows, sorted_hashes, places_by_hash = self._index()
+        hashes = hash_strings(words)
+        order = np.argsort(hashes)
+        hits = find_sorted(sorted_hashes, hashes[order])
+        found, places = order[hits >= 0], places_by_hash[hits[hits >= 0]]
+        same = np.flatnonzero(pc.equal(rows["word"].take(places), words.take(found)))
+        ranks = np.zeros(len(words), _RANK_TYPE)
+        ranks[found[same]] = places[same] + 1
+        return ranks
+
+    def entries(self, ranks: np.ndarray) -> pa.StructArray:
+        return self._index()[0]["entry"].take(ranks - 1)
+
+    def _index(self) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+        held = self._shared.value
+        if "index" not in held:
+            batches = [pa.ipc.open_stream(batch).read_next_batch() for batch in held["batches"]]
+            hashes = np.concatenate([hash_strings(batch["word"]) for batch in batches])
+            order = np.argsort(hashes)
+            held["index"] = pa.concat_batches(batches), hashes[order], order
+        return held["index"]
+
+
+def _compressed(batch: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
 def _pack(ranks: np.ndarray, bounds: np.ndarray) -> list[bytes]:

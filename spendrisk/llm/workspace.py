@@ -5,7 +5,6 @@ from contextlib import contextmanager
 from itertools import count
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +45,8 @@ def keep(rows: DataFrame) -> DataFrame:
     return Workspace(rows.sparkSession).store(rows)
 
 
-def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """Fetch at most `limit` rows of a stored table: all from some value of `count` upwards.
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows of a stored table: all from some value of `count` upwards.
 
     The cut comes from a histogram on a log scale, so nothing is sorted and ties are treated alike.
     """
@@ -58,7 +57,7 @@ def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
         if n_rows > limit:
             break
         lowest = row.level
-    return counts.where(level >= F.lit(lowest)).toArrow()
+    return counts.where(level >= F.lit(lowest))
 
 
 @contextmanager

@@ -91,7 +91,8 @@ class _Head:
 
     def __init__(self, table: DataFrame, head_words: int):
         short = table.where(F.octet_length("word") <= _HEAD_WORD_BYTES)
-        rows = most_frequent(short, head_words).orderBy(F.desc("count")).select("word", "entry")
+        by_rank = most_frequent(short, head_words).orderBy(F.desc("count"), "word")
+        rows = by_rank.select("word", "entry")
         packed = map_blocks(rows, lambda batch: [[_compressed(batch)]], "batch binary", by="word")
         nothing = pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema))
         batches = [row.batch for row in packed.collect()] or [_compressed(nothing)]

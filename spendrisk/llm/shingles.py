@@ -28,8 +28,9 @@ from spendrisk.llm.blocks import (
 from spendrisk.llm.words import find_sorted, split_words, window_names
 from spendrisk.llm.workspace import Workspace, most_frequent
 
-# A prefix is extended by two shingles, and by one more for every so many in the set.
-SHINGLES_PER_EXTENSION = 32
+# A prefix is extended by two shingles, and by one more for every so many in the set. The longer
+# the extension, the more of a text may be a passage from elsewhere before it becomes a candidate.
+SHINGLES_PER_EXTENSION = 12
 
 _FREQUENT_SHINGLES = 1_000_000
 _FREQUENCY_SLOT_BITS = 24

@@ -31,6 +31,7 @@ from spendrisk.llm.workspace import Workspace, keep
 from spendrisk.operators.joins import join_lookup, maybe_broadcast
 
 BLOCK_SHINGLES = 400_000
+_HOME_BLOCK_SHINGLES = 20_000
 
 # Each set counts as so many shingles more, which bounds the number of sets in a block as well.
 _SET_OVERHEAD = 256
@@ -227,9 +228,12 @@ def _in_blocks(homes: DataFrame, block_shingles: int, scratch: Workspace) -> Dat
 
 
 def _tiles_with_homes(homes: DataFrame, block_shingles: int, scratch: Workspace) -> DataFrame:
-    """Tiles that have a home on the left and one block of its sets on the right."""
+    """Tiles that have a home on the left and one block of its sets on the right.
+
+    A further block costs only one more copy of the home, so these blocks are small.
+    """
     away = homes.where("doc_id != home").withColumn("connected", F.lit(False))
-    places = _in_blocks(away, block_shingles, scratch).selectExpr(
+    places = _in_blocks(away, min(block_shingles, _HOME_BLOCK_SHINGLES), scratch).selectExpr(
         "xxhash64(cluster, block) AS tile",
         "stack(2, cluster.home, true, false, doc_id, false, true) AS (doc_id, is_left, is_right)",
     )

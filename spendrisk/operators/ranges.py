@@ -66,9 +66,8 @@ def position(value: str, below: str, through: str, total: str) -> Column:
 class Ranges:
     """Rows with a `_value` and a `_weight`, cut into ranges of about `rows_per_range` or fewer.
 
-    The rows are read once for the cuts, once for the ranges' sizes and once for each result. The
-    driver holds one number for each group and range, of which there are at most `2 * _MOST_CUTS +
-    2`.
+    The rows are read once for the cuts, once for the ranges' sizes and once for each result. Only
+    a bounded sample and one size for each group and range are collected.
     """
 
     def __init__(self, rows: DataFrame, groups: Sequence[str], n_rows: int, rows_per_range: int):

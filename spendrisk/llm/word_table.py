@@ -74,11 +74,10 @@ def map_entries(
         asked = ranked.select(*ROW_KEY, F.posexplode("spelled").alias("position", "word"))
         if not split_once:
             asked = scratch.store(asked)
-        answered = workspace.store(
-            join_lookup(asked, table.select("word", "entry"), ["word"], "inner")
-            .groupBy(*ROW_KEY)
-            .agg(F.sort_array(F.collect_set(F.struct("position", "entry"))).alias("rare"))
-        )
+        # Storing the join frees its shuffle files before the way back writes more.
+        found = scratch.store(join_lookup(asked, table, ["word"], "inner").drop("word", "count"))
+        in_order = F.sort_array(F.collect_set(F.struct("position", "entry"))).alias("rare")
+        answered = workspace.store(found.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(in_order))
     reunited = with_findings(ranked.drop("spelled"), answered)
     return map_blocks(reunited, with_entries, schema, by="ranks")
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendrisk.llm.workspace import keep
+from spendrisk.llm.workspace import Workspace, keep
 from spendrisk.operators.joins import join_lookup
 
 SIDES = ("chosen", "rejected")
@@ -58,23 +58,28 @@ def format_preferences(
     of each side is its completion, `chosen` or `rejected`, and `chosen_mask` and `rejected_mask`
     list the spans in it that count for the loss. A row is `trainable` if both have such a span.
 
-    No row gathers more than `turns_per_part` turn numbers. A longer pair continues in rows with a
-    higher `part`, whose prompts and completions are to be read one after the other.
+    Turn numbers only give the order. No row gathers more than `turns_per_part` turns of a side. A
+    longer pair continues in rows with a higher `part`, whose prompts and completions are to be read
+    one after the other.
 
     Repeated rows count once. Turns with the same number are ordered by role and text, and those
     without a number come first. A null text is empty, a null role is the template's `missing_role`,
     and rows with a null `pair_id` form one pair. Further columns are ignored.
     """
+    if turns_per_part < 1:
+        raise ValueError("a part needs at least one turn")
     rows = turns.select(
         F.struct("pair_id").alias("pair"),
-        F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
         "side",
         "turn",
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    forks = keep(_early_forks(rows))
-    parts = join_lookup(_parts(rows), forks, ["pair"], "left", forks.count(), keys_like=rows)
+    long_pairs = keep(_long_pairs(rows, turns_per_part))
+    rows = join_lookup(rows, long_pairs, ["pair"], "left", long_pairs.count())
+    whole = _parts(rows.where("is_long IS NULL").withColumn("part", F.lit(0)))
+    cut = _cut_into_parts(rows.where("is_long"), turns_per_part)
+    parts = whole.unionByName(cut, allowMissingColumns=True)
 
     agrees = F.zip_with(*SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))
     n_agreeing = F.array_position(F.array_append(agrees, False), False) - 1
@@ -103,8 +108,32 @@ def _parts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("pair", "part").agg(*map(conversation, SIDES))
 
 
-def _early_forks(rows: DataFrame) -> DataFrame:
-    """For the few pairs with several parts, the first part in which the sides differ."""
-    long_pairs = keep(rows.where("part > 0").select("pair").distinct())
-    parts = _parts(join_lookup(rows, long_pairs, ["pair"], "inner", long_pairs.count()))
-    return parts.where("chosen != rejected").groupBy("pair").agg(F.min("part").alias("fork_part"))
+def _long_pairs(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """The pairs that have more rows on one side than a part holds."""
+    longer_side = F.greatest(*(F.count_if(F.col("side") == side) for side in SIDES))
+    is_long = (longer_side > turns_per_part).alias("is_long")
+    return rows.groupBy("pair").agg(is_long).where("is_long")
+
+
+def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """The parts of long pairs, each with `fork_part`: the first in which the sides differ."""
+    with Workspace(rows.sparkSession) as scratch:
+        placed = _with_places(rows.where(F.col("side").isin(*SIDES)).distinct(), scratch)
+        parts = keep(_parts(placed.withColumn("part", F.expr(f"place DIV {turns_per_part}"))))
+    forks = parts.where("chosen != rejected").groupBy("pair").agg(F.min("part").alias("fork_part"))
+    return join_lookup(parts, forks, ["pair"])
+
+
+def _with_places(rows: DataFrame, scratch: Workspace) -> DataFrame:
+    """Number the distinct turns of each side from 0, without any task sorting a whole side.
+
+    Slices of the sorted rows are numbered side by side, and only their sizes meet in a window.
+    """
+    order = ["pair", "side", "turn", "role", "text"]
+    counters = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced, own_slice = scratch.store(in_order.withColumns(counters)), ["pair", "side", "slice"]
+    sizes = sliced.groupBy(*own_slice).agg(F.expr("count(*) AS n"), F.expr("min(serial) AS first"))
+    earlier = "sum(n) OVER (PARTITION BY pair, side ORDER BY slice) - n"
+    shifts = sizes.selectExpr(*own_slice, f"{earlier} - first AS shift")
+    return sliced.join(shifts, own_slice).select(*order, F.expr("serial + shift AS place"))

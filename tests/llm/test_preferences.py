@@ -4,6 +4,7 @@ import pytest
 
 from spendrisk.llm.preferences import SIDES, ChatTemplate, format_preferences
 from tests.llm.corpus import table
+from tests.support import session_settings
 
 SCHEMA = "pair_id bigint, side string, turn bigint, role string, text string"
 BRIEF = ChatTemplate("[", ":", "]", trained_role="a", missing_role="?")
@@ -53,6 +54,30 @@ def test_the_parts_of_a_long_pair_add_up_to_the_whole(spark):
     ]
 
 
+def test_turn_numbers_only_give_the_order(spark):
+    rows = [(1, "chosen", 1_700_000_000, "u", "q"), (1, "chosen", 1_700_009_000, "a", "yes")]
+    rows += turns(1, "rejected", "u:q a:no")
+    [row] = format_preferences(table(spark, rows, SCHEMA), BRIEF).collect()
+    assert example(row) == ("[u:q]", "[a:yes]", "[a:no]", ["yes]"], ["no]"], True)
+
+
+@pytest.mark.usefixtures("any_size")
+def test_a_pair_whose_turns_share_a_few_numbers_is_cut_into_bounded_parts(spark):
+    said = [((None, 0, 1)[i // 400], "a", f"{i:04}") for i in range(1000)]
+    rows = [(7, "chosen", *turn) for turn in said * 2] + turns(8, "chosen", "u:short")
+    rows += [(7, "rejected", *turn) for turn in said[:650] + said[651:]]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        examples = format_preferences(table(spark, rows, SCHEMA), BRIEF, turns_per_part=100)
+        *parts, short = examples.orderBy("pair_id", "part").collect()
+
+    written = [f"[a:{text}]" for _, _, text in said]
+    wanted = {"prompt": written[:650], "chosen": written[650:], "rejected": written[651:]}
+    for name, pieces in wanted.items():
+        assert "".join(part[name] for part in parts) == "".join(pieces)
+    assert [(part.prompt + part.chosen).count("[") for part in parts] == [100] * 10
+    assert (short.part, short.chosen) == (0, "[u:short]")
+
+
 def test_the_default_template_is_chatml_and_needs_no_python(spark, capsys):
     rows = turns(1, "chosen", "user:q assistant:yes") + turns(1, "rejected", "user:q assistant:no")
     examples = format_preferences(table(spark, rows, SCHEMA))

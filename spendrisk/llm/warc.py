@@ -78,9 +78,9 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every intact record and every damaged byte range of the archives at `path`.
 
-    Archives may be plain or have one gzip member for each record. Each is read whole by one task,
-    so it must fit in that task's memory. A row has the `archive`, `offset` and `length` of its
-    bytes. A record also has its header `fields`, with names in lower case, and its `payload`
+    Archives may be plain, or have gzip members of one or more records. Each is read whole by one
+    task, so it must fit in that task's memory. A row has the `archive`, `offset` and `length` of
+    its bytes. A record also has its header `fields`, with names in lower case, and its `payload`
     without the HTTP head. A gap instead has `damage`: the first check that failed. An empty file
     gives no rows.
     """

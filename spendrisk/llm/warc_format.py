@@ -26,7 +26,11 @@ _REPEATABLE_FIELD = "warc-concurrent-to"
 
 
 class Damage(Exception):
-    """Bytes that fail a check; the message names the check."""
+    """Bytes that fail the named check. A gzip member leaves the `content` that it inflated to."""
+
+    def __init__(self, check: str, content: bytes = b""):
+        super().__init__(check)
+        self.content = content
 
 
 class Entry(NamedTuple):
@@ -60,40 +64,70 @@ def gzip_member(content: bytes, level: int) -> bytes:
     return zlib.compress(content, level, _GZIP_WINDOW)
 
 
-def salvage(archive: bytes) -> Iterator[Entry]:
+def salvage(archive: bytes, inflate: bool = True) -> Iterator[Entry]:
     """The intact records of an archive and the gaps between them, which together cover every byte.
 
     After a failed check the search goes on from the next byte, not from where the damaged record
     claims to end, and stops at the next gzip member or version line that passes all checks.
+
+    A damaged member of several records, such as a file that was compressed as a whole, is searched
+    in the same way as far as it inflates. The records rescued from it have the range of its gap.
     """
-    position, gap_start, damage = 0, 0, None
+    position, gap_start, damage, rescued = 0, 0, None, []
     while position < len(archive):
+        is_member = inflate and archive.startswith(_GZIP_MAGIC, position)
         try:
-            records, end = _read_at(archive, position)
+            records, end = (_read_member if is_member else _read_plain)(archive, position)
         except Damage as failed:
             if damage is None:
-                gap_start, damage = position, str(failed)
+                gap_start, damage, rescued = position, str(failed), []
+            rescued += _rescued(failed.content, archive, position)
             candidate = _RECORD_START.search(archive, position + 1)
             position = candidate.start() if candidate else len(archive)
             continue
         if damage is not None:
-            yield Entry(gap_start, position - gap_start, damage=damage)
+            yield from _gap(gap_start, position, damage, rescued)
         for fields, payload in records:
             yield Entry(position, end - position, fields, payload)
         position, damage = end, None
     if damage is not None:
-        yield Entry(gap_start, len(archive) - gap_start, damage=damage)
+        yield from _gap(gap_start, len(archive), damage, rescued)
+
+
+def _gap(start: int, end: int, damage: str, rescued: list[Entry]) -> Iterator[Entry]:
+    yield Entry(start, end - start, damage=damage)
+    yield from (record._replace(offset=start, length=end - start) for record in rescued)
+
+
+def _rescued(content: bytes, archive: bytes, start: int) -> Iterator[Entry]:
+    """The intact records in the `content` of the damaged member at `start`.
 
+    If there is just one record, the damage must lie in it. Those that were stored without
+    compression are left to the search through the archive, which would find them again.
+    """
+    if not _VERSION_LINE.search(content, 1):
+        return
+    stored = [line.start() for line in _VERSION_LINE.finditer(archive, start)]
+    for entry in salvage(content, inflate=False):
+        own = content[entry.offset : entry.offset + entry.length]
+        if entry.damage is None and not any(archive.startswith(own, place) for place in stored):
+            yield entry
+
+
+def _read_plain(archive: bytes, start: int) -> tuple[list[tuple[dict, bytes]], int]:
+    fields, payload, end = _parse_record(archive, start)
+    return [(fields, payload)], end
 
-def _read_at(archive: bytes, start: int) -> tuple[list[tuple[dict, bytes]], int]:
-    """The plain record at `start` or the records of the gzip member there, and where they end."""
-    if not archive.startswith(_GZIP_MAGIC, start):
-        fields, payload, end = _parse_record(archive, start)
-        return [(fields, payload)], end
+
+def _read_member(archive: bytes, start: int) -> tuple[list[tuple[dict, bytes]], int]:
+    """The records of the gzip member at `start`, and where it ends."""
     content, end = _inflate(archive, start)
     records, position = [], 0
     while position < len(content):
-        fields, payload, position = _parse_record(content, position)
+        try:
+            fields, payload, position = _parse_record(content, position)
+        except Damage as failed:
+            raise Damage(str(failed), content) from failed
         records.append((fields, payload))
     return records, end
 
@@ -103,11 +137,11 @@ def _inflate(archive: bytes, position: int) -> tuple[bytes, int]:
     while not inflater.eof:
         step = archive[position : position + _INFLATE_STEP]
         if not step:
-            raise Damage("truncated gzip member")
+            raise Damage("truncated gzip member", bytes(content))
         try:
             content += inflater.decompress(step)
         except zlib.error as error:
-            raise Damage("corrupt gzip member") from error
+            raise Damage("corrupt gzip member", bytes(content)) from error
         if len(content) > MAX_MEMBER_BYTES:
             raise Damage("oversized gzip member")
         position += len(step)

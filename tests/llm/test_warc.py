@@ -57,6 +57,37 @@ def test_a_gap_names_the_first_check_that_failed(damaged, reason):
     assert later.payload == b"later"
 
 
+def test_a_bad_record_in_a_file_compressed_as_a_whole_spares_the_others():
+    plain = b"".join(map(record, PAYLOADS)).replace(b"page 2", b"page x")
+    member = gzip_member(plain, 6)
+    gap, *rescued, later = salvage(member + record(b"later", compressed=True))
+    assert gap.damage == "wrong digest" and later.payload == b"later"
+    assert [entry.payload for entry in rescued] == PAYLOADS[:2] + PAYLOADS[3:]
+    assert {(entry.offset, entry.length) for entry in (gap, *rescued)} == {(0, len(member))}
+
+
+@pytest.mark.parametrize("tail", [b"", b"\xff" * 100_000], ids=["cut", "overwritten"])
+def test_a_file_compressed_as_a_whole_keeps_the_records_before_its_damage(tail):
+    payloads = [hashlib.shake_128(bytes([number])).hexdigest(4000).encode() for number in range(99)]
+    member = gzip_member(b"".join(map(record, payloads)), 6)
+    damaged = member[: len(member) // 2] + tail
+    gap, *rescued = salvage(damaged)
+    assert (gap.offset, gap.length) == (0, len(damaged)) and "gzip member" in gap.damage
+    assert len(rescued) >= 45 and [entry.payload for entry in rescued] == payloads[: len(rescued)]
+
+
+def test_records_in_a_damaged_uncompressed_member_are_found_once():
+    entries = salvage(gzip_member(b"".join(map(record, PAYLOADS)), 0)[:-20])
+    assert [entry.payload for entry in entries if not entry.damage] == PAYLOADS[:-1]
+
+
+def test_members_within_members_are_not_inflated():
+    nested = record(b"deep")
+    for _ in range(500):
+        nested = gzip_member(nested, 0)
+    assert next(salvage(nested)).damage == "no version line"
+
+
 def test_a_record_inside_an_intact_payload_stays_there():
     assert [entry.payload for entry in salvage(record(record(b"inner")))] == [record(b"inner")]
 

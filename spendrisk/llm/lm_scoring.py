@@ -76,8 +76,9 @@ def score_documents(
     A row gives `doc_id`, `held_out`, its `n_tokens` (words and end), the `n_known` of them that
     occur among the `train_tokens`, and two log10 probabilities: `base_score` from word counts with
     one half added, and the model's `score` over `n_subwords`. A null text is empty and has only its
-    end. Rows with a null or repeated id count like any other. Without training rows the model is
-    uniform. Further columns are ignored.
+    end. Rows with a null or repeated id count like any other, but the network reads those that
+    agree in id and text once. Without training rows the model is uniform. Further columns are
+    ignored.
     """
     spark, ranks = docs.sparkSession, _read_ranks(ranks_path)
     id_type = np.min_scalar_type(len(ranks))
@@ -113,8 +114,7 @@ def score_documents(
         starts_word = np.array([piece.startswith(b" ") for piece in sorted(ranks, key=ranks.get)])
         subword_counts = np.append(_subword_counts(table, len(ranks)), n_texts)
         model = AttentionModel.from_counts(architecture, subword_counts, starts_word)
-        n_shards = math.ceil(subword_counts.sum() / training.shard_tokens)
-        parameters = _train(encoded.where("trains"), model, n_shards, training, id_type)
+        parameters = _train(_distinct_training_rows(encoded, scratch), model, training, id_type)
 
         def score(block: pa.RecordBatch) -> Columns:
             scores = model.score(parameters, *_unpack(block["ids"], id_type))
@@ -193,10 +193,18 @@ def _unpack(packed: pa.BinaryArray, id_type: np.dtype) -> tuple[np.ndarray, np.n
     return np.frombuffer(b"".join(texts), id_type), bounds
 
 
+def _distinct_training_rows(encoded: DataFrame, scratch: Workspace) -> DataFrame:
+    """Copies of one row would all fall into one shard, however many they are."""
+    rows = encoded.where("trains").select("row_hash", "n_subwords", "ids")
+    has_copies = not rows.groupBy("row_hash").count().where("count > 1").isEmpty()
+    return scratch.store(rows.distinct()) if has_copies else rows
+
+
 def _train(
-    encoded: DataFrame, model: AttentionModel, n_shards: int, training: Training, id_type: np.dtype
+    encoded: DataFrame, model: AttentionModel, training: Training, id_type: np.dtype
 ) -> np.ndarray:
     """Shards and their order come from hashes, so neither layout nor retries change the model."""
+    n_shards = math.ceil((encoded.agg(F.sum("n_subwords")).first()[0] or 0) / training.shard_tokens)
     rows = encoded.select(F.pmod("row_hash", max(n_shards, 1)).alias("shard"), "row_hash", "ids")
 
     def train_round(start: np.ndarray, shards: DataFrame) -> np.ndarray:

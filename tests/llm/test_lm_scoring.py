@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendrisk.llm import queries
+from spendrisk.llm import lm_scoring, queries
 from spendrisk.llm.attention import Architecture, AttentionModel
+from spendrisk.llm.blocks import map_groups
 from spendrisk.llm.lm_scoring import Training, score_documents
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, words_of
 
@@ -105,6 +106,20 @@ def test_odd_rows_are_counted_plainly_and_layout_changes_no_score(spark):
     assert scores[0] == pytest.approx(scores[1], rel=1e-4)
 
 
+def test_copies_of_one_row_are_all_scored_but_crowd_no_shard(spark, monkeypatch):
+    shard_rows = []
+
+    def measured(shards, keys, *rest):
+        shard_rows.extend(row["count"] for row in shards.groupBy(*keys).count().collect())
+        return map_groups(shards, keys, *rest)
+
+    monkeypatch.setattr(lm_scoring, "map_groups", measured)
+    rows = [(None, "the same page", False)] * 500 + [(i, f"page {i}", False) for i in range(20)]
+    found = score_documents(documents(spark, [row[:2] for row in rows]), F.lit(False)).collect()
+    assert_counted_plainly(found, rows)
+    assert shard_rows == [21]
+
+
 def test_without_training_rows_the_model_is_uniform(spark):
     assert score_documents(documents(spark, []), F.lit(False)).collect() == []
     [row] = score_documents(documents(spark, [(1, "a cat")]), F.lit(True)).collect()

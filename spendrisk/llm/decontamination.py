@@ -4,6 +4,7 @@ Texts are compared as sequences of words, without regard to case, punctuation or
 that are written without spaces each character is a word.
 """
 
+import logging
 import math
 import unicodedata
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from spendrisk.llm.words import Words, split_words
 from spendrisk.llm.workspace import Workspace, keep
 from spendrisk.operators.joins import maybe_broadcast
 
+log = logging.getLogger(__name__)
+
 INDEX_CHARACTERS = 5_000_000
 
 _ASCII_SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
@@ -35,7 +38,7 @@ class LeakRule:
     Verbatim copies are always found, and those with all allowed edits with the chance `recall`. An
     item is one passage, or several even ones if it has more than `max_words`. Each of its lines
     with `min_line_words` is a passage too, since a question may leak without its answer. An item of
-    fewer than `min_words` would be found in any corpus and proves nothing.
+    fewer than `min_words` would be found in any corpus and proves nothing; a warning counts those.
     """
 
     edit_rate: float = 0.2
@@ -116,6 +119,8 @@ def _passages(items: list[tuple[int, str]], rule: LeakRule) -> tuple[list[int],
         if "\n" in text:
             texts += [(item_id, line, rule.min_line_words) for line in text.split("\n")]
     words = plain_words([text for _, text, _ in texts])
+    if n_short := np.count_nonzero(words.lengths[: len(items)] < rule.min_words):
+        log.warning("not searching for %d items of fewer than %d words", n_short, rule.min_words)
     item_ids, passages = [], []
     for (item_id, _, min_words), names in zip(texts, np.split(words.names(), words.bounds[1:])):
         if len(names) >= min_words:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from spendrisk.llm import queries
-from spendrisk.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from spendrisk.llm.decontamination import LeakRule, drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_any_order, random_words, table
 
 QUESTION = "Which of the seven great rivers on the old Straße map runs north, and why does it?"
@@ -72,6 +72,15 @@ def test_odd_rows_and_items(spark):
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(clean)
 
 
+def test_short_items_are_reported_and_found_on_request(spark, caplog):
+    docs = documents(spark, [(1, QUESTION), (2, "The old map runs south")])
+    exam = benchmark(spark, [(7, "north"), (8, "Seven great rivers?"), (9, "rivers great")])
+    assert find_leaks(docs, exam).isEmpty()
+    assert "not searching for 3 items" in caplog.text
+    leaks = find_leaks(docs, exam, LeakRule(min_words=1)).select("doc_id", "item_id")
+    assert in_any_order(leaks.collect()) == [(1, 7), (1, 8)]
+
+
 def test_without_items_or_documents_nothing_leaks(spark):
     assert find_leaks(documents(spark, [(1, QUESTION)]), benchmark(spark, [])).isEmpty()
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, QUESTION)])).isEmpty()

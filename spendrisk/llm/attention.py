@@ -6,63 +6,20 @@ softmax. The embeddings serve as keys and values: with one head, the projection
 folded into that of the queries, and the projection of the values into the layer that follows.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from spendrisk.llm.attention_pass import Architecture, Pass, Weights
 from spendrisk.llm.blocks import bounds_of, piece_sums, ranges
 
-_LOGIT_LIMIT = 40
 _WINDOWS_PER_BATCH = 96
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.99), 1e-8
 
 
-@dataclass(frozen=True)
-class Architecture:
-    """A window reads `context` subwords. The first `overlap` only give history to the others."""
-
-    context: int = 32
-    overlap: int = 8
-    width: int = 8
-    hidden: int = 16
-    n_classes: int = 64
-    n_embedded: int = 1024
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.overlap < self.context or self.n_classes < 3:
-            raise ValueError("the overlap must be shorter than the context, with 3 classes or more")
-
-    @property
-    def stride(self) -> int:
-        return self.context - self.overlap
-
-
-class Weights(NamedTuple):
-    """Views of one flat vector of parameters, or of its gradient."""
-
-    embedding: np.ndarray
-    query: np.ndarray
-    position_bias: np.ndarray
-    from_current: np.ndarray
-    from_context: np.ndarray
-    output: np.ndarray
-
-
-class _Activations(NamedTuple):
-    inputs: np.ndarray
-    keys: np.ndarray
-    values: np.ndarray
-    current: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    context: np.ndarray
-    hidden: np.ndarray
-    odds: np.ndarray
-    totals: np.ndarray
-
-
 @dataclass(frozen=True)
 class AttentionModel:
     """All that is fixed before training. Two ids follow the subwords: end of text, and padding."""
@@ -133,8 +90,10 @@ class AttentionModel:
         """The log10 probability of each text, its end included."""
         windows, window_bounds = self.windows(ids, bounds)
         weights, mask = self.weights(parameters), self.mask()
-        batches = np.split(windows, range(_WINDOWS_PER_BATCH, len(windows), _WINDOWS_PER_BATCH))
-        sums = [self.log10_probabilities(weights, mask, batch).sum(axis=1) for batch in batches]
+        sums = [
+            self.log10_probabilities(weights, mask, batch, reused).sum(axis=1)
+            for batch, reused in self._batches(windows, parameters.dtype)
+        ]
         return piece_sums(np.concatenate(sums), window_bounds)
 
     def train(self, parameters: np.ndarray, windows: np.ndarray, rate: float) -> np.ndarray:
@@ -143,13 +102,14 @@ class AttentionModel:
         gradient, mean, square = np.zeros((3, len(parameters)), parameters.dtype)
         weights, slopes = self.weights(parameters), self.weights(gradient)
         fast, slow = _ADAM_DECAYS
-        for step, first in enumerate(range(0, len(windows), _WINDOWS_PER_BATCH), start=1):
-            self.differentiate(weights, mask, windows[first : first + _WINDOWS_PER_BATCH], slopes)
+        for step, (batch, reused) in enumerate(self._batches(windows, parameters.dtype), start=1):
+            self.differentiate(weights, mask, batch, slopes, reused)
             # Moments of unused embeddings would otherwise decay into slow subnormal numbers.
             gradient += _ADAM_EPSILON**2
             mean += (1 - fast) * (gradient - mean)
             square += (1 - slow) * (gradient * gradient - square)
-            size = rate * (1 - first / len(windows)) * (1 - slow**step) ** 0.5 / (1 - fast**step)
+            remaining = 1 - (step - 1) * _WINDOWS_PER_BATCH / len(windows)
+            size = rate * remaining * (1 - slow**step) ** 0.5 / (1 - fast**step)
             parameters -= size * mean / (np.sqrt(square) + _ADAM_EPSILON)
         return parameters
 
@@ -158,74 +118,44 @@ class AttentionModel:
         return np.where(self._distances() < 0, -np.inf, 0).astype(np.float32)
 
     def log10_probabilities(
-        self, weights: Weights, mask: np.ndarray, windows: np.ndarray
+        self, weights: Weights, mask: np.ndarray, windows: np.ndarray, reused: Pass | None = None
     ) -> np.ndarray:
         """The log10 probability of each target of each window, which is 0 for padding."""
-        state, targets = self._forward(weights, mask, windows), self._targets(windows)
-        gain = state.odds.take(_cells(self.class_of.take(targets))) / state.totals
-        result = self.log10_unigram.take(targets) + np.log10(gain) * (targets <= self.end_id)
+        inputs, targets = self._split(windows)
+        network = reused or self._new_pass(windows, weights.output.dtype)
+        gains = network.gains(weights, mask, inputs, self.class_of.take(targets))
+        result = self.log10_unigram.take(targets) + np.log10(gains) * (targets <= self.end_id)
         return result.reshape(len(windows), -1)
 
     def differentiate(
-        self, weights: Weights, mask: np.ndarray, windows: np.ndarray, slopes: Weights
+        self,
+        weights: Weights,
+        mask: np.ndarray,
+        windows: np.ndarray,
+        slopes: Weights,
+        reused: Pass | None = None,
     ) -> None:
         """Write the gradient of the windows' negative log-likelihood, in nats, into `slopes`."""
-        state, targets = self._forward(weights, mask, windows), self._targets(windows)
-        # The logits' gradient is `errors * class_prior * scale`. The two factors are applied to
-        # the narrower matrices that it is multiplied with.
-        classes, errors = self.class_of.take(targets), state.odds
-        errors.ravel()[_cells(classes)] -= state.totals / self.class_prior.take(classes)
-        scale = (targets <= self.end_id) / state.totals
-        slopes.output[:] = (state.hidden * scale) @ errors.T * self.class_prior
-
-        d_hidden = (weights.output * self.class_prior) @ errors
-        d_hidden *= scale
-        d_hidden *= state.hidden > 0
-        slopes.from_current[:] = d_hidden @ state.current
-        slopes.from_context[:] = d_hidden @ state.context
-
-        by_window = state.queries.shape
-        d_context = d_hidden.T @ weights.from_context
-        d_scores = d_context.reshape(by_window) @ state.keys
-        d_scores -= np.einsum("nd,nd->n", d_context, state.context).reshape(*by_window[:2], 1)
-        d_scores *= state.attention
-        slopes.position_bias[:] = d_scores.sum(axis=0)
-
-        d_queries = (d_scores @ state.values).reshape(state.current.shape)
-        slopes.query[:] = state.current.T @ d_queries
-
-        d_embedded = state.attention.mT @ d_context.reshape(by_window) + d_scores.mT @ state.queries
-        d_current = d_hidden.T @ weights.from_current + d_queries @ weights.query.T.copy()
-        d_embedded[:, self.shape.overlap :] += d_current.reshape(by_window)
-        cells = np.arange(slopes.embedding.size).reshape(slopes.embedding.shape)
-        slopes.embedding[:] = 0
-        np.add.at(slopes.embedding.ravel(), cells.take(state.inputs, 0).ravel(), d_embedded.ravel())
-
-    def _forward(self, weights: Weights, mask: np.ndarray, windows: np.ndarray) -> _Activations:
-        inputs = self.input_of.take(windows[:, :-1])
-        values = weights.embedding.take(inputs, axis=0)
-        keys = values.mT.copy()
-        current = values[:, self.shape.overlap :].reshape(-1, self.shape.width)
-        queries = (current @ weights.query).reshape(len(windows), self.shape.stride, -1)
-
-        attention = _limited(queries @ keys)
-        attention += weights.position_bias + mask
-        np.exp(attention, out=attention)
-        by_target = attention.reshape(len(current), -1)
-        by_target *= (1 / (by_target @ np.ones_like(by_target[0])))[:, None]
-        context = (attention @ values).reshape(current.shape)
-
-        # From here on each target is a column, because NumPy is fastest along long rows.
-        hidden = weights.from_current @ current.T.copy()
-        hidden += weights.from_context @ context.T.copy()
-        hidden.clip(0, np.inf, out=hidden)
-        odds = _limited(weights.output.T @ hidden)
-        np.exp(odds, out=odds)
-        attended = inputs, keys, values, current, queries, attention, context
-        return _Activations(*attended, hidden, odds, self.class_prior @ odds)
-
-    def _targets(self, windows: np.ndarray) -> np.ndarray:
-        return windows[:, self.shape.overlap + 1 :].ravel()
+        inputs, targets = self._split(windows)
+        classes, counted = self.class_of.take(targets), targets <= self.end_id
+        network = reused or self._new_pass(windows, weights.output.dtype)
+        network.differentiate(weights, mask, inputs, classes, counted, slopes)
+
+    def _batches(self, windows: np.ndarray, dtype: np.dtype) -> Iterator[tuple[np.ndarray, Pass]]:
+        """All full batches share one pass."""
+        for first in range(0, len(windows), _WINDOWS_PER_BATCH):
+            batch = windows[first : first + _WINDOWS_PER_BATCH]
+            if first == 0 or len(batch) < _WINDOWS_PER_BATCH:
+                network = self._new_pass(batch, dtype)
+            yield batch, network
+
+    def _new_pass(self, windows: np.ndarray, dtype: np.dtype) -> Pass:
+        return Pass(self.shape, self.class_prior, len(windows), dtype)
+
+    def _split(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the embedding that the windows read, and their targets."""
+        targets = windows[:, self.shape.overlap + 1 :].astype(np.intp).ravel()
+        return self.input_of.take(windows[:, :-1]), targets
 
     def _distances(self) -> np.ndarray:
         places = np.arange(self.shape.context)
@@ -243,18 +173,6 @@ class AttentionModel:
         ]
 
 
-def _limited(logits: np.ndarray) -> np.ndarray:
-    """Keep exponentials finite and above 0. Looking costs less than clipping, which is rare."""
-    if logits.max() > _LOGIT_LIMIT or logits.min() < -_LOGIT_LIMIT:
-        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-    return logits
-
-
-def _cells(classes: np.ndarray) -> np.ndarray:
-    """Where each target's class lies among the flattened logits."""
-    return classes * len(classes) + np.arange(len(classes))
-
-
 def _even_bins(masses: np.ndarray, n_bins: int) -> np.ndarray:
     """Bin falling masses so that each bin takes an equal part of what the earlier ones left."""
     ends, bins, start = np.cumsum(masses), np.zeros(len(masses), np.int64), 0

@@ -18,7 +18,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendrisk.llm.attention import Architecture, AttentionModel
+from spendrisk.llm.attention import AttentionModel
+from spendrisk.llm.attention_pass import Architecture
 from spendrisk.llm.blocks import (
     Columns,
     blocks,

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendrisk.llm import lm_scoring, queries
-from spendrisk.llm.attention import Architecture, AttentionModel
+from spendrisk.llm import attention_pass, lm_scoring, queries
+from spendrisk.llm.attention import AttentionModel
+from spendrisk.llm.attention_pass import Architecture
 from spendrisk.llm.blocks import map_groups
 from spendrisk.llm.lm_scoring import Training, score_documents
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, words_of
@@ -83,6 +84,39 @@ def test_the_gradient_equals_finite_differences(model):
     np.testing.assert_allclose(gradient, measured, atol=1e-5)
 
 
+def plain_score(model: AttentionModel, parameters: np.ndarray, ids: np.ndarray) -> float:
+    """The log10 probability of the last of the ids with which a window starts."""
+    weights, place = model.weights(parameters), len(ids) - 2
+    seen = weights.embedding[model.input_of[ids[:-1]]]
+    bias = weights.position_bias[place - model.shape.overlap, : len(seen)]
+    attention = np.exp(seen @ (seen[-1] @ weights.query) + bias)
+    context = attention @ seen / attention.sum()
+    hidden = np.maximum(weights.from_current @ seen[-1] + weights.from_context @ context, 0)
+    odds = np.exp(hidden @ weights.output)
+    gain = odds[model.class_of[ids[-1]]] / (model.class_prior @ odds)
+    return model.log10_unigram[ids[-1]] + math.log10(gain)
+
+
+@pytest.mark.parametrize(("power", "units"), [(np.exp, 1.0), (np.exp2, 1 / math.log(2))])
+def test_batches_score_like_one_subword_at_a_time(model, monkeypatch, power, units):
+    monkeypatch.setattr(attention_pass, "_POWER", power)
+    monkeypatch.setattr(attention_pass, "_UNITS_PER_NAT", units)
+    ids, bounds = np.random.default_rng(3).integers(N_IDS, size=830), np.array([0, 830])
+    parameters, (windows, _) = random_parameters(model), model.windows(ids, bounds)
+    starts = [row[:n] for row in windows for n in range(SHAPE.overlap + 2, SHAPE.context + 2)]
+    counted = [start for start in starts if start[-1] <= model.end_id]
+    wanted = sum(plain_score(model, parameters, start) for start in counted)
+    assert model.score(parameters, ids, bounds) == pytest.approx([wanted], rel=1e-9)
+
+
+@pytest.mark.filterwarnings("error")
+def test_extreme_logits_leave_scores_and_training_finite(model):
+    ids, bounds = np.random.default_rng(4).integers(N_IDS, size=500), np.array([0, 500])
+    parameters = (20 * random_parameters(model)).astype(np.float32)
+    assert np.isfinite(model.score(parameters, ids, bounds)).all()
+    assert np.isfinite(model.train(parameters, model.windows(ids, bounds)[0], 0.03)).all()
+
+
 def test_training_learns_what_only_attention_can_see(model):
     rng = np.random.default_rng(2)
     # Each subword repeats the last but one, so the one just before it tells nothing.

@@ -108,7 +108,7 @@ def score_documents(
                 [own.tobytes() for own in ids],
             )
 
-        options = {"head_words": head_words, "lower_case": True, "split_once": True}
+        options = {"head_words": head_words, "lower_case": True, "save_disk": False}
         encoded = scratch.store(
             map_entries(texts, table, look_up, f"{_FIGURES}, ids binary", scratch, **options)
         )

@@ -39,14 +39,14 @@ def map_entries(
     workspace: Workspace,
     head_words: int = HEAD_WORDS,
     lower_case: bool = False,
-    split_once: bool = False,
+    save_disk: bool = True,
 ) -> DataFrame:
     """Apply `kernel` to the documents, which come with the entries of their words and no text.
 
     `table` is stored and has `(word, count, entry struct)` for every word of the documents. At most
     `head_words` short words are broadcast; the result does not depend on that number. The result
-    reads from `workspace`, but no longer from `table`. The texts are split twice, unless
-    `split_once` spends disk on keeping their ranks.
+    reads from `workspace`. `save_disk` spends time for it: the texts are split twice, each join is
+    stored so that its shuffle files can go, and the result no longer reads from `table`.
     """
     spark = keyed_docs.sparkSession
     head = _Head(table, head_words)
@@ -68,20 +68,28 @@ def map_entries(
 
     carried = keyed_docs.drop("text").schema.toDDL()
     ranked = map_blocks(keyed_docs, rank, f"{carried}, ranks binary, spelled array<string>")
-    if split_once:
+    if not save_disk:
         ranked = workspace.store(ranked)
-    with Workspace(spark) as scratch:
-        asked = ranked.select(*ROW_KEY, F.posexplode("spelled").alias("position", "word"))
-        if not split_once:
-            asked = scratch.store(asked)
-        # Storing the join frees its shuffle files before the way back writes more.
-        found = scratch.store(join_lookup(asked, table, ["word"], "inner").drop("word", "count"))
-        in_order = F.sort_array(F.collect_set(F.struct("position", "entry"))).alias("rare")
-        answered = workspace.store(found.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(in_order))
+    asked = ranked.select(*ROW_KEY, F.posexplode("spelled").alias("position", "word"))
+    if save_disk:
+        with Workspace(spark) as scratch:
+            found = scratch.store(_looked_up(scratch.store(asked), table))
+            answered = workspace.store(_by_document(found))
+    else:
+        answered = _by_document(_looked_up(asked, table))
     reunited = with_findings(ranked.drop("spelled"), answered)
     return map_blocks(reunited, with_entries, schema, by="ranks")
 
 
+def _looked_up(positions: DataFrame, table: DataFrame) -> DataFrame:
+    return join_lookup(positions, table, ["word"], "inner").drop("word", "count")
+
+
+def _by_document(found: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_set(F.struct("position", "entry"))).alias("rare")
+    return found.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(in_order)
+
+
 class _Head:
     """The table's most frequent words, ranked from 1.
 

@@ -6,6 +6,7 @@ it stands, so the merges need to run only once for each distinct word of the cor
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -70,9 +71,15 @@ def _word_tokenizer(path: str | None) -> str:
     return json.dumps(definition | {"truncation": None, "padding": None})
 
 
+@lru_cache(maxsize=1)
+def _load(definition: str) -> Tokenizer:
+    """One tokenizer serves all tasks of a worker: each new one leaves megabytes behind in it."""
+    return Tokenizer.from_str(definition)
+
+
 def _encode_words(counts: DataFrame, definition: str) -> DataFrame:
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = _load(definition)
         for batch in batches:
             words = batch["word"].to_pylist()
             encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendrisk.config import BEHAVIORAL_FEATURES, DEFAULT_SETTINGS, SEED, Settings
-from spendrisk.operators import mixture, personas
+from spendrisk.config import DEFAULT_SETTINGS, SEED, Settings
+from spendrisk.jobs import fit_side_models
+from spendrisk.operators import personas
 from spendrisk.operators.personas import N_PERSONAS, Persona
 from spendrisk.operators.scaling import with_point
 from spendrisk.plans.lender import Lender
 from spendrisk.session import output_folder
 from spendrisk.sources.models import write_forests
-from spendrisk.sources.side_models import MIXTURE, PERSONAS, Saved, write_mixture, write_personas
 from spendrisk.sources.versions import new_version
 
 
@@ -51,28 +51,14 @@ def personas_gaussian_mixture(
     seed: int = SEED,
 ) -> DataFrame:
     """Give each user soft memberships in the personas of a saved Gaussian mixture."""
-    lender = Lender(spark, data_dir)
-    traits = personas.traits(lender.model().scaler, personas.MIXTURE_FEATURES)
-    points = lender.features().select("client_id", f"{traits} AS point").stored()
-    n_points, path = points.n_rows, f"{output_folder(spark, output)}/{MIXTURE}"
-    fitted = mixture.fit_mixture(points.rows, n_points, n_personas, seed) if n_points else None
-    write_mixture(spark, Saved(fitted, list(personas.MIXTURE_FEATURES)), path)
-    if fitted is None:
-        return points.rows.selectExpr("client_id", "0 AS persona", "point AS memberships")
-    return points.rows.withColumn("memberships", mixture.memberships(fitted)).selectExpr(
-        "client_id",
-        "int(array_position(memberships, array_max(memberships))) - 1 AS persona",
-        "memberships",
-    )
+    lender, output = Lender(spark, data_dir), output_folder(spark, output)
+    scaler = lender.model().scaler
+    return fit_side_models.fit_mixture(lender.features(), scaler, output, n_personas, seed)
 
 
 def _members(
     lender: Lender, output: str, n_personas: int, seed: int, *carry: str
 ) -> tuple[DataFrame, list[Persona]]:
     model = lender.model()
-    traits = personas.traits(model.scaler, BEHAVIORAL_FEATURES)
     scaled = lender.model_features(model.centroids).transform(with_point, model.scaler)
-    clients = scaled.select("client_id", f"{traits} AS traits", *carry).stored().rows
-    found = personas.fit_personas(clients, len(BEHAVIORAL_FEATURES), n_personas, seed)
-    write_personas(lender.spark, Saved(found, list(BEHAVIORAL_FEATURES)), f"{output}/{PERSONAS}")
-    return personas.with_persona(clients, found), found
+    return fit_side_models.fit_personas(scaled, model.scaler, output, n_personas, seed, carry)

@@ -1,27 +1,18 @@
 """Client labels, and the supervised models that learn from them."""
 
 import logging
-from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendrisk.config import (
-    BASELINE_DATE,
-    BEHAVIORAL_FEATURES,
-    DEFAULT_SETTINGS,
-    MODEL_FEATURES,
-    Settings,
-)
-from spendrisk.jobs import side_models
-from spendrisk.operators import boosting, geo, labels, risk
+from spendrisk.config import BASELINE_DATE, DEFAULT_SETTINGS, MODEL_FEATURES, Settings
+from spendrisk.jobs import fit_side_models, side_models
+from spendrisk.operators import geo, labels
 from spendrisk.operators.cohorts import EVERYONE, Cohorts
-from spendrisk.operators.split import TRAIN, split_cohorts
-from spendrisk.plans import personas
+from spendrisk.operators.split import split_cohorts
 from spendrisk.plans.lender import CURRENT_MODEL, Lender
 from spendrisk.session import materialize_measured, output_folder
-from spendrisk.sources.side_models import FRAUD_CLASSIFIER, SECOND_STAGE, Saved, write_classifier
-from spendrisk.sources.versions import new_version, publish
+from spendrisk.sources.versions import new_version, publish, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +20,8 @@ log = logging.getLogger(__name__)
 def fraud_client_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one fraud label per active user; the manifest records the share labelled 1."""
     lender = Lender(spark, data_dir)
-    labelled = _with_fraud_labels(lender.active_profiles().select("client_id"), lender)
+    clients = lender.active_profiles().select("client_id")
+    labelled = labels.with_fraud_labels(clients, *_fraud_tables(lender))
     labelled, share = materialize_measured(labelled, "avg(label)")
     log.info("share of labelled users with a fraudulent transaction: %s", share)
     return publish(labelled, f"{output_folder(spark, output)}/client_labels", positive_share=share)
@@ -42,10 +34,9 @@ def fraud_label_classifier(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train boosted trees to predict from the features whether a user has had a fraud."""
-    lender = Lender(spark, data_dir)
-    labelled = split_cohorts(lender.features(), settings).transform(_with_fraud_labels, lender)
-    path = f"{output_folder(spark, output)}/{FRAUD_CLASSIFIER}"
-    predicted = _train(labelled, BEHAVIORAL_FEATURES, {"auc": "probability"}, path, settings.seed)
+    lender, output = Lender(spark, data_dir), output_folder(spark, output)
+    split, tables = split_cohorts(lender.features(), settings), _fraud_tables(lender)
+    predicted = fit_side_models.fit_fraud_classifier(split, *tables, output, settings.seed)
     return predicted.selectExpr("client_id", "cohort", "label", "probability")
 
 
@@ -56,16 +47,10 @@ def two_stage_risk_model(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Refine the anomaly score with boosted trees trained on the underwriters' verdicts."""
-    lender = Lender(spark, data_dir)
-    model, verdicts = lender.model(), labels.verdicts(lender.raw("expert_reviews"))
-    labelled = (
-        split_cohorts(lender.model_features(model.centroids), settings)
-        .transform(risk.score, model)
-        .transform(lambda rows: rows.join(verdicts, "client_id", "left"))
-    )
-    stages = {"first_stage_auc": "-raw_score", "second_stage_auc": "probability"}
-    path = f"{output_folder(spark, output)}/{SECOND_STAGE}"
-    predicted = _train(labelled, ("raw_score", *MODEL_FEATURES), stages, path, settings.seed)
+    lender, output = Lender(spark, data_dir), output_folder(spark, output)
+    model, reviews = lender.model(), lender.raw("expert_reviews")
+    split = split_cohorts(lender.model_features(model.centroids), settings)
+    predicted = fit_side_models.fit_second_stage(split, model, reviews, output, settings.seed)
     return predicted.selectExpr("client_id", "cohort", "raw_score", "label", "probability")
 
 
@@ -75,36 +60,29 @@ def apply_side_models(
     """Fit and save the personas and both boosted models, then apply them as reloaded.
 
     They are applied to two populations: the `present` users and the `earlier` snapshot at
-    `baseline`.
+    `baseline`. The features of both are built once, and all four models learn from the present.
     """
     lender, output = Lender(spark, data_dir), output_folder(spark, output)
-    clusterings = (personas.personas_kmeans, personas.personas_gaussian_mixture)
-    for fit in (*clusterings, fraud_label_classifier, two_stage_risk_model):
-        fit(spark, data_dir, output)
-
+    model = lender.model()
     both = lender.features_then_and_now(baseline, *geo.COORDINATES).rows
     population = f"if(cohort = '{EVERYONE}', 'present', 'earlier') AS population"
     with new_version(spark, f"{output}/population_features") as features:
-        located = geo.with_geo_cluster(both, lender.centroids())
-        located.selectExpr(population, "client_id", *MODEL_FEATURES).write.parquet(features.folder)
+        located = geo.with_geo_cluster(both, model.centroids)
+        table = located.selectExpr(population, "client_id", *MODEL_FEATURES)
+        saved = write_parquet(table, features.folder)
+
+    present = Cohorts.of(saved.where("population = 'present'").drop("population"))
+    fit_side_models.fit_personas(present, model.scaler, output)
+    fit_side_models.fit_mixture(present, model.scaler, output)
+    split = split_cohorts(present)
+    fit_side_models.fit_fraud_classifier(split, *_fraud_tables(lender), output)
+    fit_side_models.fit_second_stage(split, model, lender.raw("expert_reviews"), output)
+
     path = f"{output}/side_predictions"
     return side_models.apply_side_models(
         spark, features.folder, output, lender.models_path, path, CURRENT_MODEL
     )
 
 
-def _with_fraud_labels(clients: DataFrame, lender: Lender) -> DataFrame:
-    return labels.with_fraud_labels(
-        clients, lender.raw("card_transactions"), lender.raw("fraud_labels")
-    )
-
-
-def _train(
-    labelled: Cohorts, inputs: Sequence[str], scores: Mapping[str, str], path: str, seed: int
-) -> DataFrame:
-    """Fit on the train cohort, predict for all, and publish the `model` with its `metrics`."""
-    examples = labelled.select("client_id", "label", *inputs).stored()
-    model = boosting.fit_classifier(examples.only(TRAIN).rows, inputs, seed)
-    predicted = examples.transform(boosting.with_probability, model, inputs).stored_if_large()
-    write_classifier(Saved(model, list(inputs)), labels.evaluate(predicted, scores), path)
-    return predicted.rows
+def _fraud_tables(lender: Lender) -> tuple[DataFrame, DataFrame]:
+    return lender.raw("card_transactions"), lender.raw("fraud_labels")

@@ -88,6 +88,18 @@ def test_reloaded_side_models_repeat_what_their_own_reports_say(spark, odd_dir,
         apply_side_models(spark, f"{tmp_path}/short", *models, f"{tmp_path}/predicted", "current")
 
 
+def test_the_side_models_share_one_pass_over_the_transactions(spark, empty_dir, monkeypatch):
+    transactions, passes = Lender.transactions, []
+
+    def counted(lender: Lender):
+        passes.append(lender)
+        return transactions(lender)
+
+    monkeypatch.setattr(Lender, "transactions", counted)
+    supervised.apply_side_models(spark, empty_dir)
+    assert len(passes) == 1
+
+
 def test_the_proposed_model_earns_its_reported_roc_area(spark, medium_dir, output):
     trials = training.tune_anomaly_model(spark, medium_dir, output).toPandas()
     assert len(trials) == len(tuning.DEFAULT_GRID) and trials.proposed.sum() == 1

@@ -1,17 +1,19 @@
 """Keep a feature table equal to a full rebuild while reading only newly loaded transactions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendrisk.functions.finance import month_of
-from spendrisk.functions.sql_text import whole_days
+from spendrisk.functions.sql_text import array, string, whole_days
 from spendrisk.operators import activity
 from spendrisk.operators.features import PROFILE_INPUTS, behavioral_features, client_table
-from spendrisk.operators.joins import maybe_broadcast
+from spendrisk.operators.joins import KeyFilter, in_bounded_tasks, maybe_broadcast
 from spendrisk.session import materialize_measured
+from spendrisk.sources.filesystem import FileSystem, glob_literal
 from spendrisk.sources.versions import (
     Version,
     find_version,
@@ -20,17 +22,22 @@ from spendrisk.sources.versions import (
     write_parquet,
 )
 
-_PERIOD = "coalesce(date_format(first_txn_time, 'yyyy-MM'), 'undated')"
+_PERIOD_OF = "coalesce(date_format({}, 'yyyy-MM'), 'undated')"
+_PERIOD = _PERIOD_OF.format("transaction_time")
+_KEYS = {"months": ("bigint(client_id)", "month"), "histories": ("bigint(client_id)",)}
+_KEPT_COLUMNS = ("client_id", "transaction_time", "cents", "mcc", "loaded_at")
+_COMPRESSION = "zstd"
+_LAYOUT = 2
 
 
 @dataclass(frozen=True)
 class FeatureStore:
     """Features at `path`, together with what later increments need.
 
-    That is the size of each load, the totals per client, day and load in one folder for each month,
-    and each client's monthly totals with the gaps within the month. So a late transaction reopens
-    only its own month. Gaps between months, medians, ranks and clip bounds are always recomputed
-    from the monthly totals.
+    That is the size of each load, five columns of each day's transactions in one folder for each
+    month, each client's monthly totals with the gaps within the month, and each client's history.
+    So a late transaction reopens only its own month, and only the months and histories that may
+    have changed are shuffled. Medians, ranks and clip bounds are always recomputed.
     """
 
     spark: SparkSession
@@ -42,7 +49,7 @@ class FeatureStore:
         Loads are told by their sizes, for which only `loaded_at` is read. A load that has grown
         replaces its earlier state. One that is absent stays, and one that has shrunk is an error.
         """
-        previous = find_version(self.spark, self.path)
+        previous = self._previous()
         loads = _load_sizes(transactions)
         if previous is None:
             self._commit(None, transactions, profiles, loads)
@@ -66,7 +73,7 @@ class FeatureStore:
 
     def apply(self, increment: str, transactions: DataFrame, profiles: DataFrame) -> None:
         """Add the cleaned transactions of a named increment, unless that was done before."""
-        previous, loads = find_version(self.spark, self.path), _load_sizes(transactions)
+        previous, loads = self._previous(), _load_sizes(transactions)
         if previous:
             if increment in previous.manifest["increments"]:
                 return
@@ -78,6 +85,12 @@ class FeatureStore:
         """Each active user's features and `last_loaded_at`."""
         return read_published(self.spark, self.path, "features")
 
+    def _previous(self) -> Version | None:
+        previous = find_version(self.spark, self.path)
+        if previous and previous.manifest.get("layout") != _LAYOUT:
+            raise ValueError(f"{self.path} has an older layout; build the store at a new path")
+        return previous
+
     def _commit(
         self,
         previous: Version | None,
@@ -89,39 +102,55 @@ class FeatureStore:
     ) -> None:
         """Write a version that has `transactions` in place of the `replaced` loads."""
         before = previous.manifest if previous else {"increments": [], "periods": {}}
-        days = activity.summarize(
-            transactions.withColumn("day", F.expr("date(transaction_time)")),
-            "day",
-            "loaded_at",
-            totals=activity.TOTALS_WITH_LOAD_TIME,
-        )
-        days, periods = materialize_measured(days, f"collect_set({_PERIOD})")
-        touched = days.selectExpr("client_id AS touched_id", f"{_PERIOD} AS period").distinct()
-        is_touched = F.expr(f"client_id = touched_id AND {_PERIOD} = period")
-
-        reopened = [before["periods"][name] for name in periods if name in before["periods"]]
-        if reopened:
-            reader = self.spark.read.schema(days.schema)
-            earlier = reader.parquet(*(f"{self.path}/{folder}" for folder in reopened))
+        added = transactions.where("client_id IS NOT NULL").select(*_KEPT_COLUMNS)
+        rows = added
+        if previous:
+            added, periods = materialize_measured(added, f"collect_set({_PERIOD})")
+            reopened = [before["periods"][name] for name in periods if name in before["periods"]]
+            earlier = self._read_periods(reopened, added.schema)
             if replaced is not None:
                 earlier = earlier.join(replaced, "loaded_at", "left_anti")
-            days = days.unionByName(earlier)
-        months = _months(days.join(touched, is_touched, "left_semi") if reopened else days)
-        if previous:
-            stored = self.spark.read.parquet(f"{previous.folder}/months")
-            months = months.unionByName(stored.join(touched, is_touched, "left_anti"))
-
-        with new_version(self.spark, self.path, profiles=_checksum(profiles)) as version:
-            by_period = days.withColumn("period", F.expr(_PERIOD)).write.partitionBy("period")
-            by_period.parquet(f"{version.folder}/days")
+            rows = added.unionByName(earlier)
+
+        manifest = {"layout": _LAYOUT, "profiles": _checksum(profiles)}
+        with new_version(self.spark, self.path, **manifest) as version:
+
+            def renew(table: str, build: Callable, source: DataFrame, among: str) -> DataFrame:
+                """Write a table whose rows are built anew only for the keys of the added rows."""
+                if previous:
+                    touched = KeyFilter(_with_month(added), _KEYS[table])
+                    stored = self.spark.read.parquet(f"{previous.folder}/{table}")
+                    _, kept = touched.part(stored, among)
+                    renewed = build(touched.part(source)[0]).unionByName(kept)
+                else:
+                    renewed = build(source)
+                return write_parquet(renewed, f"{version.folder}/{table}", _COMPRESSION)
+
+            folders = self._write_periods(rows, version)
             loads.write.parquet(f"{version.folder}/loads")
-            histories = _histories(write_parquet(months, f"{version.folder}/months"))
+            written = _with_month(self._read_periods(folders.values(), rows.schema))
+            # The filter may also match a month that was not reopened and so cannot be built anew.
+            names = f"cast({array(map(string, folders))} AS array<string>)"
+            is_reopened = f"array_contains({names}, {_PERIOD_OF.format('first_txn_time')})"
+            months = renew("months", _months, written, is_reopened)
+            histories = renew("histories", _histories, months, "true")
             features = behavioral_features(client_table(histories, profiles), ["last_loaded_at"])
             features.rows.drop("cohort").write.parquet(f"{version.folder}/features")
-            folders = {name: f"{version.name}/days/period={name}" for name in periods}
             version.manifest["periods"] = before["periods"] | folders
             version.manifest["increments"] = [*before["increments"], *increments]
 
+    def _write_periods(self, rows: DataFrame, version: Version) -> dict[str, str]:
+        """Write transactions by month, and return each month's folder within the store."""
+        days = f"{version.folder}/days"
+        by_period = rows.withColumn("period", F.expr(_PERIOD)).write.partitionBy("period")
+        by_period.parquet(days, compression=_COMPRESSION)
+        found = FileSystem(self.spark, days).matches(f"{glob_literal(days)}/period=*")
+        names = (folder.rpartition("=")[2] for folder in found)
+        return {name: f"{version.name}/days/period={name}" for name in names}
+
+    def _read_periods(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
 
 def _load_sizes(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("loaded_at").agg(F.expr("count(*) AS n_rows"))
@@ -131,19 +160,27 @@ def _checksum(profiles: DataFrame) -> int | None:
     return profiles.select(F.bit_xor(F.xxhash64(F.to_json(F.struct(*PROFILE_INPUTS))))).first()[0]
 
 
-def _gap_to_previous(partition: str) -> str:
-    previous = f"lag(last_txn_time) OVER (PARTITION BY {partition} ORDER BY first_txn_time)"
+def _with_month(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn("month", month_of("transaction_time"))
+
+
+def _gap_before_month() -> str:
+    previous = "lag(last_txn_time) OVER (PARTITION BY client_id ORDER BY first_txn_time)"
     return f"coalesce({whole_days(previous, 'first_txn_time')}, 0)"
 
 
-def _months(days: DataFrame) -> DataFrame:
-    """A client has at most one row per day and load, so one shuffle by client is balanced."""
-    days = activity.roll_up(days.repartition("client_id"), "day")
-    days = days.withColumn("month", month_of("day"))
-    gaps = F.expr(_gap_to_previous("client_id, month"))
-    return activity.roll_up(days.withColumn("gap_days", gaps), "month")
+def _months(transactions: DataFrame) -> DataFrame:
+    """Monthly totals with only the gaps within the month, which no other month can change."""
+    gaps = F.expr(f"coalesce(gap_days, 0) - {_gap_before_month()}")
+    return activity.from_months(
+        transactions,
+        lambda months: months.withColumn("gap_days", gaps),
+        activity.client_volume(transactions),
+        activity.TOTALS_WITH_LOAD_TIME,
+    )
 
 
 def _histories(months: DataFrame) -> DataFrame:
-    gaps = F.expr(f"gap_days + {_gap_to_previous('client_id')}")
-    return activity.histories(months.withColumn("gap_days", gaps))
+    by_client = in_bounded_tasks(months, months.count(), "client_id")
+    gaps = F.expr(f"gap_days + {_gap_before_month()}")
+    return activity.histories(by_client.withColumn("gap_days", gaps))

@@ -1,18 +1,19 @@
 """Reduce transactions to totals per day, month and client.
 
-Every total can be merged from the totals of smaller groups. Spark therefore combines rows before
-each shuffle, and even a pooled account with a third of all transactions crosses the network as at
-most one row per day and input partition.
+Every total can be merged from the totals of smaller groups. Spark can therefore combine rows before
+a shuffle, and even a pooled account with a third of all transactions crosses the network as at most
+one row per day and input partition. An ordinary client has about one transaction per active day,
+which is far narrower than that day's totals and so is cheaper to shuffle as it is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.functions import finance
 from spendrisk.functions.sql_text import IS_DISTRESS, IS_GAMBLING, IS_WANT, dollars, whole_days
-from spendrisk.operators.joins import find_hot_keys
+from spendrisk.operators.joins import KeyVolume, estimate_volume, find_hot_keys, in_bounded_tasks
 
 # Each total: the function that merges it, and what one transaction contributes.
 TOTALS = {
@@ -90,6 +91,40 @@ def months_with_gaps(days: DataFrame) -> DataFrame:
     return roll_up(days.withColumns(columns), "month")
 
 
+def client_volume(rows: DataFrame) -> KeyVolume:
+    """Estimate how the rows fall on clients, reading only `client_id`."""
+    return estimate_volume(rows.where("client_id IS NOT NULL"), ["client_id"])
+
+
+def from_months(
+    transactions: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    volume: KeyVolume | None = None,
+    totals: Mapping = TOTALS,
+) -> DataFrame:
+    """Apply a `step` that treats each client on their own to the monthly totals with `gap_days`.
+
+    The clients that `volume` shows to fit in a task cross one shuffle. The others, or all if it is
+    not known, are first combined by day and cross two.
+    """
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return step(months_with_gaps(daily_totals(rows, totals)))
+
+    def by_row(rows: DataFrame) -> DataFrame:
+        previous = "lag(transaction_time) OVER (PARTITION BY client_id ORDER BY transaction_time)"
+        rows = in_bounded_tasks(rows.where("client_id IS NOT NULL"), volume.n_rows, "client_id")
+        rows = rows.withColumn("gap_days", F.expr(whole_days(previous, "transaction_time")))
+        return step(monthly_totals(rows, {**totals, "gap_days": ("sum", "gap_days")}))
+
+    if volume is None:
+        return by_day(transactions)
+    if volume.hot is None:
+        return by_row(transactions)
+    ordinary = by_row(transactions.where(f"NOT {volume.hot.condition}"))
+    return ordinary.unionByName(by_day(transactions.where(volume.hot.condition)))
+
+
 def histories(months: DataFrame, **further: str) -> DataFrame:
     """One row per client with all that the features need, and any `further` aggregates."""
     return _aggregate(months, (), _merges(months) | _ACROSS_MONTHS | further)

@@ -1,5 +1,6 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Joins and shuffles that stay balanced when a few keys hold most of the rows."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 
 from spendrisk.config import SEED
 from spendrisk.functions.sql_text import double
-from spendrisk.session import int_setting
+from spendrisk.session import int_setting, materialize
 
 BROADCAST_ROWS_SETTING = "spark.spendrisk.broadcastRows"
 HOT_KEY_ROWS_SETTING = "spark.spendrisk.hotKeyRows"
+TASK_ROWS_SETTING = "spark.spendrisk.taskRows"
 _DEFAULT_BROADCAST_ROWS = 500_000
 _DEFAULT_HOT_KEY_ROWS = 1_000_000
+_DEFAULT_TASK_ROWS = 1_000_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 1000
@@ -27,21 +30,72 @@ class HotKeys(NamedTuple):
     n_tasks: int
 
 
-def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys | None:
-    """Estimate the heaviest keys from a sample. They may steer the balance, never a result.
+class KeyVolume(NamedTuple):
+    """About how many rows a table has, and which of its keys have too many for one task."""
+
+    n_rows: int
+    hot: HotKeys | None
+
+
+def estimate_volume(rows: DataFrame, on: Sequence[str]) -> KeyVolume:
+    """Estimate size and heaviest keys from a sample. They may steer the balance, never a result.
 
     Any key beyond the `_MAX_HOT_KEYS` heaviest has under a thousandth of the rows.
     """
     rows_per_task = int_setting(rows.sparkSession, HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS)
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / rows_per_task)
     key = f"xxhash64({', '.join(on)})"
-    sampled = rows.selectExpr(f"{key} AS key").sample(rate, SEED).groupBy("key").count()
-    sizes = sampled.selectExpr("key", f"ceil(count / {double(rows_per_task * rate)}) AS n_tasks")
-    hot = sizes.where("n_tasks > 1").orderBy(F.desc("n_tasks")).take(_MAX_HOT_KEYS)
+    # No hash is null, so the null key stands for the whole sample.
+    sampled = rows.selectExpr(f"{key} AS key").sample(rate, SEED).rollup("key").count()
+    n_tasks = f"ceil(count / {double(rows_per_task * rate)}) AS n_tasks"
+    sizes = sampled.selectExpr("*", n_tasks).where("n_tasks > 1 OR key IS NULL")
+    found = sizes.orderBy(F.desc("count"), "key").take(1 + _MAX_HOT_KEYS)
+    n_rows, hot = round(found[0]["count"] / rate) if found else 0, found[1:]
     if not hot:
-        return None
+        return KeyVolume(n_rows, None)
     hashes = ", ".join(f"{row.key}L" for row in hot)
-    return HotKeys(f"{key} IN ({hashes})", min(_MAX_SALTS, hot[0].n_tasks))
+    return KeyVolume(n_rows, HotKeys(f"{key} IN ({hashes})", min(_MAX_SALTS, hot[0].n_tasks)))
+
+
+def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys | None:
+    """The keys that a sample shows to have too many rows for one task."""
+    return estimate_volume(rows, on).hot
+
+
+def in_bounded_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Shuffle about `n_rows` by key, so that a larger table makes more tasks, not larger ones.
+
+    Spark sizes partitions by compressed bytes, which understate the memory that narrow rows take,
+    and never makes more of them than the session's setting.
+    """
+    spark = rows.sparkSession
+    n_tasks = n_rows / int_setting(spark, TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS)
+    if n_tasks <= 1:
+        return rows.repartition(*keys)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(n_tasks / cores), *keys)
+
+
+class KeyFilter:
+    """Part tables by the keys of `rows` without a shuffle, through a bitmap of their hashes.
+
+    The bitmap can always be broadcast. In return, some other keys count as matching too, and the
+    more so the fuller it is. They are the same ones in every table that has the same key types.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        most = int_setting(rows.sparkSession, BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS)
+        key = f"xxhash64({', '.join(on)})"
+        self._word = f"shiftrightunsigned({key}, 6) % {max(most, 1)}"
+        self._bit = f"shiftleft(1L, int({key} & 63))"
+        words = rows.groupBy(F.expr(f"{self._word} AS _word"))
+        self._bitmap = materialize(words.agg(F.expr(f"bit_or({self._bit}) AS _bits")))
+
+    def part(self, rows: DataFrame, among: str = "true") -> tuple[DataFrame, DataFrame]:
+        """The rows that meet the SQL test `among` and may have one of the keys, and all others."""
+        marked = rows.join(F.broadcast(self._bitmap), F.expr(f"{self._word} = _word"), "left")
+        is_set = F.expr(f"coalesce(_bits, 0) & {self._bit} != 0 AND ({among}) IS TRUE")
+        return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)
 
 
 def join_lookup(

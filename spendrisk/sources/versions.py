@@ -97,9 +97,9 @@ def resolve(spark: SparkSession, path: str) -> str:
     return f"{version.folder}/{table}" if version else path
 
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+def write_parquet(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet folder and return its rows as read back."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -9,12 +9,13 @@ from spendrisk.jobs import refresh
 from spendrisk.jobs.decisions import DecisionTable
 from spendrisk.jobs.quarantine import quarantine
 from spendrisk.jobs.refresh import FeatureStore
+from spendrisk.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from spendrisk.plans import features, ingestion, monitoring, scoring, supervised
 from spendrisk.plans.lender import Lender
 from spendrisk.sources.mutable_tables import PartitionedTable
-from spendrisk.sources.versions import find_version, read_published
+from spendrisk.sources.versions import find_version, publish, read_published
 from tests.sample_tables import odd_tables, write_tables
-from tests.support import assert_same_rows, expected_rows
+from tests.support import assert_same_rows, expected_rows, session_settings
 
 
 def test_increments_add_up_to_a_rebuild_despite_a_stop_and_a_repeat(spark, odd_dir, output):
@@ -89,6 +90,39 @@ def test_a_grown_load_reopens_only_its_months_and_a_changed_profile_none(
         refresh_and_compare()
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_an_increment_rebuilds_only_the_histories_it_may_change(
+    spark, odd_dir, output, monkeypatch, crowded
+):
+    histories, rebuilt = refresh._histories, set()
+
+    def watched(months):
+        rebuilt.update(row.client_id for row in months.select("client_id").collect())
+        return histories(months)
+
+    lender, store = Lender(spark, odd_dir), FeatureStore(spark, output)
+    is_late = "coalesce(id % 2 = 0 AND client_id BETWEEN 7 AND 16, false)"
+    late = lender.transactions().where(is_late)
+    store.apply("base", lender.transactions().where(f"NOT {is_late}"), lender.profiles())
+    monkeypatch.setattr(refresh, "_histories", watched)
+    limits = {BROADCAST_ROWS_SETTING: 1, HOT_KEY_ROWS_SETTING: 20} if crowded else {}
+    with session_settings(spark, limits):
+        store.apply("late", late, lender.profiles())
+
+    expected = expected_rows("incremental_feature_refresh", odd_dir)
+    assert_same_rows(store.read().toArrow(), expected)
+    changed = {row.client_id for row in late.select("client_id").collect()}
+    assert changed < rebuilt if crowded else changed == rebuilt
+    assert len(rebuilt) < len(expected)
+
+
+def test_a_store_with_an_older_layout_takes_no_increment(spark, odd_dir, output):
+    lender = Lender(spark, odd_dir)
+    publish(spark.range(1), output, increments=[], periods={})
+    with pytest.raises(ValueError, match="older layout"):
+        FeatureStore(spark, output).catch_up(lender.transactions(), lender.profiles())
+
+
 def test_rebuilding_one_snapshot_replaces_only_its_folder(spark, odd_dir, output):
     history = PartitionedTable(spark, f"{output}/feature_history", "as_of")
     whole = features.feature_backfill(spark, odd_dir, output).toArrow()

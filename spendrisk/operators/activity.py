@@ -130,9 +130,16 @@ def histories(months: DataFrame, **further: str) -> DataFrame:
     return _aggregate(months, (), _merges(months) | _ACROSS_MONTHS | further)
 
 
-def client_histories(transactions: DataFrame) -> DataFrame:
-    """Every client's complete history, in one scan and two shuffles."""
-    return histories(months_with_gaps(daily_totals(transactions)))
+def client_histories(transactions: DataFrame, volume: KeyVolume | None = None) -> DataFrame:
+    """Every client's complete history; `volume` spares ordinary clients the second shuffle."""
+    return from_months(transactions, histories, volume)
+
+
+def with_final_sums(totals: DataFrame) -> DataFrame:
+    """Totals that are merged no further, with cents as the doubles that every formula takes."""
+    return totals.withColumns(
+        {name: F.expr(f"double({name})") for name in totals.columns if name.endswith("_cents")}
+    )
 
 
 def running_histories(months: DataFrame) -> DataFrame:

@@ -124,11 +124,19 @@ class Cohorts:
             return Cohorts(ranges.with_position(name), self.n_rows)
 
         # All values are sorted as one narrow table, so the wide rows are shuffled only once.
-        cells = self._cells(values).selectExpr("cohort", "client_id", "name", "_value", weighted)
-        ranges = Ranges(cells, ["cohort", "name"], self.n_rows * len(values), self._sort_rows())
-        keys = ["cohort", "client_id"]
-        places = ranges.with_position("place").groupBy(*keys).agg(*map(_picked_position, values))
-        return Cohorts(self.rows.join(places, keys), self.n_rows)
+        numbered = array(
+            f"struct({i} AS number, double({value}) AS _value)"
+            for i, value in enumerate(values.values())
+        )
+        keys = ["client_id", "cohort"]
+        cells = self.rows.selectExpr("*", f"inline({numbered})")
+        cells = cells.selectExpr(*keys, "number", "_value", weighted)
+        ranges = Ranges(cells, ["cohort", "number"], self.n_rows * len(values), self._sort_rows())
+        # A client's cells lie in different ranges, so there is nothing to merge before the shuffle.
+        by_client = ranges.with_position("place").repartition(*keys).groupBy(*keys)
+        places = by_client.agg(*(_picked_position(i).alias(name) for i, name in enumerate(values)))
+        placed = self.rows.join(places, keys).selectExpr("cohort", "* EXCEPT (cohort)")
+        return Cohorts(placed, self.n_rows)
 
     def order_statistics(self, values: Mapping[str, str], positions: Sequence[str]) -> DataFrame:
         """Pick from each cohort's sorted values: `(cohort, name, n, picked array<double>)`.
@@ -216,14 +224,11 @@ def _quantiles(
     return order_statistics(neighbours).selectExpr("cohort", "name", f"{quantiles} AS quantiles")
 
 
-def _pick(name: str, cell: str) -> str:
-    """An aggregate that takes `cell` from the one row of a group that has the given `name`."""
-    return f"max(if(name = {string(name)}, {cell}, NULL))"
-
-
-def _picked_position(name: str) -> Column:
-    below, through, total = (_pick(name, f"place.{f}") for f in ("below", "through", "total"))
-    return position(total, below, through, total).alias(name)
+def _picked_position(number: int) -> Column:
+    """An aggregate that takes `place` from the one row of a group that has the given `number`."""
+    fields = ("below", "through", "total")
+    below, through, total = (f"sum(if(number = {number}, place.{f}, NULL))" for f in fields)
+    return position(total, below, through, total)
 
 
 def _weight_of(value: str, weight: str) -> str:

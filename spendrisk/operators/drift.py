@@ -1,5 +1,7 @@
 """How far the distributions of features and scores move between cohorts."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from spendrisk.functions.sql_text import comparable, double, stack, string
 from spendrisk.operators.cohorts import EVERYONE, Cohorts
 from spendrisk.operators.joins import join_lookup
 from spendrisk.operators.snapshots import in_date_order
+from spendrisk.sources.models import small_table
 
 # An empty bin counts as this share, which keeps the index finite.
 _LEAST_SHARE = 1e-4
+_ROLE_SCHEMA = "cohort string, comparison string, weight double"
 
 
 def stability_index(
@@ -65,16 +69,12 @@ def score_drift(scored: Cohorts) -> DataFrame:
     if len(names) < 2:
         return summary.selectExpr("*", "double(NULL) AS ks_distance")
 
-    def by_cohort(values: dict[str, str]) -> str:
-        branches = (f"WHEN {string(name)} THEN {value}" for name, value in values.items())
-        return f"CASE cohort {' '.join(branches)} END"
-
-    weight = by_cohort({name: double(1 / size) for name, size in sizes.items()})
-    following = by_cohort({name: string(later) for name, later in zip(names, names[1:])})
-    roles = stack([("cohort", weight), (following, f"-{weight}")], "comparison", "weight")
-    has_predecessor = f"comparison != {string(names[0])}"
-    compared = scores.rows.selectExpr("raw_score", roles).where(has_predecessor)
-    gaps = Cohorts(compared.withColumnRenamed("comparison", "cohort"), 2 * scores.n_rows)
+    own = [(name, name, 1 / sizes[name]) for name in names[1:]]
+    following = [(name, later, -1 / sizes[name]) for name, later in pairwise(names)]
+    roles = small_table(scores.rows.sparkSession, own + following, _ROLE_SCHEMA)
+    compared = join_lookup(scores.rows, roles, ["cohort"], "inner", 2 * len(own))
+    compared = compared.selectExpr("comparison AS cohort", "raw_score", "weight")
+    gaps = Cohorts(compared, 2 * scores.n_rows)
     distances = (
         gaps.with_positions({"gap": comparable("raw_score")}, "weight")
         .rows.groupBy("cohort")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendrisk import config
 from spendrisk.functions import finance
 from spendrisk.functions.sql_text import clipped, comparable, dollars, nonzero, whole_days
+from spendrisk.operators.activity import with_final_sums
 from spendrisk.operators.cleaning import impute
 from spendrisk.operators.cohorts import Cohorts
 
@@ -29,7 +30,7 @@ def client_table(histories: DataFrame, profiles: DataFrame, carry: Sequence[str]
     `carry` names further profile columns to keep.
     """
     inputs = profiles.selectExpr(*dict.fromkeys((*PROFILE_INPUTS, *carry)))
-    clients = Cohorts.of(histories.join(inputs, "client_id")).stored_if_large()
+    clients = Cohorts.of(with_final_sums(histories).join(inputs, "client_id")).stored_if_large()
     return impute(clients, "yearly_income")
 
 

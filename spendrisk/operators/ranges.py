@@ -94,15 +94,17 @@ class Ranges:
         is_blurred = f"abs(double(_value)) >= {2**53}" if is_long else "false"
         is_tied = f"_range % 2 != 0 AND ({is_blurred}) IS NOT TRUE"
 
-        keys = [*self.groups, "_range"]
-        below, through = running_weights("_value", "_weight", ", ".join([*keys, "_spread"]))
+        # One number for each group and range is far cheaper to shuffle and sort by than its keys.
+        sizes = self.sizes.append_column("_range_id", pa.array(np.arange(len(self.sizes))))
+        below, through = running_weights("_value", "_weight", "_range_part")
         below = f"_before + if({is_tied}, 0, {below})"
         through = f"_before + if({is_tied}, _size, {through})"
+        part = f"shiftleft(_range_id, 32) + if({is_tied}, spark_partition_id(), 0) AS _range_part"
         return (
-            join_lookup(self.rows, self._local(self.sizes), keys, "left", len(self.sizes))
-            .selectExpr("*", f"if({is_tied}, spark_partition_id(), 0) AS _spread")
+            join_lookup(self.rows, self._local(sizes), [*self.groups, "_range"], "left", len(sizes))
+            .selectExpr("* EXCEPT (_range_id)", part)
             .withColumn(name, position("_value", below, through, "_total"))
-            .drop("_value", "_weight", "_range", "_spread", "_size", "_before", "_total")
+            .drop("_value", "_weight", "_range", "_range_part", "_size", "_before", "_total")
         )
 
     def order_statistics(self, positions: Sequence[str]) -> DataFrame:

@@ -55,8 +55,9 @@ def in_date_order(names: Iterable[str]) -> list[str]:
 
 
 def _running_histories(transactions: DataFrame) -> DataFrame:
-    months = activity.months_with_gaps(activity.daily_totals(transactions))
-    return activity.running_histories(months)
+    volume = activity.client_volume(transactions)
+    running = activity.from_months(transactions, activity.running_histories, volume)
+    return activity.with_final_sums(running)
 
 
 def _histories_as_of(running: DataFrame, dates: Sequence[str], with_present: bool) -> DataFrame:

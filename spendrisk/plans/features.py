@@ -57,7 +57,7 @@ def financial_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regularly, how recently and for how long each user has transacted."""
     lender = Lender(spark, data_dir)
-    histories = features.with_spending(activity.client_histories(lender.transactions())).selectExpr(
+    histories = features.with_spending(lender.histories()).selectExpr(
         "client_id", "months", "dated_count", "gap_days", "last_txn_time", "activity_years"
     )
     clients = features.with_calendar(Cohorts.of(lender.only_known(histories)))

@@ -71,6 +71,11 @@ class Lender:
         """Totals per client and month, of all clients with or without a profile."""
         return activity.dated(activity.monthly_totals(self.transactions()))
 
+    def histories(self) -> DataFrame:
+        """The complete history of every client, with or without a profile."""
+        transactions = self.transactions()
+        return activity.client_histories(transactions, activity.client_volume(transactions))
+
     @property
     def models_path(self) -> str:
         return table_path(self.data_dir, "saved_models")
@@ -85,13 +90,11 @@ class Lender:
 
     def features(self, *carry: str) -> Cohorts:
         """The behavioural features of all active users as one cohort, with profile columns."""
-        histories = activity.client_histories(self.transactions())
-        return behavioral_features(client_table(histories, self.profiles(), carry), carry)
+        return behavioral_features(client_table(self.histories(), self.profiles(), carry), carry)
 
     def split_features(self, settings: Settings, *carry: str) -> Cohorts:
         """The features within the train and the test cohort; incomes are imputed over both."""
-        histories = activity.client_histories(self.transactions())
-        clients = split_cohorts(client_table(histories, self.profiles(), carry), settings)
+        clients = split_cohorts(client_table(self.histories(), self.profiles(), carry), settings)
         return behavioral_features(clients, carry)
 
     def model_features(self, centroids: tuple[Centroid, ...], *carry: str) -> Cohorts:

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from spendrisk.operators import activity
+from spendrisk.operators import activity, drift
 from spendrisk.operators.cohorts import SORT_ROWS_SETTING, Cohorts
+from spendrisk.operators.joins import HOT_KEY_ROWS_SETTING
 from spendrisk.plans import explanations, scoring, spending
 from spendrisk.plans.lender import Lender
 from tests.support import assert_same_rows, expected_rows, session_settings
@@ -29,6 +30,30 @@ def test_histories_read_four_columns_and_combine_rows_before_shuffling(spark, od
     assert "Python" not in plan
 
 
+def test_the_histories_of_ordinary_clients_cross_one_exchange(spark, odd_dir, plan_of):
+    plan = plan_of(Lender(spark, odd_dir).histories())
+    assert "ReadSchema: struct<date:string,client_id:bigint,amount:string,mcc:int>" in plan
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("RLIKE(date")) == (1, 1, 1)
+
+
+def test_only_hot_clients_are_combined_by_day_and_no_history_changes(spark, odd_dir, plan_of):
+    lender = Lender(spark, odd_dir)
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: 20}):
+        mixed = lender.histories()
+    plan = plan_of(mixed)
+    assert plan.count("Exchange") == 3
+    assert "partial_sum" in plan.split("Exchange")[-1].splitlines()[1]
+    by_day = activity.client_histories(lender.transactions())
+    assert_same_rows(*(rows.fillna(0, "gap_days").toArrow() for rows in (mixed, by_day)))
+
+
+def test_a_score_is_not_compared_with_the_name_of_every_snapshot(spark, plan_of):
+    scores = spark.range(80).selectExpr("string(2000 + id div 2) AS cohort", "id / 1 AS raw_score")
+    moves = drift.score_drift(Cohorts.of(scores))
+    assert "CASE WHEN" not in plan_of(moves)
+    assert [row.ks_distance for row in moves.orderBy("cohort").collect()] == [None] + [1.0] * 39
+
+
 def test_the_category_filter_reaches_parquet(spark, odd_dir, plan_of):
     plan = plan_of(spending.flagged_transactions(spark, odd_dir), "formatted")
     assert re.search(r"PushedFilters: .*In\(mcc", plan)

@@ -37,6 +37,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_CSV_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 50_000, 1_000_000
 _LARGE_FILE_BYTES = 512 << 20
 
@@ -63,10 +64,10 @@ class RawFiles:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write headed CSV that keeps any text intact, in enough files for all cores to read."""
+    """Write headed, gzipped CSV that keeps any text intact, in enough files for all cores."""
     even_share = rows.count() // rows.sparkSession.sparkContext.defaultParallelism
     rows_per_file = min(max(even_share, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
-    writer = rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer = rows.write.options(**_CSV_DIALECT, **_CSV_COMPRESSION, maxRecordsPerFile=rows_per_file)
     writer.csv(folder, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 

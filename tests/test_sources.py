@@ -1,5 +1,8 @@
 """Files in and out. The damaged files are made up for the tests."""
 
+import csv
+import gzip
+import io
 import json
 import os
 from dataclasses import replace
@@ -241,3 +244,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_export_is_ordinary_csv_in_a_fraction_of_its_bytes(spark, tmp_path):
+    rows = spark.range(0, 2000, 1, 1).selectExpr("string(id) AS id", "'a, \"b\"\n c' AS memo")
+    files = prepare.export_raw_files(spark, str(tmp_path), transactions=rows)
+    [part] = tmp_path.rglob("part-*")
+    text = gzip.decompress(part.read_bytes()).decode()
+    assert part.stat().st_size < len(text) / 3
+    assert list(csv.DictReader(io.StringIO(text))) == rows.toArrow().to_pylist()
+    assert raw_files.read_csv(spark, files.transactions, ["id"]).collect() == rows.collect()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendrisk.functions import finance
 from spendrisk.functions.sql_text import IS_DISTRESS, IS_GAMBLING, IS_WANT, dollars, whole_days
-from spendrisk.operators.joins import KeyVolume, estimate_volume, find_hot_keys, in_bounded_tasks
+from spendrisk.operators.joins import KeyVolume, estimate_volume, in_bounded_tasks
 
 # Each total: the function that merges it, and what one transaction contributes.
 TOTALS = {
@@ -163,24 +163,25 @@ def transaction_gaps(transactions: DataFrame) -> DataFrame:
     """Each dated transaction with `gap_days`, the whole days since its client's previous one.
 
     A client's rows cross one shuffle into one window. Only those of a client with too many rows for
-    one task take the way through slices.
+    one task take the way through slices. More rows make more tasks, not larger ones.
     """
     rows = transactions.where("client_id IS NOT NULL").select("id", "client_id", "transaction_time")
-    hot = find_hot_keys(rows, ["client_id"])
+    n_rows, hot = client_volume(rows)
     if hot is None:
-        return _gaps_in_one_window(rows)
-    ordinary = _gaps_in_one_window(rows.where(f"NOT {hot.condition}"))
-    return ordinary.union(_gaps_in_slices(rows.where(hot.condition)))
+        return _gaps_in_one_window(rows, n_rows)
+    ordinary = _gaps_in_one_window(rows.where(f"NOT {hot.condition}"), n_rows)
+    return ordinary.union(_gaps_in_slices(rows.where(hot.condition), n_rows))
 
 
-def _gaps_in_one_window(rows: DataFrame) -> DataFrame:
+def _gaps_in_one_window(rows: DataFrame, n_rows: int) -> DataFrame:
     """Undated rows sort first and go only after the window, so dates are parsed just once."""
     previous = "lag(transaction_time) OVER (PARTITION BY client_id ORDER BY transaction_time, id)"
-    gaps = rows.selectExpr("*", f"{whole_days(previous, 'transaction_time')} AS gap_days")
+    by_client = in_bounded_tasks(rows, n_rows, "client_id")
+    gaps = by_client.selectExpr("*", f"{whole_days(previous, 'transaction_time')} AS gap_days")
     return gaps.where("transaction_time IS NOT NULL")
 
 
-def _gaps_in_slices(rows: DataFrame) -> DataFrame:
+def _gaps_in_slices(rows: DataFrame, n_rows: int) -> DataFrame:
     """The same gaps, without any task sorting a whole client.
 
     A client's day is cut into slices by input partition, and every row but the earliest of its
@@ -197,8 +198,9 @@ def _gaps_in_slices(rows: DataFrame) -> DataFrame:
         "transaction_time",
         f"{day} * {_GAP_SALTS} + spark_partition_id() % {_GAP_SALTS} AS slice",
     )
+    sliced = in_bounded_tasks(sliced.where("slice IS NOT NULL"), n_rows, "client_id", "slice")
     # The earliest rows leave their slices for the null slice, which is common to the client.
-    regrouped = sliced.where("slice IS NOT NULL").selectExpr(
+    regrouped = sliced.selectExpr(
         "id",
         "client_id",
         "transaction_time",
@@ -206,7 +208,7 @@ def _gaps_in_slices(rows: DataFrame) -> DataFrame:
         f"if(row_number() OVER ({own_slice}) = 1, NULL, slice) AS slice",
     )
     gap = whole_days(f"max(slice_end) OVER ({own_slice} {earlier})", "transaction_time")
-    return regrouped.selectExpr(
+    return in_bounded_tasks(regrouped, n_rows, "client_id", "slice").selectExpr(
         "id", "client_id", "transaction_time", f"if(slice IS NULL, {gap}, 0) AS gap_days"
     )
 

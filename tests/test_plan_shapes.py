@@ -6,7 +6,7 @@ import pytest
 
 from spendrisk.operators import activity, drift
 from spendrisk.operators.cohorts import SORT_ROWS_SETTING, Cohorts
-from spendrisk.operators.joins import HOT_KEY_ROWS_SETTING
+from spendrisk.operators.joins import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
 from spendrisk.plans import explanations, scoring, spending
 from spendrisk.plans.lender import Lender
 from tests.support import assert_same_rows, expected_rows, session_settings
@@ -98,3 +98,14 @@ def test_a_large_cohort_is_scored_in_even_partitions_and_few_jobs(spark, medium_
 
 def test_the_gaps_of_ordinary_clients_cross_one_exchange(spark, odd_dir, plan_of):
     assert plan_of(spending.txn_gaps(spark, odd_dir)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("client", ["id % 2000", "if(id % 2 = 0, -1, id % 2000)"])
+def test_more_transactions_make_more_gap_tasks_and_not_larger_ones(spark, client):
+    rows = spark.range(40_000).selectExpr(
+        "id", f"{client} AS client_id", "timestamp_seconds(id * 600) AS transaction_time"
+    )
+    with session_settings(spark, {TASK_ROWS_SETTING: 1000, HOT_KEY_ROWS_SETTING: 1000}):
+        tasks = activity.transaction_gaps(rows).selectExpr("*", "spark_partition_id() AS task")
+        sizes = tasks.toArrow()["task"].to_pandas().value_counts()
+    assert sizes.sum() == 40_000 and sizes.max() < 2000

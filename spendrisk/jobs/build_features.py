@@ -10,13 +10,14 @@ from spendrisk.jobs.prepare import report_defects, watch_dates
 from spendrisk.operators import activity, cleaning, geo
 from spendrisk.operators.features import behavioral_features, client_table
 from spendrisk.operators.split import TEST, TRAIN, holdout_size, split_cohorts
+from spendrisk.session import output_folder
 from spendrisk.sources import raw_files
 from spendrisk.sources.feature_files import read_features, write_features
 from spendrisk.sources.filesystem import fingerprint
 from spendrisk.sources.holdout import write_holdout_ids
 from spendrisk.sources.models import write_centroids
 from spendrisk.sources.raw_files import RawFiles
-from spendrisk.sources.versions import Version, new_version
+from spendrisk.sources.versions import Version, new_version, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -92,13 +93,11 @@ def build_feature_sets(
 
     needed = transactions.select("client_id", "date", "transaction_time", "cents", "mcc")
     watched, dates = watch_dates(needed)
-    clients = client_table(activity.client_histories(watched), profiles, geo.COORDINATES)
-    if clients.n_rows:
-        bad_dates = dates.get["malformed"]
-    else:
-        # Spark drops the scan, and its count, from a join that it finds to be empty.
-        bad_dates = transactions.where(cleaning.HAS_MALFORMED_DATE).count()
-    report_defects("malformed dates", bad_dates, strict)
+    # Text is parsed once; the sample and the histories then read only their own typed columns.
+    typed = write_parquet(watched.drop("date"), f"{output_folder(spark)}/transactions", "zstd")
+    bad_dates = report_defects("malformed dates", dates.get["malformed"], strict)
+    histories = activity.client_histories(typed, activity.client_volume(typed))
+    clients = client_table(histories, profiles, geo.COORDINATES)
 
     features = behavioral_features(split_cohorts(clients, settings), geo.COORDINATES).stored()
     centroids = geo.fit_centroids(features.only(TRAIN).rows, settings)

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from spendrisk.jobs import build_features
 from spendrisk.operators import activity, drift
 from spendrisk.operators.cohorts import SORT_ROWS_SETTING, Cohorts
 from spendrisk.operators.joins import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
-from spendrisk.plans import explanations, scoring, spending
+from spendrisk.plans import explanations, scoring, spending, training
 from spendrisk.plans.lender import Lender
 from tests.support import assert_same_rows, expected_rows, session_settings
 
@@ -109,3 +110,18 @@ def test_more_transactions_make_more_gap_tasks_and_not_larger_ones(spark, client
         tasks = activity.transaction_gaps(rows).selectExpr("*", "spark_partition_id() AS task")
         sizes = tasks.toArrow()["task"].to_pandas().value_counts()
     assert sizes.sum() == 40_000 and sizes.max() < 2000
+
+
+def test_feature_sets_parse_their_text_once_and_shuffle_it_once(
+    spark, odd_dir, plan_of, monkeypatch
+):
+    client_table, plans = build_features.client_table, []
+
+    def watched(histories, *others):
+        plans.append(plan_of(histories))
+        return client_table(histories, *others)
+
+    monkeypatch.setattr(build_features, "client_table", watched)
+    training.build_feature_sets(spark, odd_dir)
+    [plan] = plans
+    assert plan.count("Exchange") == 1 and "RLIKE" not in plan

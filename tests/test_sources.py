@@ -21,6 +21,7 @@ from spendrisk.sources.holdout import read_holdout_ids, write_holdout_ids
 from spendrisk.sources.mutable_tables import BatchLog, KeyedTable, PartitionedTable
 from spendrisk.sources.raw_files import RawFiles
 from spendrisk.sources.tables import table_path
+from tests.sample_tables import odd_tables, write_tables
 from tests.support import assert_same_rows, session_settings
 
 USER_HEADER = ",".join(raw_files.USER_COLUMNS)
@@ -254,3 +255,13 @@ def test_an_export_is_ordinary_csv_in_a_fraction_of_its_bytes(spark, tmp_path):
     assert part.stat().st_size < len(text) / 3
     assert list(csv.DictReader(io.StringIO(text))) == rows.toArrow().to_pylist()
     assert raw_files.read_csv(spark, files.transactions, ["id"]).collect() == rows.collect()
+
+
+def test_a_training_run_keeps_fewer_bytes_than_the_text_it_starts_from(spark, tmp_path):
+    tables = odd_tables()
+    tables["card_transactions"] *= 20
+    data_dir = write_tables(tmp_path, tables)
+    training.train_anomaly_model(spark, data_dir, f"{tmp_path}/run")
+    kept = sum(path.stat().st_size for path in (tmp_path / "run").rglob("part-*"))
+    text = spark.read.parquet(table_path(data_dir, "card_transactions")).toPandas().to_csv()
+    assert kept < len(text) / 2

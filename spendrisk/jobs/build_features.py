@@ -94,7 +94,7 @@ def build_feature_sets(
     needed = transactions.select("client_id", "date", "transaction_time", "cents", "mcc")
     watched, dates = watch_dates(needed)
     # Text is parsed once; the sample and the histories then read only their own typed columns.
-    typed = write_parquet(watched.drop("date"), f"{output_folder(spark)}/transactions", "zstd")
+    typed = _store_typed(watched.drop("date"))
     bad_dates = report_defects("malformed dates", dates.get["malformed"], strict)
     histories = activity.client_histories(typed, activity.client_volume(typed))
     clients = client_table(histories, profiles, geo.COORDINATES)
@@ -114,3 +114,21 @@ def build_feature_sets(
         write_centroids(spark, centroids, sets.centroids)
     log.info("built features for %(train)d train and %(test)d test users", n_users)
     return sets
+
+
+def _store_typed(transactions: DataFrame) -> DataFrame:
+    """Keep cleaned transactions in few bytes, and return them as read back.
+
+    A time is kept as its second and the microseconds after it, which compress far better apart.
+    """
+    parted = transactions.selectExpr(
+        "* EXCEPT (transaction_time)",
+        "unix_seconds(transaction_time) AS seconds",
+        "int(pmod(unix_micros(transaction_time), 1000000)) AS micros",
+    )
+    folder = f"{output_folder(transactions.sparkSession)}/transactions"
+    stored = write_parquet(parted, folder, "zstd").selectExpr(
+        "* EXCEPT (seconds, micros)",
+        "timestamp_micros(seconds * 1000000 + micros) AS transaction_time",
+    )
+    return activity.with_narrow_cents(stored)

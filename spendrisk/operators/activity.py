@@ -39,6 +39,20 @@ _ACROSS_MONTHS = {
 }
 
 _GAP_SALTS = 1024
+# Half the range of a long integer, which leaves room for the rounding of a sum of doubles.
+_MOST_NARROW_CENTS = 2**62
+
+
+def with_narrow_cents(transactions: DataFrame) -> DataFrame:
+    """The same rows with `cents` as long integers, unless some total of them could overflow.
+
+    Such totals are as exact as decimal ones, and cheaper to shuffle and add. Finding out takes one
+    pass over `cents`, so the rows should be stored.
+    """
+    gross = transactions.selectExpr("coalesce(sum(abs(double(cents))), 0)").first()[0]
+    if gross > _MOST_NARROW_CENTS:
+        return transactions
+    return transactions.withColumn("cents", F.expr("bigint(cents)"))
 
 
 def summarize(

@@ -99,7 +99,8 @@ def build_feature_sets(
     histories = activity.client_histories(typed, activity.client_volume(typed))
     clients = client_table(histories, profiles, geo.COORDINATES)
 
-    features = behavioral_features(split_cohorts(clients, settings), geo.COORDINATES).stored()
+    cohorts = split_cohorts(clients, settings)
+    features = behavioral_features(cohorts, geo.COORDINATES).stored_if_small()
     centroids = geo.fit_centroids(features.only(TRAIN).rows, settings)
     located = features.transform(geo.with_geo_cluster, centroids)
 

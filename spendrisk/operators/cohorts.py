@@ -83,6 +83,10 @@ class Cohorts:
         """Materialize a table whose statistics take several passes; a small one takes only one."""
         return self if self._is_small() else self.stored()
 
+    def stored_if_small(self) -> "Cohorts":
+        """Materialize the result of statistics; a large table was already stored to take them."""
+        return self.stored() if self._is_small() else self
+
     def spread(self) -> "Cohorts":
         """Share out a small table that ranking left in few tasks; a large one never was."""
         n_tasks = self.n_rows // _ROWS_WORTH_A_TASK

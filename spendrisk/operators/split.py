@@ -20,9 +20,12 @@ def split_cohorts(clients: Cohorts, settings: Settings = DEFAULT_SETTINGS) -> Co
     """Relabel one cohort of clients as `train` and a `test` cohort of exact size.
 
     The clients with the lowest seeded hash of their id are held out. That hash is one-to-one on
-    64-bit ids, so there are no ties, and neither row order nor file layout plays a part.
+    64-bit ids, so there are no ties, and neither row order nor file layout plays a part. Only the
+    hashes are sorted, to find the last one that is held out; the clients' rows stay where they are.
     """
-    drawn = clients.with_positions({"draw": f"xxhash64({settings.seed}L, bigint(client_id))"})
-    is_held_out = f"draw.through <= {holdout_size(clients.n_rows, settings)}"
-    cohort = F.expr(f"if({is_held_out}, '{TEST}', '{TRAIN}')")
-    return drawn.with_columns({"cohort": cohort}).drop("draw").stored_if_large()
+    draw = f"xxhash64({settings.seed}L, bigint(client_id))"
+    drawn = clients.select(f"{draw} AS draw").with_positions({"place": "draw"}).rows
+    held_out = drawn.where(f"place.through <= {holdout_size(clients.n_rows, settings)}")
+    last_draw = held_out.selectExpr("max(draw)").first()[0]
+    cohort = F.when(F.expr(draw) <= F.lit(last_draw), TEST).otherwise(TRAIN)
+    return clients.with_columns({"cohort": cohort})

@@ -5,10 +5,14 @@ from urllib.parse import urlparse
 
 import pytest
 
+from spendrisk.config import SEED
 from spendrisk.jobs import build_features
-from spendrisk.operators import activity, cleaning
+from spendrisk.operators import activity, cleaning, cohorts
+from spendrisk.operators.cohorts import SORT_ROWS_SETTING, Cohorts
+from spendrisk.operators.split import TEST, holdout_size, split_cohorts
 from spendrisk.plans import training
 from spendrisk.sources.versions import write_parquet
+from tests.support import assert_same_rows, session_settings
 
 
 def stored_bytes(rows) -> int:
@@ -58,3 +62,30 @@ def test_stored_times_take_fewer_bytes_than_timestamps(spark, output):
     rows = spark.range(0, 100_000, 1, 1).selectExpr(time, "1 AS cents")
     plain = write_parquet(rows, output, "zstd")
     assert stored_bytes(build_features._store_typed(rows)) < stored_bytes(plain) / 2
+
+
+@pytest.mark.usefixtures("any_size")
+@pytest.mark.parametrize("n_clients", [0, 1, 203])
+def test_a_split_holds_out_the_lowest_hashes_without_moving_a_row(spark, n_clients):
+    ids = spark.range(0, n_clients, 1, 4)
+    clients = Cohorts.of(ids.selectExpr("id AS client_id", "spark_partition_id() AS task"))
+    split = split_cohorts(clients)
+    lowest = sorted(ids.selectExpr(f"xxhash64({SEED}L, id)", "id").collect())
+    held_out = {row.client_id for row in split.only(TEST).rows.collect()}
+    assert held_out == {row.id for row in lowest[: holdout_size(n_clients)]}
+    assert split.rows.where("task = spark_partition_id()").count() == n_clients
+
+
+def test_training_on_many_clients_stores_histories_and_features_once(spark, odd_dir, monkeypatch):
+    stored = []
+
+    def watched(rows, folder):
+        stored.append("histories" if "months" in rows.columns else "features")
+        return write_parquet(rows, folder)
+
+    expected = training.train_anomaly_model(spark, odd_dir).toArrow()
+    monkeypatch.setattr(cohorts, "write_parquet", watched)
+    with session_settings(spark, {SORT_ROWS_SETTING: 3}):
+        found = training.train_anomaly_model(spark, odd_dir).toArrow()
+    assert stored == ["histories", "features"]
+    assert_same_rows(found, expected)

@@ -1,18 +1,19 @@
 """Keep a feature table equal to a full rebuild while reading only newly loaded transactions."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendrisk.functions.finance import month_of
-from spendrisk.functions.sql_text import array, string, whole_days
+from spendrisk.functions.sql_text import whole_days
 from spendrisk.operators import activity
 from spendrisk.operators.features import PROFILE_INPUTS, behavioral_features, client_table
 from spendrisk.operators.joins import KeyFilter, in_bounded_tasks, maybe_broadcast
-from spendrisk.session import materialize_measured
+from spendrisk.session import materialize_measured, output_folder
 from spendrisk.sources.filesystem import FileSystem, glob_literal
 from spendrisk.sources.versions import (
     Version,
@@ -22,45 +23,52 @@ from spendrisk.sources.versions import (
     write_parquet,
 )
 
-_PERIOD_OF = "coalesce(date_format({}, 'yyyy-MM'), 'undated')"
-_PERIOD = _PERIOD_OF.format("transaction_time")
+_PERIOD = "coalesce(date_format(transaction_time, 'yyyy-MM'), 'undated')"
 _KEYS = {"months": ("bigint(client_id)", "month"), "histories": ("bigint(client_id)",)}
 _KEPT_COLUMNS = ("client_id", "transaction_time", "cents", "mcc", "loaded_at")
 _COMPRESSION = "zstd"
-_LAYOUT = 2
+_MOST_LAYERS = 8
+_LAYOUT, _UNLAYERED_LAYOUT = 3, 2
 
 
 @dataclass(frozen=True)
 class FeatureStore:
     """Features at `path`, together with what later increments need.
 
-    That is the size of each load, five columns of each day's transactions in one folder for each
-    month, each client's monthly totals with the gaps within the month, and each client's history.
+    That is the size of each load, five columns of each day's transactions in folders by month,
+    each client's monthly totals with the gaps within the month, and each client's history.
     So a late transaction reopens only its own month, and only the months and histories that may
     have changed are shuffled. Medians, ranks and clip bounds are always recomputed.
+
+    An increment stores its transactions and the monthly totals that it changes as a layer on top
+    of the earlier ones. When a month, or the totals, have many layers, they are folded into one.
     """
 
     spark: SparkSession
     path: str
 
-    def catch_up(self, transactions: DataFrame, profiles: DataFrame) -> None:
+    def catch_up(
+        self, transactions: DataFrame, profiles: DataFrame, loads: DataFrame | None = None
+    ) -> None:
         """Merge the loads that are new or have grown, and take in changed profiles.
 
-        Loads are told by their sizes, for which only `loaded_at` is read. A load that has grown
-        replaces its earlier state. One that is absent stays, and one that has shrunk is an error.
+        Loads are told by their sizes, for which only `loaded_at` is read; a caller who already has
+        the `load_sizes` of `transactions` passes them as `loads`. A load that has grown replaces
+        its earlier state. One that is absent stays, and one that has shrunk is an error.
         """
         previous = self._previous()
-        loads = _load_sizes(transactions)
+        if loads is None:
+            loads = load_sizes(transactions)
         if previous is None:
             self._commit(None, transactions, profiles, loads)
             return
 
-        stored = self.spark.read.parquet(f"{previous.folder}/loads")
+        stored = self.spark.read.schema(loads.schema).parquet(f"{previous.folder}/loads")
         compared = loads.join(stored.withColumnRenamed("n_rows", "n_merged"), "loaded_at", "left")
         changed, found = materialize_measured(
             compared.where("NOT n_rows <=> n_merged"),
             """struct(count(*) AS n, count_if(n_rows < n_merged) AS n_shrunk,
-                unix_micros(min(loaded_at)) AS since)""",
+                count_if(n_rows > n_merged) AS n_grown, unix_micros(min(loaded_at)) AS since)""",
         )
         if found.n_shrunk:
             raise ValueError(f"{found.n_shrunk} loads have lost rows that {self.path} has merged")
@@ -69,11 +77,12 @@ class FeatureStore:
             since = F.timestamp_micros(F.lit(found.since))
             recent = transactions.where(F.col("loaded_at") >= since)
             loads = stored.join(names, "loaded_at", "left_anti").union(changed.drop("n_merged"))
-            self._commit(previous, recent.join(names, "loaded_at"), profiles, loads, replaced=names)
+            replaced = names if found.n_grown else None
+            self._commit(previous, recent.join(names, "loaded_at"), profiles, loads, replaced)
 
     def apply(self, increment: str, transactions: DataFrame, profiles: DataFrame) -> None:
         """Add the cleaned transactions of a named increment, unless that was done before."""
-        previous, loads = self._previous(), _load_sizes(transactions)
+        previous, loads = self._previous(), load_sizes(transactions)
         if previous:
             if increment in previous.manifest["increments"]:
                 return
@@ -87,7 +96,11 @@ class FeatureStore:
 
     def _previous(self) -> Version | None:
         previous = find_version(self.spark, self.path)
-        if previous and previous.manifest.get("layout") != _LAYOUT:
+        if previous and previous.manifest.get("layout") == _UNLAYERED_LAYOUT:
+            periods = {name: [folder] for name, folder in previous.manifest["periods"].items()}
+            n_months = self.spark.read.parquet(f"{previous.folder}/months").count()
+            previous.manifest.update(periods=periods, months={f"{previous.name}/months": n_months})
+        elif previous and previous.manifest.get("layout") != _LAYOUT:
             raise ValueError(f"{self.path} has an older layout; build the store at a new path")
         return previous
 
@@ -101,58 +114,115 @@ class FeatureStore:
         increments: Sequence[str] = (),
     ) -> None:
         """Write a version that has `transactions` in place of the `replaced` loads."""
-        before = previous.manifest if previous else {"increments": [], "periods": {}}
+        before = previous.manifest if previous else {"increments": [], "periods": {}, "months": {}}
         added = transactions.where("client_id IS NOT NULL").select(*_KEPT_COLUMNS)
-        rows = added
-        if previous:
-            added, periods = materialize_measured(added, f"collect_set({_PERIOD})")
-            reopened = [before["periods"][name] for name in periods if name in before["periods"]]
-            earlier = self._read_periods(reopened, added.schema)
-            if replaced is not None:
-                earlier = earlier.join(replaced, "loaded_at", "left_anti")
-            rows = added.unionByName(earlier)
-
-        manifest = {"layout": _LAYOUT, "profiles": _checksum(profiles)}
+        manifest = {
+            "layout": _LAYOUT,
+            "profiles": _checksum(profiles),
+            "increments": [*before["increments"], *increments],
+            "periods": dict(before["periods"]),
+            "months": dict(before["months"]),
+        }
         with new_version(self.spark, self.path, **manifest) as version:
-
-            def renew(table: str, build: Callable, source: DataFrame, among: str) -> DataFrame:
-                """Write a table whose rows are built anew only for the keys of the added rows."""
-                if previous:
-                    touched = KeyFilter(_with_month(added), _KEYS[table])
-                    stored = self.spark.read.parquet(f"{previous.folder}/{table}")
-                    _, kept = touched.part(stored, among)
-                    renewed = build(touched.part(source)[0]).unionByName(kept)
-                else:
-                    renewed = build(source)
-                return write_parquet(renewed, f"{version.folder}/{table}", _COMPRESSION)
-
-            folders = self._write_periods(rows, version)
+            if previous:
+                histories = self._merge(added, replaced, previous, version)
+            else:
+                histories = self._build(added, version)
+            histories = write_parquet(histories, f"{version.folder}/histories", _COMPRESSION)
             loads.write.parquet(f"{version.folder}/loads")
-            written = _with_month(self._read_periods(folders.values(), rows.schema))
-            # The filter may also match a month that was not reopened and so cannot be built anew.
-            names = f"cast({array(map(string, folders))} AS array<string>)"
-            is_reopened = f"array_contains({names}, {_PERIOD_OF.format('first_txn_time')})"
-            months = renew("months", _months, written, is_reopened)
-            histories = renew("histories", _histories, months, "true")
             features = behavioral_features(client_table(histories, profiles), ["last_loaded_at"])
             features.rows.drop("cohort").write.parquet(f"{version.folder}/features")
-            version.manifest["periods"] = before["periods"] | folders
-            version.manifest["increments"] = [*before["increments"], *increments]
 
-    def _write_periods(self, rows: DataFrame, version: Version) -> dict[str, str]:
-        """Write transactions by month, and return each month's folder within the store."""
-        days = f"{version.folder}/days"
+    def _build(self, rows: DataFrame, version: Version) -> DataFrame:
+        """Store the first transactions and their monthly totals, and return all histories."""
+        self._write_periods(rows, version)
+        written = self._read_periods(version.manifest["periods"], rows.schema, version)
+        return _histories(self._upsert_months(_months(written), version))
+
+    def _merge(
+        self, added: DataFrame, replaced: DataFrame | None, previous: Version, version: Version
+    ) -> DataFrame:
+        """Store more transactions and the monthly totals they change, and return all histories."""
+        added, periods = materialize_measured(added, f"collect_set({_PERIOD})")
+        self._extend_periods(added, periods, replaced, version)
+
+        reopened = _with_month(self._read_periods(periods, added.schema, version))
+        touched, _ = KeyFilter(_with_month(added), _KEYS["months"]).part(reopened)
+        # Totalling takes up to three passes, which should not each read the whole months.
+        scratch = f"{output_folder(self.spark)}/touched"
+        touched = write_parquet(touched.drop("month"), scratch, _COMPRESSION)
+
+        clients = KeyFilter(added, _KEYS["histories"])
+        renewed = _histories(self._upsert_months(_months(touched), version, clients))
+        stored = self.spark.read.schema(renewed.schema).parquet(f"{previous.folder}/histories")
+        _, kept = clients.part(stored)
+        return renewed.unionByName(kept)
+
+    def _extend_periods(
+        self, added: DataFrame, periods: list[str], replaced: DataFrame | None, version: Version
+    ) -> None:
+        """Add rows to their months. A month is copied only to fold it or to drop replaced loads."""
+        layers = version.manifest["periods"]
+        most = _MOST_LAYERS if replaced is None else 1
+        folded = [name for name in periods if len(layers.get(name, [])) >= most]
+        earlier = self._read_periods(folded, added.schema, version)
+        if replaced is not None:
+            earlier = earlier.join(replaced, "loaded_at", "left_anti")
+        layers.update({name: [] for name in folded})
+        self._write_periods(added.unionByName(earlier) if folded else added, version)
+
+    def _write_periods(self, rows: DataFrame, version: Version) -> None:
+        """Write transactions by month, and list each folder as its month's newest layer."""
+        days, layers = f"{version.folder}/days", version.manifest["periods"]
         by_period = rows.withColumn("period", F.expr(_PERIOD)).write.partitionBy("period")
         by_period.parquet(days, compression=_COMPRESSION)
-        found = FileSystem(self.spark, days).matches(f"{glob_literal(days)}/period=*")
-        names = (folder.rpartition("=")[2] for folder in found)
-        return {name: f"{version.name}/days/period={name}" for name in names}
-
-    def _read_periods(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-
-def _load_sizes(transactions: DataFrame) -> DataFrame:
+        for folder in FileSystem(self.spark, days).matches(f"{glob_literal(days)}/period=*"):
+            name = folder.rpartition("=")[2]
+            layers[name] = [*layers.get(name, []), f"{version.name}/days/period={name}"]
+
+    def _read_periods(
+        self, periods: Iterable[str], schema: StructType, version: Version
+    ) -> DataFrame:
+        layers = (layer for name in periods for layer in version.manifest["periods"][name])
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in layers))
+
+    def _upsert_months(
+        self, changed: DataFrame, version: Version, clients: KeyFilter | None = None
+    ) -> DataFrame:
+        """Store changed monthly totals, and return the current ones of `clients` or of everyone."""
+        if len(version.manifest["months"]) >= _MOST_LAYERS:
+            folded = self._read_months(changed.schema, version)
+            version.manifest["months"] = {}
+            self._write_months(folded, "folded_months", version)
+        self._write_months(changed, "months", version)
+        return self._read_months(changed.schema, version, clients)
+
+    def _write_months(self, months: DataFrame, name: str, version: Version) -> None:
+        """Write monthly totals, and list them with their number as the newest layer."""
+        written = Observation()
+        counted = months.observe(written, F.expr("count(*) AS n_rows"))
+        counted.write.parquet(f"{version.folder}/{name}", compression=_COMPRESSION)
+        version.manifest["months"][f"{version.name}/{name}"] = written.get["n_rows"]
+
+    def _read_months(
+        self, schema: StructType, version: Version, clients: KeyFilter | None = None
+    ) -> DataFrame:
+        """Each monthly total from the newest layer that has it, partitioned by client."""
+        sizes = version.manifest["months"]
+        layers = (self.spark.read.schema(schema).parquet(f"{self.path}/{name}") for name in sizes)
+        numbered = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
+        months = reduce(DataFrame.unionByName, numbered)
+        if clients:
+            months, _ = clients.part(months)
+        months = in_bounded_tasks(months, sum(sizes.values()), "client_id")
+        if len(sizes) > 1:
+            age = "row_number() OVER (PARTITION BY client_id, month ORDER BY _layer DESC)"
+            months = months.withColumn("_age", F.expr(age)).where("_age = 1")
+        return months.select(schema.names)
+
+
+def load_sizes(transactions: DataFrame) -> DataFrame:
+    """The number of rows, `n_rows`, of each `loaded_at`."""
     return transactions.groupBy("loaded_at").agg(F.expr("count(*) AS n_rows"))
 
 
@@ -165,7 +235,7 @@ def _with_month(transactions: DataFrame) -> DataFrame:
 
 
 def _gap_before_month() -> str:
-    previous = "lag(last_txn_time) OVER (PARTITION BY client_id ORDER BY first_txn_time)"
+    previous = "lag(last_txn_time) OVER (PARTITION BY client_id ORDER BY month)"
     return f"coalesce({whole_days(previous, 'first_txn_time')}, 0)"
 
 
@@ -181,6 +251,5 @@ def _months(transactions: DataFrame) -> DataFrame:
 
 
 def _histories(months: DataFrame) -> DataFrame:
-    by_client = in_bounded_tasks(months, months.count(), "client_id")
     gaps = F.expr(f"gap_days + {_gap_before_month()}")
-    return activity.histories(by_client.withColumn("gap_days", gaps))
+    return activity.histories(months.withColumn("gap_days", gaps))

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendrisk.config import BEHAVIORAL_FEATURES, REPORTED_PERCENTS
 from spendrisk.jobs.backfill import backfill_features
-from spendrisk.jobs.refresh import FeatureStore
+from spendrisk.jobs.refresh import FeatureStore, load_sizes
 from spendrisk.operators import activity, cleaning, features
 from spendrisk.operators.cohorts import Cohorts
 from spendrisk.operators.correlation import correlations
 from spendrisk.plans.lender import Lender
-from spendrisk.session import output_folder
+from spendrisk.session import materialize, output_folder
 from spendrisk.sources.feature_files import read_features, write_features
 from spendrisk.sources.versions import new_version
 
@@ -124,9 +124,11 @@ def incremental_feature_refresh(
     lender = Lender(spark, data_dir)
     store = FeatureStore(spark, f"{output_folder(spark, output)}/feature_store")
     transactions, profiles = lender.transactions(), lender.profiles()
+    loads = materialize(load_sizes(transactions))
     for start in sorted(increment_starts):
-        store.catch_up(transactions.where(f"loaded_at < '{start}'"), profiles)
-    store.catch_up(transactions, profiles)
+        earlier_loads = loads.where(f"loaded_at < '{start}'")
+        store.catch_up(transactions.where(f"loaded_at < '{start}'"), profiles, earlier_loads)
+    store.catch_up(transactions, profiles, loads)
     return store.read()
 
 

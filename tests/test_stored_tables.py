@@ -1,5 +1,6 @@
 """Tables that are kept up to date across runs."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -12,8 +13,9 @@ from spendrisk.jobs.refresh import FeatureStore
 from spendrisk.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from spendrisk.plans import features, ingestion, monitoring, scoring, supervised
 from spendrisk.plans.lender import Lender
+from spendrisk.sources.filesystem import FileSystem
 from spendrisk.sources.mutable_tables import PartitionedTable
-from spendrisk.sources.versions import find_version, publish, read_published
+from spendrisk.sources.versions import MANIFEST, find_version, publish, read_published
 from tests.sample_tables import odd_tables, write_tables
 from tests.support import assert_same_rows, expected_rows, session_settings
 
@@ -116,6 +118,50 @@ def test_an_increment_rebuilds_only_the_histories_it_may_change(
     assert len(rebuilt) < len(expected)
 
 
+def test_loads_are_counted_once_and_an_increment_stores_only_its_changes(
+    spark, tmp_path, output, monkeypatch
+):
+    # Made-up late rows: one twice, one without a date and one without a client.
+    rest = (5411, None, None, datetime(2026, 6, 1, 3))
+    twice = (9000, "2023-03-15 10:00:00", 7, "$5.00", *rest)
+    late = [twice, twice, (9001, None, 7, None, *rest), (9002, twice[1], None, "$1.00", *rest)]
+    tables = odd_tables()
+    tables["card_transactions"] += late
+    data_dir = write_tables(tmp_path, tables)
+
+    def count_again(_):
+        pytest.fail("the store counted the loads again")
+
+    monkeypatch.setattr(refresh, "load_sizes", count_again, raising=False)
+    stored = features.incremental_feature_refresh(spark, data_dir, output, [date(2026, 6, 1)])
+    assert_same_rows(stored.toArrow(), expected_rows("incremental_feature_refresh", data_dir))
+    folder = find_version(spark, f"{output}/feature_store").folder
+    assert spark.read.parquet(f"{folder}/days").count() == 3
+    assert spark.read.parquet(f"{folder}/months").count() == 2
+
+
+def test_layers_are_added_to_an_unlayered_store_and_then_folded(
+    spark, odd_dir, output, monkeypatch
+):
+    lender, store = Lender(spark, odd_dir), FeatureStore(spark, output)
+
+    def apply(part: int) -> dict:
+        store.apply(str(part), lender.transactions().where(f"pmod(id, 3) = {part}"), profiles)
+        return find_version(spark, output).manifest
+
+    monkeypatch.setattr(refresh, "_MOST_LAYERS", 2)
+    profiles = lender.profiles()
+    first = apply(0)
+    del first["months"]
+    first.update(layout=2, periods={name: only for name, [only] in first["periods"].items()})
+    FileSystem(spark, output).write_hint(f"{output}/v00000001/{MANIFEST}", json.dumps(first))
+    for part in (1, 2):
+        manifest = apply(part)
+        assert len(manifest["months"]) == 2 and max(map(len, manifest["periods"].values())) <= 2
+    assert list(manifest["months"]) == ["v00000003/folded_months", "v00000003/months"]
+    assert_same_rows(store.read().toArrow(), expected_rows("incremental_feature_refresh", odd_dir))
+
+
 def test_a_store_with_an_older_layout_takes_no_increment(spark, odd_dir, output):
     lender = Lender(spark, odd_dir)
     publish(spark.range(1), output, increments=[], periods={})

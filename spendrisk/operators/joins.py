@@ -144,6 +144,11 @@ def narrow_lookup(
     return lookup, lookup_rows
 
 
+def rereads_batch(lookup: DataFrame, lookup_rows: int) -> bool:
+    """Whether narrowing and joining this lookup take more than one pass over a batch."""
+    return not _may_broadcast(lookup, lookup_rows)
+
+
 def maybe_broadcast(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for broadcasting if they have been counted and are few."""
     return F.broadcast(rows) if _may_broadcast(rows, n_rows) else rows

@@ -4,22 +4,23 @@ None has a watermark, because a transaction revises its client and its month how
 State is therefore one small row per client, or per client and month.
 """
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendrisk.functions.parsing import parse_time
 from spendrisk.functions.sql_text import dollars
 from spendrisk.operators import activity, cleaning
 from spendrisk.operators.features import with_spending
-from spendrisk.operators.joins import join_lookup, narrow_lookup
+from spendrisk.operators.joins import join_lookup, narrow_lookup, rereads_batch
 from spendrisk.session import materialize_measured
 from spendrisk.sources.mutable_tables import BatchLog, KeyedTable
 from spendrisk.streaming import runner
 
-_PREPARED_COLUMNS = ("id", "client_id", "transaction_time", "amount", "mcc", "mcc_description")
+_TYPED_COLUMNS = ("id", "client_id", "transaction_time", "amount", "mcc")
+_PREPARED_COLUMNS = (*_TYPED_COLUMNS, "mcc_description")
 _REASON_TO_SET_ASIDE = f"""
     CASE
         WHEN client_id IS NULL THEN 'no_client'
@@ -42,22 +43,26 @@ class Preparation:
         known = users.selectExpr("id AS client_id", "true AS has_profile")
         n_known = known.count()
         names, n_names = materialize_measured(cleaning.category_lookup(categories))
+        cached_if_reread = runner.cached if rereads_batch(known, n_known) else nullcontext
 
         def check(batch: DataFrame) -> DataFrame:
+            """Typed rows, of which only those with a `reason` keep their values as `_raw`."""
             present, n_present = narrow_lookup(known, n_known, batch, ["client_id"])
             return (
                 join_lookup(batch, present, ["client_id"], "left", n_present)
-                .withColumn("transaction_time", parse_time("date"))
-                .selectExpr(*batch.columns, _REASON_TO_SET_ASIDE)
+                .withColumn("_raw", F.struct(*batch.columns))
+                .transform(cleaning.clean_transactions)
+                .selectExpr(*_TYPED_COLUMNS, _REASON_TO_SET_ASIDE, "_raw")
+                .withColumn("_raw", F.expr("if(reason IS NULL, NULL, _raw)"))
             )
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            with runner.cached(batch), runner.cached(check(batch)) as checked:
+            with cached_if_reread(batch), runner.cached(check(batch)) as checked:
                 usable = checked.where("reason IS NULL")
                 usable = join_lookup(usable, names, ["mcc"], "left", n_names)
-                prepared = cleaning.clean_transactions(usable).selectExpr(*_PREPARED_COLUMNS)
-                self.prepared.append(prepared, batch_id)
-                self.quarantine.append(checked.where("reason IS NOT NULL"), batch_id)
+                self.prepared.append(usable.selectExpr(*_PREPARED_COLUMNS), batch_id)
+                set_aside = checked.where("reason IS NOT NULL").select("_raw.*", "reason")
+                self.quarantine.append(set_aside, batch_id)
 
         return runner.start(raw, write_batch, f"{self.output}/checkpoint", interval)
 

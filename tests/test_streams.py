@@ -5,14 +5,16 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spendrisk.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from spendrisk.plans import streams
 from spendrisk.plans.lender import Lender
+from spendrisk.sources.mutable_tables import BatchLog
 from spendrisk.sources.tables import SCHEMAS
 from spendrisk.sources.versions import current_version, read_published
 from spendrisk.streaming import runner
 from spendrisk.streaming.transactions import MonthlySpend, Preparation
 from tests.sample_tables import odd_tables, write_rows, write_tables
-from tests.support import assert_same_rows, expected_rows
+from tests.support import assert_same_rows, expected_rows, session_settings
 
 
 @pytest.mark.parametrize(
@@ -55,6 +57,61 @@ def test_every_row_is_either_prepared_or_set_aside_raw(spark, odd_dir, output):
     assert set(set_aside.toPandas().reason) == {"no_client", "unknown_client", "bad_date"}
 
 
+def test_a_batch_is_cached_once_and_not_parsed_again_for_writing(
+    spark, odd_dir, output, monkeypatch, capsys
+):
+    cached, append, kept, after_cache = runner.cached, BatchLog.append, [], []
+
+    def watched_cached(rows):
+        kept.append(rows.columns)
+        return cached(rows)
+
+    def watched_append(log, rows, batch_id):
+        rows.explain()
+        after_cache.append(capsys.readouterr().out.partition("InMemoryRelation")[0])
+        append(log, rows, batch_id)
+
+    monkeypatch.setattr(runner, "cached", watched_cached)
+    monkeypatch.setattr(BatchLog, "append", watched_append)
+    streams.stream_prepare_transactions(spark, odd_dir, output)
+    assert len(kept) == 3 and not any("memo" in columns for columns in kept)
+    assert len(after_cache) == 6 and not any("RLIKE" in plan for plan in after_cache)
+
+
+@pytest.mark.parametrize("broadcast_rows", [100, 5, 1], ids=["broadcast", "narrowed", "salted"])
+def test_odd_and_repeated_rows_keep_their_values_in_both_tables(
+    spark, tmp_path, output, broadcast_rows
+):
+    # All rows, also the damaged ones, are made up for the test.
+    day, loaded_at = "2024-03-01 10:00:00", datetime(2024, 3, 2)
+    usable = [
+        (1, day, 7, "1e40", 5411, 3, "huge", loaded_at),
+        (2, None, 7, None, None, None, None, loaded_at),
+        (3, "", 7, "oops", 9999, None, "", loaded_at),
+    ]
+    unusable = [
+        (4, None, None, None, None, None, None, loaded_at),
+        (5, "soon", 555, "1e40", 5411, 3, "", loaded_at),
+        (6, " ", 7, "$1.50", 5411, None, "two\nlines", loaded_at),
+    ]
+    tables = {
+        "card_transactions": (usable + unusable) * 12,
+        "user_profiles": [(client,) for client in range(10)],
+        "mcc_codes": [("5411", "Food")],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows, HOT_KEY_ROWS_SETTING: 5}):
+        prepared = streams.stream_prepare_transactions(spark, data_dir, output)
+
+    shown = prepared.selectExpr("id", "string(transaction_time)", "amount", "mcc_description")
+    typed = [(1, day, 1e40, "Food"), (2, None, 0, None), (3, None, 0, None)]
+    assert sorted(shown.collect()) == sorted(typed * 12)
+    raw = Lender(spark, data_dir).raw("card_transactions").where("id > 3")
+    reason = "elt(int(id) - 3, 'no_client', 'unknown_client', 'bad_date') AS reason"
+    set_aside = Preparation(spark, f"{output}/preparation_stream").quarantine.read()
+    assert_same_rows(set_aside.toArrow(), raw.selectExpr("*", reason).toArrow())
+
+
 @pytest.mark.parametrize("by_new_file", [True, False])
 def test_a_rerun_takes_in_the_rows_that_a_one_file_table_has_gained(
     spark, odd_dir, tmp_path, output, by_new_file

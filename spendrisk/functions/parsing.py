import_iso_export: parse each ISO date once

Symptom: Loading 6 million exported transactions took over three times the CPU time of writing them, although the files are read only once.
Evidence: The plan held nine regex searches for a date's offset, three timestamp casts and three interval casts, because the test of the year range repeated the whole formula.
Fix: The offset is read by position once the text's shape is matched, and the range is tested only for the years 0000, 0001 and 9999, the only ones in which a moment can fall outside it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1476 -> 1022 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 69 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7050 -> 4716 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 69 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1473 -> 1021 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 67 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -66,11 +66,17 @@ def parse_iso_time(text: str) -> Column:
 
     No time means midnight and no offset means UTC. The moment must lie in the years 1 to 9999.
     """
-    offset = f"regexp_extract({text}, r'{_ISO_OFFSET}')"
-    clock = f"try_cast(left({text}, length({text}) - length({offset})) AS timestamp)"
-    shift = f"cast(if(length({offset}) > 1, {offset}, '00:00') AS interval hour to minute)"
-    moment = f"({clock} - {shift})"
-    in_range = f"if(year({moment}) BETWEEN 1 AND 9999, {moment}, NULL)"
+    # Once the text's shape is known, an offset such as `+05:30` is its last six characters.
+    sign = f"substr({text}, -6, 1)"
+    has_offset = f"length({text}) > length('yyyy-MM-dd') AND {sign} IN ('+', '-')"
+    hours = f"try_cast(substr({text}, -6, 3) AS int)"
+    minutes = f"try_cast({sign} || substr({text}, -2) AS int)"
+    clock = f"if({has_offset}, left({text}, length({text}) - 6), replace({text}, 'Z', ''))"
+    shift = f"if({has_offset}, 60 * {hours} + {minutes}, 0) * INTERVAL '1' MINUTE"
+    moment = f"(try_cast({clock} AS timestamp) - {shift})"
+    # Spark parses the text again for each use of the moment, so only the outer years are tested.
+    is_inner_year = f"left({text}, 4) NOT IN ('0000', '0001', '9999')"
+    in_range = f"if({is_inner_year} OR year({moment}) BETWEEN 1 AND 9999, {moment}, NULL)"
     return F.expr(f"if({text} RLIKE r'{_ISO_TIMESTAMP}', {in_range}, NULL)")
 
 

@@ -71,6 +71,25 @@ def test_iso_dates_are_brought_to_utc(spark):
     assert found == [readable.get(text) for text in texts]
 
 
+def test_iso_offsets_reach_almost_a_day_and_cross_the_outer_years(spark):
+    # All texts, also the damaged ones, are made up for the test.
+    readable = {
+        "2023-01-02T00:00+23:59": "2023-01-01 00:01:00",
+        "2023-01-01 00:00:01-23:59": "2023-01-01 23:59:01",
+        "2023-01-01T02:03-00:00": "2023-01-01 02:03:00",
+        "2023-01-01T02:03Z": "2023-01-01 02:03:00",
+        "0000-12-31T23:00-08:00": "0001-01-01 07:00:00",
+        "0001-01-01": "0001-01-01 00:00:00",
+        "0002-01-01T00:00+23:59": "0001-12-31 00:01:00",
+        "9998-12-31T23:59-23:59": "9999-01-01 23:58:00",
+    }
+    unreadable = [None, "", "Z", "+05:30", "0000-12-31", "2023-01-01+05:30", "not a moment-ab:cd"]
+    unreadable += ["2023-02-30T10:00+01:00", "2023-01-01T02:00+05:60", "2023-01-01T02:00Z+05:30"]
+    texts = [*readable, *unreadable] * 2
+    found = apply(spark, lambda text: parsing.parse_iso_time(text).cast("string"), texts)
+    assert found == [readable.get(text) for text in texts]
+
+
 def test_only_real_moments_in_the_exact_form_are_times(spark):
     found = apply(spark, parsing.parse_time, ["2024-02-29 23:59:59", *ODD_DATES])
     assert found == [datetime(2024, 2, 29, 23, 59, 59, tzinfo=UTC), *[None] * len(ODD_DATES)]

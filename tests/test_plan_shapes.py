@@ -5,7 +5,7 @@ import re
 import pytest
 
 from spendrisk.jobs import build_features
-from spendrisk.operators import activity, drift
+from spendrisk.operators import activity, cleaning, drift
 from spendrisk.operators.cohorts import SORT_ROWS_SETTING, Cohorts
 from spendrisk.operators.joins import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
 from spendrisk.plans import explanations, scoring, spending, training
@@ -65,6 +65,13 @@ def test_dates_are_parsed_once(spark, odd_dir, plan_of, report):
     assert plan_of(report(spark, odd_dir)).count("RLIKE(date") == 1
 
 
+def test_an_iso_date_is_matched_once_and_not_searched_for_its_offset(spark, odd_dir, plan_of):
+    raw = Lender(spark, odd_dir).raw("card_transactions")
+    plan = plan_of(cleaning.clean_transactions(raw, iso_dates=True).select("transaction_time"))
+    assert plan.count("RLIKE(date") == 1
+    assert "regexp_extract" not in plan and "as interval" not in plan
+
+
 @pytest.mark.parametrize(
     ("report", "calls"),
     [(scoring.risk_scores, 1), (explanations.top_risk_drivers, 1), (explanations.good_outliers, 2)],
